@@ -171,6 +171,10 @@ class OrderedGroups:
     def drop(self, *columns: str) -> "OrderedGroups":
         return replace(self, _frame=self._frame.drop(*columns))
 
+    def then_by(self, *columns: str) -> "OrderedGroups":
+        """Break ties by further columns, which must not contradict the order of earlier scans."""
+        return replace(self, order=(*self.order, *columns))
+
     def scan(self, **folds: Fold) -> "OrderedGroups":
         """Add a column for each fold."""
         if self.sliced:

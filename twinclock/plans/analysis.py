@@ -40,9 +40,12 @@ class DerivedTable:
     def name(self) -> str:
         return self.layout.name
 
+    @property
+    def columns(self) -> list[str]:
+        return [name for name in self.layout.schema.names if name not in self.internal]
+
     def published(self, rows: DataFrame) -> DataFrame:
-        names = self.layout.schema.names
-        return rows.select(*[name for name in names if name not in self.internal])
+        return rows.select(*self.columns)
 
 
 class Analysis:
@@ -81,6 +84,10 @@ class Analysis:
     def open(self, layout: Layout) -> Table:
         return layout.at(self.spark, self.out_dir)
 
+    def build_marks(self, complete: bool = True) -> dict:
+        """Marks by which a commit declares whether its table is complete under these settings."""
+        return {_BUILT_WITH: asdict(self.settings) if complete else None}
+
     def is_stored(self, table: DerivedTable) -> bool:
         """Whether the table's last complete build had these settings."""
         return self.open(table.layout).mark(_BUILT_WITH) == asdict(self.settings)
@@ -99,7 +106,7 @@ class Analysis:
     def store(self, table: DerivedTable) -> DataFrame:
         """Compute the table, put it in place of its stored hours, and read it back."""
         stored = self.open(table.layout)
-        stored.replace_period(self.hours, self._build(table), {_BUILT_WITH: asdict(self.settings)})
+        stored.replace_period(self.hours, self._build(table), self.build_marks())
         self._computed[table.name] = stored.read(self.hours)
         return table.published(self._computed[table.name])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinclock.columns import EXTRACTION, RECEPTION, RESUMED, STREAM, TIME, side_clock
 from twinclock.plans.analysis import Analysis, DerivedTable
 from twinclock.plans.episodes import find_episodes, tag_episodes
-from twinclock.plans.matching import compare_clocks, match_ticks
+from twinclock.plans.matching import compare_clocks, match_ticks, pair_messages
 from twinclock.plans.scoring import (
     RELATIVE_MEASURES,
     hourly_deciles,
@@ -83,24 +83,25 @@ EPISODE_MESSAGES = DerivedTable(
     lambda analysis: tag_episodes(analysis.rows(KUCOIN_TIMING)),
 )
 
-EPISODES = DerivedTable(
-    Layout(
-        "episodes",
-        schema_of(
-            {
-                **_RUN_COLUMNS,
-                "run_length": BIGINT,
-                "run_median_size_micro": DOUBLE,
-                "run_start_time": BIGINT,
-                "run_end_time": BIGINT,
-                "total_distortion_micro": BIGINT,
-            }
-        ),
-        cluster_by=(*STREAM, "regime", "run_sign"),
-    ),
-    lambda analysis: find_episodes(analysis.rows(KUCOIN_TIMING), analysis.settings),
-    internal=("total_distortion_micro",),
-)
+
+def _episode_table(name: str, timing: DerivedTable) -> DerivedTable:
+    columns = {
+        **_RUN_COLUMNS,
+        "run_length": BIGINT,
+        "run_median_size_micro": DOUBLE,
+        "run_start_time": BIGINT,
+        "run_end_time": BIGINT,
+        "total_distortion_micro": BIGINT,
+    }
+    return DerivedTable(
+        Layout(name, schema_of(columns), cluster_by=(*STREAM, "regime", "run_sign")),
+        lambda analysis: find_episodes(analysis.rows(timing), analysis.settings),
+        internal=("total_distortion_micro",),
+    )
+
+
+EPISODES = _episode_table("episodes", KUCOIN_TIMING)
+BINANCE_EPISODES = _episode_table("binance_episodes", BINANCE_TIMING)
 
 PERSISTENT_RUN_QUANTILES = DerivedTable(
     Layout(
@@ -179,12 +180,14 @@ def _match_table(clock: str) -> DerivedTable:
         "kucoinSequence": BIGINT,
         side_clock("kucoin", clock): BIGINT,
         "kucoin_value": DOUBLE,
+        "chunk": BIGINT,
     }
     return DerivedTable(
         Layout(
             f"match_{clock}", schema_of(columns), cluster_by=("normalizedSymbol", "regime", "name")
         ),
         lambda analysis: match_ticks(analysis.feeds.ticks, clock, analysis.settings),
+        internal=("chunk",),
     )
 
 
@@ -339,6 +342,31 @@ MISMATCH_EPISODES = DerivedTable(
     ),
 )
 
+UNIQUE_PAIRS = DerivedTable(
+    Layout(
+        "unique_pairs",
+        schema_of(
+            {
+                TIME: TIMESTAMP,
+                "regime": STRING,
+                "binanceSymbol": STRING,
+                "binanceSequence": BIGINT,
+                **_BINANCE_CLOCKS,
+                "binance_value": DOUBLE,
+                "kucoinSequence_re": BIGINT,
+                "kucoinReceptionTimeMicro": BIGINT,
+                "kucoin_value_re": DOUBLE,
+                "kucoin_lag_micro": BIGINT,
+                "kucoinSequence_ext": BIGINT,
+                "kucoinExtractionTimeMicro": BIGINT,
+                "kucoin_value_ext": DOUBLE,
+            }
+        ),
+        cluster_by=("binanceSymbol", "regime"),
+    ),
+    lambda analysis: pair_messages(analysis.feeds.ticks, analysis.settings),
+)
+
 # Every table comes after those it is computed from.
 FULL_ANALYSIS = (
     BINANCE_TIMING,

@@ -43,6 +43,11 @@ def episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) ->
     return Analysis(spark, data_dir, **options).store(catalog.EPISODES)
 
 
+def binance_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Store the Binance runs of stretched or compressed gaps."""
+    return Analysis(spark, data_dir, **options).store(catalog.BINANCE_EPISODES)
+
+
 def persistent_run_quantiles(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parameters of an analysis: which period it covers and how that period is divided."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -49,6 +50,20 @@ class Period:
         return Period(self.start - before, self.end + after)
 
 
+ALL_TIME = Period(-(2**63), 2**63 - 1)
+
+
+def merged(periods: Iterable[Period]) -> list[Period]:
+    """The same instants as the fewest periods, in order."""
+    result: list[Period] = []
+    for period in sorted(periods):
+        if result and period.start <= result[-1].end:
+            result[-1] = Period(result[-1].start, max(result[-1].end, period.end))
+        else:
+            result.append(period)
+    return result
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to analyse. The defaults describe the recorded session of 3 March 2026.

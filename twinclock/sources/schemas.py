@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,6 +20,8 @@ INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 TIMESTAMP = TimestampType()
+# For sums and products of 64-bit integers that must neither overflow nor lose digits.
+WIDE_INTEGER = DecimalType(38, 0)
 
 
 class SchemaError(ValueError):
@@ -39,6 +42,7 @@ TICK_COLUMNS = {
     EXTRACTION: BIGINT,
     RESUMED: BIGINT,
 }
+LINE_COLUMNS = {"line_id": BIGINT, "topic": STRING, "logged_at": TIMESTAMP, "payload": STRING}
 CADENCE_COLUMNS = {
     "symbol": STRING,
     "name": STRING,
@@ -49,7 +53,7 @@ CADENCE_COLUMNS = {
 
 TICKS = schema_of(TICK_COLUMNS)
 DELIVERIES = schema_of({**TICK_COLUMNS, "delivery_id": BIGINT, "delivered_at": TIMESTAMP})
-LINES = schema_of({"line_id": BIGINT, "topic": STRING, "logged_at": TIMESTAMP, "payload": STRING})
+LINES = schema_of(LINE_COLUMNS)
 CADENCE = schema_of(CADENCE_COLUMNS)
 
 

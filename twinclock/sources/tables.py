@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from twinclock.columns import TIME
 from twinclock.functions.time import during, floor_to, quotient
-from twinclock.settings import DAY, HOUR, MINUTE, Period, instant
+from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
 from twinclock.sources.files import Folder
 from twinclock.sources.schemas import check_schema
 
@@ -59,10 +59,16 @@ class Layout:
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    # Each live data folder, with the start of the slot that its rows lie in.
-    parts: dict[str, int] = field(default_factory=dict)
+    # Each live data folder, with the start and end of a period that its rows lie in.
+    parts: dict[str, tuple[int, int]] = field(default_factory=dict)
     marks: dict = field(default_factory=dict)
 
+    def parts_in(self, periods: Iterable[Period]) -> list[str]:
+        wanted = merged(periods)
+        return [
+            part for part, span in self.parts.items() if any(map(Period(*span).overlaps, wanted))
+        ]
+
 
 def occupied_periods(rows: DataFrame, micros: Column, step: int, origin: int = 0) -> list[Period]:
     """The cells of a time grid that hold any of the rows.
@@ -70,7 +76,7 @@ def occupied_periods(rows: DataFrame, micros: Column, step: int, origin: int = 0
     The list grows with the time covered, like a table's partition list, and not with the rows.
     """
     starts = rows.select(floor_to(micros, step, origin)).distinct().collect()
-    return sorted(Period(start, start + step) for (start,) in starts)
+    return merged(Period(start, start + step) for (start,) in starts)
 
 
 class Table:
@@ -104,11 +110,11 @@ class Table:
         """All rows, or those of a period; only the partitions that it overlaps are opened."""
         if period is None:
             return self._scan(self._latest().parts)
-        return self.read_slots([period]).where(during(period, self.layout.time))
+        return self.read_around([period]).where(during(period, self.layout.time))
 
-    def read_slots(self, periods: Sequence[Period]) -> DataFrame:
-        """The whole of every slot that overlaps one of the periods."""
-        return self._scan(self._parts_in(self._latest(), periods))
+    def read_around(self, periods: Iterable[Period]) -> DataFrame:
+        """The rows of these periods, and whichever others are stored in the same folders."""
+        return self._scan(self._latest().parts_in(periods))
 
     def slots_of(self, rows: DataFrame) -> list[Period]:
         """The slots that these rows belong in."""
@@ -117,19 +123,26 @@ class Table:
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         self._commit(self._latest(), (), rows, marks)
 
+    def append_once(self, rows: DataFrame, source: str) -> None:
+        """Append the rows of a named source, unless an earlier run has done so."""
+        if not self.mark(f"loaded {source}"):
+            self.append(rows, {f"loaded {source}": True})
+
     def replace_all(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         base = self._latest()
         self._commit(base, base.parts, rows, marks)
 
     def replace_period(self, period: Period, rows: DataFrame, marks: Mapping | None = None) -> None:
-        """Put ``rows``, which must lie in the period, in place of what is stored for it."""
+        """Put those ``rows`` that lie in the period in place of what is stored for it."""
         base = self._latest()
-        outdated = self._parts_in(base, [period])
-        cut = [part for part in outdated if not period.covers(self._slot(base.parts[part]))]
+        inside = during(period, self.layout.time)
+        rows = self._conform(rows).where(inside)
+        outdated = base.parts_in([period])
+        cut = [part for part in outdated if not period.covers(Period(*base.parts[part]))]
         if cut:
-            kept = self._scan(cut).where(~during(period, self.layout.time))
-            rows = self._conform(rows).unionByName(kept)
-        self._commit(base, outdated, rows, marks)
+            self._commit(base, outdated, rows.unionByName(self._scan(cut).where(~inside)), marks)
+        else:
+            self._commit(base, outdated, rows, marks, within=period)
 
     def replace_groups(
         self,
@@ -144,7 +157,7 @@ class Table:
         to lie within ``periods``, all other slots are neither read nor rewritten.
         """
         base = self._latest()
-        outdated = list(base.parts) if periods is None else self._parts_in(base, periods)
+        outdated = list(base.parts) if periods is None else base.parts_in(periods)
         if outdated:
             kept = self._scan(outdated).join(groups, groups.columns, "left_anti")
             rows = self._conform(rows).unionByName(kept)
@@ -167,17 +180,6 @@ class Table:
         check_schema(StructType.fromJson(commit.schema), self.layout.schema, self.folder.path)
         return commit
 
-    def _slot(self, start: int) -> Period:
-        return Period(start, start + self.layout.slot)
-
-    def _parts_in(self, commit: _Commit, periods: Sequence[Period]) -> list[str]:
-        wanted = {period.widened(self.layout.slot) for period in periods}
-        return [
-            part
-            for part, start in commit.parts.items()
-            if any(period.start <= start < period.end for period in wanted)
-        ]
-
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts]
         schema = self.layout.schema
@@ -209,7 +211,7 @@ class Table:
             leaves = [f"{leaf}/{child}" for leaf in leaves for child in self.folder.children(leaf)]
         return leaves
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         partitions = self._partition_columns()
         keys = [*partitions, *self.layout.cluster_by]
@@ -222,24 +224,29 @@ class Table:
             .write.partitionBy(*partitions)
             .parquet(f"{self.folder.path}/{write}")
         )
-        return {leaf: _slot_start(leaf) for leaf in self._leaves(write)}
+        return self._leaves(write)
+
+    def _span(self, part: str, within: Period) -> tuple[int, int]:
+        values = dict(piece.split("=") for piece in part.split("/") if "=" in piece)
+        if not values:
+            return within.start, within.end
+        start = instant(datetime.strptime(values["hour"].zfill(10), "%Y%m%d%H"))
+        start += int(values.get("minute", 0)) * MINUTE
+        return max(start, within.start), min(start + self.layout.slot, within.end)
 
     def _commit(
-        self, base: _Commit, outdated: Iterable[str], rows: DataFrame, marks: Mapping | None
+        self,
+        base: _Commit,
+        outdated: Iterable[str],
+        rows: DataFrame,
+        marks: Mapping | None,
+        within: Period = ALL_TIME,
     ) -> None:
         kept = {part: base.parts[part] for part in sorted(base.parts.keys() - outdated)}
         commit = _Commit(
             version=base.version + 1,
             schema=self.layout.schema.jsonValue(),
-            parts=kept | self._write(rows),
+            parts=kept | {part: self._span(part, within) for part in self._write(rows)},
             marks={**base.marks, **(marks or {})},
         )
         self.folder.publish_text(f"_commits/{commit.version}.json", json.dumps(asdict(commit)))
-
-
-def _slot_start(part: str) -> int:
-    values = dict(piece.split("=") for piece in part.split("/") if "=" in piece)
-    if not values:
-        return 0
-    hour = instant(datetime.strptime(values["hour"].zfill(10), "%Y%m%d%H"))
-    return hour + int(values.get("minute", 0)) * MINUTE
