@@ -70,7 +70,7 @@ def validate_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options
 def merge_late_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Upsert the late deliveries into a stored copy of both feeds, and return that table."""
     analysis = Analysis(spark, data_dir, **options)
-    analysis.feeds.check("deliveries")
+    analysis.feeds.check("late_ticks")
     table = analysis.open(deliveries.MERGED_TICKS)
     if not table.version:
         table.append(deliveries.as_undelivered(analysis.feeds.ticks))

@@ -17,7 +17,7 @@ _IS_LEFT = "_is_left"
 _CANDIDATE = "_candidate"
 
 
-def blocks_reached(time: Column, reach: int, block: int, origin: int = 0) -> Column:
+def blocks_reached(time: Column, reach: Column | int, block: int, origin: int = 0) -> Column:
     """One row for each block of a time grid that ``[time, time + reach]`` touches.
 
     Where partners have a limited age, copying them into the blocks they can reach makes each

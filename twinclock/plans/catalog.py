@@ -55,7 +55,7 @@ def _timing_table(feed: str) -> DerivedTable:
     }
     return DerivedTable(
         Layout(f"{feed}_timing", schema_of(columns | internal), cluster_by=(*STREAM, "regime")),
-        lambda analysis: message_timing(getattr(analysis.feeds, feed), analysis.settings),
+        lambda analysis: message_timing(analysis.feeds.table(f"{feed}_ticks"), analysis.settings),
         internal=tuple(internal),
     )
 

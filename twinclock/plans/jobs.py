@@ -114,7 +114,7 @@ def full_analysis_run(
     ``rebuild`` is set, as it should be when the feeds have changed.
     """
     analysis = Analysis(spark, data_dir, **options)
-    analysis.feeds.check("binance", "kucoin", "cadence")
+    analysis.feeds.check("binance_ticks", "kucoin_ticks", "kucoin_cadence")
     for table in catalog.FULL_ANALYSIS:
         if rebuild or not analysis.is_stored(table):
             log.info("building %s", table.name)

@@ -4,6 +4,8 @@ Every join between large tables has a microsecond clock or a run among its keys,
 instrument spreads over all tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from twinclock.functions.ticks import without_hyphens
 from twinclock.functions.time import floor_time
 from twinclock.operators.joins import left_join_sparse
 from twinclock.operators.quantiles import approximate_quantiles
-from twinclock.settings import DEFAULTS, HOUR
+from twinclock.settings import DEFAULTS, HOUR, Settings
 
 INSTRUMENT_REGIME = ["binanceSymbol", "regime"]
 RELATIVE_MEASURES = ("d_lag_micro", "d_d_micro")
@@ -39,16 +41,19 @@ def is_mismatch() -> Column:
     return mismatch(F.col("kucoin_value_re"), F.col("kucoin_value_ext"))
 
 
-def is_fresh(factor: Column | float) -> Column:
-    """Whether both partners have a price and are younger than ``factor`` median gaps."""
+def is_fresh(factor: Column | float, cadence: Callable[[str], Column] = F.col) -> Column:
+    """Whether both partners have a price and are younger than ``factor`` median gaps.
+
+    ``cadence`` looks up the two median gaps by name; by default they are columns of the pair.
+    """
     return (
         has_both_prices()
-        & (F.abs(partner_age("reception")) < F.col("q_d_arrival_p50") * factor)
-        & (F.abs(partner_age("extraction")) < F.col("q_d_extraction_p50") * factor)
+        & (F.abs(partner_age("reception")) < cadence("q_d_arrival_p50") * factor)
+        & (F.abs(partner_age("extraction")) < cadence("q_d_extraction_p50") * factor)
     )
 
 
-def cadence_by_instrument(cadence: DataFrame) -> DataFrame:
+def _by_instrument(cadence: DataFrame) -> DataFrame:
     """A cadence table keyed like the pairs."""
     return cadence.select(
         without_hyphens().alias("binanceSymbol"),
@@ -59,6 +64,25 @@ def cadence_by_instrument(cadence: DataFrame) -> DataFrame:
     )
 
 
+def flag_fresh_pairs(
+    pairs: DataFrame, cadence: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Add ``is_fresh``: whether any cadence row lets the pair pass. No pair is multiplied."""
+    gaps = F.struct("q_d_arrival_p50", "q_d_extraction_p50")
+    alternatives = (
+        _by_instrument(cadence)
+        .where(F.col("name") == settings.metric)
+        .groupBy(*INSTRUMENT_REGIME)
+        .agg(F.collect_set(gaps).alias("_cadences"))
+    )
+    passes = F.exists("_cadences", lambda row: is_fresh(settings.freshness_factor, row.getField))
+    return (
+        pairs.join(alternatives, INSTRUMENT_REGIME, "left")
+        .withColumn("is_fresh", F.coalesce(passes, F.lit(False)))
+        .drop("_cadences")
+    )
+
+
 def _with_price_scores(pairs: DataFrame) -> DataFrame:
     gaps = {
         f"mid_price_dislocation_bps_{clock}": gap_bps(
@@ -133,7 +157,7 @@ def score_fresh_pairs(
     The cadence table gets no broadcast hint: Spark broadcasts it when its size allows.
     """
     sides = [f"{side}_{of}_micro" for of in ("lag", "d") for side in ("binance", "kucoin")]
-    fresh = pairs.join(cadence_by_instrument(cadence), [*INSTRUMENT_REGIME, "name"]).where(
+    fresh = pairs.join(_by_instrument(cadence), [*INSTRUMENT_REGIME, "name"]).where(
         is_fresh(factor)
     )
     timing = relative.select(*_BINANCE_TICK, *RELATIVE_MEASURES, *sides)

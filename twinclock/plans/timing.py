@@ -1,5 +1,7 @@
 """Per-message timing: how late extraction was, and how it bent the gap to the message before."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,14 @@ def compare_with_predecessor(groups: OrderedGroups) -> OrderedGroups:
     )
 
 
-def message_timing(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Timing of one feed's ticks. Predecessors are sought within a stream's minute."""
-    minutes = ordered_groups(timed_ticks(ticks, settings), STREAM_MINUTE, ARRIVAL_ORDER)
-    return compare_with_predecessor(minutes).rows
+def message_timing(
+    ticks: DataFrame, settings: Settings = DEFAULTS, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Timing of each tick against its predecessor within the same stream and minute.
+
+    If ``ticks`` mixes several feeds, ``apart_by`` names the columns that tell them apart.
+    """
+    keys = [*STREAM_MINUTE, *apart_by]
+    return compare_with_predecessor(
+        ordered_groups(timed_ticks(ticks, settings), keys, ARRIVAL_ORDER)
+    ).rows

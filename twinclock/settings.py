@@ -50,7 +50,7 @@ class Period:
         return Period(self.start - before, self.end + after)
 
 
-ALL_TIME = Period(-(2**63), 2**63 - 1)
+ALL_TIME = Period.between(datetime.min, datetime.max)
 
 
 def merged(periods: Iterable[Period]) -> list[Period]:

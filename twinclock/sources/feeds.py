@@ -1,12 +1,18 @@
 """The input tables of one data folder."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinclock.sources.schemas import CADENCE, DELIVERIES, LINES, TICKS, check_schema
 
+INPUT_SCHEMAS = {
+    "binance_ticks": TICKS,
+    "kucoin_ticks": TICKS,
+    "kucoin_cadence": CADENCE,
+    "late_ticks": DELIVERIES,
+    "tick_lines": LINES,
+}
+
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the declared columns of a Parquet file or folder, failing early if it differs.
@@ -23,39 +29,43 @@ class Feeds:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return read_checked(self.spark, f"{self.data_dir}/{table}.parquet", schema)
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            path = f"{self.data_dir}/{name}.parquet"
+            self._opened[name] = read_checked(self.spark, path, INPUT_SCHEMAS[name])
+        return self._opened[name]
 
-    @cached_property
+    def check(self, *names: str) -> None:
+        """Open these tables now, so that a wrong schema stops a job before it writes."""
+        for name in names:
+            self.table(name)
+
+    @property
     def binance(self) -> DataFrame:
-        return self._read("binance_ticks", TICKS)
+        return self.table("binance_ticks")
 
-    @cached_property
+    @property
     def kucoin(self) -> DataFrame:
-        return self._read("kucoin_ticks", TICKS)
+        return self.table("kucoin_ticks")
 
-    @cached_property
+    @property
     def ticks(self) -> DataFrame:
         """Both feeds in one frame."""
         return self.binance.unionByName(self.kucoin)
 
-    @cached_property
+    @property
     def cadence(self) -> DataFrame:
         """Typical message gaps of the KuCoin streams, as supplied from outside."""
-        return self._read("kucoin_cadence", CADENCE)
+        return self.table("kucoin_cadence")
 
-    @cached_property
+    @property
     def deliveries(self) -> DataFrame:
         """Ticks that were recovered or corrected after the session."""
-        return self._read("late_ticks", DELIVERIES)
+        return self.table("late_ticks")
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
         """Raw log lines that are not decoded yet."""
-        return self._read("tick_lines", LINES)
-
-    def check(self, *tables: str) -> None:
-        """Open the named tables now, so that a wrong schema stops a job before it writes."""
-        for table in tables:
-            getattr(self, table)
+        return self.table("tick_lines")
