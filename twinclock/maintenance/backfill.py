@@ -68,9 +68,10 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
     if start == matching.end:
         return False
     step = Period(start, min(start + count * settings.chunk, matching.end))
-    # The first step also clears what earlier builds left in the hours of this analysis.
-    replaced = step if resuming else analysis.hours
-    marks = analysis.build_marks(complete=step.end == matching.end)
+    is_last, hours = step.end == matching.end, analysis.hours
+    # Together the steps replace all hours of the analysis, as a build in one piece does.
+    replaced = Period(step.start if resuming else hours.start, hours.end if is_last else step.end)
+    marks = analysis.build_marks(complete=is_last)
     counts = []
     for clock, matches in catalog.MATCHES.items():
         table = analysis.open(matches.layout)

@@ -6,7 +6,8 @@ distance to the usual floor. Consecutive such seconds form a segment: its offset
 the clock took, and the slope of its floors is the drift. A negative lag outside any segment is a
 glitch of that one tick.
 
-A clock that runs ahead looks just like a queue and is left alone.
+Only negative lags are evidence. So a segment runs from its first negative lag to its last, and a
+clock that runs ahead, which looks just like a queue, is left alone.
 """
 
 from pyspark.sql import DataFrame
