@@ -19,6 +19,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On so few rows, the optimizing compiler and large memory pages cost more than they save.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         # A zone that is 5:45 ahead of UTC exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -8,6 +8,7 @@ import pytest
 from tests.compare import records
 from tests.feeds import START, binance_tick, frame, tick
 from twinclock.columns import TIME
+from twinclock.counted import COPIES
 from twinclock.plans import catalog
 from twinclock.plans.episodes import find_episodes, tag_episodes
 from twinclock.plans.matching import compare_clocks, match_ticks, pair_messages
@@ -96,6 +97,7 @@ def score(spark, cases: list[dict]) -> list[dict]:
             "kucoinExtractionTimeMicro": number - case.get("age_ext", 0),
             "kucoin_value_re": case.get("re", 99.0),
             "kucoin_value_ext": case.get("ext", 99.0),
+            COPIES: 1,
         }
         for number, case in enumerate(cases)
     ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_records, assert_same_rows, records, run_sql
 from tests.feeds import START, frame, tick, write_feeds
 from twinclock.columns import STREAM, TIME
+from twinclock.counted import COPIES, collapse
 from twinclock.definitions import definition
 from twinclock.models import congestion, jobs
 from twinclock.models.baselines import clipped_baselines
@@ -129,7 +130,8 @@ def test_rate_intervals_agree_with_enumerating_every_resample(spark):
         for minute, (pairs, wrong) in enumerate(counts)
         for pair in range(pairs)
     ]
-    scored = frame(spark, rows, catalog.DISLOCATION_MISMATCH.layout.schema).fillna("calm")
+    plain = frame(spark, rows, catalog.DISLOCATION_MISMATCH.layout.schema).drop(COPIES)
+    scored = collapse(plain.fillna("calm"))
     found = rate_intervals(scored)
     assert_same_rows(found, rate_intervals(scored.repartition(5)))
     for row in records(found):

@@ -9,14 +9,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_records, records
+from tests.compare import assert_near_quantile, assert_same_records, records
 from tests.feeds import frame
+from twinclock.counted import COPIES
 from twinclock.operators import ordered
 from twinclock.operators.asof import asof_join, asof_join_ties
 from twinclock.operators.intervals import label_chains, overlap_join
 from twinclock.operators.joins import count_changes, left_join_sparse, rows_not_in
-from twinclock.operators.ordered import is_crowded, ordered_groups
-from twinclock.operators.quantiles import exact_quantile, histogram
+from twinclock.operators.ordered import find_crowd, ordered_groups
+from twinclock.operators.quantiles import exact_quantile, histogram, weighted_points
 from twinclock.operators.runs import number_runs
 from twinclock.operators.similarity import follow_links, link_most_similar
 from twinclock.operators.sliding import leading_aggregates, trailing_sums
@@ -95,7 +96,7 @@ def test_history_reaches_across_short_and_long_slices(spark, bucket):
 
 
 def test_exact_copies_are_spread_over_tasks_and_still_numbered_once(spark, as_if_huge):
-    copies = spark.range(4_000, numPartitions=16).select(F.lit("a").alias("key"), F.lit(1).alias("at"))
+    copies = spark.range(4_000, numPartitions=16).select(F.lit("a"), F.lit(1)).toDF("key", "at")
     groups = ordered_groups(copies, ["key"], ["at"])
     numbered = groups.scan(place=ordered.position()).rows
     assert groups.sliced
@@ -106,14 +107,40 @@ def test_crowding_is_judged_by_the_largest_group_or_bucket(spark):
     rows = spark.range(100).select(F.lit("a").alias("key"), "id")
     spark.conf.set(ordered.MAX_GROUP_ROWS, 20)
     try:
-        assert is_crowded(rows, ["key"])
-        assert not is_crowded(rows, ["key"], F.floor(F.col("id") / 10))
-        assert is_crowded(rows, ["key"], F.floor(F.col("id") / 50))
-        assert is_crowded(rows, ["key"], F.floor(F.col("id") / 2))
+        assert find_crowd(rows, ["key"])
+        assert not find_crowd(rows, ["key"], F.floor(F.col("id") / 10))
+        assert find_crowd(rows, ["key"], F.floor(F.col("id") / 50))
+        assert find_crowd(rows, ["key"], F.floor(F.col("id") / 2))
     finally:
         spark.conf.unset(ordered.MAX_GROUP_ROWS)
 
 
+@pytest.mark.parametrize("bucket", [None, 60])
+def test_a_crowded_group_is_sliced_beside_groups_that_stay_as_they_are(spark, bucket):
+    rows = events(11)
+    spark.conf.set(ordered.MAX_GROUP_ROWS, 100)
+    try:
+        given = shuffled(spark, rows)
+        assert records(find_crowd(given, ["key"]).groups) == [{"key": "a"}]
+        found = (
+            ordered_groups(given, ["key"], ["at", "id"], bucket=bucket)
+            .scan(by_time=ordered.position())
+            .reordered(["id"])
+            .scan(by_id=ordered.position())
+        )
+    finally:
+        spark.conf.unset(ordered.MAX_GROUP_ROWS)
+    expected = []
+    for _, group in groupby(rows, key=lambda row: row["key"]):
+        group = list(group)
+        ids = sorted(row["id"] for row in group)
+        expected += [
+            row | {"by_time": place, "by_id": ids.index(row["id"]) + 1}
+            for place, row in enumerate(group, start=1)
+        ]
+    assert_same_records(records(found.rows), expected)
+
+
 def test_a_zero_or_a_long_step_ends_a_run(spark, either_scale):
     labels = [(0, 1), (1, 1), (2, 0), (3, 1), (4, -1), (14, -1), (25, -1)]
     rows = [{"key": "a", "at": at, "id": at, "value": label} for at, label in labels]
@@ -158,6 +185,50 @@ def test_asof_join_ties_keeps_every_latest_candidate(spark, either_scale):
     assert_same_records(records(found.select("id", "to")), expected)
 
 
+def test_asof_join_ties_counts_copies_and_looks_one_block_back(spark, either_scale):
+    chance = random.Random(12)
+    left, right = (
+        [row | {"value": chance.choice((0, 10, 20, 30))} for row in side] for side in sides()
+    )
+    left, right = left + left[:20] * 2, right + right[:30]
+    theirs = shuffled(spark, right).toDF("key", "to_at", "to", "value")
+    found = asof_join_ties(shuffled(spark, left), theirs, ["value", "key"], "at", "to_at", block=10)
+    expected = Counter()
+    for row in left:
+        offered = candidates(row, [o for o in right if row["value"] - o["value"] in (0, 10)])
+        tied = [other for at, other in offered if at == max(offered)[0]]
+        expected.update((row["id"], other) for other in tied or [None])
+    assert max(expected.values()) == 6
+    assert_same_records(
+        records(found.select("id", "to", COPIES)),
+        [{"id": own, "to": other, COPIES: count} for (own, other), count in expected.items()],
+    )
+
+
+def test_weighted_points_give_the_quantiles_of_the_rows_spelled_out(spark):
+    chance, shares = random.Random(13), (0.05, 0.3, 0.5, 0.95)
+    weights = {"even": (1,), "mixed": (1, 1, 1, 2, 32), "storm": (1,) * 300 + (4_000, 4_010)}
+    groups = {
+        f"{name} {size}": [(chance.randrange(10_000), chance.choice(choices)) for _ in range(size)]
+        for name, choices in weights.items()
+        for size in (1, 2, 7, 49, 99, 100, 101, 3_000)
+    }
+    rows = [{"key": key, "at": v, "value": w} for key, group in groups.items() for v, w in group]
+    rows += [{"key": key, "at": None, "value": 5} for key in (*groups, "none")]
+    points = weighted_points(shuffled(spark, rows), ["key"], {"at": F.col("at")}, F.col("value"))
+    found = points.groupBy("key").agg(
+        F.max("size").alias("size"),
+        F.max("largest").alias("largest"),
+        F.array(*[exact_quantile("value", p) for p in shares]).alias("picked"),
+    )
+    assert found.count() == len(groups) + 1
+    for row in records(found):
+        values = sorted(v for v, weight in groups.get(row["key"], []) for _ in range(weight))
+        assert (row["size"] or 0, row["largest"]) == (len(values), max(values, default=None))
+        for picked, p in zip(row["picked"], shares, strict=True):
+            assert_near_quantile(picked, values, p)
+
+
 def test_exact_quantiles_are_the_values_at_their_ranks(spark):
     shares = (0.05, 0.1, 0.5, 0.7, 0.95, 0.999)
     rows = spark.range(1, 121).select("id", F.explode(F.sequence(F.lit(1), "id")).alias("value"))

@@ -16,7 +16,7 @@ from twinclock.settings import HOUR, MINUTE, Period, instant
 from twinclock.sources.feeds import Feeds
 from twinclock.sources.files import Folder
 from twinclock.sources.schemas import DELIVERIES, TICKS, SchemaError
-from twinclock.sources.scratch import pin, scratch_folder, stage
+from twinclock.sources.scratch import pin, scratch_folder, stage, staging_scope
 from twinclock.sources.tables import Layout, Table
 
 LAYOUT = Layout("ticks", TICKS, cluster_by=STREAM)
@@ -100,6 +100,17 @@ def test_replacing_groups_rewrites_only_their_slots_and_can_empty_them(spark, tm
     assert table.read(between(20, 30)).inputFiles() == untouched
 
 
+def test_compaction_merges_only_scattered_slots_and_keeps_rows_and_marks(spark, table):
+    for source, minutes in enumerate([(1, 61), (2, 62), (3,)]):
+        table.append_once(at_minutes(spark, *minutes), str(source))
+    second_hour = table.read(between(60, 120)).inputFiles()
+    table.compact(max_folders=2)
+    assert len({Path(file).parent for file in table.read(between(0, 60)).inputFiles()}) == 1
+    assert set(table.read(between(60, 120)).inputFiles()) == set(second_hour)
+    table.append_once(at_minutes(spark, 3), "2")
+    assert minutes_of(table.read()) == [1, 2, 3, 61, 62]
+
+
 def test_a_write_that_fails_before_its_commit_is_never_seen(spark, table, crash_before_commit):
     table.append_once(at_minutes(spark, 1), "first")
     with crash_before_commit(1):
@@ -140,6 +151,17 @@ def test_staged_rows_lie_in_the_checkpoint_folder(spark):
     assert staged.count() == 3
 
 
+def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
+    def staged_file() -> Path:
+        return Path(urlparse(stage(spark.range(3)).inputFiles()[0]).path)
+
+    before = staged_file()
+    with staging_scope(spark):
+        inside = staged_file()
+        assert inside.exists()
+    assert [file.exists() for file in (before, inside, staged_file())] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

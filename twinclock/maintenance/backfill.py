@@ -71,12 +71,11 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
     is_last, hours = step.end == matching.end, analysis.hours
     # Together the steps replace all hours of the analysis, as a build in one piece does.
     replaced = Period(step.start if resuming else hours.start, hours.end if is_last else step.end)
-    marks = analysis.build_marks(complete=is_last)
     counts = []
     for clock, matches in catalog.MATCHES.items():
         table = analysis.open(matches.layout)
         rows = match_slice(analysis.feeds.ticks, step, clock, settings)
-        table.replace_period(replaced, rows, marks)
+        table.replace_period(replaced, rows, analysis.build_marks(matches, complete=is_last))
         counts.append(_chunk_counts(table.read(step), clock, step, settings))
     finished = {"settings": asdict(settings), "finished_until": step.end}
     progress.replace_period(replaced, union_all(counts), finished)

@@ -12,7 +12,7 @@ from twinclock.functions.time import during
 from twinclock.plans.messages import version
 from twinclock.settings import DEFAULTS, SECOND, Settings
 from twinclock.sources.schemas import BIGINT, STRING, TICK_COLUMNS, schema_of
-from twinclock.sources.scratch import pin
+from twinclock.sources.scratch import stage
 from twinclock.sources.tables import Layout
 
 MAX_CLOCK_DRIFT = 30 * SECOND
@@ -64,7 +64,7 @@ def breaching_ticks(ticks: DataFrame, exchange: str, settings: Settings = DEFAUL
     """
     sizes = ticks.groupBy(*MESSAGE).agg((F.count("*") > 1).alias("_repeated"))
     suspects = (
-        ticks.join(pin(sizes.where("_repeated")), list(MESSAGE), "left")
+        ticks.join(stage(sizes.where("_repeated")), list(MESSAGE), "left")
         .withColumn("rules", _names_of(_breaches(exchange, settings)))
         .where(F.col("_repeated") | (F.size("rules") > 0))
         .groupBy(*TICK_COLUMNS, "rules")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from twinclock.columns import RECEPTION, TIME
 from twinclock.functions.time import floor_to
 from twinclock.models.linear import TRAIN, fit_score, split_by_time
-from twinclock.operators.ordered import ordered_groups, previous, running
+from twinclock.operators.ordered import NO_CROWD, ordered_groups, previous, running
 from twinclock.settings import DEFAULTS, HOUR, SECOND, Settings
 from twinclock.sources.scratch import pin, stage
 
@@ -43,7 +43,7 @@ def _with_past(seconds: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add a struct that describes the strictly earlier seconds of each group."""
     actual = F.col("actual")
     # An hour of one group holds one row per second at most.
-    groups = ordered_groups(seconds, keys, ["second"], bucket=HOUR, crowded=False)
+    groups = ordered_groups(seconds, keys, ["second"], bucket=HOUR, crowd=NO_CROWD)
     folds = {
         "last": previous(actual),
         "last_second": previous(F.col("second")),

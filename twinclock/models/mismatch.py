@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinclock.columns import HIGH, TIME
+from twinclock.counted import count_of
 from twinclock.functions.ticks import clamped_lag
 from twinclock.functions.time import floor_time
 from twinclock.models.linear import TRAIN, fit_score, split_by_time
@@ -53,7 +54,7 @@ def rate_intervals(scored: DataFrame, coverage: float = 0.9) -> DataFrame:
 
     return (
         scored.groupBy(*INSTRUMENT_REGIME, F.unix_micros(floor_time(MINUTE)).alias("minute"))
-        .agg(F.count("*").alias("pairs"), F.sum("is_mismatch").alias("mismatches"))
+        .agg(count_of().alias("pairs"), count_of(F.col("is_mismatch") == 1).alias("mismatches"))
         .withColumn("seed", F.shiftrightunsigned(F.xxhash64(*INSTRUMENT_REGIME), 1))
         .groupBy(*INSTRUMENT_REGIME)
         .applyInPandas(

@@ -17,7 +17,7 @@ from twinclock.columns import EXTRACTION, RECEPTION, STREAM, TIME
 from twinclock.functions.ticks import raw_lag
 from twinclock.functions.time import floor_to
 from twinclock.operators.asof import blocks_reached
-from twinclock.operators.ordered import ordered_groups, previous, running
+from twinclock.operators.ordered import NO_CROWD, ordered_groups, previous, running
 from twinclock.operators.quantiles import approximate_quantiles
 from twinclock.settings import HOUR, MINUTE, SECOND
 from twinclock.sources.scratch import pin, stage
@@ -66,7 +66,7 @@ def _segments(floors: DataFrame, usual_floors: DataFrame) -> DataFrame:
     opens = before.isNull() | (second - before["second"] > MAX_PAUSE) | steps
     # An hour of one symbol holds one row per second at most.
     labelled = (
-        ordered_groups(floors.where(floor < 0), _SYMBOL, ["second"], bucket=HOUR, crowded=False)
+        ordered_groups(floors.where(floor < 0), _SYMBOL, ["second"], bucket=HOUR, crowd=NO_CROWD)
         .scan(before=previous(F.struct(second, floor, weight)))
         .scan(start_micro=running(F.max, F.when(opens, F.col("first"))))
         .rows.join(usual_floors, _SYMBOL)

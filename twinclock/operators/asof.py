@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinclock.counted import as_factor, collapse, multiplied
 from twinclock.functions.time import floor_to
 from twinclock.operators.joins import left_join_sparse
-from twinclock.operators.ordered import is_crowded, latest, ordered_groups, running
+from twinclock.operators.ordered import Crowd, latest, ordered_groups, running
 
 _IS_LEFT = "_is_left"
 _CANDIDATE = "_candidate"
@@ -41,7 +42,7 @@ def asof_join(
     fields: Sequence[str],
     *,
     bucket: int | None = None,
-    crowded: bool | None = None,
+    crowd: Crowd | None = None,
 ) -> DataFrame:
     """Give every left row its one latest partner, under one or more clocks.
 
@@ -51,30 +52,46 @@ def asof_join(
             is null where there is no partner; a null clock never matches.
         fields: right columns that make up the struct. Among candidates with the same clock the
             greatest struct wins, so list the tie-breakers first.
-        bucket, crowded: as in ``ordered_groups``. Without slices, all clocks share one shuffle.
+        bucket, crowd: as in ``ordered_groups``. Without slices, all clocks share one shuffle.
     """
     candidates = right.select(*keys, *partners.values(), F.struct(*fields).alias(_CANDIDATE))
-    rows = _interleave(left, candidates)
-    if crowded is None and bucket is None:
-        crowded = is_crowded(rows, keys)
+    rows, groups = _interleave(left, candidates), None
     for partner, clock in partners.items():
         order = [clock, _IS_LEFT, _CANDIDATE]
-        groups = ordered_groups(rows, keys, order, bucket=bucket, crowded=crowded)
+        if groups is None:
+            groups = ordered_groups(rows, keys, order, bucket=bucket, crowd=crowd)
+        else:
+            groups = groups.reordered(order, bucket=bucket)
         offered = F.when(F.col(clock).isNotNull(), F.col(_CANDIDATE))
-        rows = groups.scan(**{partner: latest(offered)}).rows
-    return rows.where(F.col(_IS_LEFT)).drop(_IS_LEFT, _CANDIDATE)
+        groups = groups.scan(**{partner: latest(offered)})
+    return groups.rows.where(F.col(_IS_LEFT)).drop(_IS_LEFT, _CANDIDATE)
 
 
 def asof_join_ties(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_clock: str, right_clock: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_clock: str,
+    right_clock: str,
+    block: int | None = None,
 ) -> DataFrame:
     """Pair every left row with *all* right rows that share the latest clock not after its own.
 
-    A left row without a partner stays, with null right columns. Apart from the keys, the two
-    sides must have different column names. Only the clock is carried along the sequence; the tied
-    rows are then fetched by an equi-join, so that no tie has to fit into one row.
+    The result is a counted frame. A left row without a partner stays, with null right columns.
+    Apart from the keys, the two sides must have different column names. Only the clock is carried
+    along the sequence; the tied rows are then fetched by an equi-join, so that no tie has to fit
+    into one row.
+
+    With ``block``, the first key is the start of a block of time of that length, and a right row
+    also serves the block after its own.
     """
     clocks = right.select(*keys, F.col(right_clock).alias(left_clock))
+    partners, equal, in_reach = as_factor(collapse(right)), keys, F.lit(True)
+    if block:
+        start, *equal = keys
+        clocks = clocks.withColumn(start, F.explode(F.array(start, F.col(start) + block)))
+        partners = partners.withColumnRenamed(start, "_start")
+        in_reach = (F.col(start) - F.col("_start")).isin(0, block)
     offered = F.when(~F.col(_IS_LEFT), F.col(left_clock))
     located = (
         ordered_groups(_interleave(left, clocks), keys, [left_clock, _IS_LEFT])
@@ -82,4 +99,5 @@ def asof_join_ties(
         .rows.where(F.col(_IS_LEFT))
         .drop(_IS_LEFT)
     )
-    return left_join_sparse(located, right, keys, right_clock)
+    joined = left_join_sparse(collapse(located), partners, equal, right_clock, in_reach)
+    return multiplied(joined).drop("_start")

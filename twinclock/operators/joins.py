@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinclock.counted import COPIES
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns aligned by name."""
@@ -14,21 +16,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def left_join_sparse(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sparse_key: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sparse_key: str, *conditions: Column
 ) -> DataFrame:
     """Left equi-join on ``keys`` and on one more key that is null in many left rows.
 
     Such rows match nothing, yet a plain join would send them all to the same task. Here they
-    are salted with a hash of their content.
+    are salted with a hash of their content. Partners must also meet any further conditions.
     """
     salt = F.when(F.col(sparse_key).isNull(), F.hash(*left.columns)).otherwise(0)
     # The right side's salt is 0 wherever it matters. A bare constant would be folded into a
     # filter, and so drop out of the keys that the join is partitioned by.
     no_salt = F.col(sparse_key).isNull().cast("int")
+    theirs = {key: f"_right_{key}" for key in (sparse_key, *keys, "_salt")}
+    equal = [F.col(key) == F.col(their) for key, their in theirs.items()]
+    partners = right.withColumn("_salt", no_salt).withColumnsRenamed(theirs)
     return (
         left.withColumn("_salt", salt)
-        .join(right.withColumn("_salt", no_salt), [sparse_key, *keys, "_salt"], "left")
-        .drop("_salt")
+        .join(partners, [*equal, *conditions], "left")
+        .drop("_salt", *theirs.values())
     )
 
 
@@ -39,10 +44,16 @@ def rows_not_in(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two multisets: each row whose number of copies differs, with ``count_change``."""
-    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    """Each row whose number of copies differs, with ``count_change``. Frames may be counted."""
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+        return rows.withColumn(COPIES, copies * sign)
+
     return (
-        signed.groupBy(*after.columns)
-        .agg(F.sum("_sign").alias("count_change"))
+        signed(after, 1)
+        .unionByName(signed(before, -1))
+        .groupBy(*after.drop(COPIES).columns)
+        .agg(F.sum(COPIES).alias("count_change"))
         .where(F.col("count_change") != 0)
     )

@@ -9,8 +9,9 @@ one window over the whole group.
 Slices come about in two ways:
 
 * A group that spans all of time is always cut into buckets of its leading order column.
-* If a count finds any group or bucket above ``spark.twinclock.maxGroupRows``, the rows are
-  range-partitioned on the full order instead, which also divides bursts, ties and exact copies.
+* A group is *crowded* if a count finds it, or one of its buckets, to hold more rows than
+  ``spark.twinclock.maxGroupRows``. Only such groups are range-partitioned on the full order,
+  which also divides bursts, ties and exact copies.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twinclock.functions.time import quotient
+from twinclock.operators.joins import union_all
 from twinclock.sources.files import input_is_smaller
-from twinclock.sources.scratch import stage
+from twinclock.sources.scratch import pin, stage
 
 MAX_GROUP_ROWS = "spark.twinclock.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
@@ -112,22 +114,36 @@ def previous(value: Column) -> Fold:
     return Fold(value, summarize=F.max_by, inherit=before, run=before)
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str], bucket: Column | None = None) -> bool:
-    """Whether a window over these groups, or over their buckets, would overload a task.
+@dataclass(frozen=True)
+class Crowd:
+    """The keys of the groups that would overload a task. It is false if there are none."""
+
+    groups: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.groups is not None
+
+
+NO_CROWD = Crowd()
+
+
+def find_crowd(rows: DataFrame, keys: Sequence[str], bucket: Column | None = None) -> Crowd:
+    """The groups that are too large for a window, or that have a bucket which is.
 
     This takes one map-side aggregated pass over the key columns. It is skipped when the input
     files are too small to hold a crowded group.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
     if input_is_smaller(rows, limit * _BYTES_PER_ROW):
-        return False
+        return NO_CROWD
     if bucket is None:
         loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
     else:
         # A group's bucket summaries meet in one task too, so their number is a load as well.
         buckets = rows.groupBy(*keys, bucket).agg(F.count("*").alias("_load"))
         loads = buckets.groupBy(*keys).agg(F.greatest(F.max("_load"), F.count("*")).alias("_load"))
-    return not loads.where(F.col("_load") > limit).isEmpty()
+    crowded = pin(loads.where(F.col("_load") > limit).select(*keys))
+    return NO_CROWD if crowded.isEmpty() else Crowd(crowded)
 
 
 def _range_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -142,34 +158,39 @@ def _range_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stage(sliced)
 
 
+def _is_sliced(part: DataFrame) -> bool:
+    return _SLICE in part.columns
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups, each in ascending order with nulls first. Build with ``ordered_groups``.
 
-    Steps can be chained. Where no group is sliced, a whole chain costs one shuffle and one sort.
+    Steps can be chained. Sliced and whole groups are kept in separate parts, so that for the
+    whole ones a chain of any length costs one shuffle and one sort.
     """
 
-    _frame: DataFrame
+    _parts: tuple[DataFrame, ...]
     keys: tuple[str, ...]
     order: tuple[str, ...]
     _scanned: bool = False
 
     @property
     def sliced(self) -> bool:
-        return _SLICE in self._frame.columns
+        return any(map(_is_sliced, self._parts))
 
     @property
     def rows(self) -> DataFrame:
-        return self._frame.drop(_SLICE)
+        return union_all(part.drop(_SLICE) for part in self._parts)
 
     def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, _frame=self._frame.where(condition))
+        return self._each_part(lambda part: part.where(condition))
 
     def with_columns(self, **columns: Column) -> "OrderedGroups":
-        return replace(self, _frame=self._frame.withColumns(columns))
+        return self._each_part(lambda part: part.withColumns(columns))
 
     def drop(self, *columns: str) -> "OrderedGroups":
-        return replace(self, _frame=self._frame.drop(*columns))
+        return self._each_part(lambda part: part.drop(*columns))
 
     def then_by(self, *columns: str) -> "OrderedGroups":
         """Break ties by further columns, which must not contradict the order of earlier scans."""
@@ -177,33 +198,70 @@ class OrderedGroups:
 
     def scan(self, **folds: Fold) -> "OrderedGroups":
         """Add a column for each fold."""
-        if self.sliced:
-            frame = self._scan_slices(folds)
-        else:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            frame = self._frame.withColumns(
-                {name: fold.run(fold.value, window) for name, fold in folds.items()}
-            )
-        return replace(self, _frame=frame, _scanned=True)
-
-    def subgroups(self, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Divide each group by further keys, under a new order."""
-        crowded = None if self.sliced else False
-        rows = self._settled().drop(_SLICE)
-        return ordered_groups(rows, [*self.keys, *keys], order, crowded=crowded)
+        return replace(self._each_part(lambda part: self._scan(part, folds)), _scanned=True)
+
+    def reordered(
+        self, order: Sequence[str], further_keys: Sequence[str] = (), bucket: int | None = None
+    ) -> "OrderedGroups":
+        """The groups under a new order, and divided by any further keys.
+
+        Whole groups stay in their tasks. Sliced ones are arranged as ``ordered_groups`` would.
+        """
+        keys, parts = (*self.keys, *further_keys), []
+        for part in self._parts:
+            if _is_sliced(part):
+                rows = self._settled(part).drop(_SLICE)
+                parts += ordered_groups(rows, keys, order, bucket=bucket)._parts
+            else:
+                parts.append(part)
+        return OrderedGroups(tuple(parts), keys, tuple(order))
 
     def with_history(self, name: str, column: str, depth: int) -> DataFrame:
         """The rows with an array of the ``depth`` previous values of a column, nearest first."""
+        return self._each_part(lambda part: self._history(part, name, column, depth)).rows
+
+    def _each_part(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return replace(self, _parts=tuple(map(step, self._parts)))
+
+    def _settled(self, part: DataFrame) -> DataFrame:
+        """A sliced part, made safe to read twice: chained scans would double their work."""
+        return stage(part) if self._scanned else part
+
+    def _scan(self, part: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+        in_group = Window.partitionBy(*self.keys)
+        if not _is_sliced(part):
+            whole = in_group.orderBy(*self.order)
+            return part.withColumns(
+                {name: fold.run(fold.value, whole) for name, fold in folds.items()}
+            )
+        rows = self._settled(part).withColumns({name: fold.value for name, fold in folds.items()})
+        place = F.struct(*self.order)
+        summaries = rows.groupBy(_SLICE, *self.keys).agg(
+            *[fold.summarize(F.col(name), place).alias(name) for name, fold in folds.items()]
+        )
+        across = in_group.orderBy(_SLICE)
+        seeds = summaries.withColumns(
+            {name: fold.inherit(F.col(name), across) for name, fold in folds.items()}
+            | {_SEED: F.lit(True)}
+        )
+        within = Window.partitionBy(_SLICE, *self.keys).orderBy(F.desc(_SEED), *self.order)
+        return (
+            rows.unionByName(seeds, allowMissingColumns=True)
+            .withColumns({name: fold.run(F.col(name), within) for name, fold in folds.items()})
+            .where(F.col(_SEED).isNull())
+            .drop(_SEED)
+        )
 
+    def _history(self, part: DataFrame, name: str, column: str, depth: int) -> DataFrame:
         def history(window: WindowSpec) -> Column:
             return F.array(*[F.lag(column, back).over(window) for back in range(1, depth + 1)])
 
         in_group = Window.partitionBy(*self.keys)
-        if not self.sliced:
-            return self._frame.withColumn(name, history(in_group.orderBy(*self.order)))
+        if not _is_sliced(part):
+            return part.withColumn(name, history(in_group.orderBy(*self.order)))
         # Only the first rows of a slice look beyond it, and they see only last rows of others.
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        placed = self._settled().withColumns(
+        placed = self._settled(part).withColumns(
             {
                 "_place": F.row_number().over(in_slice),
                 "_closing": F.lead(F.lit(1), depth).over(in_slice).isNull(),
@@ -217,30 +275,7 @@ class OrderedGroups:
             .withColumn(name, history(in_group.orderBy(_SLICE, "_place")))
             .where(opening)
         )
-        return placed.where(~opening).unionByName(mended).drop(_SLICE, "_place", "_closing")
-
-    def _settled(self) -> DataFrame:
-        """The frame, made safe to read twice: chained sliced scans would double their work."""
-        return stage(self._frame) if self.sliced and self._scanned else self._frame
-
-    def _scan_slices(self, folds: Mapping[str, Fold]) -> DataFrame:
-        rows = self._settled().withColumns({name: fold.value for name, fold in folds.items()})
-        place = F.struct(*self.order)
-        summaries = rows.groupBy(_SLICE, *self.keys).agg(
-            *[fold.summarize(F.col(name), place).alias(name) for name, fold in folds.items()]
-        )
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        seeds = summaries.withColumns(
-            {name: fold.inherit(F.col(name), across) for name, fold in folds.items()}
-            | {_SEED: F.lit(True)}
-        )
-        within = Window.partitionBy(_SLICE, *self.keys).orderBy(F.desc(_SEED), *self.order)
-        return (
-            rows.unionByName(seeds, allowMissingColumns=True)
-            .withColumns({name: fold.run(F.col(name), within) for name, fold in folds.items()})
-            .where(F.col(_SEED).isNull())
-            .drop(_SEED)
-        )
+        return placed.where(~opening).unionByName(mended).drop("_place", "_closing")
 
 
 def ordered_groups(
@@ -249,7 +284,7 @@ def ordered_groups(
     order: Sequence[str],
     *,
     bucket: int | None = None,
-    crowded: bool | None = None,
+    crowd: Crowd | None = None,
 ) -> OrderedGroups:
     """Arrange rows for running computations.
 
@@ -258,13 +293,14 @@ def ordered_groups(
         order: columns that order a group. Rows that tie in all of them may come in any order.
         bucket: cut every group into buckets of this width on the leading order column, which
             must be an integer. Bucketed rows are read twice, so stage them if they are costly.
-        crowded: the answer of ``is_crowded``, if the caller already knows it.
+        crowd: the answer of ``find_crowd``, if the caller already knows it.
     """
     bucket_number = quotient(F.col(order[0]), bucket) if bucket else None
-    if crowded is None:
-        crowded = is_crowded(rows, keys, bucket_number)
-    if crowded:
-        rows = _range_slices(rows, [*keys, *order])
-    elif bucket:
-        rows = rows.withColumn(_SLICE, bucket_number)
-    return OrderedGroups(rows, tuple(keys), tuple(order))
+    if crowd is None:
+        crowd = find_crowd(rows, keys, bucket_number)
+    parts = [rows.withColumn(_SLICE, bucket_number) if bucket else rows]
+    if crowd:
+        others = parts[0].join(crowd.groups, list(keys), "left_anti").select(parts[0].columns)
+        crowded = _range_slices(rows.join(crowd.groups, list(keys), "left_semi"), [*keys, *order])
+        parts = [others.unionByName(crowded)] if bucket else [others, crowded]
+    return OrderedGroups(tuple(parts), tuple(keys), tuple(order))

@@ -5,18 +5,22 @@ in floating point. The exact quantiles here come from a cumulative histogram ins
 aggregated before the shuffle and summed in slices of bounded size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinclock.operators.ordered import ordered_groups, running, total
+from twinclock.functions.shapes import each_variant
+from twinclock.operators.ordered import NO_CROWD, ordered_groups, running, total
 
 # A slice of a histogram spans this many integer values, and so holds at most as many rows.
 VALUES_PER_SLICE = 1 << 18
 # Approximate quantiles are off by at most this fraction of a group's rows.
 RANK_ERROR = 0.001
+# Weights that differ by less than this ratio share a sketch, which is read at this many points.
+_WEIGHT_TOLERANCE = 0.01
+_POINTS = 100
 
 
 def histogram(
@@ -24,20 +28,23 @@ def histogram(
     keys: Sequence[str],
     value: str,
     *aggregates: Column,
+    count: Column | None = None,
     bucket: int | None = VALUES_PER_SLICE,
 ) -> DataFrame:
     """One row per group and distinct non-null integer value, with any further aggregates.
 
     ``weight`` counts the rows with that value, ``rank`` those with at most that value, and
-    ``size`` those of the whole group. Pass ``bucket=None`` if values are known to be few.
+    ``size`` those of the whole group. ``count`` is the aggregate to count rows by, should some
+    stand for several. Pass ``bucket=None`` if values are known to be few.
     """
+    count = F.count("*") if count is None else count
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(value, *keys)
-        .agg(F.count("*").alias("weight"), *aggregates)
+        .agg(count.alias("weight"), *aggregates)
     )
     weight = F.col("weight")
-    groups = ordered_groups(counts, keys, [value], bucket=bucket, crowded=False)
+    groups = ordered_groups(counts, keys, [value], bucket=bucket, crowd=NO_CROWD)
     return groups.scan(rank=running(F.sum, weight), size=total(weight)).rows
 
 
@@ -51,3 +58,46 @@ def exact_quantile(value: str, p: float, rank: str = "rank", size: str = "size")
 def approximate_quantiles(value: Column, ps: Sequence[float]) -> Column:
     """Aggregate that gives several quantiles, as an array of doubles, from one bounded sketch."""
     return F.percentile_approx(value.cast("double"), list(ps), int(1 / RANK_ERROR))
+
+
+def weighted_points(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], weight: Column
+) -> DataFrame:
+    """A few ranked points per group and ``measure``, for approximate quantiles of weighted rows.
+
+    Spark's sketches take no weights. So rows of nearly equal weight share a sketch, each sketch
+    is read at evenly spaced ranks, and those points share out its weight. ``exact_quantile`` of
+    their ``value`` is then off by less than 1% of the group's weight.
+
+    ``size``, the weight of the non-null values, and ``largest`` are exact. A measure without
+    values has one point in which all of these are null.
+    """
+    spacing = [(point + 0.5) / _POINTS for point in range(_POINTS)]
+    sketches = {
+        name: F.struct(
+            approximate_quantiles(value, spacing).alias("readings"),
+            F.least(F.greatest(F.count(value), F.lit(1)), F.lit(_POINTS)).alias("points"),
+            F.sum(F.when(value.isNotNull(), weight)).alias("weight"),
+            F.max(value).alias("largest"),
+        )
+        for name, value in measures.items()
+    }
+    sketch, point = F.col("sketch"), F.col("point")
+    reading = sketch["readings"][F.floor((point - 0.5) * _POINTS / sketch["points"])]
+    ascending = Window.partitionBy(*keys, "measure").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.groupBy(*keys, F.round(F.log(weight) / _WEIGHT_TOLERANCE))
+        .agg(*[figures.alias(name) for name, figures in sketches.items()])
+        .select(*keys, each_variant("measure", {name: {"sketch": F.col(name)} for name in measures}))
+        .withColumn("point", F.explode(F.sequence(F.lit(1), sketch["points"])))
+        .withColumn("value", reading)
+        .select(
+            *keys,
+            "measure",
+            "value",
+            F.sum(sketch["weight"] / sketch["points"]).over(ascending).alias("rank"),
+            F.sum(F.when(point == 1, sketch["weight"])).over(whole).alias("size"),
+            F.max(sketch["largest"]).over(whole).alias("largest"),
+        )
+    )

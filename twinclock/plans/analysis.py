@@ -1,12 +1,15 @@
 """One analysis: a folder of feeds, the settings, and a folder of derived tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinclock.counted import COPIES, first_copies
 from twinclock.settings import DEFAULTS, HOUR, Period, Settings
 from twinclock.sources.feeds import Feeds
 from twinclock.sources.scratch import scratch_folder, stage
@@ -28,12 +31,14 @@ class DerivedTable:
 
     Attributes:
         layout: how it is stored.
-        build: computes its rows.
+        build: computes its rows, in counted form if the layout is counted.
+        inputs: the derived tables that ``build`` reads.
         internal: stored columns that serve later stages and are left out of the job's result.
     """
 
     layout: Layout
     build: Callable[["Analysis"], DataFrame]
+    inputs: Sequence["DerivedTable"] = ()
     internal: Sequence[str] = ()
 
     @property
@@ -42,10 +47,15 @@ class DerivedTable:
 
     @property
     def columns(self) -> list[str]:
-        return [name for name in self.layout.schema.names if name not in self.internal]
+        return [name for name in self.layout.schema.names if name not in (*self.internal, COPIES)]
 
-    def published(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns)
+    def published(self, stored: DataFrame) -> DataFrame:
+        return stored.select(*self.columns)
+
+    def upstream(self) -> Iterator["DerivedTable"]:
+        for table in self.inputs:
+            yield table
+            yield from table.upstream()
 
 
 class Analysis:
@@ -68,7 +78,8 @@ class Analysis:
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
         self._out_dir = out_dir
-        self._computed: dict[str, DataFrame] = {}
+        self._written: dict[str, DataFrame] = {}
+        self._planned: dict[str, DataFrame] = {}
 
     @cached_property
     def out_dir(self) -> str:
@@ -84,42 +95,62 @@ class Analysis:
     def open(self, layout: Layout) -> Table:
         return layout.at(self.spark, self.out_dir)
 
-    def build_marks(self, complete: bool = True) -> dict:
-        """Marks by which a commit declares whether its table is complete under these settings."""
-        return {_BUILT_WITH: asdict(self.settings) if complete else None}
+    def build_marks(self, table: DerivedTable, complete: bool = True) -> dict:
+        """Marks by which a commit declares its table complete, and what it was built from."""
+        versions = {source.name: self.open(source.layout).version for source in table.upstream()}
+        recipe = {"settings": asdict(self.settings), "inputs": versions}
+        return {_BUILT_WITH: recipe if complete else None}
 
     def is_stored(self, table: DerivedTable) -> bool:
-        """Whether the table's last complete build had these settings."""
-        return self.open(table.layout).mark(_BUILT_WITH) == asdict(self.settings)
+        """Whether the table is complete under these settings, and no input changed after it."""
+        return self.open(table.layout).mark(_BUILT_WITH) == self.build_marks(table)[_BUILT_WITH]
+
+    def written(self, table: DerivedTable) -> DataFrame | None:
+        """The table's rows, if they can be read without computing them."""
+        if table.name not in self._written and self._out_dir and self.is_stored(table):
+            self._read_back(table)
+        return self._written.get(table.name)
 
     def rows(self, table: DerivedTable) -> DataFrame:
-        """The table as stored, or else a plan that computes it."""
-        ready = self._ready(table)
-        return self._build(table) if ready is None else ready
+        """The table's rows, read or else computed, in counted form if its layout is counted."""
+        written = self.written(table)
+        if written is None and table.name not in self._planned:
+            self._planned[table.name] = self._build(table)
+        return self._planned[table.name] if written is None else written
+
+    def matched_metric(self, table: DerivedTable) -> DataFrame:
+        """The rows of a per-stream table that pairs can join with. No others are computed."""
+        return self._narrowed.rows(table).where(F.col("name") == self.settings.metric)
 
     def shared(self, table: DerivedTable) -> DataFrame:
         """Like ``rows``, but computed only once however often it is used from now on."""
-        if self._ready(table) is None:
-            self._computed[table.name] = stage(self._build(table))
-        return self._computed[table.name]
+        if self.written(table) is None:
+            self._written[table.name] = stage(self.rows(table))
+        return self._written[table.name]
 
     def store(self, table: DerivedTable) -> DataFrame:
         """Compute the table, put it in place of its stored hours, and read it back."""
-        stored = self.open(table.layout)
-        stored.replace_period(self.hours, self._build(table), self.build_marks())
-        self._computed[table.name] = stored.read(self.hours)
-        return table.published(self._computed[table.name])
+        marks = self.build_marks(table)
+        self.open(table.layout).replace_period(self.hours, self._build(table), marks)
+        return table.published(self._read_back(table))
 
     def ensure(self, table: DerivedTable) -> Table:
-        """The stored table, built first if it is not there."""
+        """The stored table, built first if it is missing or out of date."""
         if not self.is_stored(table):
             self.store(table)
         return self.open(table.layout)
 
+    @cached_property
+    def _narrowed(self) -> "Analysis":
+        """This analysis on the ticks of the matched metric. It shares the written tables."""
+        narrowed = copy(self)
+        narrowed.feeds, narrowed._planned = self.feeds.only(self.settings.metric), {}
+        return narrowed
+
     def _build(self, table: DerivedTable) -> DataFrame:
         return table.build(self).select(*table.layout.schema.names)
 
-    def _ready(self, table: DerivedTable) -> DataFrame | None:
-        if table.name not in self._computed and self._out_dir and self.is_stored(table):
-            self._computed[table.name] = self.open(table.layout).read(self.hours)
-        return self._computed.get(table.name)
+    def _read_back(self, table: DerivedTable) -> DataFrame:
+        stored = self.open(table.layout).read(self.hours)
+        self._written[table.name] = first_copies(stored) if table.layout.counted else stored
+        return stored

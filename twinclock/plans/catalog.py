@@ -1,9 +1,13 @@
 """The derived tables: their columns, their clustering and what each is computed from."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from twinclock.columns import EXTRACTION, RECEPTION, RESUMED, STREAM, TIME, side_clock
+from twinclock.counted import COPIES
 from twinclock.plans.analysis import Analysis, DerivedTable
 from twinclock.plans.episodes import find_episodes, tag_episodes
 from twinclock.plans.matching import compare_clocks, match_ticks, pair_messages
@@ -14,8 +18,8 @@ from twinclock.plans.scoring import (
     relate_timing,
     score_fresh_pairs,
 )
-from twinclock.plans.summaries import spread_of_run_lengths, summarize_streams
-from twinclock.plans.timing import message_timing
+from twinclock.plans.summaries import measure_cadence, spread_of_run_lengths, summarize_streams
+from twinclock.plans.timing import message_timing, timed_ticks
 from twinclock.sources.schemas import (
     BIGINT,
     CADENCE_COLUMNS,
@@ -26,12 +30,12 @@ from twinclock.sources.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from twinclock.sources.scratch import pin
 from twinclock.sources.tables import Layout
 
 
-def matched_metric(analysis: Analysis, table: DerivedTable) -> DataFrame:
-    """The rows of a per-stream table that pairs can join with; the filter reaches the scan."""
-    return analysis.rows(table).where(F.col("name") == analysis.settings.metric)
+def _pair_layout(name: str, columns: dict[str, DataType], cluster_by: Sequence[str]) -> Layout:
+    return Layout(name, schema_of({**columns, COPIES: BIGINT}), cluster_by, counted=True)
 
 
 def _timing_table(feed: str) -> DerivedTable:
@@ -81,6 +85,7 @@ EPISODE_MESSAGES = DerivedTable(
         cluster_by=(*STREAM, "regime", "run_sign", "run_id"),
     ),
     lambda analysis: tag_episodes(analysis.rows(KUCOIN_TIMING)),
+    inputs=(KUCOIN_TIMING,),
 )
 
 
@@ -96,6 +101,7 @@ def _episode_table(name: str, timing: DerivedTable) -> DerivedTable:
     return DerivedTable(
         Layout(name, schema_of(columns), cluster_by=(*STREAM, "regime", "run_sign")),
         lambda analysis: find_episodes(analysis.rows(timing), analysis.settings),
+        inputs=(timing,),
         internal=("total_distortion_micro",),
     )
 
@@ -122,6 +128,7 @@ PERSISTENT_RUN_QUANTILES = DerivedTable(
         cluster_by=("regime", "run_sign"),
     ),
     lambda analysis: spread_of_run_lengths(analysis.rows(EPISODES), analysis.settings),
+    inputs=(EPISODES,),
 )
 
 STREAM_METRICS = DerivedTable(
@@ -157,6 +164,7 @@ STREAM_METRICS = DerivedTable(
     lambda analysis: summarize_streams(
         analysis.rows(KUCOIN_TIMING), analysis.rows(EPISODES), analysis.settings
     ),
+    inputs=(KUCOIN_TIMING, EPISODES),
 )
 
 STREAM_CADENCE = Layout(
@@ -183,9 +191,7 @@ def _match_table(clock: str) -> DerivedTable:
         "chunk": BIGINT,
     }
     return DerivedTable(
-        Layout(
-            f"match_{clock}", schema_of(columns), cluster_by=("normalizedSymbol", "regime", "name")
-        ),
+        _pair_layout(f"match_{clock}", columns, cluster_by=("normalizedSymbol", "regime", "name")),
         lambda analysis: match_ticks(analysis.feeds.ticks, clock, analysis.settings),
         internal=("chunk",),
     )
@@ -215,47 +221,45 @@ _SIDE_TIMING = {
 }
 
 CLOCK_COMPARISON = DerivedTable(
-    Layout(
+    _pair_layout(
         "clock_comparison",
-        schema_of(
-            {
-                TIME: TIMESTAMP,
-                "regime": STRING,
-                "name": STRING,
-                "binanceSymbol": STRING,
-                "binanceSequence": BIGINT,
-                **_BOTH_MATCHES,
-            }
-        ),
+        {
+            TIME: TIMESTAMP,
+            "regime": STRING,
+            "name": STRING,
+            "binanceSymbol": STRING,
+            "binanceSequence": BIGINT,
+            **_BOTH_MATCHES,
+        },
         cluster_by=("binanceSymbol", "regime", "name"),
     ),
     lambda analysis: compare_clocks(
         analysis.rows(MATCH_RECEPTION), analysis.rows(MATCH_EXTRACTION)
     ),
+    inputs=(MATCH_RECEPTION, MATCH_EXTRACTION),
 )
 
 RELATIVE_TIMING = DerivedTable(
-    Layout(
+    _pair_layout(
         "relative_timing",
-        schema_of(
-            {
-                TIME: TIMESTAMP,
-                "regime": STRING,
-                "name": STRING,
-                "binanceSymbol": STRING,
-                **_BINANCE_CLOCKS,
-                **_SIDE_TIMING,
-                "d_lag_micro": BIGINT,
-                "d_d_micro": BIGINT,
-            }
-        ),
+        {
+            TIME: TIMESTAMP,
+            "regime": STRING,
+            "name": STRING,
+            "binanceSymbol": STRING,
+            **_BINANCE_CLOCKS,
+            **_SIDE_TIMING,
+            "d_lag_micro": BIGINT,
+            "d_d_micro": BIGINT,
+        },
         cluster_by=("binanceSymbol",),
     ),
     lambda analysis: relate_timing(
         analysis.rows(CLOCK_COMPARISON),
-        matched_metric(analysis, BINANCE_TIMING),
-        matched_metric(analysis, KUCOIN_TIMING),
+        analysis.matched_metric(BINANCE_TIMING),
+        analysis.matched_metric(KUCOIN_TIMING),
     ),
+    inputs=(CLOCK_COMPARISON, BINANCE_TIMING, KUCOIN_TIMING),
 )
 
 
@@ -274,72 +278,79 @@ RELATIVE_DECILES = DerivedTable(
         cluster_by=("binanceSymbol", "name", "regime"),
     ),
     _relative_deciles,
+    inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
 )
 
 
 def fresh_pairs(analysis: Analysis, cadence: DataFrame, factor: float | None = None) -> DataFrame:
-    """The scored fresh pairs under any cadence table and, if given, another freshness factor."""
+    """The counted fresh pairs under any cadence table and, if given, another freshness factor."""
     pairs = analysis.shared(CLOCK_COMPARISON)
     factor = factor or analysis.settings.freshness_factor
     return score_fresh_pairs(pairs, analysis.rows(RELATIVE_TIMING), cadence, factor)
 
 
 DISLOCATION_MISMATCH = DerivedTable(
-    Layout(
+    _pair_layout(
         "dislocation_mismatch",
-        schema_of(
-            {
-                TIME: TIMESTAMP,
-                "binanceSymbol": STRING,
-                "regime": STRING,
-                "binanceSequence": BIGINT,
-                "kucoin_value_re": DOUBLE,
-                "kucoin_value_ext": DOUBLE,
-                **_BINANCE_CLOCKS,
-                "is_mismatch": INT,
-                "mid_price_dislocation_bps_re": DOUBLE,
-                "mid_price_dislocation_bps_ext": DOUBLE,
-                "error_bps": DOUBLE,
-                "sign_flip": INT,
-                "d_lag_micro": BIGINT,
-                "d_d_micro": BIGINT,
-                **_SIDE_TIMING,
-                "q_d_arrival_p50": DOUBLE,
-                "q_d_extraction_p50": DOUBLE,
-            }
-        ),
+        {
+            TIME: TIMESTAMP,
+            "binanceSymbol": STRING,
+            "regime": STRING,
+            "binanceSequence": BIGINT,
+            "kucoin_value_re": DOUBLE,
+            "kucoin_value_ext": DOUBLE,
+            **_BINANCE_CLOCKS,
+            "is_mismatch": INT,
+            "mid_price_dislocation_bps_re": DOUBLE,
+            "mid_price_dislocation_bps_ext": DOUBLE,
+            "error_bps": DOUBLE,
+            "sign_flip": INT,
+            "d_lag_micro": BIGINT,
+            "d_d_micro": BIGINT,
+            **_SIDE_TIMING,
+            "q_d_arrival_p50": DOUBLE,
+            "q_d_extraction_p50": DOUBLE,
+        },
         cluster_by=("binanceSymbol", "regime"),
     ),
     lambda analysis: fresh_pairs(analysis, analysis.feeds.cadence),
+    inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
+)
+
+DISLOCATION_MEASURED_CADENCE = DerivedTable(
+    replace(DISLOCATION_MISMATCH.layout, name="dislocation_measured_cadence"),
+    lambda analysis: fresh_pairs(
+        analysis, pin(measure_cadence(analysis.matched_metric(KUCOIN_TIMING)))
+    ),
+    inputs=(CLOCK_COMPARISON, RELATIVE_TIMING, KUCOIN_TIMING),
 )
 
 MISMATCH_EPISODES = DerivedTable(
-    Layout(
+    _pair_layout(
         "mismatch_episodes",
-        schema_of(
-            {
-                "binanceSymbol": STRING,
-                TIME: TIMESTAMP,
-                "kucoinSymbol": STRING,
-                "binanceSequence": BIGINT,
-                "regime": STRING,
-                **_BOTH_MATCHES,
-                "is_mismatch": INT,
-                "sign_flip": INT,
-                "run_id": BIGINT,
-                "minute_bucket": TIMESTAMP,
-                "run_length": BIGINT,
-                "run_median_size_micro": DOUBLE,
-                "run_sign": INT,
-            }
-        ),
+        {
+            "binanceSymbol": STRING,
+            TIME: TIMESTAMP,
+            "kucoinSymbol": STRING,
+            "binanceSequence": BIGINT,
+            "regime": STRING,
+            **_BOTH_MATCHES,
+            "is_mismatch": INT,
+            "sign_flip": INT,
+            "run_id": BIGINT,
+            "minute_bucket": TIMESTAMP,
+            "run_length": BIGINT,
+            "run_median_size_micro": DOUBLE,
+            "run_sign": INT,
+        },
         cluster_by=("binanceSymbol", "regime"),
     ),
     lambda analysis: link_to_episodes(
         analysis.rows(CLOCK_COMPARISON),
-        matched_metric(analysis, EPISODE_MESSAGES),
-        matched_metric(analysis, EPISODES),
+        analysis.matched_metric(EPISODE_MESSAGES),
+        analysis.matched_metric(EPISODES),
     ),
+    inputs=(CLOCK_COMPARISON, EPISODE_MESSAGES, EPISODES),
 )
 
 UNIQUE_PAIRS = DerivedTable(
@@ -386,5 +397,17 @@ FULL_ANALYSIS = (
 
 
 def both_timings(analysis: Analysis) -> DataFrame:
-    """The timing of both feeds. A reader of lags alone pays for no window: Spark prunes it."""
+    """The timing of both feeds."""
     return analysis.rows(BINANCE_TIMING).unionByName(analysis.rows(KUCOIN_TIMING))
+
+
+def both_lags(analysis: Analysis) -> DataFrame:
+    """The rows of ``both_timings``, without the columns for which ticks have to be sorted."""
+
+    def lags(timing: DerivedTable, feed: str) -> DataFrame:
+        rows = analysis.written(timing)
+        if rows is None:
+            rows = timed_ticks(analysis.feeds.table(feed), analysis.settings)
+        return rows.select(TIME, *STREAM, "regime", "minute_bucket", RECEPTION, "lag_micro")
+
+    return lags(BINANCE_TIMING, "binance_ticks").unionByName(lags(KUCOIN_TIMING, "kucoin_ticks"))

@@ -27,7 +27,7 @@ def _tag_runs(timing: OrderedGroups) -> OrderedGroups:
 
 
 def _collapse_runs(messages: OrderedGroups, *aggregates: Column) -> DataFrame:
-    runs = messages.subgroups(["run_id"], order=["episode_size_micro"])
+    runs = messages.reordered(["episode_size_micro"], further_keys=["run_id"])
     ranked = runs.scan(rank=position(), size=total(F.lit(1))).rows
     return ranked.groupBy(*runs.keys, "run_sign").agg(
         F.count("*").alias("run_length"),

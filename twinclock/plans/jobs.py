@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinclock.columns import TIME
+from twinclock.functions.shapes import each_of
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, Options
@@ -18,7 +19,6 @@ from twinclock.plans.episodes import find_unbroken_episodes
 from twinclock.plans.matching import pair_messages, pair_messages_reversed
 from twinclock.plans.messages import distinct_messages
 from twinclock.plans.summaries import measure_cadence
-from twinclock.sources.scratch import pin
 
 log = logging.getLogger(__name__)
 
@@ -110,8 +110,8 @@ def full_analysis_run(
 ) -> DataFrame:
     """Store all thirteen tables of the analysis and report the size and time span of each.
 
-    The first stage that fails ends the run. Starting it again skips the finished tables, unless
-    ``rebuild`` is set, as it should be when the feeds have changed.
+    The first stage that fails ends the run. Starting it again skips the tables that are finished
+    and whose input tables have not changed since. Set ``rebuild`` if the feeds have changed.
     """
     analysis = Analysis(spark, data_dir, **options)
     analysis.feeds.check("binance_ticks", "kucoin_ticks", "kucoin_cadence")
@@ -119,25 +119,30 @@ def full_analysis_run(
         if rebuild or not analysis.is_stored(table):
             log.info("building %s", table.name)
             analysis.store(table)
-    summaries = [
-        analysis.rows(table).agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
+    names = each_of([table.name for table in catalog.FULL_ANALYSIS], "string")
+    every_table = spark.range(1, numPartitions=1).select(names.alias("table_name"))
+    times = union_all(
+        analysis.open(table.layout)
+        .read(analysis.hours)
+        .select(F.lit(table.name).alias("table_name"), TIME)
+        for table in catalog.FULL_ANALYSIS
+    )
+    return (
+        times.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count(TIME).alias("row_count"),
             F.min(TIME).alias("first_time"),
             F.max(TIME).alias("last_time"),
         )
-        for table in catalog.FULL_ANALYSIS
-    ]
-    return union_all(summaries)
+    )
 
 
 def dislocation_measured_cadence(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Score fresh pairs without a supplied cadence table, by measuring the gaps on the feed."""
-    analysis = Analysis(spark, data_dir, **options)
-    cadence = measure_cadence(catalog.matched_metric(analysis, catalog.KUCOIN_TIMING))
-    return catalog.DISLOCATION_MISMATCH.published(catalog.fresh_pairs(analysis, pin(cadence)))
+    """Store the fresh pairs as judged by gaps measured on the feed, with no cadence supplied."""
+    return Analysis(spark, data_dir, **options).store(catalog.DISLOCATION_MEASURED_CADENCE)
 
 
 def unbroken_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import BINANCE, CLOCKS, EXTRACTION, KUCOIN, RECEPTION, TIME, side_clock
+from twinclock.counted import COPIES, as_factor, multiplied
 from twinclock.functions.prices import mismatch
 from twinclock.functions.ticks import clamped_lag, instrument, is_matchable
 from twinclock.functions.time import during, floor_to, regime
 from twinclock.operators.asof import asof_join, asof_join_ties, blocks_reached
-from twinclock.operators.ordered import is_crowded
+from twinclock.operators.ordered import find_crowd
 from twinclock.plans.messages import distinct_messages
 from twinclock.settings import DEFAULTS, Period, Settings
 
@@ -38,7 +39,7 @@ def _side(ticks: DataFrame, exchange: str, settings: Settings) -> DataFrame:
     )
 
 
-def _seekers(ticks: DataFrame, exchange: str, settings: Settings) -> DataFrame:
+def _chunked(ticks: DataFrame, exchange: str, settings: Settings) -> DataFrame:
     return _side(ticks, exchange, settings).withColumn("chunk", chunk_start(settings))
 
 
@@ -53,9 +54,14 @@ def _within(rows: DataFrame, chunks: DataFrame | None) -> DataFrame:
     return rows if chunks is None else rows.join(chunks, INSTRUMENT_CHUNK, "left_semi")
 
 
+def _and_previous(chunks: DataFrame | None, settings: Settings) -> DataFrame | None:
+    both = F.explode(F.array("chunk", F.col("chunk") - settings.chunk))
+    return None if chunks is None else chunks.withColumn("chunk", both)
+
+
 def _group_members(ticks: DataFrame, seeking: str, offering: str, settings: Settings) -> DataFrame:
     """The instrument and chunk of every group that each tick takes part in."""
-    seekers, candidates = _seekers(ticks, seeking, settings), _candidates(ticks, offering, settings)
+    seekers, candidates = _chunked(ticks, seeking, settings), _candidates(ticks, offering, settings)
     return seekers.select(*INSTRUMENT_CHUNK).unionByName(candidates.select(*INSTRUMENT_CHUNK))
 
 
@@ -70,27 +76,29 @@ def match_ticks(
     """Pair each Binance tick with the latest KuCoin ticks under one clock.
 
     Every tied candidate gives a row, and a tick without candidates keeps one row with null
-    KuCoin columns.
+    KuCoin columns. The result is a counted frame.
 
     Args:
         clock: ``"reception"`` or ``"extraction"``.
         chunks: match only these instrument chunks, as given by ``affected_chunks``.
     """
     own_clock, partner_clock = side_clock("binance", clock), side_clock("kucoin", clock)
-    binance = _within(_seekers(ticks, BINANCE, settings), chunks).select(
+    binance = _within(_chunked(ticks, BINANCE, settings), chunks).select(
         *INSTRUMENT_CHUNK,
         TIME,
         F.col("sequence").alias("binanceSequence"),
         F.col(CLOCKS[clock]).alias(own_clock),
         F.col("value").alias("binance_value"),
     )
-    kucoin = _within(_candidates(ticks, KUCOIN, settings), chunks).select(
+    kucoin = _within(_chunked(ticks, KUCOIN, settings), _and_previous(chunks, settings)).select(
         *INSTRUMENT_CHUNK,
         F.col("sequence").alias("kucoinSequence"),
         F.col(CLOCKS[clock]).alias(partner_clock),
         F.col("value").alias("kucoin_value"),
     )
-    return asof_join_ties(binance, kucoin, INSTRUMENT_CHUNK, own_clock, partner_clock).withColumns(
+    return asof_join_ties(
+        binance, kucoin, INSTRUMENT_CHUNK, own_clock, partner_clock, block=settings.chunk
+    ).withColumns(
         {
             "binanceSymbol": F.col("normalizedSymbol"),
             "regime": regime(settings.regime_cut),
@@ -100,21 +108,20 @@ def match_ticks(
 
 
 def compare_clocks(by_reception: DataFrame, by_extraction: DataFrame) -> DataFrame:
-    """Put the two matches of each Binance sequence number side by side, in all combinations."""
+    """Put the two counted matches of each sequence number side by side, in all combinations."""
     key = ["binanceSequence", "binanceSymbol", "regime", "name"]
 
     def half(matches: DataFrame, clock: str, suffix: str) -> DataFrame:
         own = (TIME, "binance_value", "kucoin_value", "kucoinSequence")
         clocks = side_clock("binance", clock), side_clock("kucoin", clock)
-        return matches.select(*key, *clocks, *[F.col(name).alias(name + suffix) for name in own])
+        suffixed = [F.col(name).alias(name + suffix) for name in own]
+        return matches.select(*key, *clocks, *suffixed, COPIES)
 
     times = f"{TIME}_re", f"{TIME}_ext"
-    return (
-        half(by_reception, "reception", "_re")
-        .join(half(by_extraction, "extraction", "_ext"), key, "full")
-        .withColumn(TIME, F.coalesce(*times))
-        .drop(*times)
+    both = half(by_reception, "reception", "_re").join(
+        as_factor(half(by_extraction, "extraction", "_ext")), key, "full"
     )
+    return multiplied(both).withColumn(TIME, F.coalesce(*times)).drop(*times)
 
 
 def _with_both_partners(
@@ -122,15 +129,15 @@ def _with_both_partners(
 ) -> DataFrame:
     """One exchange's messages with their single partner under each clock: ``re`` and ``ext``."""
     # Counting the raw ticks spares a second deduplication, and can only overstate a group.
-    crowded = is_crowded(_group_members(ticks, seeking, offering, settings), INSTRUMENT_CHUNK)
+    crowd = find_crowd(_group_members(ticks, seeking, offering, settings), INSTRUMENT_CHUNK)
     messages = distinct_messages(ticks.where(is_matchable(settings.metric)))
     return asof_join(
-        _within(_seekers(messages, seeking, settings), chunks),
+        _within(_chunked(messages, seeking, settings), chunks),
         _within(_candidates(messages, offering, settings), chunks),
         INSTRUMENT_CHUNK,
         partners={"re": RECEPTION, "ext": EXTRACTION},
         fields=["sequence", RECEPTION, "symbol", EXTRACTION, "value"],
-        crowded=crowded,
+        crowd=crowd,
     ).withColumn("regime", regime(settings.regime_cut))
 
 

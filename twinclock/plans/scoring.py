@@ -1,7 +1,8 @@
 """What the choice of clock does to matched pairs, and which timing goes with it.
 
-Every join between large tables has a microsecond clock or a run among its keys, so a busy
-instrument spreads over all tasks.
+Pairs come and go as counted frames, so repeats multiply counts and not rows. Every join between
+large tables has a microsecond clock or a run among its keys, so a busy instrument spreads over
+all tasks.
 """
 
 from collections.abc import Callable
@@ -10,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import RECEPTION, TIME, side_clock
+from twinclock.counted import COPIES, as_factor, collapse, count_of, multiplied
 from twinclock.functions.prices import gap_bps, mismatch, sign_flip
 from twinclock.functions.ticks import without_hyphens
 from twinclock.functions.time import floor_time
 from twinclock.operators.joins import left_join_sparse
-from twinclock.operators.quantiles import approximate_quantiles
+from twinclock.operators.quantiles import exact_quantile, weighted_points
+from twinclock.plans.timing import STREAM_MINUTE
 from twinclock.settings import DEFAULTS, HOUR, Settings
 
 INSTRUMENT_REGIME = ["binanceSymbol", "regime"]
@@ -108,19 +111,22 @@ def relate_timing(
     """
 
     def side(timing: DataFrame, exchange: str, symbol: Column) -> DataFrame:
-        return timing.select(
+        # Timing is computed per stream and minute, so with these keys it collapses in place.
+        return collapse(timing.select(*STREAM_MINUTE, RECEPTION, "lag_micro", "d_micro")).select(
             symbol.alias("binanceSymbol"),
             "name",
+            COPIES,
             F.col(RECEPTION).alias(side_clock(exchange, "reception")),
             F.col("lag_micro").alias(f"{exchange}_lag_micro"),
             F.col("d_micro").alias(f"{exchange}_d_micro"),
         )
 
     stream = ["binanceSymbol", "name"]
-    binance = side(binance_timing, "binance", F.col("symbol"))
-    kucoin = side(kucoin_timing, "kucoin", without_hyphens())
-    with_own = pairs.join(binance, ["binanceReceptionTimeMicro", *stream], "left")
-    return left_join_sparse(with_own, kucoin, stream, "kucoinReceptionTimeMicro").withColumns(
+    binance = as_factor(side(binance_timing, "binance", F.col("symbol")))
+    kucoin = as_factor(side(kucoin_timing, "kucoin", without_hyphens()))
+    with_own = multiplied(pairs.join(binance, ["binanceReceptionTimeMicro", *stream], "left"))
+    with_both = multiplied(left_join_sparse(with_own, kucoin, stream, "kucoinReceptionTimeMicro"))
+    return with_both.withColumns(
         {
             "d_lag_micro": F.col("binance_lag_micro") - F.col("kucoin_lag_micro"),
             "d_d_micro": F.col("binance_d_micro") - F.col("kucoin_d_micro"),
@@ -133,17 +139,23 @@ def hourly_deciles(relative: DataFrame, pairs: DataFrame) -> DataFrame:
 
     A row of ``relative`` counts once for each pair of the same Binance tick, and at least once.
     """
-    deciles = range(1, 10)
-    weighted = relative.join(pairs.select(*_BINANCE_TICK), _BINANCE_TICK, "left")
-    sketched = weighted.groupBy(floor_time(HOUR).alias(TIME), *INSTRUMENT_REGIME, "name").agg(
-        *[
-            approximate_quantiles(F.col(measure), [k / 10 for k in deciles]).alias(measure)
-            for measure in RELATIVE_MEASURES
-        ]
+    group = [*INSTRUMENT_REGIME, "name", TIME]
+    # Weights need not be exact, and as doubles they cannot overflow.
+    pair_counts = pairs.groupBy(*_BINANCE_TICK).agg(count_of().cast("double").alias(COPIES))
+    weighted = multiplied(relative.join(as_factor(pair_counts), _BINANCE_TICK, "left"))
+    points = weighted_points(
+        weighted.withColumn(TIME, floor_time(HOUR)),
+        group,
+        {measure: F.col(measure) for measure in RELATIVE_MEASURES},
+        F.col(COPIES),
     )
-    return sketched.withColumns(
-        {f"{measure}_d{k}": F.col(measure)[k - 1] for measure in RELATIVE_MEASURES for k in deciles}
-    ).drop(*RELATIVE_MEASURES)
+    own_points = {name: F.when(F.col("measure") == name, F.col("value")) for name in RELATIVE_MEASURES}
+    deciles = [
+        exact_quantile(measure, k / 10).alias(f"{measure}_d{k}")
+        for measure in RELATIVE_MEASURES
+        for k in range(1, 10)
+    ]
+    return points.withColumns(own_points).groupBy(*group).agg(*deciles)
 
 
 def score_fresh_pairs(
@@ -160,8 +172,8 @@ def score_fresh_pairs(
     fresh = pairs.join(_by_instrument(cadence), [*INSTRUMENT_REGIME, "name"]).where(
         is_fresh(factor)
     )
-    timing = relative.select(*_BINANCE_TICK, *RELATIVE_MEASURES, *sides)
-    return _with_price_scores(fresh.join(timing, _BINANCE_TICK))
+    timing = as_factor(relative.select(*_BINANCE_TICK, *RELATIVE_MEASURES, *sides, COPIES))
+    return _with_price_scores(multiplied(fresh.join(timing, _BINANCE_TICK)))
 
 
 def link_to_episodes(pairs: DataFrame, messages: DataFrame, episodes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import BINANCE, KUCOIN, RECEPTION
+from twinclock.counted import COPIES, count_of
 from twinclock.functions.ticks import instrument, is_matchable, without_hyphens
 from twinclock.functions.time import during, regime
 from twinclock.operators.joins import union_all
@@ -45,7 +46,7 @@ def instruments(ticks: DataFrame, cadence: DataFrame, settings: Settings = DEFAU
 def row_counts(
     ticks: DataFrame, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per instrument and regime: the Binance messages and ticks matched, and each table's rows."""
+    """Per instrument and regime: its Binance messages and ticks, and each counted table's rows."""
     matched = (F.col("exchange") == BINANCE) & (F.col("name") == settings.metric)
     inputs = (
         ticks.where(matched & during(settings.matching))
@@ -57,9 +58,10 @@ def row_counts(
         )
     )
     tagged = union_all(
-        rows.select(*INSTRUMENT_REGIME, F.lit(name).alias("table")) for name, rows in tables.items()
+        rows.select(*INSTRUMENT_REGIME, COPIES, F.lit(name).alias("table"))
+        for name, rows in tables.items()
     )
     outputs = tagged.groupBy(*INSTRUMENT_REGIME).agg(
-        *[F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in tables]
+        *[count_of(F.col("table") == name).alias(f"{name}_rows") for name in tables]
     )
     return inputs.join(outputs, INSTRUMENT_REGIME, "left").fillna(0)

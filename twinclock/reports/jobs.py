@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable, Options
-from twinclock.plans.catalog import both_timings
+from twinclock.plans.catalog import both_lags, both_timings
 from twinclock.reports import (
     continuity,
     coverage,
@@ -20,28 +20,30 @@ from twinclock.reports import (
 )
 
 LAG_SKETCHES = DerivedTable(
-    sketches.LAG_SKETCHES, lambda analysis: sketches.sketch_lags(both_timings(analysis))
+    sketches.LAG_SKETCHES,
+    lambda analysis: sketches.sketch_lags(both_lags(analysis)),
+    inputs=(catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING),
 )
 
 
 def lag_tail_quantiles(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Exact median and tail lags of each exchange and regime."""
-    return lag.tail_quantiles(both_timings(Analysis(spark, data_dir, **options)))
+    return lag.tail_quantiles(both_lags(Analysis(spark, data_dir, **options)))
 
 
 def lag_heatmap(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Each exchange's lags per minute in doubling buckets, ready to plot."""
-    return lag.heatmap(both_timings(Analysis(spark, data_dir, **options)))
+    return lag.heatmap(both_lags(Analysis(spark, data_dir, **options)))
 
 
 def lag_spikes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Ticks that waited over ten times as long as their stream did in the minute before."""
-    return lag.spikes(both_timings(Analysis(spark, data_dir, **options)))
+    return lag.spikes(both_lags(Analysis(spark, data_dir, **options)))
 
 
 def regime_lag_shift(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """How each stream's load and lag distribution moved from the calm to the high regime."""
-    return lag.regime_shift(both_timings(Analysis(spark, data_dir, **options)))
+    return lag.regime_shift(both_lags(Analysis(spark, data_dir, **options)))
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

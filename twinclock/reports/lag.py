@@ -7,7 +7,7 @@ from twinclock.columns import CALM, EXTRACTION, HIGH, RECEPTION, STREAM
 from twinclock.functions.ticks import raw_lag
 from twinclock.functions.time import floor_to
 from twinclock.operators.intervals import label_chains
-from twinclock.operators.ordered import ordered_groups, running, total
+from twinclock.operators.ordered import NO_CROWD, ordered_groups, running, total
 from twinclock.operators.quantiles import VALUES_PER_SLICE, exact_quantile, histogram
 from twinclock.operators.sliding import trailing_sums
 from twinclock.settings import DEFAULTS, HOUR, MINUTE, SECOND, Settings
@@ -74,7 +74,7 @@ def regime_shift(timing: DataFrame) -> DataFrame:
     counts = timing.groupBy("lag_micro", *STREAM).agg(
         *[F.count_if(F.col("regime") == regime).alias(regime) for regime in regimes]
     )
-    lags = ordered_groups(counts, STREAM, ["lag_micro"], bucket=VALUES_PER_SLICE, crowded=False)
+    lags = ordered_groups(counts, STREAM, ["lag_micro"], bucket=VALUES_PER_SLICE, crowd=NO_CROWD)
     ranked = lags.scan(
         **{f"{regime}_rank": running(F.sum, F.col(regime)) for regime in regimes},
         **{f"{regime}_size": total(F.col(regime)) for regime in regimes},
@@ -109,7 +109,7 @@ def backlog(ticks: DataFrame) -> DataFrame:
     )
     change = F.col("received_count") - F.col("extracted_count")
     # A second has a million instants at most, however many ticks fall into it.
-    in_second = ordered_groups(instants, ["second", "exchange"], ["at"], crowded=False)
+    in_second = ordered_groups(instants, ["second", "exchange"], ["at"], crowd=NO_CROWD)
     # The level carried in holds for a while, unless something happens at the very first instant.
     carried = F.when(F.min("at") > F.col("second"), 0)
     seconds = (
@@ -121,7 +121,7 @@ def backlog(ticks: DataFrame) -> DataFrame:
             F.greatest(F.max("rise"), carried).alias("peak_rise"),
         )
     )
-    levels = ordered_groups(stage(seconds), ["exchange"], ["second"], bucket=HOUR, crowded=False)
+    levels = ordered_groups(stage(seconds), ["exchange"], ["second"], bucket=HOUR, crowd=NO_CROWD)
     return levels.scan(end_backlog=running(F.sum, change)).rows.select(
         "exchange",
         F.timestamp_micros("second").alias("second_start"),

@@ -1,14 +1,18 @@
-"""How often, how badly and under which timing the two clocks choose different prices."""
+"""How often, how badly and under which timing the two clocks choose different prices.
+
+Scored and linked pairs come as counted frames, so a storm of repeats costs no more than one tick.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import CALM, HIGH
+from twinclock.counted import COPIES, count_of, mean_of
 from twinclock.functions.shapes import each_of, each_variant
 from twinclock.functions.time import quotient
-from twinclock.operators.quantiles import approximate_quantiles, histogram
+from twinclock.operators.quantiles import exact_quantile, histogram, weighted_points
 from twinclock.plans.scoring import INSTRUMENT_REGIME, RELATIVE_MEASURES, is_fresh, partner_age
 from twinclock.plans.summaries import is_persistent
 from twinclock.settings import DEFAULTS, Settings
@@ -17,6 +21,15 @@ FRESHNESS_FACTORS = (1, 2, 5, 10, 20, 50, 100)
 ERROR_QUANTILES = {"p05_bps": 0.05, "p50_bps": 0.5, "p95_bps": 0.95}
 
 
+def _mismatches() -> Column:
+    return count_of(F.col("is_mismatch") == 1)
+
+
+def _flips() -> Column:
+    """The sign flips among the pairs that have both KuCoin prices."""
+    return count_of(F.col("is_mismatch").isNotNull() & (F.col("sign_flip") == 1))
+
+
 def rates(scored: DataFrame) -> DataFrame:
     """Mismatch and flip rates of fresh pairs, per instrument, per regime and overall.
 
@@ -29,11 +42,11 @@ def rates(scored: DataFrame) -> DataFrame:
     )
     signs = F.signum("mid_price_dislocation_bps_re") * F.signum("mid_price_dislocation_bps_ext")
     figures = {
-        "pair_count": F.count("*"),
-        "mismatch_rate": F.avg("is_mismatch"),
-        "sign_flip_rate": F.avg("sign_flip"),
-        "strict_flip_rate": F.count_if(signs < 0) / F.count("*"),
-        "mean_abs_error_bps": F.avg(F.abs("error_bps")),
+        "pair_count": count_of(),
+        "mismatch_rate": _mismatches() / count_of(),
+        "sign_flip_rate": _flips() / count_of(),
+        "strict_flip_rate": count_of(signs < 0) / count_of(),
+        "mean_abs_error_bps": mean_of(F.abs("error_bps")),
         "max_abs_error_bps": F.max(F.abs("error_bps")),
     }
     return (
@@ -50,8 +63,9 @@ def by_decile(scored: DataFrame) -> DataFrame:
         scored.select("*", each_variant("measure", measures)),
         [*INSTRUMENT_REGIME, "measure"],
         "difference",
-        F.sum("is_mismatch").alias("mismatches"),
-        F.sum("sign_flip").alias("flips"),
+        _mismatches().alias("mismatches"),
+        _flips().alias("flips"),
+        count=count_of(),
     )
     # The k-th cut point lies below a value exactly if k tenths of the rows do.
     tenths_below = quotient((F.col("rank") - F.col("weight")) * 10, F.col("size"))
@@ -75,9 +89,9 @@ def by_freshness(scored: DataFrame, factors: Sequence[int] = FRESHNESS_FACTORS)
         passed.unionByName(every_case, allowMissingColumns=True)
         .groupBy("factor", "regime")
         .agg(
-            F.count("is_mismatch").alias("pair_count"),
-            F.count_if(F.col("is_mismatch") == 1).alias("mismatch_count"),
-            F.count_if(F.col("sign_flip") == 1).alias("sign_flip_count"),
+            count_of().alias("pair_count"),
+            _mismatches().alias("mismatch_count"),
+            _flips().alias("sign_flip_count"),
         )
         .withColumn("mismatch_rate", F.try_divide("mismatch_count", "pair_count"))
     )
@@ -86,35 +100,32 @@ def by_freshness(scored: DataFrame, factors: Sequence[int] = FRESHNESS_FACTORS)
 def error_quantiles(scored: DataFrame) -> DataFrame:
     """Quantiles of the absolute clock error of mismatches, next to those of the price gaps."""
     measures = {
-        "dislocation_re": {"bps": F.abs("mid_price_dislocation_bps_re")},
-        "dislocation_ext": {"bps": F.abs("mid_price_dislocation_bps_ext")},
-        "error": {"bps": F.when(F.col("is_mismatch") == 1, F.abs("error_bps"))},
+        "dislocation_re": F.abs("mid_price_dislocation_bps_re"),
+        "dislocation_ext": F.abs("mid_price_dislocation_bps_ext"),
+        "error": F.when(F.col("is_mismatch") == 1, F.abs("error_bps")),
     }
-    quantiles = approximate_quantiles(F.col("bps"), list(ERROR_QUANTILES.values()))
     return (
-        scored.select(*INSTRUMENT_REGIME, each_variant("measure", measures))
-        .where(F.col("bps").isNotNull())
+        weighted_points(scored, INSTRUMENT_REGIME, measures, F.col(COPIES))
+        .where(F.col("value").isNotNull())
         .groupBy(*INSTRUMENT_REGIME, "measure")
         .agg(
-            F.count("*").alias("value_count"),
-            F.max("bps").alias("max_bps"),
-            *[quantiles[index].alias(name) for index, name in enumerate(ERROR_QUANTILES)],
+            F.max("size").alias("value_count"),
+            F.max("largest").alias("max_bps"),
+            *[exact_quantile("value", p).alias(name) for name, p in ERROR_QUANTILES.items()],
         )
     )
 
 
 def by_run_length(linked: DataFrame) -> DataFrame:
     """Rates by the sign and length of the episode that a pair's KuCoin partner lay in."""
-    compared = F.count("is_mismatch")
-    mismatches = F.count_if(F.col("is_mismatch") == 1)
-    flips = F.count_if(F.col("is_mismatch").isNotNull() & (F.col("sign_flip") == 1))
+    compared = count_of(F.col("is_mismatch").isNotNull())
     return linked.groupBy("regime", "run_sign", "run_length").agg(
-        F.count("*").alias("pair_count"),
+        count_of().alias("pair_count"),
         F.count_distinct("kucoinSymbol", "minute_bucket", "run_id").alias("episode_count"),
         compared.alias("compared_count"),
-        mismatches.alias("mismatch_count"),
-        F.try_divide(mismatches, compared).alias("mismatch_rate"),
-        F.try_divide(flips, compared).alias("sign_flip_rate"),
+        _mismatches().alias("mismatch_count"),
+        F.try_divide(_mismatches(), compared).alias("mismatch_rate"),
+        F.try_divide(_flips(), compared).alias("sign_flip_rate"),
     )
 
 
@@ -134,7 +145,7 @@ def persistence_odds(linked: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     strata = (
         linked.where(F.col("is_mismatch").isNotNull())
         .groupBy("regime", "run_sign", "binanceSymbol", "minute_bucket")
-        .agg(F.count("*").alias("n"), *[F.count_if(cell).alias(name) for name, cell in cells.items()])
+        .agg(count_of().alias("n"), *[count_of(cell).alias(name) for name, cell in cells.items()])
     )
     a, b, c, d, n = (F.col(name).cast("double") for name in [*cells, "n"])
     return strata.groupBy("regime", "run_sign").agg(

@@ -1,6 +1,9 @@
 """The input tables of one data folder."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinclock.sources.schemas import CADENCE, DELIVERIES, LINES, TICKS, check_schema
@@ -30,12 +33,21 @@ class Feeds:
         self.spark = spark
         self.data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
+        self._metric: str | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             path = f"{self.data_dir}/{name}.parquet"
             self._opened[name] = read_checked(self.spark, path, INPUT_SCHEMAS[name])
-        return self._opened[name]
+        rows = self._opened[name]
+        is_narrowed = self._metric and "name" in rows.columns
+        return rows.where(F.col("name") == self._metric) if is_narrowed else rows
+
+    def only(self, metric: str) -> "Feeds":
+        """The same tables with the rows of one metric."""
+        narrowed = copy(self)
+        narrowed._metric = metric
+        return narrowed
 
     def check(self, *names: str) -> None:
         """Open these tables now, so that a wrong schema stops a job before it writes."""

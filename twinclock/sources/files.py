@@ -1,6 +1,8 @@
 """The few file operations that tables need, on any file system Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 def input_is_smaller(rows: DataFrame, size: int) -> bool:
     """Whether a frame is known to come from files of fewer than ``size`` bytes in all."""
     spark = rows.sparkSession
-    files = rows.inputFiles()
+    # The list stays in the JVM: a large table has millions of files, and its first few decide.
+    files = rows._jdf.inputFiles()
     hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
     configuration = spark._jsc.hadoopConfiguration()
     for file in files:
@@ -16,7 +19,7 @@ def input_is_smaller(rows: DataFrame, size: int) -> bool:
         size -= path.getFileSystem(configuration).getFileStatus(path).getLen()
         if size <= 0:
             return False
-    return bool(files)
+    return len(files) > 0
 
 
 class Folder:
@@ -69,3 +72,13 @@ class Folder:
         self.make(name)
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder, and remove it again on leaving."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.cancelDeleteOnExit(self._hadoop_path(made))
+            self._fs.delete(self._hadoop_path(made), True)

@@ -1,6 +1,10 @@
 """Intermediate results, kept where they outlive the executor that computed them."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +14,8 @@ from twinclock.sources.files import Folder
 MAX_BROADCAST_ROWS = "spark.twinclock.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 100_000
 
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,6 +33,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, _shared_folder(spark)).make_temporary("twinclock")
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Free on leaving whatever was staged inside, so that a job can run for ever."""
+    with Folder(spark, _shared_folder(spark)).temporary("twinclock") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a frame that reads them back.
 
@@ -34,13 +51,17 @@ def stage(rows: DataFrame) -> DataFrame:
     to ``checkpoint()`` because readers can prune its columns and the planner learns its size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table now: as a broadcast if it proves small, else as a staged table."""
+    """Compute a lookup table now: as a broadcast if it proves small, else as a staged table.
+
+    This suits aggregates that have a row per stream or per span of time. Stage what grows with
+    the ticks: Spark then broadcasts it only while its files are small.
+    """
     spark = rows.sparkSession
     limit = int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
     head = rows.limit(limit + 1).toArrow()

@@ -13,6 +13,7 @@ before a change still shows the rows it had. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinclock.columns import TIME
+from twinclock.counted import spell_out
 from twinclock.functions.time import during, floor_to, quotient
 from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
 from twinclock.sources.files import Folder
@@ -39,6 +41,7 @@ class Layout:
         time: the timestamp column whose hour partitions the table, or None for no partitions.
         slot: a change rewrites whole slots of this length. Tables that change often divide
             their hours into shorter slots.
+        counted: rows are handed over in counted form, and stored with every copy spelled out.
     """
 
     name: str
@@ -46,6 +49,7 @@ class Layout:
     cluster_by: Sequence[str]
     time: str | None = TIME
     slot: int = HOUR
+    counted: bool = False
 
     def __post_init__(self) -> None:
         if self.slot % MINUTE or HOUR % self.slot:
@@ -163,6 +167,15 @@ class Table:
             rows = self._conform(rows).unionByName(kept)
         self._commit(base, outdated, rows, marks)
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Merge the folders of every slot that appends have spread over more than this many."""
+        base, slots = self._latest(), defaultdict(list)
+        for part, (start, _) in base.parts.items():
+            slots[start // self.layout.slot].append(part)
+        scattered = [part for parts in slots.values() if len(parts) > max_folders for part in parts]
+        if scattered:
+            self._commit(base, scattered, self._scan(scattered), None)
+
     def unused_folders(self) -> list[str]:
         """Data folders that were superseded or never committed, for a retention job to expire."""
         if not self.folder.exists("data"):
@@ -215,15 +228,11 @@ class Table:
         write = f"data/{uuid.uuid4().hex}"
         partitions = self._partition_columns()
         keys = [*partitions, *self.layout.cluster_by]
-        (
-            self._conform(rows)
-            .withColumns(partitions)
-            # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
-            .hint("rebalance", *keys)
-            .sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
-            .write.partitionBy(*partitions)
-            .parquet(f"{self.folder.path}/{write}")
-        )
+        rows = self._conform(rows).withColumns(partitions)
+        # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
+        gathered = spell_out(rows, keys) if self.layout.counted else rows.hint("rebalance", *keys)
+        clustered = gathered.sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
+        clustered.write.partitionBy(*partitions).parquet(f"{self.folder.path}/{write}")
         return self._leaves(write)
 
     def _span(self, part: str, within: Period) -> tuple[int, int]:

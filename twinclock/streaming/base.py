@@ -11,10 +11,13 @@ from twinclock.operators.joins import union_all
 from twinclock.plans.analysis import Analysis
 from twinclock.settings import MINUTE
 from twinclock.sources.feeds import INPUT_SCHEMAS
+from twinclock.sources.scratch import staging_scope
 from twinclock.sources.tables import Layout, Table
 
 # A batch mostly touches the last few minutes, so it should not have to rewrite a whole hour.
 LIVE_SLOT = 10 * MINUTE
+# Every append adds a folder of small files to its slot; beyond this many they are merged.
+MAX_FOLDERS_PER_SLOT = 16
 
 
 @dataclass(frozen=True)
@@ -38,22 +41,28 @@ class Batch:
     def append_to(self, table: Table, rows: DataFrame) -> None:
         if self.is_new_to(table):
             table.append(rows, self.marks)
+            table.compact(MAX_FOLDERS_PER_SLOT)
 
 
 class LiveJob(ABC):
-    """A streaming query with its tables and its checkpoint, all in ``<out_dir>/<name>``."""
+    """A streaming query with its tables and its checkpoint, all in ``<out_dir>/<name>``.
+
+    Args:
+        slot: the span of time that its tables rewrite at once. Short triggers call for short slots.
+    """
 
     name: str
     inputs: tuple[str, ...] = ("binance_ticks", "kucoin_ticks")
 
-    def __init__(self, analysis: Analysis) -> None:
+    def __init__(self, analysis: Analysis, slot: int = LIVE_SLOT) -> None:
         self.analysis = analysis
+        self.slot = slot
         self.spark = analysis.spark
         self.settings = analysis.settings
         self.folder = f"{analysis.out_dir}/{self.name}"
 
     def open(self, layout: Layout) -> Table:
-        return replace(layout, slot=LIVE_SLOT).at(self.spark, self.folder)
+        return replace(layout, slot=self.slot).at(self.spark, self.folder)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """The streaming part of the job. By default it just merges the inputs."""
@@ -84,6 +93,10 @@ class LiveJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+            .foreachBatch(self._handle)
             .start()
         )
+
+    def _handle(self, rows: DataFrame, number: int) -> None:
+        with staging_scope(self.spark):
+            self.apply(Batch(rows, number))
