@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_records, assert_same_rows, records, run_sql
 from tests.feeds import START, frame, tick, write_feeds
-from twinclock.columns import STREAM, TIME
+from twinclock.columns import RECEPTION, STREAM, TIME
 from twinclock.counted import COPIES, collapse
 from twinclock.definitions import definition
 from twinclock.models import congestion, jobs
 from twinclock.models.baselines import clipped_baselines
 from twinclock.models.groups import PROFILE_FEATURES
-from twinclock.models.load import forecast_lag
+from twinclock.models.load import fit_load_model, forecast_lag
 from twinclock.models.mismatch import balanced_sample, rate_intervals
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
+from twinclock.reports.persistence import autocorrelation
 from twinclock.settings import DEFAULTS, MILLISECOND, MINUTE, SECOND
 
 
@@ -91,6 +92,30 @@ def test_mixture_equals_expectation_maximization_over_single_rows(spark, awkward
     assert_same_records(records(found), as_records(found.columns, expected))
 
 
+@pytest.fixture
+def scattered_groups(spark):
+    """Groups of 2 to 119 rows whose partial aggregates have to be merged, which rounds."""
+    sizes = spark.range(2, 120).toDF("size")
+    return sizes.withColumn("place", F.explode(F.sequence(F.lit(1), "size"))).repartition(5)
+
+
+def test_a_constant_load_gives_no_line_and_a_constant_lag_a_flat_one(scattered_groups):
+    size, place = F.col("size"), F.col("place")
+    streams = scattered_groups.withColumns({key: size for key in ("exchange", "symbol", "regime")})
+    same_load = streams.withColumns({RECEPTION: place, "lag_micro": place})
+    same_lag = streams.where(size > 2).withColumns({RECEPTION: place - 2, "lag_micro": size})
+    lines = records(fit_load_model(same_load))
+    assert {(row["intercept"], row["slope"], row["r_squared"]) for row in lines} == {(None,) * 3}
+    lines = records(fit_load_model(same_lag))
+    assert {(row["slope"], row["r_squared"]) for row in lines} == {(0, None)}
+
+
+def test_a_constant_distortion_has_no_correlation(scattered_groups):
+    same = {name: F.col("size") for name in ("exchange", "name", "regime", "step", "earlier")}
+    pairs = scattered_groups.withColumns({**same, "later": F.col("place")})
+    assert {row["correlation"] for row in records(autocorrelation(pairs))} == {None}
+
+
 def test_change_points_equal_trying_every_cut(spark, tmp_path):
     chance = random.Random(4)
     shapes = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from twinclock.columns import EXTRACTION, MESSAGE, RECEPTION, RESUMED, STREAM, TIME
+from twinclock.counted import collapse
 from twinclock.functions.prices import is_price
 from twinclock.functions.shapes import each_of
 from twinclock.functions.ticks import raw_lag
@@ -63,13 +64,13 @@ def breaching_ticks(ticks: DataFrame, exchange: str, settings: Settings = DEFAUL
     counts as a message's original.
     """
     sizes = ticks.groupBy(*MESSAGE).agg((F.count("*") > 1).alias("_repeated"))
-    suspects = (
+    flagged = (
         ticks.join(stage(sizes.where("_repeated")), list(MESSAGE), "left")
         .withColumn("rules", _names_of(_breaches(exchange, settings)))
         .where(F.col("_repeated") | (F.size("rules") > 0))
-        .groupBy(*TICK_COLUMNS, "rules")
-        .agg(F.count("*").alias("copies"))
     )
+    # With nothing relying on its partitioning, Spark may split the join on a storm of copies.
+    suspects = collapse(stage(flagged.drop("_repeated")))
     originals = suspects.groupBy(*MESSAGE).agg(F.min(version()).alias("_original"))
     first_copy = F.struct(
         _names_of({"repeated_message": version() != F.col("_original")}).alias("repeats"),

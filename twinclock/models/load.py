@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import RECEPTION, TIME
+from twinclock.functions.statistics import correlation, slope
 from twinclock.functions.time import floor_to
 from twinclock.models.linear import TRAIN, fit_score, split_by_time
 from twinclock.operators.ordered import NO_CROWD, ordered_groups, previous, running
@@ -25,16 +26,14 @@ def fit_load_model(timing: DataFrame) -> DataFrame:
     rows = timing.withColumn("second", floor_to(F.col(RECEPTION), SECOND))
     loads = pin(rows.groupBy("second", "exchange").agg(F.log(F.count("*")).alias("x")))
     x, y = F.col("x"), F.log1p("lag_micro")
-    # Constant input has a variance of exactly 0, which turns these quotients into null.
-    slope = F.try_divide(F.covar_pop(x, y), F.var_pop(x))
     return (
         rows.join(loads, ["second", "exchange"])
         .groupBy("exchange", "symbol", "regime")
         .agg(
             F.count("*").alias("message_count"),
-            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-            slope.alias("slope"),
-            F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y)).alias("r_squared"),
+            (F.avg(y) - slope(x, y) * F.avg(x)).alias("intercept"),
+            slope(x, y).alias("slope"),
+            (correlation(x, y) ** 2).alias("r_squared"),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinclock.columns import BINANCE, KUCOIN, STREAM
+from twinclock.functions.statistics import correlation
 from twinclock.functions.ticks import instrument
 from twinclock.operators.intervals import overlap_join
 from twinclock.operators.ordered import ordered_groups
@@ -74,13 +75,11 @@ def distortion_pairs(timing: DataFrame, steps: int = 10) -> DataFrame:
 def autocorrelation(pairs: DataFrame) -> DataFrame:
     """Agreement in sign and Pearson correlation of ``distortion_pairs``, for each step."""
     agreement = F.signum("earlier") * F.signum("later")
-    # Constant input has a deviation of exactly 0, on which the built-in corr would raise.
-    spread = F.stddev_pop("earlier") * F.stddev_pop("later")
     return pairs.groupBy("exchange", "name", "regime", "step").agg(
         F.count("*").alias("pair_count"),
         F.count_if(agreement > 0).alias("same_sign_count"),
         F.count_if(agreement < 0).alias("opposite_sign_count"),
-        F.try_divide(F.covar_pop("earlier", "later"), spread).alias("correlation"),
+        correlation(F.col("earlier"), F.col("later")).alias("correlation"),
     )
 
 
