@@ -1,6 +1,8 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,9 @@ from twinclock.session import build_session
 from twinclock.sources.files import Folder
 from twinclock.sources.scratch import MAX_BROADCAST_ROWS
 
+# Limits so low that every group of several rows is sliced and no lookup table may be broadcast.
+TINY_LIMITS = {MAX_GROUP_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -50,17 +55,48 @@ def empty(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def background() -> Iterator[tuple[ThreadPoolExecutor, dict[pytest.Item, Future]]]:
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def overlapped(request, background) -> Callable:
+    """Runs a check on this case's parameters, and starts it for the test's other cases too.
+
+    Jobs on few rows spend their time in planning, which uses a single core.
+    """
+    pool, started = background
+
+    def run(check: Callable):
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(check, **case.callspec.params)
+        return started[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Limits so low that every group is sliced and no lookup table may be broadcast."""
-    limits = {MAX_GROUP_ROWS: 1, MAX_BROADCAST_ROWS: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in limits.items():
+    for name, value in TINY_LIMITS.items():
         spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in TINY_LIMITS:
         spark.conf.unset(name)
 
 
+@pytest.fixture(scope="session")
+def huge_spark(spark) -> SparkSession:
+    """A session of its own that always has the tiny limits, for checks that overlap."""
+    session = spark.newSession()
+    for name, value in TINY_LIMITS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(params=["small", "huge"])
 def either_scale(request) -> None:
     if request.param == "huge":
@@ -73,13 +109,11 @@ def crash_before_commit(monkeypatch):
 
     @contextmanager
     def crashing(number: int) -> Iterator[None]:
-        publish, commits = Folder.publish_text, []
+        publish, commits = Folder.publish_text, count(1)
 
         def publish_or_crash(folder: Folder, name: str, text: str) -> None:
-            if name.startswith("_commits"):
-                commits.append(name)
-                if len(commits) == number:
-                    raise OSError("simulated crash")
+            if name.startswith("_commits") and next(commits) == number:
+                raise OSError("simulated crash")
             publish(folder, name, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):

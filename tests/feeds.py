@@ -84,7 +84,8 @@ def _burst(chance: random.Random, exchange: str, symbol: str, second: int) -> li
         sequence += chance.choice((1,) * 12 + (0, -1, 2, 7))
         trend = chance.choice((trend, trend, trend, -trend))
         lag = chance.choice(_LAGS) if chance.random() < 0.3 else lag + trend
-        for name in ["mid_price", *chance.sample(["spread", "book_imbalance"], chance.randrange(3))]:
+        other_metrics = chance.sample(["spread", "book_imbalance"], chance.randrange(3))
+        for name in ["mid_price", *other_metrics]:
             odd = chance.random() < 0.08
             columns = {
                 "exchange": exchange if chance.random() > 0.02 else "EXCHANGE_UNSPECIFIED",

@@ -1,6 +1,7 @@
 """Stored tables end up right whatever the order of changes, and wherever a job is stopped."""
 
 from dataclasses import replace
+from itertools import compress
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,7 +37,8 @@ def assert_stored_as_defined(spark, table: DerivedTable, out_dir: str, data_dir:
 
 def after_deliveries(data_dir: str, folder) -> str:
     """A data folder whose KuCoin table holds the merged ticks, according to their definition."""
-    return write_feeds(folder, kucoin_ticks=records(run_sql(data_dir, definition("merge_late_ticks"))))
+    merged = run_sql(data_dir, definition("merge_late_ticks"))
+    return write_feeds(folder, kucoin_ticks=records(merged))
 
 
 def test_a_stopped_full_run_carries_on_and_builds_no_table_twice(
@@ -47,7 +49,8 @@ def test_a_stopped_full_run_carries_on_and_builds_no_table_twice(
 
     with crash_before_commit(4):
         full_analysis_run(spark, awkward, out_dir=out)
-    assert versions() == [1] * 3 + [0] * 10
+    assert sorted(versions()) == [0] * 10 + [1] * 3
+    assert {table.depth for table in compress(catalog.FULL_ANALYSIS, versions())} == {0}
     for _ in range(2):
         summary = full_analysis_run(spark, awkward, out_dir=out)
     assert versions() == [1] * 13
@@ -73,6 +76,15 @@ def test_a_stored_table_stands_in_for_the_feeds_only_under_the_same_settings(
     assert episodes(spark, empty, out_dir=out, settings=other_cut).isEmpty()
 
 
+def test_a_table_is_out_of_date_once_one_of_its_inputs_has_changed(spark, awkward, empty, out):
+    kucoin_timing(spark, empty, out_dir=out)
+    assert episodes(spark, empty, out_dir=out).isEmpty()
+    assert Analysis(spark, empty, out).is_stored(catalog.EPISODES)
+    kucoin_timing(spark, awkward, out_dir=out)
+    Analysis(spark, empty, out).ensure(catalog.EPISODES)
+    assert_stored_as_defined(spark, catalog.EPISODES, out, awkward)
+
+
 def test_sessions_in_different_hours_share_a_table(spark, tmp_path, out):
     data_dir = write_feeds(tmp_path / "data", kucoin_ticks=[tick(1, 0, 1), tick(2, HOUR, HOUR)])
     next_hour = Period(START + HOUR, START + 2 * HOUR)
@@ -126,10 +138,11 @@ def test_a_merge_moves_a_message_between_hours_and_leaves_other_hours_alone(spar
 def test_refreshed_timing_and_episodes_equal_a_full_recomputation(
     spark, awkward, tmp_path, out, crash_before_commit
 ):
+    late = records(read_rows(awkward, "late_ticks"))
     kucoin_only = write_feeds(
         tmp_path / "kucoin",
         kucoin_ticks=records(read_rows(awkward, "kucoin_ticks")),
-        late_ticks=[r for r in records(read_rows(awkward, "late_ticks")) if r["exchange"] == KUCOIN],
+        late_ticks=[row for row in late if row["exchange"] == KUCOIN],
     )
     merged = after_deliveries(kucoin_only, tmp_path / "merged")
     analysis = Analysis(spark, awkward, out)
@@ -177,7 +190,7 @@ def test_a_late_kucoin_tick_changes_partners_in_the_next_chunk(spark, tmp_path):
         late_ticks=[delivery(1, 0, tick(9, 10 * SECOND, 10 * SECOND))],
     )
     changes = records(jobs.refresh_matches_late(spark, data_dir))
-    found = {(row["binanceSequence"], row["kucoinSequence"], row["count_change"]) for row in changes}
+    found = {(r["binanceSequence"], r["kucoinSequence"], r["count_change"]) for r in changes}
     assert found == {(45, None, -1), (45, 9, 1)}
 
 
@@ -185,7 +198,8 @@ def test_a_late_kucoin_tick_changes_partners_in_the_next_chunk(spark, tmp_path):
 def test_backfills_of_adjacent_slices_add_up_and_can_be_repeated(spark, awkward, out, clock):
     bounds = [START + seconds * SECOND for seconds in (-10, 61, 1799, 3600)]
     for index in (1, 0, 2, 1):
-        jobs.backfill_matches(spark, awkward, Period(*bounds[index : index + 2]), clock, out_dir=out)
+        period = Period(*bounds[index : index + 2])
+        jobs.backfill_matches(spark, awkward, period, clock, out_dir=out)
     assert_stored_as_defined(spark, catalog.MATCHES[clock], out, awkward)
 
 

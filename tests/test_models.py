@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_records, assert_same_rows, records, run_sql
-from tests.feeds import START, frame, tick, write_feeds
+from tests.feeds import START, binance_tick, frame, tick, write_feeds
 from twinclock.columns import RECEPTION, STREAM, TIME
 from twinclock.counted import COPIES, collapse
 from twinclock.definitions import definition
@@ -61,8 +61,9 @@ def test_clipping_is_exact_at_the_limit_and_stops_after_ten_passes(spark, either
         [10**14] * 9 + [10**14 + 1],
         [10**14] * 10 + [10**14 + 1],
         [0] * 40 + [8**power for power in range(14)],
-        *[[int(chance.paretovariate(0.8)) for _ in range(chance.randint(5, 90))] for _ in range(60)],
     ]
+    for _ in range(60):
+        streams.append([int(chance.paretovariate(0.8)) for _ in range(chance.randint(5, 90))])
     keys = [("x", str(number), "mid_price", "calm") for number in range(len(streams))]
     rows = [(*key, lag) for key, lags in zip(keys, streams, strict=True) for lag in lags]
     schema = "exchange string, symbol string, name string, regime string, lag_micro bigint"
@@ -166,7 +167,8 @@ def test_rate_intervals_agree_with_enumerating_every_resample(spark):
         pairs, wrong = np.sum(counts, axis=0)
         assert (row["pair_count"], row["minute_count"]) == (pairs, len(counts))
         assert row["mismatch_rate"] == wrong / pairs
-        assert limits[0] <= row["rate_low"] <= limits[1] <= limits[2] <= row["rate_high"] <= limits[3]
+        assert limits[0] <= row["rate_low"] <= limits[1]
+        assert limits[2] <= row["rate_high"] <= limits[3]
     assert not minutes
 
 
@@ -240,13 +242,15 @@ def test_the_forecast_beats_a_line_through_the_previous_value(spark, recorded_la
             seconds[row[TIME] // SECOND * SECOND].append(math.log1p(row["lag_micro"]))
         for before, second in pairwise(sorted(seconds)):
             split = "train" if second < DEFAULTS.holdout_from else "test"
-            expected.append((*key, second, split, np.mean(seconds[second]), np.mean(seconds[before])))
+            means = np.mean(seconds[second]), np.mean(seconds[before])
+            expected.append((*key, second, split, *means))
     forecast = jobs.lag_forecast(spark, recorded_larger)
     facts = forecast.drop("predicted")
     assert_same_records(records(facts), as_records(facts.columns, expected))
-    train, test = (forecast.where(F.col("split") == split).toPandas() for split in ("train", "test"))
+    train, test = (forecast.where(F.col("split") == part).toPandas() for part in ("train", "test"))
     line = np.polyval(np.polyfit(train["previous"], train["actual"], 1), test["previous"])
-    assert ((test["predicted"] - test["actual"]) ** 2).mean() < ((line - test["actual"]) ** 2).mean()
+    actual = test["actual"]
+    assert ((test["predicted"] - actual) ** 2).mean() < ((line - actual) ** 2).mean()
 
 
 def test_a_forecast_never_sees_its_own_second_or_later_ones(spark, recorded):
@@ -267,7 +271,8 @@ def test_clusters_are_nearly_the_best_of_many_attempts(spark, recorded_larger):
         moves = np.array([row["d_micro"] for row in rows if row["d_status"] == "valid"])
         if len(moves):
             lag, size = np.log1p([row["lag_micro"] for row in rows]), np.log1p(abs(moves))
-            expected.append((*key, math.log(len(rows)), lag.mean(), size.mean(), (moves > 0).mean()))
+            features = math.log(len(rows)), lag.mean(), size.mean(), (moves > 0).mean()
+            expected.append((*key, *features))
     clustered = jobs.stream_clusters(spark, recorded_larger)
     profiles = clustered.drop("cluster")
     assert_same_records(records(profiles), as_records(profiles.columns, expected))
@@ -309,7 +314,8 @@ def test_forward_backward_equals_summing_over_all_paths():
         paths = {}
         for path in product(range(3), repeat=len(chain)):
             steps = [model.start[path[0]], *[model.transition[move] for move in pairwise(path)]]
-            for state, (level, trend) in zip(path, (divmod(seen, 4) for seen in chain), strict=True):
+            for state, seen in zip(path, chain, strict=True):
+                level, trend = divmod(seen, 4)
                 steps += [model.level[state, level], [*model.trend[state], 1][trend]]
             paths[path] = math.prod(steps)
         belief = np.zeros((len(chain), 3))
@@ -345,7 +351,7 @@ def test_skew_correction_recovers_steps_drift_and_glitches(spark, tmp_path):
     def behind(second: float) -> float:
         if 50 <= second < 80:
             return 2_000 + 20 * (second - 50)
-        return 5_000 if 80 <= second < 100 else 0
+        return 5_000 if 80 <= second < 99.95 else 0
 
     chance, ticks, true_lags = random.Random(7), [tick(-1, 0, None)], {}
     for number in range(3_000):
@@ -363,7 +369,7 @@ def test_skew_correction_recovers_steps_drift_and_glitches(spark, tmp_path):
     rows = records(jobs.clock_skew_correction(spark, data_dir))
     kinds = {row["sequence"]: row["skew"] for row in rows if row["skew"] != "none"}
     # The last skewed tick queued, so its lag is positive and no later tick shows the skew.
-    unprovable = 1_999
+    unprovable = 1_998
     assert kinds == {-1: None, 100: "glitch"} | dict.fromkeys(range(1_000, unprovable), "segment")
     errors = {
         row["sequence"]: row["corrected_lag_micro"] - true_lags[row["sequence"]]
@@ -374,6 +380,20 @@ def test_skew_correction_recovers_steps_drift_and_glitches(spark, tmp_path):
     assert max(map(abs, errors.values())) < 50
 
 
+def test_correcting_skew_removes_the_mismatches_that_it_caused_and_no_others(spark, tmp_path):
+    binance, kucoin, skewed, queued = [], [], range(100, 200), range(250, 400, 30)
+    for number in range(400):
+        at = number * 50 * MILLISECOND
+        lag = 9_000 if number in queued else 200
+        kucoin.append(tick(number, at, at + lag, value=100.0 + number))
+        behind = 2_000 if number in skewed else 0
+        binance.append(binance_tick(number, at + 500, at + 700 - behind))
+    data_dir = write_feeds(tmp_path, binance_ticks=binance, kucoin_ticks=kucoin)
+    (row,) = records(jobs.skew_corrected_mismatch(spark, data_dir))
+    assert (row["compared_count"], row["mismatch_count"]) == (400, len(skewed) + len(queued))
+    assert (row["corrected_compared_count"], row["corrected_mismatch_count"]) == (400, len(queued))
+
+
 def test_labelling_and_correcting_keep_every_awkward_tick(spark, awkward):
     timed = run_sql(awkward, definition("all_timing")).select(["sequence", "lag_micro", "d_micro"])
     assert_same_rows(jobs.congestion_states(spark, awkward).select(*timed.column_names), timed)

@@ -167,7 +167,8 @@ def test_asof_join_takes_the_greatest_of_the_latest_candidates(spark, either_sca
         shuffled(spark, left), shuffled(spark, right), ["key"], {"to": "at"}, ["id"], bucket=bucket
     )
     expected = [
-        {"id": row["id"], "to": max(candidates(row, right), default=(None, None))[1]} for row in left
+        {"id": row["id"], "to": max(candidates(row, right), default=(None, None))[1]}
+        for row in left
     ]
     assert_same_records(records(found.select("id", F.col("to.id").alias("to"))), expected)
 

@@ -61,7 +61,8 @@ def test_rows_come_back_unchanged_from_clustered_hourly_files(spark, table):
     table.append(frame(spark, ticks))
     assert_same_records(records(table.read()), ticks)
     files = [Path(urlparse(file).path) for file in table.read().inputFiles()]
-    assert {"hour=1969123123", "hour=2026030314", "hour=9999123123"} < {f.parent.name for f in files}
+    folders = {file.parent.name for file in files}
+    assert {"hour=1969123123", "hour=2026030314", "hour=9999123123"} < folders
     for file in files:
         keys = [tuple(row.values()) for row in pq.ParquetFile(file).read(STREAM).to_pylist()]
         assert keys == sorted(keys)

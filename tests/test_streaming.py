@@ -31,7 +31,7 @@ COMMITS_PER_BATCH = {
     LiveLagWindows: 1,
     LiveLatestTicks: 1,
     LiveActivitySessions: 1,
-    LiveTiming: 2,
+    LiveTiming: 1,
     LiveEpisodes: 2,
     LiveMatchReception: 2,
     LiveMismatchMonitor: 3,
@@ -66,8 +66,8 @@ def test_ticks_in_random_order_with_a_failure_in_the_last_batch(
 
 
 @pytest.mark.parametrize("name", [kind.name for kind in COMMITS_PER_BATCH])
-def test_replay_of_recorded_feeds(spark, recorded, name):
-    replayed = getattr(jobs, name)(spark, recorded, batches=2)
+def test_replay_of_recorded_feeds(spark, recorded, overlapped, name):
+    replayed = overlapped(lambda name: getattr(jobs, name)(spark, recorded, batches=2))
     assert_same_rows(replayed, run_sql(recorded, definition(name)))
 
 

@@ -119,5 +119,6 @@ def test_session_and_regime_cut_are_parameters(spark):
     timing = message_timing(frame(spark, STREAM), settings)
     episodes = find_episodes(timing, settings)
     assert tuples(episodes, "run_id", "regime", "run_length")[0] == (1, "calm", 2)
-    rates = tuples(summarize_streams(timing, episodes, settings), "regime", "message_rate_per_second")
+    summary = summarize_streams(timing, episodes, settings)
+    rates = tuples(summary, "regime", "message_rate_per_second")
     assert dict(rates) == pytest.approx({"calm": 3 / 0.004, "high": 6 / 9.996})

@@ -10,6 +10,7 @@ from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
 from twinclock.plans.matching import match_ticks, ticks_needed
+from twinclock.session import side_by_side
 from twinclock.settings import Period, Settings
 from twinclock.sources.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from twinclock.sources.tables import Layout
@@ -71,12 +72,15 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
     is_last, hours = step.end == matching.end, analysis.hours
     # Together the steps replace all hours of the analysis, as a build in one piece does.
     replaced = Period(step.start if resuming else hours.start, hours.end if is_last else step.end)
-    counts = []
-    for clock, matches in catalog.MATCHES.items():
+
+    def fill(clock: str) -> DataFrame:
+        matches = catalog.MATCHES[clock]
         table = analysis.open(matches.layout)
         rows = match_slice(analysis.feeds.ticks, step, clock, settings)
         table.replace_period(replaced, rows, analysis.build_marks(matches, complete=is_last))
-        counts.append(_chunk_counts(table.read(step), clock, step, settings))
+        return _chunk_counts(table.read(step), clock, step, settings)
+
+    counts = side_by_side(analysis.spark, fill, catalog.MATCHES)
     finished = {"settings": asdict(settings), "finished_until": step.end}
     progress.replace_period(replaced, union_all(counts), finished)
     return True

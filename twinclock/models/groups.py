@@ -1,7 +1,5 @@
 """Streams and symbols that behave alike."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +10,7 @@ from twinclock.functions.ticks import raw_lag
 from twinclock.functions.time import floor_to
 from twinclock.operators.similarity import follow_links, link_most_similar
 from twinclock.plans.summaries import STREAM_REGIME
+from twinclock.session import side_by_side
 from twinclock.settings import DEFAULTS, SECOND, Settings
 from twinclock.sources.scratch import stage
 
@@ -68,9 +67,8 @@ def _best_clustering(points: DataFrame, clusters: int, attempts: int) -> KMeansM
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return filled, -model.summary.trainingCost
 
-    with ThreadPoolExecutor(attempts) as pool:
-        models = list(pool.map(attempt, range(attempts)))
-        qualities = list(pool.map(quality, models))
+    models = side_by_side(points.sparkSession, attempt, range(attempts))
+    qualities = side_by_side(points.sparkSession, quality, models)
     return models[qualities.index(max(qualities))]
 
 

@@ -76,9 +76,8 @@ def forecast_lag(timing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     long-run level, and by how recently it or the whole feed departed from theirs.
     """
     second = floor_to(F.unix_micros(TIME), SECOND).alias("second")
-    symbols = stage(
-        timing.groupBy(second, "exchange", "symbol").agg(F.avg(F.log1p("lag_micro")).alias("actual"))
-    )
+    actual = F.avg(F.log1p("lag_micro")).alias("actual")
+    symbols = stage(timing.groupBy(second, "exchange", "symbol").agg(actual))
     feeds = symbols.groupBy("second", "exchange").agg(F.avg("actual").alias("actual"))
     examples = stage(
         _with_past(symbols, ["exchange", "symbol"], "own")
@@ -91,6 +90,7 @@ def forecast_lag(timing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     predicted = F.col("previous")
     if not training.isEmpty():
         estimator = LinearRegression(regParam=0.01, solver="normal")
-        predicted += fit_score(estimator, training, _forecast_features(), F.col("actual") - predicted)
+        change = F.col("actual") - F.col("previous")
+        predicted += fit_score(estimator, training, _forecast_features(), change)
     columns = ["exchange", "symbol", "second_start", "split", "actual", "previous"]
     return examples.select(*columns, predicted.alias("predicted"))

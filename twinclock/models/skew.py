@@ -6,20 +6,22 @@ distance to the usual floor. Consecutive such seconds form a segment: its offset
 the clock took, and the slope of its floors is the drift. A negative lag outside any segment is a
 glitch of that one tick.
 
-Only negative lags are evidence. So a segment runs from its first negative lag to its last, and a
-clock that runs ahead, which looks just like a queue, is left alone.
+Only negative lags are evidence. So a segment runs from its first negative lag to its last, or to
+the step that ends it, and a clock that runs ahead, which looks just like a queue, is left alone.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinclock.columns import EXTRACTION, RECEPTION, STREAM, TIME
-from twinclock.functions.ticks import raw_lag
+from twinclock.columns import EXTRACTION, RECEPTION
+from twinclock.functions.ticks import is_matchable, raw_lag
 from twinclock.functions.time import floor_to
 from twinclock.operators.asof import blocks_reached
 from twinclock.operators.ordered import NO_CROWD, ordered_groups, previous, running
 from twinclock.operators.quantiles import approximate_quantiles
-from twinclock.settings import HOUR, MINUTE, SECOND
+from twinclock.plans.matching import pair_messages
+from twinclock.plans.scoring import INSTRUMENT_REGIME, is_mismatch
+from twinclock.settings import DEFAULTS, HOUR, MINUTE, SECOND, Settings
 from twinclock.sources.scratch import pin, stage
 
 # The floor is this quantile of a second's lags; unlike the minimum, it ignores stray glitches.
@@ -33,6 +35,8 @@ MIN_EVIDENCE = 3
 # It takes this many seconds to fit a drift.
 MIN_DRIFT_SECONDS = 4
 
+CORRECTED_EXTRACTION = "correctedExtractionTimeMicro"
+
 _SYMBOL = ["exchange", "symbol"]
 
 
@@ -44,7 +48,6 @@ def _floors(ticks: DataFrame) -> DataFrame:
         .groupBy(floor_to(F.col(RECEPTION), SECOND).alias("second"), *_SYMBOL)
         .agg(
             approximate_quantiles(lag, [FLOOR_QUANTILE])[0].alias("floor"),
-            F.count("*").alias("ticks"),
             F.count(negative_at).alias("negatives"),
             F.min(negative_at).alias("first"),
             F.max(negative_at).alias("last"),
@@ -63,14 +66,18 @@ def _segments(floors: DataFrame, usual_floors: DataFrame) -> DataFrame:
     steps = (F.least(weight, before["negatives"]) >= MIN_EVIDENCE) & (
         F.abs(floor - before["floor"]) > MIN_STEP
     )
-    opens = before.isNull() | (second - before["second"] > MAX_PAUSE) | steps
+    follows = second - before["second"] <= MAX_PAUSE
+    opened = F.when(before.isNull() | ~follows | steps, F.col("first"))
     # An hour of one symbol holds one row per second at most.
     labelled = (
         ordered_groups(floors.where(floor < 0), _SYMBOL, ["second"], bucket=HOUR, crowd=NO_CROWD)
         .scan(before=previous(F.struct(second, floor, weight)))
-        .scan(start_micro=running(F.max, F.when(opens, F.col("first"))))
+        .scan(start_micro=running(F.max, opened), earlier=running(F.max, opened, inclusive=False))
         .rows.join(usual_floors, _SYMBOL)
     )
+    ends_by_step = labelled.where(follows & steps).select(
+        *_SYMBOL, F.col("earlier").alias("start_micro"), (F.col("first") - 1).alias("last")
+    )
 
     def mean(value):
         return F.sum(value * weight) / F.sum(weight)
@@ -81,9 +88,10 @@ def _segments(floors: DataFrame, usual_floors: DataFrame) -> DataFrame:
         mean(elapsed * offset) - mean(elapsed) * mean(offset),
         mean(elapsed * elapsed) - mean(elapsed) * mean(elapsed),
     )
-    drift = F.when(F.count("*") >= MIN_DRIFT_SECONDS, slope).otherwise(0.0)
+    drift = F.when(F.count(second) >= MIN_DRIFT_SECONDS, slope).otherwise(0.0)
     return (
-        labelled.groupBy(*_SYMBOL, "start_micro")
+        labelled.unionByName(ends_by_step, allowMissingColumns=True)
+        .groupBy(*_SYMBOL, "start_micro")
         .agg(
             F.max("last").alias("end_micro"),
             F.sum(weight).alias("negative_count"),
@@ -109,14 +117,13 @@ def correct_extraction(ticks: DataFrame) -> DataFrame:
     floors = stage(_floors(ticks))
     usual_floors = pin(_usual_floors(floors))
     start, end, received = F.col("start_micro"), F.col("end_micro"), F.col(RECEPTION)
+    described = F.struct(start, end, "step_micro", "drift_micro_per_second")
     # A minute meets at most sixty segments of a symbol, so a tick is compared with no more.
     by_minute = (
         _segments(floors, usual_floors)
         .withColumn("minute", blocks_reached(start, end - start, MINUTE))
         .groupBy(*_SYMBOL, "minute")
-        .agg(
-            F.collect_list(F.struct(start, end, "step_micro", "drift_micro_per_second")).alias("near")
-        )
+        .agg(F.collect_list(described).alias("near"))
     )
     covering = F.filter("near", lambda near: received.between(near.start_micro, near.end_micro))
     segment, lag = F.col("segment"), raw_lag()
@@ -140,16 +147,37 @@ def correct_extraction(ticks: DataFrame) -> DataFrame:
         .withColumn("skew", skew)
         .withColumn("correction_micro", F.round(correction).cast("long"))
         .select(
-            TIME,
-            *STREAM,
-            "sequence",
-            RECEPTION,
-            EXTRACTION,
+            *ticks.columns,
             "skew",
             segment.step_micro.alias("step_micro"),
             segment.drift_micro_per_second.alias("drift_micro_per_second"),
             "correction_micro",
-            (F.col(EXTRACTION) + F.col("correction_micro")).alias("correctedExtractionTimeMicro"),
+            (F.col(EXTRACTION) + F.col("correction_micro")).alias(CORRECTED_EXTRACTION),
             (lag + F.col("correction_micro")).alias("corrected_lag_micro"),
         )
     )
+
+
+def mismatch_without_skew(
+    pairs: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Mismatch rates of the unique pairs, and of the same ticks paired anew on corrected clocks.
+
+    What the correction removes was an artefact of the clocks; what stays is real queueing.
+    """
+
+    def rates(matched: DataFrame, prefix: str) -> DataFrame:
+        return matched.groupBy(*INSTRUMENT_REGIME).agg(
+            F.count(is_mismatch()).alias(f"{prefix}compared_count"),
+            F.count_if(is_mismatch() == 1).alias(f"{prefix}mismatch_count"),
+            F.avg(is_mismatch()).alias(f"{prefix}mismatch_rate"),
+        )
+
+    corrected = stage(
+        correct_extraction(ticks)
+        .where(is_matchable(settings.metric))
+        .withColumn(EXTRACTION, F.col(CORRECTED_EXTRACTION))
+        .select(*ticks.columns)
+    )
+    after = rates(pair_messages(corrected, settings), "corrected_")
+    return rates(pairs, "").join(after, INSTRUMENT_REGIME, "full")

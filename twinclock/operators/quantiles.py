@@ -82,6 +82,7 @@ def weighted_points(
         )
         for name, value in measures.items()
     }
+    variants = {name: {"sketch": F.col(name)} for name in measures}
     sketch, point = F.col("sketch"), F.col("point")
     reading = sketch["readings"][F.floor((point - 0.5) * _POINTS / sketch["points"])]
     ascending = Window.partitionBy(*keys, "measure").orderBy("value")
@@ -89,7 +90,7 @@ def weighted_points(
     return (
         rows.groupBy(*keys, F.round(F.log(weight) / _WEIGHT_TOLERANCE))
         .agg(*[figures.alias(name) for name, figures in sketches.items()])
-        .select(*keys, each_variant("measure", {name: {"sketch": F.col(name)} for name in measures}))
+        .select(*keys, each_variant("measure", variants))
         .withColumn("point", F.explode(F.sequence(F.lit(1), sketch["points"])))
         .withColumn("value", reading)
         .select(

@@ -24,8 +24,10 @@ def _postings(sets: DataFrame) -> DataFrame:
     before this. ``remaining`` counts this item and the set's more common ones.
     """
     entry = F.struct("size", "id")
-    items = sets.select(*_SET, "has_twin", F.size("items").alias("size"), F.explode("items"))
-    listed = ordered_groups(items.withColumnRenamed("col", "item"), ["scope", "item"], ["size", "id"])
+    items = sets.select(
+        *_SET, "has_twin", F.size("items").alias("size"), F.explode("items").alias("item")
+    )
+    listed = ordered_groups(items, ["scope", "item"], ["size", "id"])
     commonest_first = Window.partitionBy(*_SET).orderBy(F.desc("frequency"), "item")
     return (
         listed.scan(frequency=total(F.lit(1)), leader=running(F.min, entry), peer=previous(entry))
@@ -42,10 +44,11 @@ def _guesses(postings: DataFrame) -> DataFrame:
         "scope", F.inline(F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in meetings]))
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     promise = _standing(F.count("*"), F.col("a.size"), F.col("b.size"), F.col("b.id"))
+    likeliest_first = Window.partitionBy("scope", "a").orderBy("promise")
     return (
         met.groupBy("scope", "a", "b")
         .agg(promise.alias("promise"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("scope", "a").orderBy("promise")))
+        .withColumn("place", F.row_number().over(likeliest_first))
         .where(F.col("place") <= _GUESSES)
         .select("scope", "a.id", "promise.other")
     )

@@ -1,5 +1,6 @@
 """One analysis: a folder of feeds, the settings, and a folder of derived tables."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass
@@ -15,6 +16,8 @@ from twinclock.sources.feeds import Feeds
 from twinclock.sources.scratch import scratch_folder, stage
 from twinclock.sources.tables import Layout, Table
 
+log = logging.getLogger(__name__)
+
 _BUILT_WITH = "built_with"
 
 
@@ -49,6 +52,11 @@ class DerivedTable:
     def columns(self) -> list[str]:
         return [name for name in self.layout.schema.names if name not in (*self.internal, COPIES)]
 
+    @property
+    def depth(self) -> int:
+        """The longest chain of derived tables behind this one. Equal depths are independent."""
+        return max((table.depth + 1 for table in self.inputs), default=0)
+
     def published(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
@@ -77,14 +85,10 @@ class Analysis:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
-        self._out_dir = out_dir
+        self.out_dir = out_dir or scratch_folder(spark)
         self._written: dict[str, DataFrame] = {}
         self._planned: dict[str, DataFrame] = {}
 
-    @cached_property
-    def out_dir(self) -> str:
-        return self._out_dir or scratch_folder(self.spark)
-
     @property
     def hours(self) -> Period:
         """The hours that this analysis owns in every table. Other sessions keep the rest."""
@@ -103,11 +107,12 @@ class Analysis:
 
     def is_stored(self, table: DerivedTable) -> bool:
         """Whether the table is complete under these settings, and no input changed after it."""
-        return self.open(table.layout).mark(_BUILT_WITH) == self.build_marks(table)[_BUILT_WITH]
+        recipe = self.open(table.layout).mark(_BUILT_WITH)
+        return recipe is not None and recipe == self.build_marks(table)[_BUILT_WITH]
 
     def written(self, table: DerivedTable) -> DataFrame | None:
         """The table's rows, if they can be read without computing them."""
-        if table.name not in self._written and self._out_dir and self.is_stored(table):
+        if table.name not in self._written and self.is_stored(table):
             self._read_back(table)
         return self._written.get(table.name)
 
@@ -130,6 +135,7 @@ class Analysis:
 
     def store(self, table: DerivedTable) -> DataFrame:
         """Compute the table, put it in place of its stored hours, and read it back."""
+        log.info("building %s", table.name)
         marks = self.build_marks(table)
         self.open(table.layout).replace_period(self.hours, self._build(table), marks)
         return table.published(self._read_back(table))

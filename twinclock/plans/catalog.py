@@ -378,7 +378,6 @@ UNIQUE_PAIRS = DerivedTable(
     lambda analysis: pair_messages(analysis.feeds.ticks, analysis.settings),
 )
 
-# Every table comes after those it is computed from.
 FULL_ANALYSIS = (
     BINANCE_TIMING,
     KUCOIN_TIMING,

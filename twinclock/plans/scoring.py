@@ -44,6 +44,11 @@ def is_mismatch() -> Column:
     return mismatch(F.col("kucoin_value_re"), F.col("kucoin_value_ext"))
 
 
+def clock_error() -> Column:
+    """The gap between the two KuCoin prices that the clocks chose."""
+    return gap_bps(F.col("kucoin_value_re"), F.col("kucoin_value_ext"))
+
+
 def is_fresh(factor: Column | float, cadence: Callable[[str], Column] = F.col) -> Column:
     """Whether both partners have a price and are younger than ``factor`` median gaps.
 
@@ -96,7 +101,7 @@ def _with_price_scores(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns(gaps).withColumns(
         {
             "is_mismatch": is_mismatch(),
-            "error_bps": gap_bps(F.col("kucoin_value_re"), F.col("kucoin_value_ext")),
+            "error_bps": clock_error(),
             "sign_flip": sign_flip(*map(F.col, gaps)),
         }
     )
@@ -149,13 +154,13 @@ def hourly_deciles(relative: DataFrame, pairs: DataFrame) -> DataFrame:
         {measure: F.col(measure) for measure in RELATIVE_MEASURES},
         F.col(COPIES),
     )
-    own_points = {name: F.when(F.col("measure") == name, F.col("value")) for name in RELATIVE_MEASURES}
+    values = {name: F.when(F.col("measure") == name, F.col("value")) for name in RELATIVE_MEASURES}
     deciles = [
         exact_quantile(measure, k / 10).alias(f"{measure}_d{k}")
         for measure in RELATIVE_MEASURES
         for k in range(1, 10)
     ]
-    return points.withColumns(own_points).groupBy(*group).agg(*deciles)
+    return points.withColumns(values).groupBy(*group).agg(*deciles)
 
 
 def score_fresh_pairs(

@@ -1,6 +1,7 @@
 """Which instruments can be analysed, and what becomes of their rows along the way."""
 
 from collections.abc import Mapping
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from twinclock.operators.joins import union_all
 from twinclock.plans.scoring import INSTRUMENT_REGIME
 from twinclock.settings import DEFAULTS, Settings
 
+_MEDIAN_GAPS = {"arrival": "q_d_arrival_p50", "extraction": "q_d_extraction_p50"}
+
+
+def _usable(cadence: DataFrame) -> DataFrame:
+    return cadence.where("q_d_arrival_p50 IS NOT NULL AND q_d_extraction_p50 IS NOT NULL")
+
 
 def instruments(ticks: DataFrame, cadence: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each instrument, its ticks on either exchange, its KuCoin spellings and its cadence."""
@@ -32,17 +39,49 @@ def instruments(ticks: DataFrame, cadence: DataFrame, settings: Settings = DEFAU
         .alias("coverage"),
     )
     regimes = (
-        cadence.where(
-            (F.col("name") == settings.metric)
-            & F.col("q_d_arrival_p50").isNotNull()
-            & F.col("q_d_extraction_p50").isNotNull()
-        )
+        _usable(cadence)
+        .where(F.col("name") == settings.metric)
         .groupBy(without_hyphens().alias("normalizedSymbol"))
         .agg(F.count_distinct("regime").alias("cadence_regime_count"))
     )
     return counts.join(regimes, "normalizedSymbol", "left").fillna({"cadence_regime_count": 0})
 
 
+def audit_cadence(measured: DataFrame, cadence: DataFrame, tolerance: float = 2) -> DataFrame:
+    """Hold the supplied median gaps, which decide what is fresh, against the measured ones.
+
+    An entry is ``too_strict`` or ``too_lax`` if a gap is off by more than the factor ``tolerance``.
+    Of ``conflicting`` entries the larger gaps are shown.
+    """
+    key = ["symbol", "name", "regime"]
+    given = {clock: F.col(f"supplied_{clock}_p50") for clock in _MEDIAN_GAPS}
+    supplied = (
+        _usable(cadence)
+        .groupBy(*key)
+        .agg(
+            F.count_distinct(*_MEDIAN_GAPS.values()).alias("versions"),
+            *[F.max(gap).alias(f"supplied_{clock}_p50") for clock, gap in _MEDIAN_GAPS.items()],
+        )
+    )
+    shorter = [given[clock] * tolerance < F.col(gap) for clock, gap in _MEDIAN_GAPS.items()]
+    longer = [given[clock] > F.col(gap) * tolerance for clock, gap in _MEDIAN_GAPS.items()]
+    finding = (
+        F.when(F.col("versions").isNull(), "missing")
+        .when(F.col("versions") > 1, "conflicting")
+        .when(F.col("gap_count").isNull(), "unmeasured")
+        .when(or_(*shorter), "too_strict")
+        .when(or_(*longer), "too_lax")
+        .otherwise("agrees")
+    )
+    return measured.join(supplied, key, "full").select(
+        *key,
+        F.coalesce("gap_count", F.lit(0)).alias("gap_count"),
+        *[F.col(gap).alias(f"measured_{clock}_p50") for clock, gap in _MEDIAN_GAPS.items()],
+        *given.values(),
+        finding.alias("finding"),
+    )
+
+
 def row_counts(
     ticks: DataFrame, tables: Mapping[str, DataFrame], settings: Settings = DEFAULTS
 ) -> DataFrame:

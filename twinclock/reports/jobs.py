@@ -8,6 +8,7 @@ from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable, Options
 from twinclock.plans.catalog import both_lags, both_timings
+from twinclock.plans.summaries import measure_cadence
 from twinclock.reports import (
     continuity,
     coverage,
@@ -31,6 +32,12 @@ def lag_tail_quantiles(spark: SparkSession, data_dir: str, **options: Unpack[Opt
     return lag.tail_quantiles(both_lags(Analysis(spark, data_dir, **options)))
 
 
+def arrival_lateness(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """How long after their event time each exchange's ticks reach the collector."""
+    analysis = Analysis(spark, data_dir, **options)
+    return lag.lateness(analysis.feeds.ticks, analysis.settings)
+
+
 def lag_heatmap(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Each exchange's lags per minute in doubling buckets, ready to plot."""
     return lag.heatmap(both_lags(Analysis(spark, data_dir, **options)))
@@ -165,6 +172,11 @@ def match_staleness(spark: SparkSession, data_dir: str, **options: Unpack[Option
     return mismatch.staleness(Analysis(spark, data_dir, **options).rows(catalog.UNIQUE_PAIRS))
 
 
+def mismatch_causes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Why extraction changes each instrument's partners, and the price error of each cause."""
+    return mismatch.causes(Analysis(spark, data_dir, **options).rows(catalog.UNIQUE_PAIRS))
+
+
 def asof_unbounded(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Each Binance price with the last KuCoin price received, without any limit on its age."""
     analysis = Analysis(spark, data_dir, **options)
@@ -226,6 +238,13 @@ def instrument_coverage(
     return coverage.instruments(analysis.feeds.ticks, analysis.feeds.cadence, analysis.settings)
 
 
+def cadence_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Where the supplied cadence table is incomplete, conflicts or is far from the feed's gaps."""
+    analysis = Analysis(spark, data_dir, **options)
+    measured = measure_cadence(analysis.rows(catalog.KUCOIN_TIMING))
+    return coverage.audit_cadence(measured, analysis.feeds.cadence)
+
+
 def row_count_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Each instrument's row count at every stage, to show where rows multiply or drop out."""
     analysis = Analysis(spark, data_dir, **options)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinclock.columns import CALM, EXTRACTION, HIGH, RECEPTION, STREAM
+from twinclock.columns import CALM, EXTRACTION, HIGH, RECEPTION, STREAM, TIME
 from twinclock.functions.ticks import raw_lag
 from twinclock.functions.time import floor_to
 from twinclock.operators.intervals import label_chains
@@ -33,6 +33,27 @@ def tail_quantiles(timing: DataFrame) -> DataFrame:
     )
 
 
+def lateness(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Exact quantiles of how long after their event time each exchange's ticks were received.
+
+    Chunks are cut by event time, so a tick that is later than a chunk is long may be out of
+    reach of the ticks that were received next.
+    """
+    delay, weight = F.col("delay"), F.col("weight")
+    delays = ticks.withColumn("delay", F.col(RECEPTION) - F.unix_micros(TIME))
+    return (
+        histogram(delays, ["exchange"], "delay")
+        .groupBy("exchange")
+        .agg(
+            F.sum(weight).alias("tick_count"),
+            F.sum(F.when(delay < 0, weight).otherwise(0)).alias("early_count"),
+            F.sum(F.when(delay > settings.chunk, weight).otherwise(0)).alias("beyond_chunk_count"),
+            *[exact_quantile("delay", p).alias(name) for name, p in TAIL_QUANTILES.items()],
+            F.max(delay).alias("max_micro"),
+        )
+    )
+
+
 def heatmap(timing: DataFrame) -> DataFrame:
     """Each exchange's lags per minute, counted in buckets that start at 0, 1, 2, 4 and so on."""
     highest_bit = F.expr("shiftleft(1L, length(bin(lag_micro)) - 1)")

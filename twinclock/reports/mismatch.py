@@ -5,7 +5,7 @@ Scored and linked pairs come as counted frames, so a storm of repeats costs no m
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinclock.columns import CALM, HIGH
@@ -13,7 +13,14 @@ from twinclock.counted import COPIES, count_of, mean_of
 from twinclock.functions.shapes import each_of, each_variant
 from twinclock.functions.time import quotient
 from twinclock.operators.quantiles import exact_quantile, histogram, weighted_points
-from twinclock.plans.scoring import INSTRUMENT_REGIME, RELATIVE_MEASURES, is_fresh, partner_age
+from twinclock.plans.scoring import (
+    INSTRUMENT_REGIME,
+    RELATIVE_MEASURES,
+    clock_error,
+    is_fresh,
+    is_mismatch,
+    partner_age,
+)
 from twinclock.plans.summaries import is_persistent
 from twinclock.settings import DEFAULTS, Settings
 
@@ -168,3 +175,30 @@ def staleness(pairs: DataFrame) -> DataFrame:
         *[F.max(age).alias(f"max_age_micro_{by}") for by, age in ages.items()],
         F.count_if(changed).alias("partner_change_count"),
     )
+
+
+def causes(pairs: DataFrame) -> DataFrame:
+    """What extraction did to the partners of unique pairs, and what each way cost.
+
+    The reception partner stays the ``same``, or gives way because it was ``unextracted``, was
+    ``still_queued`` when the Binance message came out, or was ``overtaken`` by another. A partner
+    can also be ``lost`` or ``gained`` altogether, or the message is ``unmatched`` on both clocks.
+    """
+    by_reception, by_extraction = F.col("kucoinSequence_re"), F.col("kucoinSequence_ext")
+    left_queue = F.col("kucoinReceptionTimeMicro") + F.col("kucoin_lag_micro")
+    cause = (
+        F.when(by_reception.isNull() & by_extraction.isNull(), "unmatched")
+        .when(by_reception.isNull(), "gained")
+        .when(by_extraction.isNull(), "lost")
+        .when(by_reception == by_extraction, "same")
+        .when(left_queue.isNull(), "unextracted")
+        .when(left_queue > F.col("binanceExtractionTimeMicro"), "still_queued")
+        .otherwise("overtaken")
+    )
+    counts = pairs.groupBy(*INSTRUMENT_REGIME, cause.alias("cause")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(is_mismatch() == 1).alias("mismatch_count"),
+        F.avg(F.abs(clock_error())).alias("mean_abs_error_bps"),
+    )
+    all_messages = F.sum("message_count").over(Window.partitionBy(*INSTRUMENT_REGIME))
+    return counts.withColumn("message_share", F.col("message_count") / all_messages)

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only make the jobs cheaper and their output easier to read.
@@ -35,3 +38,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED, **(options or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Run an action for a few independent items at once, so that their Spark jobs overlap.
+
+    All of them run to their end. The first error, if any, is raised after that.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+    return [run.result() for run in runs]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinclock.functions.time import floor_time
 from twinclock.maintenance.loading import REJECTED_LINES, TICK_STORE, accepted, rejected
 from twinclock.operators.joins import rows_not_in
+from twinclock.session import side_by_side
 from twinclock.settings import MINUTE
 from twinclock.sources.lines import decode_lines
 from twinclock.sources.schemas import BIGINT, STRING, TIMESTAMP, schema_of
@@ -54,8 +55,6 @@ class LiveIngest(LiveJob):
 
     def apply(self, batch: Batch) -> None:
         decoded = stage(batch.rows)
-        batch.append_to(self.open(TICK_STORE), accepted(decoded))
-        batch.append_to(self.open(REJECTED_LINES), rejected(decoded))
         single_lines = decoded.withColumns(
             {
                 "minute_bucket": floor_time(MINUTE, "logged_at"),
@@ -64,7 +63,12 @@ class LiveIngest(LiveJob):
                 "last_line_id": F.col("line_id"),
             }
         )
-        batch.append_to(self.open(LINE_COUNTS), _added_up(single_lines))
+        additions = {
+            self.open(TICK_STORE): accepted(decoded),
+            self.open(REJECTED_LINES): rejected(decoded),
+            self.open(LINE_COUNTS): _added_up(single_lines),
+        }
+        side_by_side(self.spark, lambda table: batch.append_to(table, additions[table]), additions)
 
     def result(self) -> DataFrame:
         return _added_up(self.open(LINE_COUNTS).read())

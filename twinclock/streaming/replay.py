@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import RECEPTION
+from twinclock.session import side_by_side
 from twinclock.sources.files import Folder
 from twinclock.streaming.base import LiveJob
 
@@ -42,11 +43,13 @@ def replay(job: LiveJob, batches: int = DEFAULT_BATCHES) -> DataFrame:
         raise ValueError("a replay needs at least one batch")
     feeds, folder = job.analysis.feeds, Folder(job.spark, job.folder)
     feeds.check(*job.inputs)
-    waiting = {name: _prepare(folder, name, feeds.table(name), batches) for name in job.inputs}
+    waiting = side_by_side(
+        job.spark, lambda name: _prepare(folder, name, feeds.table(name), batches), job.inputs
+    )
     while True:
-        for name, source in waiting.items():
+        for name, source in zip(job.inputs, waiting, strict=True):
             for batch in folder.children(source)[:1]:
                 folder.move(f"{source}/{batch}", f"landing/{name}/{batch.replace('=', '-')}")
         job.start(f"{job.folder}/landing").awaitTermination()
-        if not any(map(folder.children, waiting.values())):
+        if not any(map(folder.children, waiting)):
             return job.result()

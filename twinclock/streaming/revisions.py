@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from twinclock.columns import MESSAGE, RECEPTION, STREAM, TIME
 from twinclock.functions.ticks import is_matchable
@@ -28,14 +29,18 @@ from twinclock.plans.matching import (
 )
 from twinclock.plans.messages import distinct_messages
 from twinclock.plans.scoring import flag_fresh_pairs, is_mismatch
+from twinclock.plans.timing import message_timing, timed_ticks
 from twinclock.settings import MINUTE, Settings
 from twinclock.sources.schemas import BIGINT, STRING, TICK_COLUMNS, TICKS, TIMESTAMP, schema_of
 from twinclock.sources.scratch import stage
 from twinclock.sources.tables import Layout, Table
 from twinclock.streaming.base import Batch, LiveJob
 
-TICKS_BY_FEED = Layout("ticks", schema_of({**TICK_COLUMNS, "feed": STRING}), cluster_by=STREAM)
-TIMING = replace(catalog.KUCOIN_TIMING.layout, name="timing")
+TIMING = replace(
+    catalog.KUCOIN_TIMING.layout,
+    name="timing",
+    schema=StructType([*catalog.KUCOIN_TIMING.layout.schema, StructField("feed", STRING)]),
+)
 
 TICKS_BY_RECEPTION = Layout(
     "ticks", schema_of({**TICK_COLUMNS, "received_at": TIMESTAMP}), STREAM, time="received_at"
@@ -64,20 +69,24 @@ def _ticks_for(chunks: Touched, log: Table, settings: Settings) -> DataFrame:
 
 
 class LiveTiming(LiveJob):
-    """Lag, continuity status and distortion of both feeds."""
+    """Lag, continuity status and distortion of both feeds.
+
+    A tick's timing holds all that it was computed from, so the table is its own log.
+    """
 
     name = "live_timing"
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         ticks = union_all(rows.withColumn("feed", F.lit(feed)) for feed, rows in streams.items())
-        return ticks.where(during(self.settings.session))
+        return timed_ticks(ticks, self.settings)
 
     def apply(self, batch: Batch) -> None:
-        log, table = self.open(TICKS_BY_FEED), self.open(TIMING)
-        batch.append_to(log, batch.rows)
+        table = self.open(TIMING)
         if batch.is_new_to(table):
             minutes = touched_minutes(batch.rows, self.settings)
-            timing = retime(log.read_around(minutes.periods), minutes, self.settings, ["feed"])
+            known = minutes.restrict(table.read_around(minutes.periods))
+            ticks = known.select(batch.rows.columns).unionByName(batch.rows)
+            timing = message_timing(ticks, self.settings, apart_by=["feed"])
             table.replace_groups(minutes.groups, timing, minutes.periods, batch.marks)
 
     def result(self) -> DataFrame:
