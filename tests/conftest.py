@@ -103,21 +103,30 @@ def either_scale(request) -> None:
         request.getfixturevalue("as_if_huge")
 
 
-@pytest.fixture
-def crash_before_commit(monkeypatch):
-    """A context in which the n-th table commit fails after its data is written, as it must."""
+@pytest.fixture(scope="session")
+def crash_before_commit() -> Iterator[Callable]:
+    """A context in which the n-th table commit fails after its data is written, as it must.
 
-    @contextmanager
-    def crashing(number: int) -> Iterator[None]:
-        publish, commits = Folder.publish_text, count(1)
+    Checks that overlap name the folder whose commits count.
+    """
+    publish, countdowns = Folder.publish_text, {}
 
-        def publish_or_crash(folder: Folder, name: str, text: str) -> None:
-            if name.startswith("_commits") and next(commits) == number:
+    def publish_or_crash(folder: Folder, name: str, text: str) -> None:
+        for under, countdown in list(countdowns.items()):
+            counts = name.startswith("_commits") and folder.path.startswith(under)
+            if counts and next(countdown) == 1:
                 raise OSError("simulated crash")
-            publish(folder, name, text)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-            patch.setattr(Folder, "publish_text", publish_or_crash)
-            yield
+        publish(folder, name, text)
 
-    return crashing
+    @contextmanager
+    def crashing(number: int, under: str = "") -> Iterator[None]:
+        countdowns[under] = count(number, -1)
+        try:
+            with pytest.raises(Exception, match="simulated crash"):
+                yield
+        finally:
+            del countdowns[under]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_crash)
+        yield crashing

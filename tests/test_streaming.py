@@ -48,21 +48,30 @@ def deliver(job: LiveJob, landing: Path, **tables) -> None:
     job.start(str(landing)).awaitTermination()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def first_query(spark, empty, tmp_path_factory) -> None:
+    """PySpark sets up its batch callbacks on first use, which must not happen in two threads."""
+    deliver(LiveDedupe(Analysis(spark, empty)), tmp_path_factory.mktemp("landing"))
+
+
 @pytest.mark.parametrize("kind", COMMITS_PER_BATCH, ids=lambda kind: kind.name)
 def test_ticks_in_random_order_with_a_failure_in_the_last_batch(
-    spark, awkward, tmp_path, crash_before_commit, kind
+    spark, awkward, tmp_path, crash_before_commit, overlapped, kind
 ):
-    job, landing = kind(Analysis(spark, awkward, str(tmp_path))), tmp_path / "landing"
-    chance, first, second = random.Random(5), {}, {}
-    for name in job.inputs:
-        rows = read_rows(awkward, name)
-        early = [chance.random() < 0.7 for _ in range(len(rows))]
-        first[name], second[name] = rows.filter(early), rows.filter([not it for it in early])
-    deliver(job, landing, **first)
-    with crash_before_commit(COMMITS_PER_BATCH[kind]):
-        deliver(job, landing, **second)
-    deliver(job, landing)
-    assert_same_rows(job.result(), run_sql(awkward, definition(kind.name)))
+    def outcome(kind: type[LiveJob]):
+        job, landing = kind(Analysis(spark, awkward)), tmp_path / kind.name
+        chance, first, second = random.Random(5), {}, {}
+        for name in job.inputs:
+            rows = read_rows(awkward, name)
+            early = [chance.random() < 0.7 for _ in range(len(rows))]
+            first[name], second[name] = rows.filter(early), rows.filter([not it for it in early])
+        deliver(job, landing, **first)
+        with crash_before_commit(COMMITS_PER_BATCH[kind], under=job.folder):
+            deliver(job, landing, **second)
+        deliver(job, landing)
+        return job.result()
+
+    assert_same_rows(overlapped(outcome), run_sql(awkward, definition(kind.name)))
 
 
 @pytest.mark.parametrize("name", [kind.name for kind in COMMITS_PER_BATCH])

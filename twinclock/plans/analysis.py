@@ -86,7 +86,7 @@ class Analysis:
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
         self.out_dir = out_dir or scratch_folder(spark)
-        self._written: dict[str, DataFrame] = {}
+        self._staged: dict[str, DataFrame] = {}
         self._planned: dict[str, DataFrame] = {}
 
     @property
@@ -112,9 +112,10 @@ class Analysis:
 
     def written(self, table: DerivedTable) -> DataFrame | None:
         """The table's rows, if they can be read without computing them."""
-        if table.name not in self._written and self.is_stored(table):
-            self._read_back(table)
-        return self._written.get(table.name)
+        if not self.is_stored(table):
+            return self._staged.get(table.name)
+        stored = self.open(table.layout).read(self.hours)
+        return first_copies(stored) if table.layout.counted else stored
 
     def rows(self, table: DerivedTable) -> DataFrame:
         """The table's rows, read or else computed, in counted form if its layout is counted."""
@@ -130,15 +131,15 @@ class Analysis:
     def shared(self, table: DerivedTable) -> DataFrame:
         """Like ``rows``, but computed only once however often it is used from now on."""
         if self.written(table) is None:
-            self._written[table.name] = stage(self.rows(table))
-        return self._written[table.name]
+            self._staged[table.name] = stage(self.rows(table))
+        return self.written(table)
 
     def store(self, table: DerivedTable) -> DataFrame:
         """Compute the table, put it in place of its stored hours, and read it back."""
         log.info("building %s", table.name)
-        marks = self.build_marks(table)
-        self.open(table.layout).replace_period(self.hours, self._build(table), marks)
-        return table.published(self._read_back(table))
+        stored, marks = self.open(table.layout), self.build_marks(table)
+        stored.replace_period(self.hours, self._build(table), marks)
+        return table.published(stored.read(self.hours))
 
     def ensure(self, table: DerivedTable) -> Table:
         """The stored table, built first if it is missing or out of date."""
@@ -148,15 +149,10 @@ class Analysis:
 
     @cached_property
     def _narrowed(self) -> "Analysis":
-        """This analysis on the ticks of the matched metric. It shares the written tables."""
+        """This analysis on the ticks of the matched metric. It shares the staged tables."""
         narrowed = copy(self)
         narrowed.feeds, narrowed._planned = self.feeds.only(self.settings.metric), {}
         return narrowed
 
     def _build(self, table: DerivedTable) -> DataFrame:
         return table.build(self).select(*table.layout.schema.names)
-
-    def _read_back(self, table: DerivedTable) -> DataFrame:
-        stored = self.open(table.layout).read(self.hours)
-        self._written[table.name] = first_copies(stored) if table.layout.counted else stored
-        return stored

@@ -17,7 +17,7 @@ from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, Options
 from twinclock.plans.episodes import find_unbroken_episodes
-from twinclock.plans.matching import pair_messages, pair_messages_reversed
+from twinclock.plans.matching import pair_messages_reversed
 from twinclock.plans.messages import distinct_messages
 from twinclock.plans.summaries import measure_cadence
 from twinclock.session import side_by_side
@@ -158,9 +158,13 @@ def dedupe_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options])
 
 
 def unique_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Pair each Binance message with exactly one KuCoin message under each clock."""
+    """Pair each Binance message with exactly one KuCoin message under each clock.
+
+    Given an output folder, the pairs are stored there for the reports and models that read them.
+    """
     analysis = Analysis(spark, data_dir, **options)
-    return pair_messages(analysis.feeds.ticks, analysis.settings)
+    provide = analysis.store if options.get("out_dir") else analysis.rows
+    return provide(catalog.UNIQUE_PAIRS)
 
 
 def reverse_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
