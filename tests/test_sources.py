@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_records, records
 from tests.feeds import START, as_arrow, awkward_tables, frame, tick
 from twinclock.columns import STREAM, TIME
-from twinclock.settings import HOUR, MINUTE, Period, instant
+from twinclock.settings import MINUTE, Period, instant
 from twinclock.sources.feeds import Feeds
 from twinclock.sources.files import Folder
 from twinclock.sources.schemas import DELIVERIES, TICKS, SchemaError

@@ -13,6 +13,7 @@ from twinclock.plans.matching import match_ticks, ticks_needed
 from twinclock.session import side_by_side
 from twinclock.settings import Period, Settings
 from twinclock.sources.schemas import BIGINT, STRING, TIMESTAMP, schema_of
+from twinclock.sources.scratch import staging_scope
 from twinclock.sources.tables import Layout
 
 PROGRESS = Layout(
@@ -80,7 +81,8 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
         table.replace_period(replaced, rows, analysis.build_marks(matches, complete=is_last))
         return _chunk_counts(table.read(step), clock, step, settings)
 
-    counts = side_by_side(analysis.spark, fill, catalog.MATCHES)
+    with staging_scope(analysis.spark):
+        counts = side_by_side(analysis.spark, fill, catalog.MATCHES)
     finished = {"settings": asdict(settings), "finished_until": step.end}
     progress.replace_period(replaced, union_all(counts), finished)
     return True

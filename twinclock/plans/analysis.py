@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass
-from functools import cached_property
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from twinclock.counted import COPIES, first_copies
 from twinclock.settings import DEFAULTS, HOUR, Period, Settings
 from twinclock.sources.feeds import Feeds
-from twinclock.sources.scratch import scratch_folder, stage
+from twinclock.sources.scratch import scratch_folder, stage, staging_scope
 from twinclock.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -87,7 +86,7 @@ class Analysis:
         self.settings = settings
         self.out_dir = out_dir or scratch_folder(spark)
         self._staged: dict[str, DataFrame] = {}
-        self._planned: dict[str, DataFrame] = {}
+        self._planned: dict[tuple[str, str | None], DataFrame] = {}
 
     @property
     def hours(self) -> Period:
@@ -119,14 +118,18 @@ class Analysis:
 
     def rows(self, table: DerivedTable) -> DataFrame:
         """The table's rows, read or else computed, in counted form if its layout is counted."""
-        written = self.written(table)
-        if written is None and table.name not in self._planned:
-            self._planned[table.name] = self._build(table)
-        return self._planned[table.name] if written is None else written
+        if (written := self.written(table)) is not None:
+            return written
+        key = table.name, self.feeds.metric
+        if key not in self._planned:
+            self._planned[key] = self._build(table)
+        return self._planned[key]
 
     def matched_metric(self, table: DerivedTable) -> DataFrame:
         """The rows of a per-stream table that pairs can join with. No others are computed."""
-        return self._narrowed.rows(table).where(F.col("name") == self.settings.metric)
+        narrowed = copy(self)
+        narrowed.feeds = self.feeds.only(self.settings.metric)
+        return narrowed.rows(table).where(F.col("name") == self.settings.metric)
 
     def shared(self, table: DerivedTable) -> DataFrame:
         """Like ``rows``, but computed only once however often it is used from now on."""
@@ -138,7 +141,11 @@ class Analysis:
         """Compute the table, put it in place of its stored hours, and read it back."""
         log.info("building %s", table.name)
         stored, marks = self.open(table.layout), self.build_marks(table)
-        stored.replace_period(self.hours, self._build(table), marks)
+        # What the build stages is freed after the commit, so only a copy may remember it.
+        builder = copy(self)
+        builder._staged, builder._planned = dict(self._staged), dict(self._planned)
+        with staging_scope(self.spark):
+            stored.replace_period(self.hours, builder._build(table), marks)
         return table.published(stored.read(self.hours))
 
     def ensure(self, table: DerivedTable) -> Table:
@@ -147,12 +154,5 @@ class Analysis:
             self.store(table)
         return self.open(table.layout)
 
-    @cached_property
-    def _narrowed(self) -> "Analysis":
-        """This analysis on the ticks of the matched metric. It shares the staged tables."""
-        narrowed = copy(self)
-        narrowed.feeds, narrowed._planned = self.feeds.only(self.settings.metric), {}
-        return narrowed
-
     def _build(self, table: DerivedTable) -> DataFrame:
         return table.build(self).select(*table.layout.schema.names)

@@ -24,22 +24,34 @@ from twinclock.session import side_by_side
 
 
 def binance_timing(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store the lag, continuity status and gap distortion of each Binance tick."""
+    """Store the lag, continuity status and gap distortion of each Binance tick.
+
+    It is the Binance side of every comparison of timing between the exchanges.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.BINANCE_TIMING)
 
 
 def kucoin_timing(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store the lag, continuity status and gap distortion of each KuCoin tick."""
+    """Store the lag, continuity status and gap distortion of each KuCoin tick.
+
+    Episodes, stream metrics and the relative timing of pairs all start from this table.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.KUCOIN_TIMING)
 
 
 def episode_messages(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store the distorted KuCoin ticks, each with the run that it is part of."""
+    """Store the distorted KuCoin ticks, each with the run that it is part of.
+
+    A matched pair finds the episode of its partner through this table.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.EPISODE_MESSAGES)
 
 
 def episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store the KuCoin runs of stretched or compressed gaps."""
+    """Store the KuCoin runs of stretched or compressed gaps.
+
+    A long run shows that a queue was building up or draining, where a short one is mere jitter.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.EPISODES)
 
 
@@ -51,7 +63,10 @@ def binance_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 def persistent_run_quantiles(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store how much KuCoin streams differ in the length of their persistent runs."""
+    """Store how much KuCoin streams differ in the length of their persistent runs.
+
+    A narrow spread means that persistence is a trait of the pipeline, not of a few streams.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.PERSISTENT_RUN_QUANTILES)
 
 
@@ -69,22 +84,34 @@ def stream_cadence(spark: SparkSession, data_dir: str, **options: Unpack[Options
 
 
 def match_reception(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store each Binance price with the KuCoin price that was received last before it."""
+    """Store each Binance price with the KuCoin price that was received last before it.
+
+    These are the pairs that a consumer would see if extraction took no time.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.MATCH_RECEPTION)
 
 
 def match_extraction(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store each Binance price with the KuCoin price that was extracted last before it."""
+    """Store each Binance price with the KuCoin price that was extracted last before it.
+
+    These are the pairs that a consumer of the extracted metrics really sees.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.MATCH_EXTRACTION)
 
 
 def clock_comparison(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store both matches of each Binance price in one row."""
+    """Store both matches of each Binance price in one row.
+
+    Wherever the two halves differ, processing delay has changed what a consumer compared.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.CLOCK_COMPARISON)
 
 
 def relative_timing(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store how far the two sides of each pair differ in lag and in distortion."""
+    """Store how far the two sides of each pair differ in lag and in distortion.
+
+    Delay that both feeds share changes no pair; only the difference between them can.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.RELATIVE_TIMING)
 
 
@@ -96,12 +123,18 @@ def relative_deciles(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 def dislocation_mismatch(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Store the fresh pairs with their price gap under each clock and how the two disagree."""
+    """Store the fresh pairs with their price gap under each clock and how the two disagree.
+
+    Stale partners are left out, as their gap says more about a quiet market than about delay.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.DISLOCATION_MISMATCH)
 
 
 def mismatch_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Store the pairs with their flags and the episode that their KuCoin partner lay in."""
+    """Store the pairs with their flags and the episode that their KuCoin partner lay in.
+
+    It ties the timing within one stream to the errors across the exchanges.
+    """
     return Analysis(spark, data_dir, **options).store(catalog.MISMATCH_EPISODES)
 
 
@@ -153,7 +186,10 @@ def unbroken_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Opti
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Keep one tick for each message of both feeds, and count its copies."""
+    """Keep one tick for each message of both feeds, and count its copies.
+
+    Redeliveries and repeated extractions would otherwise multiply through every join.
+    """
     return distinct_messages(Analysis(spark, data_dir, **options).feeds.ticks)
 
 
@@ -168,6 +204,9 @@ def unique_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options])
 
 
 def reverse_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Pair each KuCoin message with exactly one Binance message under each clock."""
+    """Pair each KuCoin message with exactly one Binance message under each clock.
+
+    It shows whether the findings hold when seen from the other exchange.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return pair_messages_reversed(analysis.feeds.ticks, analysis.settings)

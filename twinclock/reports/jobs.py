@@ -28,12 +28,18 @@ LAG_SKETCHES = DerivedTable(
 
 
 def lag_tail_quantiles(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Exact median and tail lags of each exchange and regime."""
+    """Exact median and tail lags of each exchange and regime.
+
+    Unlike sketches, they come out the same on every run, as figures for publication must.
+    """
     return lag.tail_quantiles(both_lags(Analysis(spark, data_dir, **options)))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """How long after their event time each exchange's ticks reach the collector."""
+    """How long after their event time each exchange's ticks reach the collector.
+
+    It tells how far back live jobs have to revise, and whether the chunks are long enough.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return lag.lateness(analysis.feeds.ticks, analysis.settings)
 
@@ -71,7 +77,10 @@ def lag_sketch_rollup(spark: SparkSession, data_dir: str, **options: Unpack[Opti
 
 
 def continuity_summary(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Each stream's ticks by continuity status, and the share that is valid."""
+    """Each stream's ticks by continuity status, and the share that is valid.
+
+    Only valid ticks have a distortion, so the share tells how far its episodes can be trusted.
+    """
     return continuity.status_summary(both_timings(Analysis(spark, data_dir, **options)))
 
 
@@ -91,14 +100,20 @@ def resume_recovery(spark: SparkSession, data_dir: str, **options: Unpack[Option
 def extraction_overtakes(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """Messages that reached consumers after a newer message of the same stream."""
+    """Messages that reached consumers after a newer message of the same stream.
+
+    Each of them put a stale value in place of a current one.
+    """
     return continuity.overtakes(Analysis(spark, data_dir, **options).feeds.ticks)
 
 
 def run_length_distribution(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """How run lengths are distributed on both exchanges."""
+    """How run lengths are distributed on both exchanges.
+
+    It gives the persistent share for every minimum length that one might choose.
+    """
     analysis = Analysis(spark, data_dir, **options)
     runs = union_all(map(analysis.rows, (catalog.BINANCE_EPISODES, catalog.EPISODES)))
     return persistence.length_distribution(runs)
@@ -112,14 +127,20 @@ def longest_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 def distortion_autocorrelation(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """How a distortion correlates with those up to ten messages later."""
+    """How a distortion correlates with those up to ten messages later.
+
+    It measures persistence without depending on how runs are defined.
+    """
     analysis = Analysis(spark, data_dir, **options)
     feeds = map(analysis.rows, (catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING))
     return persistence.autocorrelation(union_all(map(persistence.distortion_pairs, feeds)))
 
 
 def episode_overlaps(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Persistent runs that hit an instrument on both exchanges at the same time."""
+    """Persistent runs that hit an instrument on both exchanges at the same time.
+
+    Runs that pull the same way partly cancel in a pair, and opposite ones add up.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return persistence.overlaps(
         analysis.rows(catalog.BINANCE_EPISODES), analysis.rows(catalog.EPISODES), analysis.settings
@@ -132,13 +153,19 @@ def mismatch_rates(spark: SparkSession, data_dir: str, **options: Unpack[Options
 
 
 def mismatch_by_decile(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Mismatch and flip rates by decile of the pairs' relative timing."""
+    """Mismatch and flip rates by decile of the pairs' relative timing.
+
+    If delay causes the mismatches, they gather in the outer deciles.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return mismatch.by_decile(analysis.rows(catalog.DISLOCATION_MISMATCH))
 
 
 def freshness_sweep(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """How the mismatch counts respond to stricter and looser freshness limits."""
+    """How the mismatch counts respond to stricter and looser freshness limits.
+
+    A finding that holds only at one limit is an artefact of that limit.
+    """
     analysis = Analysis(spark, data_dir, **options)
     most_lenient = max(mismatch.FRESHNESS_FACTORS)
     scored = catalog.fresh_pairs(analysis, analysis.feeds.cadence, most_lenient)
@@ -178,7 +205,10 @@ def mismatch_causes(spark: SparkSession, data_dir: str, **options: Unpack[Option
 
 
 def asof_unbounded(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Each Binance price with the last KuCoin price received, without any limit on its age."""
+    """Each Binance price with the last KuCoin price received, without any limit on its age.
+
+    Quiet instruments thereby get the partners that the chunked matches cannot reach.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return prices.last_known_prices(analysis.feeds.ticks, analysis.settings)
 
@@ -196,13 +226,19 @@ def metric_snapshots(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 
 
 def price_bars(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """One-second price bars of every symbol, under each clock."""
+    """One-second price bars of every symbol, under each clock.
+
+    Comparing the two shows what delay does to the bars that downstream users get.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return prices.bars(analysis.feeds.ticks, analysis.settings)
 
 
 def dislocation_grid(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """The cross-exchange price gap at every second, under each clock."""
+    """The cross-exchange price gap at every second, under each clock.
+
+    It weighs the gap by time, where the pair tables weigh it by messages.
+    """
     analysis = Analysis(spark, data_dir, **options)
     return prices.dislocation_grid(analysis.feeds.ticks, analysis.settings)
 
@@ -218,7 +254,10 @@ def dislocation_spells(spark: SparkSession, data_dir: str, **options: Unpack[Opt
 
 
 def signal_markouts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Whether KuCoin follows Binance after the signals that each clock shows."""
+    """Whether KuCoin follows Binance after the signals that each clock shows.
+
+    A signal that exists only because of delay is not followed by a move.
+    """
     analysis = Analysis(spark, data_dir, **options)
     pairs = analysis.rows(catalog.UNIQUE_PAIRS)
     return signals.markouts(pairs, analysis.feeds.ticks, analysis.settings)
@@ -239,7 +278,10 @@ def instrument_coverage(
 
 
 def cadence_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
-    """Where the supplied cadence table is incomplete, conflicts or is far from the feed's gaps."""
+    """Where the supplied cadence table is incomplete, conflicts or is far from the feed's gaps.
+
+    Such entries silently drop, repeat or admit pairs in the freshness filter.
+    """
     analysis = Analysis(spark, data_dir, **options)
     measured = measure_cadence(analysis.rows(catalog.KUCOIN_TIMING))
     return coverage.audit_cadence(measured, analysis.feeds.cadence)

@@ -33,20 +33,20 @@ class Feeds:
         self.spark = spark
         self.data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
-        self._metric: str | None = None
+        self.metric: str | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             path = f"{self.data_dir}/{name}.parquet"
             self._opened[name] = read_checked(self.spark, path, INPUT_SCHEMAS[name])
         rows = self._opened[name]
-        is_narrowed = self._metric and "name" in rows.columns
-        return rows.where(F.col("name") == self._metric) if is_narrowed else rows
+        is_narrowed = self.metric and "name" in rows.columns
+        return rows.where(F.col("name") == self.metric) if is_narrowed else rows
 
     def only(self, metric: str) -> "Feeds":
         """The same tables with the rows of one metric."""
         narrowed = copy(self)
-        narrowed._metric = metric
+        narrowed.metric = metric
         return narrowed
 
     def check(self, *names: str) -> None:

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """Free on leaving whatever was staged inside, so that a job can run for ever."""
+    """Free on leaving whatever was staged inside, so that scratch space does not pile up."""
     with Folder(spark, _shared_folder(spark)).temporary("twinclock") as folder:
         outer = _scope.set(folder)
         try:
