@@ -21,6 +21,7 @@ from twinclock.operators.quantiles import exact_quantile, histogram, weighted_po
 from twinclock.operators.runs import number_runs
 from twinclock.operators.similarity import follow_links, link_most_similar
 from twinclock.operators.sliding import leading_aggregates, trailing_sums
+from twinclock.sources.scratch import stage
 
 EVENTS = "key string, at bigint, id bigint, value bigint"
 INTERVALS = "key string, id bigint, start bigint, end bigint"
@@ -115,6 +116,12 @@ def test_crowding_is_judged_by_the_largest_group_or_bucket(spark):
         spark.conf.unset(ordered.MAX_GROUP_ROWS)
 
 
+def test_only_input_that_is_small_as_a_whole_goes_uncounted(spark):
+    small, large = stage(spark.range(10)), spark.range(ordered.DEFAULT_MAX_GROUP_ROWS)
+    assert not find_crowd(small.where(F.assert_true(F.col("id") < 0).isNull()), ["id"])
+    assert find_crowd(small.union(large).withColumn("key", F.lit("a")), ["key"])
+
+
 @pytest.mark.parametrize("bucket", [None, 60])
 def test_a_crowded_group_is_sliced_beside_groups_that_stay_as_they_are(spark, bucket):
     rows = events(11)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from twinclock.functions.time import quotient
 from twinclock.operators.joins import union_all
-from twinclock.sources.files import input_is_smaller
 from twinclock.sources.scratch import pin, stage
 
 MAX_GROUP_ROWS = "spark.twinclock.maxGroupRows"
@@ -127,14 +126,20 @@ class Crowd:
 NO_CROWD = Crowd()
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that a frame is read from. Spark counts an unknown source as enormous."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def find_crowd(rows: DataFrame, keys: Sequence[str], bucket: Column | None = None) -> Crowd:
     """The groups that are too large for a window, or that have a bucket which is.
 
-    This takes one map-side aggregated pass over the key columns. It is skipped when the input
-    files are too small to hold a crowded group.
+    This takes one map-side aggregated pass over the key columns. It is skipped when the input is
+    too small to hold a crowded group.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    if input_is_smaller(rows, limit * _BYTES_PER_ROW):
+    if _input_bytes(rows) < limit * _BYTES_PER_ROW:
         return NO_CROWD
     if bucket is None:
         loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
