@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_records, records, run_sql
-from tests.feeds import binance_tick, frame, tick, write_feeds
-from twinclock.counted import COPIES, first_copies, spell_out
+from tests.feeds import START, binance_tick, frame, tick, write_feeds
+from twinclock.columns import TIME
+from twinclock.counted import COPIES, first_copies
 from twinclock.definitions import definition
 from twinclock.reports import jobs as reports
+from twinclock.settings import Period
+from twinclock.sources.schemas import BIGINT, TIMESTAMP, schema_of
+from twinclock.sources.tables import Layout
 
 
 def storm(folder, binance_copies: int, kucoin_copies: int) -> tuple[str, dict[str, int]]:
@@ -59,15 +63,15 @@ def test_rates_weigh_a_pair_by_its_copies(spark, tmp_path):
         assert row["mismatch_rate"] * row["pair_count"] == pytest.approx(20**2)
 
 
-def test_spelling_out_spreads_a_large_count_and_can_be_undone_or_repeated(spark):
-    rows = [{"key": "a", "id": number, COPIES: n} for number, n in enumerate((1, 3, 1_000_000))]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        spelled = spell_out(frame(spark, rows, "key string, id int, copies bigint"), ["key"])
-        tasks = records(spelled.groupBy(F.spark_partition_id()).count())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(tasks) > 1
-    assert_same_records(records(first_copies(spelled)), rows)
-    again = spell_out(spelled, ["key"]).groupBy("key", "id").agg(F.count("*").alias(COPIES))
-    assert_same_records(records(again), rows)
+def test_a_table_spells_out_a_large_count_in_many_tasks_and_keeps_it_on_a_rewrite(spark, tmp_path):
+    counts = (1, 3, 2**15, 2**15 + 1, 1_000_000)
+    rows = [{TIME: START + index, COPIES: count} for index, count in enumerate(counts)]
+    schema = schema_of({TIME: TIMESTAMP, COPIES: BIGINT})
+    table = Layout("storm", schema, cluster_by=(), counted=True).at(spark, str(tmp_path))
+    table.append(frame(spark, rows[1:], schema))
+    table.replace_period(Period(START, START + 1), frame(spark, rows[:1], schema))
+    stored = table.read()
+    assert_same_records(records(first_copies(stored)), rows)
+    assert_same_records(records(stored.groupBy(TIME).agg(F.count("*").alias(COPIES))), rows)
+    files = records(stored.groupBy("_metadata.file_name").count())
+    assert max(file["count"] for file in files) < sum(counts) / 4

@@ -5,16 +5,14 @@ c² rows of the clock comparison and c⁵ scored pairs. So copies are collapsed
 joins multiply the counts, and reports add them up. Only writing a table spells the rows out.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
 
 _FACTOR = "_factor"
-# Copies are spelled out in pieces of this many rows, and each piece may go to another task.
-_PIECE_ROWS = 1 << 18
+# Copies are spelled out in pieces of this many rows.
+_PIECE_ROWS = 1 << 15
 
 
 def collapse(rows: DataFrame) -> DataFrame:
@@ -44,24 +42,37 @@ def mean_of(value: Column) -> Column:
     return F.try_divide(F.sum(value * F.col(COPIES)), count_of(value.isNotNull()))
 
 
-def spell_out(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every copy as a row of its own, with the rows of each key brought together.
-
-    The first copy keeps the count and the others get 0, so ``first_copies`` undoes this with a
-    mere filter. Rows are shuffled while they are still counted.
-    """
-    copies, start = F.col(COPIES), F.col("_piece")
-    pieces = F.sequence(F.lit(0), copies - 1, F.lit(_PIECE_ROWS))
+def _piece(counted: DataFrame, start: Column) -> DataFrame:
+    copies = F.col(COPIES)
     numbers = F.sequence(start, F.least(start + _PIECE_ROWS, copies) - 1)
     return (
-        first_copies(counted)
-        .withColumn("_piece", F.explode(pieces))
-        .hint("rebalance", *keys, "_piece")
-        .withColumn("_number", F.explode(numbers))
+        counted.withColumn("_number", F.explode(numbers))
         .withColumn(COPIES, F.when(F.col("_number") == 0, copies).otherwise(0))
-        .drop("_piece", "_number")
+        .drop("_number")
     )
 
 
+def first_pieces(counted: DataFrame) -> DataFrame:
+    """Spell out each row where it is: all its copies, unless they fill more than one piece.
+
+    The first copy keeps the count and the others get 0, so ``first_copies`` undoes this with a
+    mere filter.
+    """
+    return _piece(first_copies(counted), F.lit(0))
+
+
+def further_pieces(counted: DataFrame) -> DataFrame | None:
+    """The copies that ``first_pieces`` leaves out, spread evenly over the tasks; None if none."""
+    storms = counted.where(F.col(COPIES) > _PIECE_ROWS)
+    if storms.isEmpty():
+        return None
+    starts = F.sequence(F.lit(_PIECE_ROWS), F.col(COPIES) - 1, F.lit(_PIECE_ROWS))
+    # Without a fixed number, adaptive execution would merge these few small rows into one task.
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = storms.withColumn("_start", F.explode(starts)).repartition(tasks)
+    return _piece(pieces, F.col("_start")).drop("_start")
+
+
 def first_copies(spelled_out: DataFrame) -> DataFrame:
+    """The counted form of rows that were spelled out."""
     return spelled_out.where(F.col(COPIES) > 0)

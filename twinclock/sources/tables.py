@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twinclock.columns import TIME
-from twinclock.counted import spell_out
+from twinclock.counted import first_pieces, further_pieces
 from twinclock.functions.time import during, floor_to, quotient
 from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
 from twinclock.sources.files import Folder
@@ -228,11 +228,19 @@ class Table:
         write = f"data/{uuid.uuid4().hex}"
         partitions = self._partition_columns()
         keys = [*partitions, *self.layout.cluster_by]
-        rows = self._conform(rows).withColumns(partitions)
+
+        def add_files(arranged: DataFrame) -> None:
+            clustered = arranged.sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
+            clustered.write.parquet(f"{self.folder.path}/{write}", "append", list(partitions))
+
         # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
-        gathered = spell_out(rows, keys) if self.layout.counted else rows.hint("rebalance", *keys)
-        clustered = gathered.sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
-        clustered.write.partitionBy(*partitions).parquet(f"{self.folder.path}/{write}")
+        gathered = self._conform(rows).withColumns(partitions).hint("rebalance", *keys)
+        if self.layout.counted:
+            add_files(first_pieces(gathered))
+            if (rest := further_pieces(self._scan(self._leaves(write)))) is not None:
+                add_files(rest.withColumns(partitions))
+        else:
+            add_files(gathered)
         return self._leaves(write)
 
     def _span(self, part: str, within: Period) -> tuple[int, int]:
