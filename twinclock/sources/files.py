@@ -21,6 +21,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._at(name))
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from twinclock.sources.files import Folder
 
 MAX_BROADCAST_ROWS = "spark.twinclock.maxBroadcastRows"
-DEFAULT_MAX_BROADCAST_ROWS = 100_000
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = "spark.twinclock.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 8 << 20
 
 _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
@@ -44,27 +46,30 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+def _written(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return a frame that reads them back.
 
     This cuts the lineage of a result that is read several times. Parquet is used in preference
     to ``checkpoint()`` because readers can prune its columns and the planner learns its size.
     """
-    spark = rows.sparkSession
-    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows)[0]
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table now: as a broadcast if it proves small, else as a staged table.
+    """Stage a lookup table, and mark it for broadcast if both its bytes and its rows prove few.
 
-    This suits aggregates that have a row per stream or per span of time. Stage what grows with
-    the ticks: Spark then broadcasts it only while its files are small.
+    Bytes alone would not do, since repetitive rows compress to almost nothing.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
-        return stage(rows)
-    return F.broadcast(spark.createDataFrame(head, rows.schema))
+    max_bytes = int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
+    staged, path = _written(rows)
+    small = Folder(spark, path).size() <= max_bytes and staged.count() <= max_rows
+    return F.broadcast(staged) if small else staged
