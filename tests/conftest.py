@@ -35,14 +35,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _recorded_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def recorded() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _recorded_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def recorded_larger() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _recorded_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

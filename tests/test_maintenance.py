@@ -2,13 +2,24 @@
 
 from dataclasses import replace
 from itertools import compress
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_records, assert_same_rows, records, run_sql
-from tests.feeds import START, as_arrow, binance_tick, delivery, frame, read_rows, tick, write_feeds
+from tests.feeds import (
+    START,
+    as_arrow,
+    binance_tick,
+    delivery,
+    frame,
+    payload_of,
+    read_rows,
+    tick,
+    write_feeds,
+)
 from twinclock.columns import KUCOIN, TIME
 from twinclock.definitions import definition
 from twinclock.maintenance import jobs
@@ -19,9 +30,9 @@ from twinclock.maintenance.loading import TICK_STORE
 from twinclock.maintenance.validation import QUARANTINE
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable
-from twinclock.plans.jobs import episodes, full_analysis_run, kucoin_timing
+from twinclock.plans.jobs import clock_comparison, episodes, full_analysis_run, kucoin_timing
 from twinclock.settings import DEFAULTS, HOUR, MINUTE, SECOND, Period
-from twinclock.sources.feeds import Feeds
+from twinclock.sources.feeds import INPUT_SCHEMAS, Feeds
 from twinclock.sources.schemas import DELIVERIES, SchemaError
 
 
@@ -30,6 +41,10 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+def minutes(first: float, last: float) -> Period:
+    return Period(START + round(first * MINUTE), START + round(last * MINUTE))
+
+
 def assert_stored_as_defined(spark, table: DerivedTable, out_dir: str, data_dir: str) -> None:
     stored = table.published(table.layout.at(spark, out_dir).read())
     assert_same_rows(stored, run_sql(data_dir, definition(table.name)))
@@ -67,24 +82,35 @@ def test_a_full_run_checks_every_input_before_it_writes(spark, tmp_path, out):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_stored_table_stands_in_for_the_feeds_only_under_the_same_settings(
-    spark, awkward, empty, out
-):
+def test_a_stored_table_stands_in_only_for_the_same_settings_and_files(spark, awkward, empty, out):
     kucoin_timing(spark, awkward, out_dir=out)
-    assert_same_rows(episodes(spark, empty, out_dir=out), run_sql(awkward, definition("episodes")))
+    read = Analysis(spark, f"{awkward}/", out).rows(catalog.EPISODES).inputFiles()
+    assert read and all(f"{out}/kucoin_timing" in file for file in read)
     other_cut = replace(DEFAULTS, regime_cut=START + MINUTE)
-    assert episodes(spark, empty, out_dir=out, settings=other_cut).isEmpty()
-
-
-def test_a_table_is_out_of_date_once_one_of_its_inputs_has_changed(spark, awkward, empty, out):
-    kucoin_timing(spark, empty, out_dir=out)
+    assert not Analysis(spark, awkward, out, other_cut).is_stored(catalog.KUCOIN_TIMING)
     assert episodes(spark, empty, out_dir=out).isEmpty()
-    assert Analysis(spark, empty, out).is_stored(catalog.EPISODES)
-    kucoin_timing(spark, awkward, out_dir=out)
-    Analysis(spark, empty, out).ensure(catalog.EPISODES)
+    Analysis(spark, awkward, out).ensure(catalog.EPISODES)
     assert_stored_as_defined(spark, catalog.EPISODES, out, awkward)
 
 
+def test_two_half_hours_of_timing_add_up_and_another_day_keeps_them(spark, awkward, out):
+    for session in (minutes(0, 30), minutes(30, 60), minutes(40_000, 40_060)):
+        kucoin_timing(spark, awkward, out_dir=out, settings=replace(DEFAULTS, session=session))
+    assert_stored_as_defined(spark, catalog.KUCOIN_TIMING, out, awkward)
+    first_half = Analysis(spark, awkward, out, replace(DEFAULTS, session=minutes(0, 30)))
+    assert first_half.is_stored(catalog.KUCOIN_TIMING)
+
+
+def test_a_full_run_for_the_second_half_hour_keeps_every_file_of_the_first(spark, awkward, out):
+    def run(period: Period) -> set[Path]:
+        settings = replace(DEFAULTS, session=period, matching=period)
+        summary = records(full_analysis_run(spark, awkward, out_dir=out, settings=settings))
+        assert all(row["row_count"] for row in summary)
+        return set(Path(out).glob("*/hour=*/*.parquet"))
+
+    assert run(minutes(0, 30)) < run(minutes(30, 60))
+
+
 def test_sessions_in_different_hours_share_a_table(spark, tmp_path, out):
     data_dir = write_feeds(tmp_path / "data", kucoin_ticks=[tick(1, 0, 1), tick(2, HOUR, HOUR)])
     next_hour = Period(START + HOUR, START + 2 * HOUR)
@@ -100,6 +126,26 @@ def test_a_stopped_load_stores_each_feed_once(spark, awkward, out, crash_before_
     assert_same_rows(TICK_STORE.at(spark, out).read(), Feeds(spark, awkward).ticks)
 
 
+def test_each_input_file_is_stored_once_however_its_folder_is_spelled(spark, tmp_path, out):
+    late = [delivery(1, 0, tick(2, 2, None))]
+    pq.write_table(as_arrow(late, DELIVERIES), tmp_path / "late_ticks.parquet")
+    for number in (1, 2):
+        own = tick(number, number, number)
+        line = {"line_id": number, "topic": "t", "logged_at": START, "payload": payload_of(own)}
+        tables = {"binance_ticks": [], "kucoin_ticks": [own], "tick_lines": [line]}
+        for name, rows in tables.items():
+            folder = tmp_path / f"{name}.parquet"
+            folder.mkdir(exist_ok=True)
+            pq.write_table(as_arrow(rows, INPUT_SCHEMAS[name]), folder / f"{number}.parquet")
+        for spelling in (str(tmp_path), f"{tmp_path.as_uri()}/./")[:number]:
+            for job in (jobs.ingest_tick_lines, jobs.hourly_tick_store, jobs.merge_late_ticks):
+                job(spark, spelling, out_dir=out)
+    stored = records(TICK_STORE.at(spark, out).read())
+    assert sorted(row["sequence"] for row in stored) == [1, 1, 2, 2]
+    merged = records(MERGED_TICKS.at(spark, out).read())
+    assert sorted((row["sequence"], row["delivery_id"]) for row in merged) == [(1, None), (2, 1)]
+
+
 def test_the_quarantine_names_the_rules_that_each_tick_breaks(spark, tmp_path, out):
     ticks = [tick(1, 0, 5), *[tick(2, 10, 15)] * 3, tick(2, 10, 99), tick(3, 20, 19, value=0.0)]
     jobs.validate_ticks(spark, write_feeds(tmp_path / "data", kucoin_ticks=ticks), out_dir=out)
@@ -115,7 +161,7 @@ def test_deliveries_can_be_merged_in_any_batches_and_again(
     spark, awkward, out, crash_before_commit
 ):
     feeds, table = Feeds(spark, awkward), MERGED_TICKS.at(spark, out)
-    with crash_before_commit(2):
+    with crash_before_commit(3):
         jobs.merge_late_ticks(spark, awkward, out_dir=out)
     for batch in (2, 0, 1):
         merge_deliveries(table, feeds.deliveries.where(F.col("delivery_id") % 3 == batch))
@@ -147,7 +193,7 @@ def test_refreshed_timing_and_episodes_equal_a_full_recomputation(
     merged = after_deliveries(kucoin_only, tmp_path / "merged")
     analysis = Analysis(spark, awkward, out)
     refresh_episodes(analysis, analysis.feeds.deliveries.where("delivery_id < 40"))
-    with crash_before_commit(2):
+    with crash_before_commit(3):
         jobs.refresh_episodes_late(spark, awkward, out_dir=out)
     refreshed = jobs.refresh_episodes_late(spark, awkward, out_dir=out)
     assert_same_rows(refreshed, run_sql(merged, definition("episodes")))
@@ -155,18 +201,20 @@ def test_refreshed_timing_and_episodes_equal_a_full_recomputation(
 
 
 def test_a_refresh_recomputes_only_the_touched_minutes(spark, tmp_path, out):
-    first, second = [tick(1, 0, 1), tick(2, 5, 9)], [tick(3, MINUTE, MINUTE)]
-    kucoin_timing(spark, write_feeds(tmp_path / "all", kucoin_ticks=first + second), out_dir=out)
+    ticks = [tick(1, 0, 1), tick(2, 5, 9), tick(3, MINUTE, MINUTE)]
     late = [delivery(1, 0, tick(4, MINUTE + 5, MINUTE + 7))]
-    without_first = write_feeds(tmp_path / "rest", kucoin_ticks=second, late_ticks=late)
-    refreshed = records(jobs.refresh_episodes_late(spark, without_first, out_dir=out))
-    assert sorted(row["run_median_size_micro"] for row in refreshed) == [2, 3]
+    data_dir = write_feeds(tmp_path / "data", kucoin_ticks=ticks, late_ticks=late)
+    episodes(spark, data_dir, out_dir=out)
+    table = catalog.EPISODES.layout.at(spark, out)
+    table.replace_all(table.read().withColumn("run_median_size_micro", F.lit(-1.0)))
+    refreshed = records(jobs.refresh_episodes_late(spark, data_dir, out_dir=out))
+    assert sorted(row["run_median_size_micro"] for row in refreshed) == [-1, 2]
 
 
 def test_match_changes_lead_from_the_old_table_to_the_new_and_are_logged_once(
     spark, awkward, tmp_path, out, crash_before_commit
 ):
-    with crash_before_commit(3):
+    with crash_before_commit(4):
         jobs.refresh_matches_late(spark, awkward, out_dir=out)
     changes = records(jobs.refresh_matches_late(spark, awkward, out_dir=out))
     assert jobs.refresh_matches_late(spark, awkward, out_dir=out).isEmpty()
@@ -174,6 +222,8 @@ def test_match_changes_lead_from_the_old_table_to_the_new_and_are_logged_once(
 
     merged = after_deliveries(awkward, tmp_path / "merged")
     assert_stored_as_defined(spark, catalog.MATCH_EXTRACTION, out, merged)
+    compared = clock_comparison(spark, awkward, out_dir=out)
+    assert compared.where("binanceReceptionTimeMicro IS NULL").isEmpty()
     before, after = (records(run_sql(d, definition("match_extraction"))) for d in (awkward, merged))
     counts = [change.pop("count_change") for change in changes]
     added = [row for row, count in zip(changes, counts, strict=True) for _ in range(count)]

@@ -8,6 +8,9 @@ from tests.feeds import START, binance_tick, frame, tick, write_feeds
 from twinclock.columns import TIME
 from twinclock.counted import COPIES, first_copies
 from twinclock.definitions import definition
+from twinclock.operators.ordered import MAX_GROUP_ROWS
+from twinclock.plans.analysis import Analysis
+from twinclock.plans.catalog import CLOCK_COMPARISON
 from twinclock.reports import jobs as reports
 from twinclock.settings import Period
 from twinclock.sources.schemas import BIGINT, TIMESTAMP, schema_of
@@ -75,3 +78,12 @@ def test_a_table_spells_out_a_large_count_in_many_tasks_and_keeps_it_on_a_rewrit
     assert_same_records(records(stored.groupBy(TIME).agg(F.count("*").alias(COPIES))), rows)
     files = records(stored.groupBy("_metadata.file_name").count())
     assert max(file["count"] for file in files) < sum(counts) / 4
+
+
+def test_the_combinations_of_a_stuck_sequence_counter_are_spread_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, 10_000)
+    data_dir = write_feeds(tmp_path, binance_ticks=[binance_tick(7, at, at) for at in range(300)])
+    pairs = Analysis(session, data_dir).rows(CLOCK_COMPARISON)
+    shares = [rows for _, rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 300 * 300 and max(shares) < sum(shares) / 2

@@ -14,9 +14,16 @@ from tests.feeds import START, as_arrow, awkward_tables, frame, tick
 from twinclock.columns import STREAM, TIME
 from twinclock.settings import MINUTE, Period, instant
 from twinclock.sources.feeds import Feeds
-from twinclock.sources.files import Folder
+from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.schemas import DELIVERIES, TICKS, SchemaError
-from twinclock.sources.scratch import pin, scratch_folder, stage, staging_scope
+from twinclock.sources.scratch import (
+    MAX_BROADCAST_BYTES,
+    MAX_BROADCAST_ROWS,
+    pin,
+    scratch_folder,
+    stage,
+    staging_scope,
+)
 from twinclock.sources.tables import Layout, Table
 
 LAYOUT = Layout("ticks", TICKS, cluster_by=STREAM)
@@ -46,6 +53,17 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Feeds(spark, str(tmp_path)).check("kucoin_ticks")
 
 
+@pytest.mark.parametrize("bad", range(3))
+def test_every_file_of_a_folder_is_checked(spark, tmp_path, bad):
+    folder, ticks = tmp_path / "kucoin_ticks.parquet", as_arrow([tick(1, 0, 1)])
+    folder.mkdir()
+    for number in range(3):
+        own = ticks.drop_columns("value") if number == bad else ticks
+        pq.write_table(own, folder / f"{number}.parquet")
+    with pytest.raises(SchemaError, match=f"{bad}.parquet: value is missing"):
+        Feeds(spark, str(tmp_path)).check("kucoin_ticks")
+
+
 def test_extra_columns_another_order_and_zoneless_times_are_accepted(spark, tmp_path):
     ticks = as_arrow([tick(1, 0, 1)])
     zoneless = ticks.drop_columns(TIME).append_column(TIME, ticks[TIME].cast(pa.timestamp("us")))
@@ -77,18 +95,27 @@ def test_a_period_opens_only_the_hours_that_it_overlaps(spark, table):
 
 def test_replacing_a_period_keeps_the_rest_of_its_hours(spark, table):
     table.append(at_minutes(spark, 5, 10, 20, 70))
-    earlier_view, later_hour = table.read(), table.read(between(60, 120)).inputFiles()
+    later_hour = table.read(between(60, 120)).inputFiles()
     table.replace_period(between(10, 20), at_minutes(spark, 9, 15))
     assert minutes_of(table.read()) == [5, 15, 20, 70]
     assert table.read(between(60, 120)).inputFiles() == later_hour
-    assert minutes_of(earlier_view) == [5, 10, 20, 70]
+
+
+def test_a_folder_is_plain_parquet_with_only_the_current_rows_even_if_there_are_none(spark, table):
+    for minutes in ((1, 61), (2, 3), (), (4,)):
+        table.replace_all(at_minutes(spark, *minutes))
+        assert minutes_of(spark.read.parquet(table.path)) == list(minutes)
+        assert minutes_of(pq.read_table(table.path, columns=["sequence"])) == list(minutes)
+    kept = spark.read.parquet(f"{Path(table.path).parent}/_retired/ticks", recursiveFileLookup=True)
+    assert minutes_of(kept) == [1, 2, 3, 61]
 
 
 def test_adjacent_periods_are_written_without_rewriting_each_other(spark, table):
     table.replace_period(between(0, 10), at_minutes(spark, 5))
+    first = set(table.read().inputFiles())
     table.replace_period(between(10, 20), at_minutes(spark, 15))
     assert minutes_of(table.read()) == [5, 15]
-    assert table.unused_folders() == []
+    assert first < set(table.read().inputFiles())
 
 
 def test_replacing_groups_rewrites_only_their_slots_and_can_empty_them(spark, tmp_path):
@@ -102,31 +129,46 @@ def test_replacing_groups_rewrites_only_their_slots_and_can_empty_them(spark, tm
 
 
 def test_compaction_merges_only_scattered_slots_and_keeps_rows_and_marks(spark, table):
-    for source, minutes in enumerate([(1, 61), (2, 62), (3,)]):
-        table.append_once(at_minutes(spark, *minutes), str(source))
+    for minutes in [(1, 61), (2, 62), (3,)]:
+        table.append(at_minutes(spark, *minutes), {"last": minutes[0]})
     second_hour = table.read(between(60, 120)).inputFiles()
-    table.compact(max_folders=2)
-    assert len({Path(file).parent for file in table.read(between(0, 60)).inputFiles()}) == 1
+    table.compact(max_writes=2)
+    assert len(table.read(between(0, 60)).inputFiles()) == 1
     assert set(table.read(between(60, 120)).inputFiles()) == set(second_hour)
-    table.append_once(at_minutes(spark, 3), "2")
-    assert minutes_of(table.read()) == [1, 2, 3, 61, 62]
+    assert (minutes_of(table.read()), table.mark("last")) == ([1, 2, 3, 61, 62], 3)
 
 
 def test_a_write_that_fails_before_its_commit_is_never_seen(spark, table, crash_before_commit):
-    table.append_once(at_minutes(spark, 1), "first")
+    first, second = DataFile("first", 1, 1), DataFile("second", 1, 1)
+    table.append(at_minutes(spark, 1), sources=[first])
     with crash_before_commit(1):
-        table.append_once(at_minutes(spark, 2), "second")
-    assert minutes_of(table.read()) == [1]
-    assert len(table.unused_folders()) == 1
-    for source in ("first", "second", "second"):
-        table.append_once(at_minutes(spark, 2), source)
-    assert minutes_of(table.read()) == [1, 2]
+        table.append(at_minutes(spark, 2), sources=[second])
+    assert minutes_of(spark.read.parquet(table.path)) == [1]
+    assert table.unseen([first, second]) == [second]
+    with pytest.raises(ValueError, match="first has changed"):
+        table.unseen([first._replace(size=2)])
+
+
+@pytest.mark.parametrize("moves", range(1, 6))
+def test_a_swap_that_is_stopped_anywhere_is_finished_by_the_next_reader(spark, table, moves):
+    move, left = Folder.move, iter(range(moves))
+
+    def move_or_crash(folder: Folder, source: str, target: str) -> None:
+        if next(left, None) is None:
+            raise OSError("simulated crash")
+        move(folder, source, target)
+
+    table.append(at_minutes(spark, 1, 61))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="simulated crash"):
+        patch.setattr(Folder, "move", move_or_crash)
+        table.replace_all(at_minutes(spark, 2, 62))
+    assert minutes_of(table.read()) == [2, 62]
 
 
-def test_the_latest_version_is_found_among_any_number_of_commits(table):
+def test_the_latest_version_is_found_among_any_number_of_commits(spark, table, tmp_path):
     for version in range(20):
         assert table.version == version
-        table.folder.publish_text(f"_commits/{version + 1}.json", "{}")
+        Folder(spark, str(tmp_path)).publish_text(f"_commits/ticks/{version + 1}.json", "{}")
 
 
 def test_a_commit_cannot_be_made_twice(spark, tmp_path):
@@ -169,6 +211,13 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_lookup_table_over_the_limit_is_staged_whole(spark, as_if_huge):
-    pinned = pin(spark.range(5))
+@pytest.mark.parametrize("limit", [None, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES])
+def test_a_lookup_table_is_staged_whole_and_broadcast_only_within_both_limits(spark, capsys, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    if limit:
+        session.conf.set(limit, 4)
+    pinned = pin(session.range(5))
     assert pinned.inputFiles() and pinned.count() == 5
+    session.range(9).join(pinned, "id").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit is None)

@@ -15,6 +15,7 @@ from twinclock.plans.analysis import Analysis
 from twinclock.settings import SECOND
 from twinclock.sources.feeds import Feeds
 from twinclock.sources.lines import decode_lines
+from twinclock.sources.schemas import SchemaError
 from twinclock.streaming import jobs
 from twinclock.streaming.base import Batch, LiveJob
 from twinclock.streaming.intake import LiveDedupe
@@ -134,3 +135,29 @@ def test_tables_that_are_ahead_of_the_checkpoint_are_refused(spark, tmp_path):
     Batch(table.read(), 3).append_to(table, table.read())
     with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
         Batch(table.read(), 0).is_new_to(table)
+
+
+@pytest.mark.parametrize("kind", [LiveTiming, LiveActivitySessions], ids=lambda kind: kind.name)
+def test_one_late_tick_rewrites_one_file(spark, empty, tmp_path, kind):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    job = kind(Analysis(uncoalesced, empty, str(tmp_path / "out")))
+
+    def files() -> set[Path]:
+        return set(Path(job.folder).glob("*/hour=*/minute=*/*.parquet"))
+
+    starts = (0, 60 * SECOND, 120 * SECOND)
+    ticks = [tick(1, at, at, symbol=symbol) for symbol in "ABCDEF" for at in starts]
+    deliver(job, tmp_path / "landing", kucoin_ticks=as_arrow(ticks))
+    before = files()
+    deliver(job, tmp_path / "landing", kucoin_ticks=as_arrow([tick(2, 5, 5, symbol="A")]))
+    assert len(before) > len(starts) and len(before - files()) == len(files() - before) == 1
+
+
+def test_lag_windows_keep_no_state_and_refuse_a_file_that_lacks_a_column(spark, empty, tmp_path):
+    job, ticks = LiveLagWindows(Analysis(spark, empty, str(tmp_path))), as_arrow([tick(1, 0, 1)])
+    deliver(job, tmp_path / "landing", kucoin_ticks=ticks)
+    with pytest.raises(SchemaError, match="extractionTimeMicro is missing"):
+        deliver(job, tmp_path / "landing", kucoin_ticks=ticks.drop_columns("extractionTimeMicro"))
+    assert not Path(job.folder, "checkpoint", "state").exists()
+    assert [row["message_count"] for row in records(job.result())] == [1, 1]

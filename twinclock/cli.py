@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from twinclock.columns import CLOCKS
 from twinclock.maintenance import jobs as maintenance
 from twinclock.models import jobs as models
+from twinclock.plans import catalog
 from twinclock.plans import jobs as plans
 from twinclock.reports import jobs as reports
 from twinclock.session import build_session
@@ -31,10 +32,18 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 class _ReadPeriod(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         try:
-            setattr(namespace, self.dest, Period.between(*values))
+            self.keep(namespace, Period.between(*values))
         except ValueError as error:
             parser.error(f"{option_string}: {error}")
 
+    def keep(self, namespace: argparse.Namespace, period: Period) -> None:
+        setattr(namespace, self.dest, period)
+
+
+class _AddPeriod(_ReadPeriod):
+    def keep(self, namespace: argparse.Namespace, period: Period) -> None:
+        vars(namespace).setdefault(self.dest, []).append(period)
+
 
 def _seconds(text: str) -> int:
     return round(float(text) * SECOND)
@@ -58,6 +67,9 @@ _FLAGS = {
     "rebuild": {"action": "store_true", "help": "also rebuild the tables that are finished"},
     "clock": {"choices": list(CLOCKS), "help": "clock of the match table"},
     "period": {**_PERIOD, "required": True, "help": "event times to rebuild"},
+    "ranges": {**_PERIOD, "action": _AddPeriod, "help": "event times to add; may be repeated"},
+    "batch_cuts": {**_INSTANT, "nargs": "*", "help": "times of delivery that start a new batch"},
+    "rewrite": {"action": argparse.BooleanOptionalAction, "help": "write finished tables anew"},
     "chunks_per_step": {"type": int, "help": "chunks to match between records of progress"},
     "batches": {"type": int, "help": "number of batches to replay the tables in"},
 }
@@ -74,6 +86,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--out", dest="out_dir", help="folder of the stored tables")
         command.add_argument("--export", help="write the result to this new Parquet folder")
+        command.add_argument(
+            "--given",
+            nargs=2,
+            action="append",
+            metavar=("TABLE", "SOURCE"),
+            help="take a derived table from a Parquet path or a table name; may be repeated",
+        )
         own = [flag for flag in inspect.signature(job).parameters if flag in _FLAGS]
         for flag in [*own, *[field.name for field in fields(Settings)]]:
             option = f"--{flag.replace('_', '-')}"
@@ -82,7 +101,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+    parser = _parser()
+    arguments = vars(parser.parse_args(argv))
+    tables = {own.name for own in vars(catalog).values() if isinstance(own, catalog.DerivedTable)}
+    if unknown := dict(arguments["given"] or ()).keys() - tables:
+        parser.error(f"--given: no derived table is called {', '.join(sorted(unknown))}")
     job, export = arguments.pop("job"), arguments.pop("export")
     chosen = [field.name for field in fields(Settings) if field.name in arguments]
     settings = replace(DEFAULTS, **{name: arguments.pop(name) for name in chosen})

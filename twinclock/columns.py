@@ -11,6 +11,8 @@ MESSAGE = (RECEPTION, "sequence", *STREAM)
 
 BINANCE = "EXCHANGE_BINANCE"
 KUCOIN = "EXCHANGE_KUCOIN"
+# The exchange that each tick table is meant to hold.
+FEEDS = {"binance_ticks": BINANCE, "kucoin_ticks": KUCOIN}
 
 CALM = "calm"
 HIGH = "high"
@@ -21,6 +23,4 @@ CLOCKS = {"reception": RECEPTION, "extraction": EXTRACTION}
 
 def side_clock(side: str, clock: str) -> str:
     """Column of a pair that holds one side's clock, such as ``binanceReceptionTimeMicro``."""
-    if clock not in CLOCKS:
-        raise ValueError(f"clock must be one of {sorted(CLOCKS)}, not {clock!r}")
     return f"{side}{clock.capitalize()}TimeMicro"

@@ -1,5 +1,9 @@
 """Time arithmetic on epoch microseconds, which no session time zone can shift."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +36,10 @@ def during(period: Period, column: str = TIME) -> Column:
     return (time >= timestamp_at(period.start)) & (time < timestamp_at(period.end))
 
 
+def during_any(periods: Iterable[Period]) -> Column:
+    return reduce(or_, map(during, periods), F.lit(False))
+
+
 def regime(cut: int) -> Column:
     """``calm`` for events before the cut and ``high`` from then on."""
     return F.when(F.col(TIME) < timestamp_at(cut), CALM).otherwise(HIGH)

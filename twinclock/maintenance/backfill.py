@@ -1,7 +1,5 @@
 """Filling the match tables slice by slice: to repair a period, or to work in resumable steps."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,24 +63,20 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
         raise ValueError("a step must cover at least one chunk")
     settings, matching = analysis.settings, analysis.settings.matching
     progress = analysis.open(PROGRESS)
-    resuming = progress.mark("settings") == asdict(settings)
-    start = progress.mark("finished_until") if resuming else matching.start
+    recipe = [analysis.recipe(catalog.MATCH_RECEPTION), analysis.batches]
+    start = progress.mark("finished_until") if progress.mark("recipe") == recipe else matching.start
     if start == matching.end:
         return False
     step = Period(start, min(start + count * settings.chunk, matching.end))
-    is_last, hours = step.end == matching.end, analysis.hours
-    # Together the steps replace all hours of the analysis, as a build in one piece does.
-    replaced = Period(step.start if resuming else hours.start, hours.end if is_last else step.end)
 
     def fill(clock: str) -> DataFrame:
         matches = catalog.MATCHES[clock]
         table = analysis.open(matches.layout)
-        rows = match_slice(analysis.feeds.ticks, step, clock, settings)
-        table.replace_period(replaced, rows, analysis.build_marks(matches, complete=is_last))
+        marks = analysis.build_marks(matches, changed=None if step.end == matching.end else step)
+        table.replace_period(step, match_slice(analysis.ticks(), step, clock, settings), marks)
         return _chunk_counts(table.read(step), clock, step, settings)
 
     with staging_scope(analysis.spark):
         counts = side_by_side(analysis.spark, fill, catalog.MATCHES)
-    finished = {"settings": asdict(settings), "finished_until": step.end}
-    progress.replace_period(replaced, union_all(counts), finished)
+    progress.replace_period(step, union_all(counts), {"recipe": recipe, "finished_until": step.end})
     return True

@@ -1,44 +1,69 @@
 """Jobs that load, check and repair stored tables. All can be stopped and run again."""
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinclock.columns import BINANCE, KUCOIN
-from twinclock.maintenance import backfill, deliveries, incremental, loading, validation
+from twinclock.columns import BINANCE, FEEDS, KUCOIN
+from twinclock.functions.time import during, floor_time
+from twinclock.maintenance import (
+    backfill,
+    deliveries,
+    incremental,
+    loading,
+    propagation,
+    publishing,
+    validation,
+)
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, Options
-from twinclock.settings import Period
+from twinclock.settings import ALL_TIME, MINUTE, Period, instant
 from twinclock.sources.lines import decode_lines
 from twinclock.sources.schemas import TICKS
 from twinclock.sources.scratch import stage
 
+# How the recorded session is taken in by default: in two parts, and then its middle once more.
+RECORDED_RANGES = (
+    Period.between("2026-03-03 14:00", "2026-03-03 14:20"),
+    Period.between("2026-03-03 14:20", "2026-03-03 15:00"),
+    Period.between("2026-03-03 14:10", "2026-03-03 14:40"),
+)
+RECORDED_BATCH_CUTS = (instant("2026-03-03 15:30"),)
+
 
 def ingest_tick_lines(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Decode raw lines into the tick store, quarantine the bad ones and report on each line.
 
-    The lines of one data folder are stored once, however often the job runs.
+    The lines of each input file are stored once, however often the job runs.
     """
     analysis = Analysis(spark, data_dir, **options)
-    decoded = stage(decode_lines(analysis.feeds.lines))
-    source = f"{data_dir}/tick_lines"
-    analysis.open(loading.TICK_STORE).append_once(loading.accepted(decoded), source)
-    analysis.open(loading.REJECTED_LINES).append_once(loading.rejected(decoded), source)
+    feeds, files = analysis.feeds, list(analysis.feeds.files("tick_lines"))
+    decoded = stage(decode_lines(feeds.part("tick_lines", files)))
+    for layout, chosen in (
+        (loading.TICK_STORE, loading.accepted),
+        (loading.REJECTED_LINES, loading.rejected),
+    ):
+        table = analysis.open(layout)
+        if new := table.unseen(files):
+            lines = decoded if new == files else decode_lines(feeds.part("tick_lines", new))
+            table.append(chosen(lines), sources=new)
     return decoded.select("line_id", "outcome", *TICKS.names)
 
 
 def hourly_tick_store(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Append both feeds, unchanged, to the tick store and list what it then holds.
 
-    The feeds of one data folder are stored once, however often the job runs.
+    Each input file is stored once, however often the job runs.
     """
     analysis = Analysis(spark, data_dir, **options)
-    feeds = {"binance_ticks": analysis.feeds.binance, "kucoin_ticks": analysis.feeds.kucoin}
+    analysis.feeds.check(*FEEDS)
     store = analysis.open(loading.TICK_STORE)
-    for name, ticks in feeds.items():
-        store.append_once(ticks, f"{data_dir}/{name}")
+    for feed in FEEDS:
+        loading.load_new_files(store, analysis.feeds, feed)
     return loading.hourly_inventory(store.read())
 
 
@@ -70,10 +95,12 @@ def validate_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options
 def merge_late_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Upsert the late deliveries into a stored copy of both feeds, and return that table."""
     analysis = Analysis(spark, data_dir, **options)
-    analysis.feeds.check("late_ticks")
+    analysis.feeds.check(*FEEDS, "late_ticks")
     table = analysis.open(deliveries.MERGED_TICKS)
-    if not table.version:
-        table.append(deliveries.as_undelivered(analysis.feeds.ticks))
+    for feed in FEEDS:
+        loading.load_new_files(
+            table, analysis.feeds, feed, lambda ticks: deliveries.not_superseded(ticks, table)
+        )
     deliveries.merge_deliveries(table, analysis.feeds.deliveries)
     return table.read().drop("delivered_at")
 
@@ -84,7 +111,7 @@ def refresh_episodes_late(
     """Recompute the KuCoin stream minutes that late ticks touch, and return all episodes."""
     analysis = Analysis(spark, data_dir, **options)
     incremental.refresh_episodes(analysis, analysis.feeds.deliveries)
-    return catalog.EPISODES.published(analysis.open(catalog.EPISODES.layout).read(analysis.hours))
+    return catalog.EPISODES.published(analysis.stored(catalog.EPISODES))
 
 
 def refresh_matches_late(
@@ -95,6 +122,66 @@ def refresh_matches_late(
     return incremental.refresh_matches(analysis, analysis.feeds.deliveries, clock)
 
 
+def refresh_analysis_late(
+    spark: SparkSession,
+    data_dir: str,
+    batch_cuts: Sequence[int] = RECORDED_BATCH_CUTS,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """Carry the late ticks through all thirteen tables, and return the fresh pairs as they end up.
+
+    The deliveries are divided into batches at the given times of delivery. Each batch keeps the
+    corrections of those before it, also of earlier runs, and leaves the tables consistent.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    for bounds in pairwise([ALL_TIME.start, *sorted({*batch_cuts}), ALL_TIME.end]):
+        batch = analysis.feeds.deliveries.where(during(Period(*bounds), "delivered_at"))
+        propagation.refresh_analysis(analysis, batch)
+    return catalog.DISLOCATION_MISMATCH.published(analysis.stored(catalog.DISLOCATION_MISMATCH))
+
+
+def extend_analysis_range(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: Sequence[Period] = RECORDED_RANGES,
+    **options: Unpack[Options],
+) -> DataFrame:
+    """Add ranges of event time to all thirteen tables, and count their rows per minute after each.
+
+    Rows of earlier ranges and runs stay, overlaps count once, and partners, joins and summaries
+    reach across the boundaries.
+    """
+    analysis, counts = Analysis(spark, data_dir, **options), []
+    for number, period in enumerate(ranges, 1):
+        propagation.add_range(analysis, period)
+        rows = union_all(
+            analysis.stored(table).select(
+                F.lit(number).alias("run_number"),
+                F.lit(table.name).alias("table_name"),
+                floor_time(MINUTE).alias("minute_bucket"),
+            )
+            for table in catalog.FULL_ANALYSIS
+        )
+        counts.append(stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))))
+    return union_all(counts)
+
+
+def publish_derived_tables(
+    spark: SparkSession, data_dir: str, rewrite: bool = True, **options: Unpack[Options]
+) -> DataFrame:
+    """Make all thirteen tables readable by name and by path, and list what readers find in them.
+
+    Tables that are missing or out of date are stored first. With ``rewrite``, all are then written
+    anew behind their names and paths, which stay the same.
+    """
+    analysis, tables = Analysis(spark, data_dir, **options), catalog.FULL_ANALYSIS
+    catalog.store_all(analysis, [table for table in tables if not analysis.is_stored(table)])
+    paths = publishing.register_tables(spark, analysis.out_dir)
+    if rewrite:
+        catalog.store_all(analysis, tables)
+    return publishing.inventory(spark, paths)
+
+
 def backfill_matches(
     spark: SparkSession,
     data_dir: str,
@@ -104,10 +191,13 @@ def backfill_matches(
 ) -> DataFrame:
     """Rebuild one period of a stored match table, keep all its other rows, return the period."""
     analysis = Analysis(spark, data_dir, **options)
-    rows = backfill.match_slice(analysis.feeds.ticks, period, clock, analysis.settings)
-    table = analysis.open(catalog.MATCHES[clock].layout)
-    table.replace_period(period, rows)
-    return catalog.MATCHES[clock].published(table.read(period))
+    rows = backfill.match_slice(analysis.ticks(), period, clock, analysis.settings)
+    matches, own = catalog.MATCHES[clock], period.within(analysis.settings.matching)
+    table = analysis.open(matches.layout)
+    if own:
+        marks = None if analysis.is_stored(matches) else analysis.build_marks(matches, changed=own)
+        table.replace_period(own, rows, marks)
+    return matches.published(table.read(period))
 
 
 def resume_chunked_matches(

@@ -1,14 +1,17 @@
 """The tick store, and the quarantine for lines that cannot enter it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import EXTRACTION, STREAM, TIME
 from twinclock.functions.time import floor_time
 from twinclock.settings import HOUR
+from twinclock.sources.feeds import Feeds
 from twinclock.sources.lines import ACCEPTED
 from twinclock.sources.schemas import LINE_COLUMNS, STRING, TICKS, schema_of
-from twinclock.sources.tables import Layout
+from twinclock.sources.tables import Layout, Table
 
 TICK_STORE = Layout("ticks", TICKS, cluster_by=STREAM)
 REJECTED_LINES = Layout(
@@ -19,6 +22,15 @@ REJECTED_LINES = Layout(
 )
 
 
+def load_new_files(
+    table: Table, feeds: Feeds, name: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Append the rows of those files of an input that the table has not taken in before."""
+    if files := table.unseen(feeds.files(name)):
+        rows = feeds.part(name, files)
+        table.append(prepare(rows) if prepare else rows, sources=files)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == ACCEPTED)
 

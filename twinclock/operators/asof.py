@@ -6,10 +6,10 @@ along it. That costs a sort, where a join on ``right.clock <= left.clock`` would
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinclock.counted import as_factor, collapse, multiplied
+from twinclock.counted import COPIES, as_factor, collapse, multiplied
 from twinclock.functions.time import floor_to
 from twinclock.operators.joins import left_join_sparse
 from twinclock.operators.ordered import Crowd, latest, ordered_groups, running
@@ -67,6 +67,31 @@ def asof_join(
     return groups.rows.where(F.col(_IS_LEFT)).drop(_IS_LEFT, _CANDIDATE)
 
 
+def carry_ties(
+    counted: DataFrame, keys: Sequence[str], clock: str, is_left: str, fields: Sequence[str]
+) -> DataFrame:
+    """The pairs of ``asof_join_ties``, from one counted frame whose column tells the sides apart.
+
+    The right row's ``fields`` come as a struct ``partner``. Each tie travels along its group as one
+    array, so rows that are partitioned by the keys need no further shuffle and no join. In return
+    a group must fit in one task.
+    """
+    left, place = F.col(is_left), [clock, is_left, *keys]
+    own = [F.when(left, F.col(name)).alias(name) for name in counted.drop(*place).columns]
+    offered = F.when(~left & F.col(clock).isNotNull(), F.struct(*fields, COPIES))
+    so_far = Window.partitionBy(*keys).orderBy(clock, is_left)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        counted.select(*place, *own, offered.alias("partner"))
+        .groupBy(*place, *counted.drop(*place).columns)
+        .agg(F.collect_list("partner").alias("partner"))
+        .withColumn("partner", F.last(F.when(~left, F.col("partner")), True).over(so_far))
+        .where(left)
+        .withColumn("partner", F.explode_outer("partner"))
+        .withColumn(COPIES, F.col(COPIES) * F.coalesce(f"partner.{COPIES}", F.lit(1)))
+    )
+
+
 def asof_join_ties(
     left: DataFrame,
     right: DataFrame,
@@ -74,6 +99,7 @@ def asof_join_ties(
     left_clock: str,
     right_clock: str,
     block: int | None = None,
+    crowd: Crowd | None = None,
 ) -> DataFrame:
     """Pair every left row with *all* right rows that share the latest clock not after its own.
 
@@ -94,7 +120,7 @@ def asof_join_ties(
         in_reach = (F.col(start) - F.col("_start")).isin(0, block)
     offered = F.when(~F.col(_IS_LEFT), F.col(left_clock))
     located = (
-        ordered_groups(_interleave(left, clocks), keys, [left_clock, _IS_LEFT])
+        ordered_groups(_interleave(left, clocks), keys, [left_clock, _IS_LEFT], crowd=crowd)
         .scan(**{right_clock: running(F.max, offered)})
         .rows.where(F.col(_IS_LEFT))
         .drop(_IS_LEFT)

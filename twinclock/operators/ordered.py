@@ -17,7 +17,7 @@ Slices come about in two ways:
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twinclock.functions.time import quotient
@@ -26,8 +26,6 @@ from twinclock.sources.scratch import pin, stage
 
 MAX_GROUP_ROWS = "spark.twinclock.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
-# Half of what a tick takes up in Parquet, so that a file's size overstates its rows.
-_BYTES_PER_ROW = 8
 # Slices are hashed to tasks, and several slices per task even out the collisions.
 _SLICES_PER_TASK = 4
 
@@ -122,33 +120,38 @@ class Crowd:
     def __bool__(self) -> bool:
         return self.groups is not None
 
+    def members(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.groups, self.groups.columns, "left_semi").select(rows.columns)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        if not self:
+            return rows
+        return rows.join(self.groups, self.groups.columns, "left_anti").select(rows.columns)
+
 
 NO_CROWD = Crowd()
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all that a frame is read from. Spark counts an unknown source as enormous."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+def max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def find_crowd(rows: DataFrame, keys: Sequence[str], bucket: Column | None = None) -> Crowd:
-    """The groups that are too large for a window, or that have a bucket which is.
+def find_crowd(
+    rows: DataFrame, keys: Sequence[str], bucket: Column | None = None, limit: int | None = None
+) -> Crowd:
+    """The groups that have too many rows, or that have a bucket which does.
 
-    This takes one map-side aggregated pass over the key columns. It is skipped when the input is
-    too small to hold a crowded group.
+    This takes one map-side aggregated pass over the key columns.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    if _input_bytes(rows) < limit * _BYTES_PER_ROW:
-        return NO_CROWD
+    limit = limit or max_group_rows(rows.sparkSession)
     if bucket is None:
         loads = rows.groupBy(*keys).agg(F.count("*").alias("_load"))
     else:
         # A group's bucket summaries meet in one task too, so their number is a load as well.
         buckets = rows.groupBy(*keys, bucket).agg(F.count("*").alias("_load"))
         loads = buckets.groupBy(*keys).agg(F.greatest(F.max("_load"), F.count("*")).alias("_load"))
-    crowded = pin(loads.where(F.col("_load") > limit).select(*keys))
-    return NO_CROWD if crowded.isEmpty() else Crowd(crowded)
+    crowded = stage(loads.where(F.col("_load") > limit).select(*keys))
+    return NO_CROWD if crowded.isEmpty() else Crowd(pin(crowded))
 
 
 def _range_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -305,7 +308,7 @@ def ordered_groups(
         crowd = find_crowd(rows, keys, bucket_number)
     parts = [rows.withColumn(_SLICE, bucket_number) if bucket else rows]
     if crowd:
-        others = parts[0].join(crowd.groups, list(keys), "left_anti").select(parts[0].columns)
-        crowded = _range_slices(rows.join(crowd.groups, list(keys), "left_semi"), [*keys, *order])
+        others = crowd.others(parts[0])
+        crowded = _range_slices(crowd.members(rows), [*keys, *order])
         parts = [others.unionByName(crowded)] if bucket else [others, crowded]
     return OrderedGroups(tuple(parts), tuple(keys), tuple(order))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinclock.functions.shapes import each_variant
 from twinclock.operators.ordered import NO_CROWD, ordered_groups, running, total
+from twinclock.sources.scratch import stage
 
 # A slice of a histogram spans this many integer values, and so holds at most as many rows.
 VALUES_PER_SLICE = 1 << 18
@@ -30,12 +31,14 @@ def histogram(
     *aggregates: Column,
     count: Column | None = None,
     bucket: int | None = VALUES_PER_SLICE,
+    costly: bool = False,
 ) -> DataFrame:
     """One row per group and distinct non-null integer value, with any further aggregates.
 
     ``weight`` counts the rows with that value, ``rank`` those with at most that value, and
     ``size`` those of the whole group. ``count`` is the aggregate to count rows by, should some
-    stand for several. Pass ``bucket=None`` if values are known to be few.
+    stand for several. Pass ``bucket=None`` if values are known to be few. The counts are read
+    twice, so they are staged if the rows are ``costly`` to compute.
     """
     count = F.count("*") if count is None else count
     counts = (
@@ -43,7 +46,7 @@ def histogram(
         .groupBy(value, *keys)
         .agg(count.alias("weight"), *aggregates)
     )
-    weight = F.col("weight")
+    counts, weight = stage(counts) if costly else counts, F.col("weight")
     groups = ordered_groups(counts, keys, [value], bucket=bucket, crowd=NO_CROWD)
     return groups.scan(rank=running(F.sum, weight), size=total(weight)).rows
 

@@ -1,23 +1,41 @@
 """One analysis: a folder of feeds, the settings, and a folder of derived tables."""
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinclock.columns import FEEDS
 from twinclock.counted import COPIES, first_copies
-from twinclock.settings import DEFAULTS, HOUR, Period, Settings
+from twinclock.functions.time import during
+from twinclock.operators.joins import union_all
+from twinclock.operators.ordered import NO_CROWD, Crowd, max_group_rows
+from twinclock.plans.given import read_given
+from twinclock.plans.matching import crowded_chunks
+from twinclock.plans.messages import with_deliveries
+from twinclock.plans.timing import crowded_minutes
+from twinclock.settings import DEFAULTS, Period, Settings, merged
 from twinclock.sources.feeds import Feeds
+from twinclock.sources.schemas import BIGINT, DELIVERY_COLUMNS, schema_of
 from twinclock.sources.scratch import scratch_folder, stage, staging_scope
 from twinclock.sources.tables import Layout, Table
 
 log = logging.getLogger(__name__)
 
-_BUILT_WITH = "built_with"
+# The late deliveries that an output folder has accepted. Its derived tables reflect them.
+CORRECTIONS = Layout(
+    "corrections",
+    schema_of({**DELIVERY_COLUMNS, "batch": BIGINT}),
+    cluster_by=("exchange", "symbol"),
+    time="delivered_at",
+)
+
+_BUILDS = "builds"
+_COVERED = "covered"
 
 
 class Options(TypedDict, total=False):
@@ -25,6 +43,31 @@ class Options(TypedDict, total=False):
 
     out_dir: str | None
     settings: Settings
+    given: Mapping[str, str] | None
+
+
+@dataclass(frozen=True)
+class Scope:
+    """Which rows of a table belong to an analysis. Runs for other periods keep the rest.
+
+    Attributes:
+        period: the setting that bounds the table's event times.
+        stamps: for rows that are stamped otherwise, the stamps that each regime owns.
+    """
+
+    period: str = "session"
+    stamps: Callable[[Settings], Mapping[str, Period]] | None = None
+
+    def span(self, settings: Settings) -> Period:
+        own = self.stamps(settings).values() if self.stamps else [getattr(settings, self.period)]
+        return Period(min(period.start for period in own), max(period.end for period in own))
+
+    def owns(self, settings: Settings, time: str) -> Column:
+        if not self.stamps:
+            return during(self.span(settings), time)
+        stamps = self.stamps(settings).items()
+        cases = [F.when(F.col("regime") == regime, during(own, time)) for regime, own in stamps]
+        return F.coalesce(*cases, F.lit(False))
 
 
 @dataclass(frozen=True)
@@ -35,13 +78,16 @@ class DerivedTable:
         layout: how it is stored.
         build: computes its rows, in counted form if the layout is counted.
         inputs: the derived tables that ``build`` reads.
+        feeds: the input tables that ``build`` reads.
         internal: stored columns that serve later stages and are left out of the job's result.
     """
 
     layout: Layout
     build: Callable[["Analysis"], DataFrame]
     inputs: Sequence["DerivedTable"] = ()
+    feeds: Sequence[str] = ()
     internal: Sequence[str] = ()
+    scope: Scope = Scope()
 
     @property
     def name(self) -> str:
@@ -56,22 +102,27 @@ class DerivedTable:
         """The longest chain of derived tables behind this one. Equal depths are independent."""
         return max((table.depth + 1 for table in self.inputs), default=0)
 
+    @property
+    def lineage(self) -> list["DerivedTable"]:
+        """This table and all that it is derived from."""
+        return [self, *[source for table in self.inputs for source in table.lineage]]
+
     def published(self, stored: DataFrame) -> DataFrame:
         return stored.select(*self.columns)
 
-    def upstream(self) -> Iterator["DerivedTable"]:
-        for table in self.inputs:
-            yield table
-            yield from table.upstream()
-
 
 class Analysis:
     """Gives jobs the derived tables they need, from storage where possible.
 
+    Each period of a stored table remembers its *recipe*: the settings and the very input files
+    that it was built from. It stands in for a computation only while the recipe is the same and
+    it reflects all the corrections of its folder.
+
     Args:
         data_dir: folder of the input tables.
         out_dir: folder of the stored tables. Without one, whatever a job stores goes to scratch
             space and lasts until the application ends.
+        given: derived tables to take as they are, each from a Parquet path or a table name.
     """
 
     def __init__(
@@ -80,56 +131,107 @@ class Analysis:
         data_dir: str,
         out_dir: str | None = None,
         settings: Settings = DEFAULTS,
+        given: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
         self.settings = settings
         self.out_dir = out_dir or scratch_folder(spark)
+        self.given = dict(given or {})
+        self.batches = self.open(CORRECTIONS).version
+        self._metric: str | None = None
         self._staged: dict[str, DataFrame] = {}
-        self._planned: dict[tuple[str, str | None], DataFrame] = {}
-
-    @property
-    def hours(self) -> Period:
-        """The hours that this analysis owns in every table. Other sessions keep the rest."""
-        session, matching = self.settings.session, self.settings.matching
-        both = Period(min(session.start, matching.start), max(session.end, matching.end))
-        return both.widened(HOUR)
+        self._known: dict[tuple, DataFrame | Crowd] = {}
 
     def open(self, layout: Layout) -> Table:
         return layout.at(self.spark, self.out_dir)
 
-    def build_marks(self, table: DerivedTable, complete: bool = True) -> dict:
-        """Marks by which a commit declares its table complete, and what it was built from."""
-        versions = {source.name: self.open(source.layout).version for source in table.upstream()}
-        recipe = {"settings": asdict(self.settings), "inputs": versions}
-        return {_BUILT_WITH: recipe if complete else None}
+    def as_of(self, batches: int) -> "Analysis":
+        """The same analysis with this many batches of corrections."""
+        other = copy(self)
+        other.batches, other._staged, other._known = batches, {}, {}
+        return other
+
+    def corrections(self, after: int = 0) -> DataFrame:
+        return self.open(CORRECTIONS).read().where(F.col("batch").between(after + 1, self.batches))
+
+    def ticks(self, *feeds: str) -> DataFrame:
+        """The ticks of these feeds, or of both, each with the corrections of its exchange."""
+
+        def corrected(feed: str) -> DataFrame:
+            rows = self.feeds.table(feed)
+            if not self.batches:
+                return rows
+            return with_deliveries(rows, self.corrections().where(F.col("exchange") == FEEDS[feed]))
+
+        rows = union_all(map(corrected, feeds or FEEDS))
+        return rows.where(F.col("name") == self._metric) if self._metric else rows
+
+    def crowded_minutes(self, timing: DerivedTable) -> Crowd | None:
+        """The stream minutes of a timing table that overload a task; None if it is given."""
+        return None if timing.name in self.given else self._crowd(crowded_minutes, *timing.feeds)
+
+    def crowded_chunks(self) -> Crowd:
+        return self._crowd(crowded_chunks, *FEEDS)
+
+    def recipe(self, table: DerivedTable) -> dict | None:
+        """All that decides a table's rows, corrections apart. None if that includes a given one."""
+        if any(source.name in self.given for source in table.lineage):
+            return None
+        unused = {"session", "matching"} - {source.scope.period for source in table.lineage}
+        settings = {name: own for name, own in asdict(self.settings).items() if name not in unused}
+        feeds = {feed for source in table.lineage for feed in source.feeds}
+        return settings | {feed: self.feeds.fingerprint(feed) for feed in feeds}
+
+    def covered(self, table: DerivedTable) -> list[Period]:
+        """The periods for which any run has stored rows of the table, under whatever recipe."""
+        return [Period(*bounds) for bounds in self.open(table.layout).mark(_COVERED, [])]
+
+    def build_marks(self, table: DerivedTable, changed: Period | None = None) -> dict:
+        """Marks for a commit that completes the table, or that has only ``changed`` a period."""
+        span, builds = table.scope.span(self.settings), self.open(table.layout).mark(_BUILDS, [])
+        builds = [build for build in builds if not Period(*build["span"]).overlaps(span)]
+        if not changed and (recipe := self.recipe(table)):
+            builds.append({"span": astuple(span), "recipe": recipe, "batches": self.batches})
+        covered = merged([changed or span, *self.covered(table)])
+        return {_BUILDS: builds, _COVERED: [astuple(period) for period in covered]}
+
+    def reflected(self, table: DerivedTable) -> int | None:
+        """How many batches of corrections the stored table reflects; None if it is not stored."""
+        builds = self.open(table.layout).mark(_BUILDS, [])
+        return next((own["batches"] for own in builds if own["recipe"] == self.recipe(table)), None)
 
     def is_stored(self, table: DerivedTable) -> bool:
-        """Whether the table is complete under these settings, and no input changed after it."""
-        recipe = self.open(table.layout).mark(_BUILT_WITH)
-        return recipe is not None and recipe == self.build_marks(table)[_BUILT_WITH]
+        return self.reflected(table) == self.batches
+
+    def stored(self, table: DerivedTable) -> DataFrame:
+        """This analysis's part of the stored table, as it stands and with every copy."""
+        rows = self.open(table.layout).read_around([table.scope.span(self.settings)])
+        return rows.where(table.scope.owns(self.settings, table.layout.time))
 
     def written(self, table: DerivedTable) -> DataFrame | None:
         """The table's rows, if they can be read without computing them."""
+        if table.name in self.given:
+            source = self.given[table.name]
+            return read_given(self.spark, source, table.layout, table.columns, self.settings)
         if not self.is_stored(table):
             return self._staged.get(table.name)
-        stored = self.open(table.layout).read(self.hours)
-        return first_copies(stored) if table.layout.counted else stored
+        return first_copies(self.stored(table)) if table.layout.counted else self.stored(table)
 
     def rows(self, table: DerivedTable) -> DataFrame:
         """The table's rows, read or else computed, in counted form if its layout is counted."""
         if (written := self.written(table)) is not None:
             return written
-        key = table.name, self.feeds.metric
-        if key not in self._planned:
-            self._planned[key] = self._build(table)
-        return self._planned[key]
+        return self._once(table.name, lambda: self._build(table))
 
-    def matched_metric(self, table: DerivedTable) -> DataFrame:
-        """The rows of a per-stream table that pairs can join with. No others are computed."""
+    def matched_metric(self) -> "Analysis":
+        """A view that computes per-stream tables only for the metric that pairs can join with."""
         narrowed = copy(self)
-        narrowed.feeds = self.feeds.only(self.settings.metric)
-        return narrowed.rows(table).where(F.col("name") == self.settings.metric)
+        narrowed._metric = self.settings.metric
+        return narrowed
+
+    def matched_rows(self, table: DerivedTable) -> DataFrame:
+        return self.matched_metric().rows(table).where(F.col("name") == self.settings.metric)
 
     def shared(self, table: DerivedTable) -> DataFrame:
         """Like ``rows``, but computed only once however often it is used from now on."""
@@ -138,21 +240,34 @@ class Analysis:
         return self.written(table)
 
     def store(self, table: DerivedTable) -> DataFrame:
-        """Compute the table, put it in place of its stored hours, and read it back."""
+        """Compute the table, put it in place of the stored rows of its period, and read it back."""
         log.info("building %s", table.name)
-        stored, marks = self.open(table.layout), self.build_marks(table)
+        span = table.scope.span(self.settings)
+        owned = table.scope.owns(self.settings, table.layout.time)
         # What the build stages is freed after the commit, so only a copy may remember it.
         builder = copy(self)
-        builder._staged, builder._planned = dict(self._staged), dict(self._planned)
+        builder._staged, builder._known = dict(self._staged), dict(self._known)
         with staging_scope(self.spark):
-            stored.replace_period(self.hours, builder._build(table), marks)
-        return table.published(stored.read(self.hours))
+            rows = builder._build(table)
+            self.open(table.layout).replace_where(owned, rows, [span], self.build_marks(table))
+        return table.published(self.stored(table))
 
-    def ensure(self, table: DerivedTable) -> Table:
-        """The stored table, built first if it is missing or out of date."""
+    def ensure(self, table: DerivedTable) -> DataFrame:
+        """The stored rows, built first if they are missing or out of date."""
         if not self.is_stored(table):
             self.store(table)
-        return self.open(table.layout)
+        return self.stored(table)
+
+    def _once(self, name, compute: Callable):
+        if (name, self._metric) not in self._known:
+            self._known[name, self._metric] = compute()
+        return self._known[name, self._metric]
+
+    def _crowd(self, find: Callable[[DataFrame, Settings], Crowd], *feeds: str) -> Crowd:
+        """Count each kind of group once, unless all the ticks together would fit in one."""
+        if not self.batches and sum(map(self.feeds.row_count, feeds)) <= max_group_rows(self.spark):
+            return NO_CROWD
+        return self._once((find, feeds), lambda: find(self.ticks(*feeds), self.settings))
 
     def _build(self, table: DerivedTable) -> DataFrame:
         return table.build(self).select(*table.layout.schema.names)

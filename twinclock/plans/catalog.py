@@ -6,11 +6,27 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from twinclock.columns import EXTRACTION, RECEPTION, RESUMED, STREAM, TIME, side_clock
+from twinclock.columns import (
+    CALM,
+    EXTRACTION,
+    FEEDS,
+    HIGH,
+    RECEPTION,
+    RESUMED,
+    STREAM,
+    TIME,
+    side_clock,
+)
 from twinclock.counted import COPIES
-from twinclock.plans.analysis import Analysis, DerivedTable
-from twinclock.plans.episodes import find_episodes, tag_episodes
-from twinclock.plans.matching import compare_clocks, match_ticks, pair_messages
+from twinclock.plans.analysis import Analysis, DerivedTable, Scope
+from twinclock.plans.episodes import episodes_of, find_episodes, tag_episodes
+from twinclock.plans.matching import (
+    compare_clocks,
+    match_ticks,
+    pair_messages,
+    sequence_numbers,
+    stuck_counters,
+)
 from twinclock.plans.scoring import (
     RELATIVE_MEASURES,
     hourly_deciles,
@@ -20,6 +36,8 @@ from twinclock.plans.scoring import (
 )
 from twinclock.plans.summaries import measure_cadence, spread_of_run_lengths, summarize_streams
 from twinclock.plans.timing import message_timing, timed_ticks
+from twinclock.session import side_by_side
+from twinclock.settings import ALL_TIME, HOUR, Period, Settings
 from twinclock.sources.schemas import (
     BIGINT,
     CADENCE_COLUMNS,
@@ -30,9 +48,11 @@ from twinclock.sources.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from twinclock.sources.scratch import pin
+from twinclock.sources.scratch import pin, stage
 from twinclock.sources.tables import Layout
 
+_MATCHING = Scope("matching")
+
 
 def _pair_layout(name: str, columns: dict[str, DataType], cluster_by: Sequence[str]) -> Layout:
     return Layout(name, schema_of({**columns, COPIES: BIGINT}), cluster_by, counted=True)
@@ -57,11 +77,15 @@ def _timing_table(feed: str) -> DerivedTable:
         "d_status": STRING,
         "d_micro": BIGINT,
     }
-    return DerivedTable(
+    table = DerivedTable(
         Layout(f"{feed}_timing", schema_of(columns | internal), cluster_by=(*STREAM, "regime")),
-        lambda analysis: message_timing(analysis.feeds.table(f"{feed}_ticks"), analysis.settings),
+        lambda analysis: message_timing(
+            analysis.ticks(*table.feeds), analysis.settings, crowd=analysis.crowded_minutes(table)
+        ),
+        feeds=(f"{feed}_ticks",),
         internal=tuple(internal),
     )
+    return table
 
 
 BINANCE_TIMING = _timing_table("binance")
@@ -84,7 +108,9 @@ EPISODE_MESSAGES = DerivedTable(
         ),
         cluster_by=(*STREAM, "regime", "run_sign", "run_id"),
     ),
-    lambda analysis: tag_episodes(analysis.rows(KUCOIN_TIMING)),
+    lambda analysis: tag_episodes(
+        analysis.rows(KUCOIN_TIMING), analysis.crowded_minutes(KUCOIN_TIMING)
+    ),
     inputs=(KUCOIN_TIMING,),
 )
 
@@ -100,7 +126,9 @@ def _episode_table(name: str, timing: DerivedTable) -> DerivedTable:
     }
     return DerivedTable(
         Layout(name, schema_of(columns), cluster_by=(*STREAM, "regime", "run_sign")),
-        lambda analysis: find_episodes(analysis.rows(timing), analysis.settings),
+        lambda analysis: find_episodes(
+            analysis.rows(timing), analysis.settings, analysis.crowded_minutes(timing)
+        ),
         inputs=(timing,),
         internal=("total_distortion_micro",),
     )
@@ -192,8 +220,12 @@ def _match_table(clock: str) -> DerivedTable:
     }
     return DerivedTable(
         _pair_layout(f"match_{clock}", columns, cluster_by=("normalizedSymbol", "regime", "name")),
-        lambda analysis: match_ticks(analysis.feeds.ticks, clock, analysis.settings),
+        lambda analysis: match_ticks(
+            analysis.ticks(), clock, analysis.settings, crowd=analysis.crowded_chunks()
+        ),
+        feeds=tuple(FEEDS),
         internal=("chunk",),
+        scope=_MATCHING,
     )
 
 
@@ -220,6 +252,16 @@ _SIDE_TIMING = {
     "kucoin_d_micro": BIGINT,
 }
 
+
+def _clock_comparison(analysis: Analysis) -> DataFrame:
+    numbered = analysis.written(MATCH_RECEPTION)
+    if numbered is None:
+        numbered = sequence_numbers(analysis.ticks(), analysis.settings)
+    same_ticks = not any(table.name in analysis.given for table in MATCHES.values())
+    halves = map(analysis.rows, MATCHES.values())
+    return compare_clocks(*halves, stuck_counters(numbered), same_ticks)
+
+
 CLOCK_COMPARISON = DerivedTable(
     _pair_layout(
         "clock_comparison",
@@ -233,10 +275,9 @@ CLOCK_COMPARISON = DerivedTable(
         },
         cluster_by=("binanceSymbol", "regime", "name"),
     ),
-    lambda analysis: compare_clocks(
-        analysis.rows(MATCH_RECEPTION), analysis.rows(MATCH_EXTRACTION)
-    ),
+    _clock_comparison,
     inputs=(MATCH_RECEPTION, MATCH_EXTRACTION),
+    scope=_MATCHING,
 )
 
 RELATIVE_TIMING = DerivedTable(
@@ -256,10 +297,11 @@ RELATIVE_TIMING = DerivedTable(
     ),
     lambda analysis: relate_timing(
         analysis.rows(CLOCK_COMPARISON),
-        analysis.matched_metric(BINANCE_TIMING),
-        analysis.matched_metric(KUCOIN_TIMING),
+        analysis.matched_rows(BINANCE_TIMING),
+        analysis.matched_rows(KUCOIN_TIMING),
     ),
     inputs=(CLOCK_COMPARISON, BINANCE_TIMING, KUCOIN_TIMING),
+    scope=_MATCHING,
 )
 
 
@@ -268,6 +310,13 @@ def _relative_deciles(analysis: Analysis) -> DataFrame:
     return hourly_deciles(analysis.rows(RELATIVE_TIMING), pairs)
 
 
+def _matched_hours(settings: Settings) -> dict[str, Period]:
+    cut = settings.regime_cut
+    regimes = {CALM: Period(ALL_TIME.start, cut), HIGH: Period(cut, ALL_TIME.end)}
+    matched = {name: settings.matching.within(period) for name, period in regimes.items()}
+    return {name: period.widened(HOUR) for name, period in matched.items() if period}
+
+
 RELATIVE_DECILES = DerivedTable(
     Layout(
         "relative_deciles",
@@ -279,6 +328,7 @@ RELATIVE_DECILES = DerivedTable(
     ),
     _relative_deciles,
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
+    scope=Scope("matching", _matched_hours),
 )
 
 
@@ -315,16 +365,30 @@ DISLOCATION_MISMATCH = DerivedTable(
     ),
     lambda analysis: fresh_pairs(analysis, analysis.feeds.cadence),
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
+    feeds=("kucoin_cadence",),
+    scope=_MATCHING,
 )
 
 DISLOCATION_MEASURED_CADENCE = DerivedTable(
     replace(DISLOCATION_MISMATCH.layout, name="dislocation_measured_cadence"),
     lambda analysis: fresh_pairs(
-        analysis, pin(measure_cadence(analysis.matched_metric(KUCOIN_TIMING)))
+        analysis, pin(measure_cadence(analysis.matched_rows(KUCOIN_TIMING)))
     ),
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING, KUCOIN_TIMING),
+    scope=_MATCHING,
 )
 
+
+def _mismatch_episodes(analysis: Analysis) -> DataFrame:
+    messages = analysis.matched_rows(EPISODE_MESSAGES)
+    if analysis.written(EPISODES) is None:
+        messages, crowd = stage(messages), analysis.matched_metric().crowded_minutes(KUCOIN_TIMING)
+        episodes = episodes_of(messages, analysis.settings, crowd)
+    else:
+        episodes = analysis.matched_rows(EPISODES)
+    return link_to_episodes(analysis.rows(CLOCK_COMPARISON), messages, episodes)
+
+
 MISMATCH_EPISODES = DerivedTable(
     _pair_layout(
         "mismatch_episodes",
@@ -345,12 +409,9 @@ MISMATCH_EPISODES = DerivedTable(
         },
         cluster_by=("binanceSymbol", "regime"),
     ),
-    lambda analysis: link_to_episodes(
-        analysis.rows(CLOCK_COMPARISON),
-        analysis.matched_metric(EPISODE_MESSAGES),
-        analysis.matched_metric(EPISODES),
-    ),
+    _mismatch_episodes,
     inputs=(CLOCK_COMPARISON, EPISODE_MESSAGES, EPISODES),
+    scope=_MATCHING,
 )
 
 UNIQUE_PAIRS = DerivedTable(
@@ -375,7 +436,9 @@ UNIQUE_PAIRS = DerivedTable(
         ),
         cluster_by=("binanceSymbol", "regime"),
     ),
-    lambda analysis: pair_messages(analysis.feeds.ticks, analysis.settings),
+    lambda analysis: pair_messages(analysis.ticks(), analysis.settings),
+    feeds=tuple(FEEDS),
+    scope=_MATCHING,
 )
 
 FULL_ANALYSIS = (
@@ -395,6 +458,19 @@ FULL_ANALYSIS = (
 )
 
 
+def store_all(analysis: Analysis, tables: Sequence[DerivedTable]) -> None:
+    """Store tables of the analysis in order of dependence, the independent ones side by side."""
+    analysis.feeds.check(*{feed for table in tables for own in table.lineage for feed in own.feeds})
+    # Counted here, a crowd serves all the tables that need it.
+    if KUCOIN_TIMING in tables:
+        analysis.crowded_minutes(KUCOIN_TIMING)
+    if MATCH_RECEPTION in tables:
+        analysis.crowded_chunks()
+    for depth in sorted({table.depth for table in tables}):
+        due = [table for table in tables if table.depth == depth]
+        side_by_side(analysis.spark, analysis.store, due)
+
+
 def both_timings(analysis: Analysis) -> DataFrame:
     """The timing of both feeds."""
     return analysis.rows(BINANCE_TIMING).unionByName(analysis.rows(KUCOIN_TIMING))
@@ -403,10 +479,10 @@ def both_timings(analysis: Analysis) -> DataFrame:
 def both_lags(analysis: Analysis) -> DataFrame:
     """The rows of ``both_timings``, without the columns for which ticks have to be sorted."""
 
-    def lags(timing: DerivedTable, feed: str) -> DataFrame:
+    def lags(timing: DerivedTable) -> DataFrame:
         rows = analysis.written(timing)
         if rows is None:
-            rows = timed_ticks(analysis.feeds.table(feed), analysis.settings)
+            rows = timed_ticks(analysis.ticks(*timing.feeds), analysis.settings)
         return rows.select(TIME, *STREAM, "regime", "minute_bucket", RECEPTION, "lag_micro")
 
-    return lags(BINANCE_TIMING, "binance_ticks").unionByName(lags(KUCOIN_TIMING, "kucoin_ticks"))
+    return lags(BINANCE_TIMING).unionByName(lags(KUCOIN_TIMING))

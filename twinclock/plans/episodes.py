@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinclock.columns import RECEPTION, STREAM, TIME
 from twinclock.functions.time import regime
-from twinclock.operators.ordered import OrderedGroups, ordered_groups, position, total
+from twinclock.operators.ordered import Crowd, OrderedGroups, ordered_groups, position, total
 from twinclock.operators.quantiles import exact_quantile
 from twinclock.operators.runs import number_runs
 from twinclock.plans.timing import (
@@ -38,26 +38,37 @@ def _collapse_runs(messages: OrderedGroups, *aggregates: Column) -> DataFrame:
     )
 
 
-def _runs_by_minute(timing: DataFrame) -> OrderedGroups:
-    return _tag_runs(ordered_groups(timing, STREAM_MINUTE, ARRIVAL_ORDER))
+def _runs_by_minute(timing: DataFrame, crowd: Crowd | None) -> OrderedGroups:
+    return _tag_runs(ordered_groups(timing, STREAM_MINUTE, ARRIVAL_ORDER, crowd=crowd))
 
 
-def tag_episodes(timing: DataFrame) -> DataFrame:
+def _episodes(messages: OrderedGroups, settings: Settings) -> DataFrame:
+    return _collapse_runs(
+        messages, F.min(TIME).alias(TIME), F.sum("d_micro").alias("total_distortion_micro")
+    ).withColumn("regime", regime(settings.regime_cut))
+
+
+def tag_episodes(timing: DataFrame, crowd: Crowd | None = None) -> DataFrame:
     """The distorted messages, each with its run's sign and number within the stream's minute."""
-    return _runs_by_minute(timing).rows
+    return _runs_by_minute(timing, crowd).rows
 
 
-def find_episodes(timing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def find_episodes(
+    timing: DataFrame, settings: Settings = DEFAULTS, crowd: Crowd | None = None
+) -> DataFrame:
     """One row per run, with its length, exact median size, bounds and summed distortion.
 
     Runs end with their minute. Should the regime cut fall inside a minute, a run that crosses
     it belongs to the regime in which it began.
     """
-    return _collapse_runs(
-        _runs_by_minute(timing),
-        F.min(TIME).alias(TIME),
-        F.sum("d_micro").alias("total_distortion_micro"),
-    ).withColumn("regime", regime(settings.regime_cut))
+    return _episodes(_runs_by_minute(timing, crowd), settings)
+
+
+def episodes_of(
+    messages: DataFrame, settings: Settings = DEFAULTS, crowd: Crowd | None = None
+) -> DataFrame:
+    """The rows of ``find_episodes``, from messages that ``tag_episodes`` has numbered already."""
+    return _episodes(ordered_groups(messages, STREAM_MINUTE, ["run_id"], crowd=crowd), settings)
 
 
 def find_unbroken_episodes(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

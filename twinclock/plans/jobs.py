@@ -1,11 +1,10 @@
 """Jobs of the analysis proper.
 
 A table job computes its table, stores it by hour and returns it as read back. Tables that it
-depends on are read from ``out_dir`` if they are stored there, and are computed on the way if not.
+depends on are taken from ``given``, or read from ``out_dir`` if they are stored there for the same
+settings and input files, or else computed on the way. Stored rows of other periods stay.
 """
 
-from itertools import groupby
-from operator import attrgetter
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from twinclock.plans.episodes import find_unbroken_episodes
 from twinclock.plans.matching import pair_messages_reversed
 from twinclock.plans.messages import distinct_messages
 from twinclock.plans.summaries import measure_cadence
-from twinclock.session import side_by_side
 
 
 def binance_timing(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -144,21 +142,16 @@ def full_analysis_run(
     """Store all thirteen tables of the analysis and report the size and time span of each.
 
     Tables that do not depend on each other are built side by side, and the first stage that fails
-    ends the run. Starting it again skips the tables that are finished and whose input tables have
-    not changed since. Set ``rebuild`` if the feeds have changed.
+    ends the run. Starting it again skips the tables that are finished for the same settings and
+    input files, unless ``rebuild`` is set. Stored rows of other periods stay.
     """
     analysis = Analysis(spark, data_dir, **options)
-    analysis.feeds.check("binance_ticks", "kucoin_ticks", "kucoin_cadence")
-    depth = attrgetter("depth")
-    for _, tables in groupby(sorted(catalog.FULL_ANALYSIS, key=depth), key=depth):
-        due = [table for table in tables if rebuild or not analysis.is_stored(table)]
-        side_by_side(spark, analysis.store, due)
+    due = [table for table in catalog.FULL_ANALYSIS if rebuild or not analysis.is_stored(table)]
+    catalog.store_all(analysis, due)
     names = each_of([table.name for table in catalog.FULL_ANALYSIS], "string")
     every_table = spark.range(1, numPartitions=1).select(names.alias("table_name"))
     times = union_all(
-        analysis.open(table.layout)
-        .read(analysis.hours)
-        .select(F.lit(table.name).alias("table_name"), TIME)
+        analysis.stored(table).select(F.lit(table.name).alias("table_name"), TIME)
         for table in catalog.FULL_ANALYSIS
     )
     return (

@@ -5,21 +5,25 @@ before. Candidates are therefore copied into the following chunk, which makes ev
 and chunk an independent group: all of them are matched in parallel, or only a chosen few.
 """
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import BINANCE, CLOCKS, EXTRACTION, KUCOIN, RECEPTION, TIME, side_clock
-from twinclock.counted import COPIES, as_factor, multiplied
+from twinclock.counted import COPIES, as_factor, collapse, multiplied
 from twinclock.functions.prices import mismatch
 from twinclock.functions.ticks import clamped_lag, instrument, is_matchable
 from twinclock.functions.time import during, floor_to, regime
-from twinclock.operators.asof import asof_join, asof_join_ties, blocks_reached
-from twinclock.operators.ordered import find_crowd
+from twinclock.operators.asof import asof_join, asof_join_ties, blocks_reached, carry_ties
+from twinclock.operators.ordered import NO_CROWD, Crowd, find_crowd, max_group_rows
 from twinclock.plans.messages import distinct_messages
 from twinclock.settings import DEFAULTS, Period, Settings
 
 INSTRUMENT_CHUNK = ["chunk", "normalizedSymbol"]
 
+_SEQUENCE_NUMBER = ["binanceSequence", "binanceSymbol"]
+
 
 def chunk_start(settings: Settings) -> Column:
     """First microsecond of the chunk that a row's event time lies in."""
@@ -54,51 +58,91 @@ def _within(rows: DataFrame, chunks: DataFrame | None) -> DataFrame:
     return rows if chunks is None else rows.join(chunks, INSTRUMENT_CHUNK, "left_semi")
 
 
-def _and_previous(chunks: DataFrame | None, settings: Settings) -> DataFrame | None:
-    both = F.explode(F.array("chunk", F.col("chunk") - settings.chunk))
-    return None if chunks is None else chunks.withColumn("chunk", both)
+def _and_previous(chunks: DataFrame, settings: Settings) -> DataFrame:
+    return chunks.withColumn("chunk", F.explode(F.array("chunk", F.col("chunk") - settings.chunk)))
 
 
-def _group_members(ticks: DataFrame, seeking: str, offering: str, settings: Settings) -> DataFrame:
-    """The instrument and chunk of every group that each tick takes part in."""
-    seekers, candidates = _chunked(ticks, seeking, settings), _candidates(ticks, offering, settings)
-    return seekers.select(*INSTRUMENT_CHUNK).unionByName(candidates.select(*INSTRUMENT_CHUNK))
+def group_members(ticks: DataFrame, settings: Settings, offering: str = KUCOIN) -> DataFrame:
+    """The ticks of both sides, once for every instrument chunk that they take part in."""
+    reach = F.when(F.col("exchange") == offering, settings.chunk).otherwise(0)
+    chunks = blocks_reached(F.unix_micros(TIME), reach, settings.chunk, settings.matching.start)
+    taking_part = ticks.where(is_matchable(settings.metric) & during(settings.matching))
+    return taking_part.withColumn("normalizedSymbol", instrument()).withColumn("chunk", chunks)
 
 
 def affected_chunks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The instrument chunks whose matches can change when these ticks come or go."""
-    return _group_members(ticks, BINANCE, KUCOIN, settings).distinct()
+    return group_members(ticks, settings).select(*INSTRUMENT_CHUNK).distinct()
+
+
+def crowded_chunks(ticks: DataFrame, settings: Settings = DEFAULTS) -> Crowd:
+    return find_crowd(group_members(ticks, settings), INSTRUMENT_CHUNK)
+
+
+def _half(side: str, clock: str, prefix: str = "") -> list[Column]:
+    return [
+        F.col(f"{prefix}sequence").alias(f"{side}Sequence"),
+        F.col(prefix + CLOCKS[clock]).alias(side_clock(side, clock)),
+        F.col(f"{prefix}value").alias(f"{side}_value"),
+    ]
+
+
+def _match_in_place(members: DataFrame, clock: str) -> DataFrame:
+    # Both clocks go through the shuffle, so that Spark can use one shuffle for both matches.
+    seeks = (F.col("exchange") == BINANCE).alias("seeks")
+    narrow = members.select(*INSTRUMENT_CHUNK, TIME, "sequence", *CLOCKS.values(), "value", seeks)
+    counted = collapse(narrow.repartition(*INSTRUMENT_CHUNK))
+    fields = ["sequence", CLOCKS[clock], "value"]
+    return carry_ties(counted, INSTRUMENT_CHUNK, CLOCKS[clock], "seeks", fields).select(
+        *INSTRUMENT_CHUNK,
+        TIME,
+        *_half("binance", clock),
+        *_half("kucoin", clock, "partner."),
+        COPIES,
+    )
+
+
+def _match_crowded(ticks: DataFrame, clock: str, settings: Settings, crowd: Crowd) -> DataFrame:
+    binance = crowd.members(_chunked(ticks, BINANCE, settings))
+    kucoin = _within(_chunked(ticks, KUCOIN, settings), _and_previous(crowd.groups, settings))
+    return asof_join_ties(
+        binance.select(*INSTRUMENT_CHUNK, TIME, *_half("binance", clock)),
+        kucoin.select(*INSTRUMENT_CHUNK, *_half("kucoin", clock)),
+        INSTRUMENT_CHUNK,
+        side_clock("binance", clock),
+        side_clock("kucoin", clock),
+        block=settings.chunk,
+        crowd=crowd,
+    )
 
 
 def match_ticks(
-    ticks: DataFrame, clock: str, settings: Settings = DEFAULTS, chunks: DataFrame | None = None
+    ticks: DataFrame,
+    clock: str,
+    settings: Settings = DEFAULTS,
+    chunks: DataFrame | None = None,
+    crowd: Crowd | None = None,
 ) -> DataFrame:
     """Pair each Binance tick with the latest KuCoin ticks under one clock.
 
     Every tied candidate gives a row, and a tick without candidates keeps one row with null
-    KuCoin columns. The result is a counted frame.
+    KuCoin columns. The result is a counted frame. It takes one scan and one shuffle; only chunks
+    that overload a task are sliced instead, and fetch their partners by a join.
 
     Args:
         clock: ``"reception"`` or ``"extraction"``.
         chunks: match only these instrument chunks, as given by ``affected_chunks``.
+        crowd: the answer of ``crowded_chunks`` for those chunks, if the caller already knows it.
     """
-    own_clock, partner_clock = side_clock("binance", clock), side_clock("kucoin", clock)
-    binance = _within(_chunked(ticks, BINANCE, settings), chunks).select(
-        *INSTRUMENT_CHUNK,
-        TIME,
-        F.col("sequence").alias("binanceSequence"),
-        F.col(CLOCKS[clock]).alias(own_clock),
-        F.col("value").alias("binance_value"),
-    )
-    kucoin = _within(_chunked(ticks, KUCOIN, settings), _and_previous(chunks, settings)).select(
-        *INSTRUMENT_CHUNK,
-        F.col("sequence").alias("kucoinSequence"),
-        F.col(CLOCKS[clock]).alias(partner_clock),
-        F.col("value").alias("kucoin_value"),
-    )
-    return asof_join_ties(
-        binance, kucoin, INSTRUMENT_CHUNK, own_clock, partner_clock, block=settings.chunk
-    ).withColumns(
+    if clock not in CLOCKS:
+        raise ValueError(f"clock must be one of {sorted(CLOCKS)}, not {clock!r}")
+    members = _within(group_members(ticks, settings), chunks)
+    if crowd is None:
+        crowd = find_crowd(members, INSTRUMENT_CHUNK)
+    matches = _match_in_place(crowd.others(members), clock)
+    if crowd:
+        matches = matches.unionByName(_match_crowded(ticks, clock, settings, crowd))
+    return matches.withColumns(
         {
             "binanceSymbol": F.col("normalizedSymbol"),
             "regime": regime(settings.regime_cut),
@@ -107,9 +151,31 @@ def match_ticks(
     )
 
 
-def compare_clocks(by_reception: DataFrame, by_extraction: DataFrame) -> DataFrame:
-    """Put the two counted matches of each sequence number side by side, in all combinations."""
-    key = ["binanceSequence", "binanceSymbol", "regime", "name"]
+def sequence_numbers(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The instrument and sequence number of each Binance tick that is matched."""
+    return _side(ticks, BINANCE, settings).select("sequence", "symbol").toDF(*_SEQUENCE_NUMBER)
+
+
+def stuck_counters(rows: DataFrame) -> Crowd:
+    """The sequence numbers that come so often that their combinations would overload a task."""
+    return find_crowd(rows, _SEQUENCE_NUMBER, limit=isqrt(max_group_rows(rows.sparkSession)))
+
+
+def compare_clocks(
+    by_reception: DataFrame,
+    by_extraction: DataFrame,
+    stuck: Crowd = NO_CROWD,
+    same_ticks: bool = False,
+) -> DataFrame:
+    """Put the two counted matches of each sequence number side by side, in all combinations.
+
+    A number that only one side has keeps its rows, with the other half null.
+
+    Args:
+        stuck: the answer of ``stuck_counters``. Their combinations are spread over all tasks.
+        same_ticks: both sides were matched from the same ticks, so neither lacks a number.
+    """
+    key = [*_SEQUENCE_NUMBER, "regime", "name"]
 
     def half(matches: DataFrame, clock: str, suffix: str) -> DataFrame:
         own = (TIME, "binance_value", "kucoin_value", "kucoinSequence")
@@ -117,10 +183,22 @@ def compare_clocks(by_reception: DataFrame, by_extraction: DataFrame) -> DataFra
         suffixed = [F.col(name).alias(name + suffix) for name in own]
         return matches.select(*key, *clocks, *suffixed, COPIES)
 
+    left = half(by_reception, "reception", "_re")
+    right = as_factor(half(by_extraction, "extraction", "_ext"))
+    both = stuck.others(left).join(right, key)
+    if stuck:
+        # Few bytes make many rows here, so adaptive execution would not divide them by itself.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.pmod(F.hash("*"), F.lit(tasks)), F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+        dealt, copied = (
+            stuck.members(side).withColumn("_salt", salt).repartition(tasks, *key, "_salt")
+            for side, salt in zip((left, right), salts)
+        )
+        both = both.unionByName(dealt.join(copied, [*key, "_salt"]).drop("_salt"))
+    if not same_ticks:
+        for side, other in ((left, right), (right, left)):
+            both = both.unionByName(side.join(other, key, "left_anti"), allowMissingColumns=True)
     times = f"{TIME}_re", f"{TIME}_ext"
-    both = half(by_reception, "reception", "_re").join(
-        as_factor(half(by_extraction, "extraction", "_ext")), key, "full"
-    )
     return multiplied(both).withColumn(TIME, F.coalesce(*times)).drop(*times)
 
 
@@ -129,7 +207,7 @@ def _with_both_partners(
 ) -> DataFrame:
     """One exchange's messages with their single partner under each clock: ``re`` and ``ext``."""
     # Counting the raw ticks spares a second deduplication, and can only overstate a group.
-    crowd = find_crowd(_group_members(ticks, seeking, offering, settings), INSTRUMENT_CHUNK)
+    crowd = find_crowd(group_members(ticks, settings, offering), INSTRUMENT_CHUNK)
     messages = distinct_messages(ticks.where(is_matchable(settings.metric)))
     return asof_join(
         _within(_chunked(messages, seeking, settings), chunks),

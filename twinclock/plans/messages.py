@@ -8,6 +8,8 @@ from twinclock.functions.prices import is_price
 from twinclock.settings import DEFAULTS, Settings
 from twinclock.sources.schemas import TICKS
 
+RECENCY = ("delivered_at", "delivery_id")
+
 
 def version() -> Column:
     """What distinguishes the ticks of one message, as a struct that sorts the preferred first."""
@@ -33,6 +35,19 @@ def distinct_messages(ticks: DataFrame) -> DataFrame:
     return grouped.select(*columns, "copy_count")
 
 
+def newest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The winning delivery of each message: the latest, and then the one with the greatest id."""
+    content = [name for name in TICKS.names if name not in MESSAGE]
+    newest = F.max(F.struct(*RECENCY, *content)).alias("newest")
+    return deliveries.groupBy(*MESSAGE).agg(newest).select(*MESSAGE, "newest.*")
+
+
+def with_deliveries(ticks: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The ticks as they stand after late deliveries, each a whole new version of a message."""
+    winners = newest_deliveries(deliveries).select(*TICKS.names)
+    return ticks.join(winners, list(MESSAGE), "left_anti").unionByName(winners)
+
+
 def price_messages(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The messages of the matched metric whose value is a usable price."""
     messages = distinct_messages(ticks.where(F.col("name") == settings.metric))

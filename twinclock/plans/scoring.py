@@ -22,12 +22,8 @@ from twinclock.settings import DEFAULTS, HOUR, Settings
 
 INSTRUMENT_REGIME = ["binanceSymbol", "regime"]
 RELATIVE_MEASURES = ("d_lag_micro", "d_d_micro")
-_BINANCE_TICK = [
-    "binanceReceptionTimeMicro",
-    "binanceExtractionTimeMicro",
-    *INSTRUMENT_REGIME,
-    "name",
-]
+_BINANCE_RECEPTION = ["binanceReceptionTimeMicro", "binanceSymbol", "name"]
+_REST_OF_TICK = ["binanceExtractionTimeMicro", "regime"]
 
 
 def partner_age(clock: str) -> Column:
@@ -112,7 +108,8 @@ def relate_timing(
 ) -> DataFrame:
     """Add each side's lag and distortion to the pairs, and Binance's minus KuCoin's.
 
-    The KuCoin side is the reception partner. Ticks that share a reception time all combine.
+    The KuCoin side is the reception partner. Ticks that share a reception time all combine. The
+    Binance side comes last, which leaves the rows partitioned as the later stages join them.
     """
 
     def side(timing: DataFrame, exchange: str, symbol: Column) -> DataFrame:
@@ -129,8 +126,8 @@ def relate_timing(
     stream = ["binanceSymbol", "name"]
     binance = as_factor(side(binance_timing, "binance", F.col("symbol")))
     kucoin = as_factor(side(kucoin_timing, "kucoin", without_hyphens()))
-    with_own = multiplied(pairs.join(binance, ["binanceReceptionTimeMicro", *stream], "left"))
-    with_both = multiplied(left_join_sparse(with_own, kucoin, stream, "kucoinReceptionTimeMicro"))
+    with_partner = multiplied(left_join_sparse(pairs, kucoin, stream, "kucoinReceptionTimeMicro"))
+    with_both = multiplied(with_partner.join(binance, _BINANCE_RECEPTION, "left"))
     return with_both.withColumns(
         {
             "d_lag_micro": F.col("binance_lag_micro") - F.col("kucoin_lag_micro"),
@@ -139,6 +136,16 @@ def relate_timing(
     )
 
 
+def _join_on_binance_tick(relative: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+    """Combine counted rows of the same Binance tick, without moving ``relative`` again."""
+    theirs = {name: f"_{name}" for name in (*_BINANCE_RECEPTION, *_REST_OF_TICK)}
+    same = [F.col(name) == F.col(theirs[name]) for name in _BINANCE_RECEPTION]
+    # As plain equalities these would become keys, and the rows would be shuffled by all five.
+    same += [F.col(own).between(F.col(theirs[own]), F.col(theirs[own])) for own in _REST_OF_TICK]
+    joined = relative.join(as_factor(pairs).withColumnsRenamed(theirs), same, how)
+    return multiplied(joined).drop(*theirs.values())
+
+
 def hourly_deciles(relative: DataFrame, pairs: DataFrame) -> DataFrame:
     """Approximate deciles of both timing differences per hour, instrument and regime.
 
@@ -146,8 +153,10 @@ def hourly_deciles(relative: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     group = [*INSTRUMENT_REGIME, "name", TIME]
     # Weights need not be exact, and as doubles they cannot overflow.
-    pair_counts = pairs.groupBy(*_BINANCE_TICK).agg(count_of().cast("double").alias(COPIES))
-    weighted = multiplied(relative.join(as_factor(pair_counts), _BINANCE_TICK, "left"))
+    pair_counts = pairs.groupBy(*_BINANCE_RECEPTION, *_REST_OF_TICK).agg(
+        count_of().cast("double").alias(COPIES)
+    )
+    weighted = _join_on_binance_tick(relative, pair_counts, "left")
     points = weighted_points(
         weighted.withColumn(TIME, floor_time(HOUR)),
         group,
@@ -177,8 +186,10 @@ def score_fresh_pairs(
     fresh = pairs.join(_by_instrument(cadence), [*INSTRUMENT_REGIME, "name"]).where(
         is_fresh(factor)
     )
-    timing = as_factor(relative.select(*_BINANCE_TICK, *RELATIVE_MEASURES, *sides, COPIES))
-    return _with_price_scores(multiplied(fresh.join(timing, _BINANCE_TICK)))
+    timing = relative.select(
+        *_BINANCE_RECEPTION, *_REST_OF_TICK, *RELATIVE_MEASURES, *sides, COPIES
+    )
+    return _with_price_scores(_join_on_binance_tick(timing, fresh, "inner"))
 
 
 def link_to_episodes(pairs: DataFrame, messages: DataFrame, episodes: DataFrame) -> DataFrame:

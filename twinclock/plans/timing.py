@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinclock.columns import EXTRACTION, RECEPTION, RESUMED, STREAM, TIME
 from twinclock.functions.ticks import clamped_lag, is_resume
 from twinclock.functions.time import during, floor_time, regime
-from twinclock.operators.ordered import OrderedGroups, ordered_groups, previous
+from twinclock.operators.ordered import Crowd, OrderedGroups, find_crowd, ordered_groups, previous
 from twinclock.settings import DEFAULTS, MINUTE, Settings
 
 STREAM_MINUTE = ("minute_bucket", *STREAM)
@@ -37,6 +37,11 @@ def timed_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def crowded_minutes(ticks: DataFrame, settings: Settings = DEFAULTS) -> Crowd:
+    """The stream minutes that overload a task, in timing and in all that is derived from it."""
+    return find_crowd(timed_ticks(ticks, settings), STREAM_MINUTE)
+
+
 def compare_with_predecessor(groups: OrderedGroups) -> OrderedGroups:
     """Add ``d_status`` and, on valid rows, ``reception_gap`` and its distortion ``d_micro``.
 
@@ -65,7 +70,10 @@ def compare_with_predecessor(groups: OrderedGroups) -> OrderedGroups:
 
 
 def message_timing(
-    ticks: DataFrame, settings: Settings = DEFAULTS, apart_by: Sequence[str] = ()
+    ticks: DataFrame,
+    settings: Settings = DEFAULTS,
+    apart_by: Sequence[str] = (),
+    crowd: Crowd | None = None,
 ) -> DataFrame:
     """Timing of each tick against its predecessor within the same stream and minute.
 
@@ -73,5 +81,5 @@ def message_timing(
     """
     keys = [*STREAM_MINUTE, *apart_by]
     return compare_with_predecessor(
-        ordered_groups(timed_ticks(ticks, settings), keys, ARRIVAL_ORDER)
+        ordered_groups(timed_ticks(ticks, settings), keys, ARRIVAL_ORDER, crowd=crowd)
     ).rows

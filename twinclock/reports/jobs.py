@@ -4,14 +4,17 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinclock.columns import CALM, HIGH
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
-from twinclock.plans.analysis import Analysis, DerivedTable, Options
+from twinclock.plans.analysis import Analysis, DerivedTable, Options, Scope
 from twinclock.plans.catalog import both_lags, both_timings
 from twinclock.plans.summaries import measure_cadence
 from twinclock.reports import (
     continuity,
+    covariance,
     coverage,
+    holdback,
     lag,
     mismatch,
     persistence,
@@ -19,11 +22,13 @@ from twinclock.reports import (
     signals,
     sketches,
 )
+from twinclock.settings import MINUTE
 
 LAG_SKETCHES = DerivedTable(
     sketches.LAG_SKETCHES,
     lambda analysis: sketches.sketch_lags(both_lags(analysis)),
     inputs=(catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING),
+    scope=Scope(stamps=lambda own: dict.fromkeys((CALM, HIGH), own.session.widened(MINUTE))),
 )
 
 
@@ -73,7 +78,7 @@ def stall_incidents(spark: SparkSession, data_dir: str, **options: Unpack[Option
 def lag_sketch_rollup(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Lag quantiles at three levels, from stored sketches that are built first if need be."""
     analysis = Analysis(spark, data_dir, **options)
-    return sketches.roll_up(analysis.ensure(LAG_SKETCHES).read(analysis.hours))
+    return sketches.roll_up(analysis.ensure(LAG_SKETCHES))
 
 
 def continuity_summary(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -269,6 +274,26 @@ def lead_lag_profile(spark: SparkSession, data_dir: str, **options: Unpack[Optio
     return signals.lead_lag(analysis.feeds.ticks, analysis.settings)
 
 
+def holdback_tradeoff(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """The mismatch that remains when a consumer holds each Binance price back for a while.
+
+    It shows how much added delay it takes until the right KuCoin partner has been extracted.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    return holdback.tradeoff(analysis.ticks(), analysis.settings)
+
+
+def realized_covariance(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Tick-by-tick volatility and cross-exchange correlation of returns under each clock.
+
+    The difference between the clocks is what extraction delay does to downstream risk figures.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    return covariance.realized(analysis.ticks(), analysis.settings)
+
+
 def instrument_coverage(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:

@@ -73,6 +73,7 @@ def by_decile(scored: DataFrame) -> DataFrame:
         _mismatches().alias("mismatches"),
         _flips().alias("flips"),
         count=count_of(),
+        costly=True,
     )
     # The k-th cut point lies below a value exactly if k tenths of the rows do.
     tenths_below = quotient((F.col("rank") - F.col("weight")) * 10, F.col("size"))
@@ -183,11 +184,13 @@ def causes(pairs: DataFrame) -> DataFrame:
     The reception partner stays the ``same``, or gives way because it was ``unextracted``, was
     ``still_queued`` when the Binance message came out, or was ``overtaken`` by another. A partner
     can also be ``lost`` or ``gained`` altogether, or the message is ``unmatched`` on both clocks.
+    A message that never came out itself is ``binance_unextracted``.
     """
     by_reception, by_extraction = F.col("kucoinSequence_re"), F.col("kucoinSequence_ext")
     left_queue = F.col("kucoinReceptionTimeMicro") + F.col("kucoin_lag_micro")
     cause = (
-        F.when(by_reception.isNull() & by_extraction.isNull(), "unmatched")
+        F.when(F.col("binanceExtractionTimeMicro").isNull(), "binance_unextracted")
+        .when(by_reception.isNull() & by_extraction.isNull(), "unmatched")
         .when(by_reception.isNull(), "gained")
         .when(by_extraction.isNull(), "lost")
         .when(by_reception == by_extraction, "same")

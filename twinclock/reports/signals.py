@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from twinclock.columns import BINANCE, KUCOIN, RECEPTION, side_clock
 from twinclock.functions.prices import direction, gap_bps, is_price
 from twinclock.functions.shapes import each_of, each_variant
-from twinclock.functions.ticks import instrument
-from twinclock.functions.time import floor_to
+from twinclock.functions.ticks import instrument, is_matchable
 from twinclock.operators.asof import asof_join, blocks_reached
-from twinclock.operators.ordered import ordered_groups
+from twinclock.operators.ordered import find_crowd, latest, ordered_groups
 from twinclock.operators.runs import number_runs
 from twinclock.plans.messages import price_messages
 from twinclock.plans.scoring import INSTRUMENT_REGIME
@@ -138,23 +137,32 @@ def lead_lag(
     shifts: Sequence[int] = SHIFTS_MICRO,
     max_age: int = SECOND,
 ) -> DataFrame:
-    """The mean price gap with Binance shifted in time; it is smallest at the true delay."""
-    at = F.col("at")
-    binance = (
-        under_each_clock(_prices_of(ticks, BINANCE, settings))
-        .select("clock", "binanceSymbol", at, "value", each_of(shifts, "long").alias("shift_micro"))
-        .withColumn("at", at + F.col("shift_micro"))
-        .withColumn("minute", floor_to(at, MINUTE))
+    """The mean price gap with Binance shifted in time; it is smallest at the true delay.
+
+    KuCoin prices are copied into the minutes whose shifted prices they can serve. So each price is
+    shuffled once per clock, and is spelled out for the shifts only where it is matched.
+    """
+    at, seeks = F.col("at"), F.col("exchange") == BINANCE
+    keys = ["minute", "binanceSymbol", "clock"]
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        first = F.when(seeks, at).otherwise(at - max(shifts))
+        reach = F.when(seeks, 0).otherwise(max_age + max(shifts) - min(shifts))
+        clocked = under_each_clock(rows.withColumn("binanceSymbol", instrument()))
+        return clocked.withColumn("minute", blocks_reached(first, reach, MINUTE))
+
+    ticks = ticks.where(is_matchable(settings.metric))
+    crowd, prices = find_crowd(by_minute(ticks), keys), by_minute(price_messages(ticks, settings))
+    own_shifts = F.when(seeks, F.lit(list(shifts))).otherwise(F.lit([0])).cast("array<long>")
+    shifted = (
+        (prices if crowd else prices.repartition(*keys))
+        .withColumn("shift_micro", F.explode(own_shifts))
+        .withColumns({"at": at + F.col("shift_micro"), "seeks": seeks})
     )
-    kucoin = under_each_clock(_prices_of(ticks, KUCOIN, settings)).withColumn(
-        "minute", blocks_reached(at, max_age, MINUTE)
-    )
-    pairs = asof_join(
-        binance,
-        kucoin,
-        keys=["minute", "binanceSymbol", "clock"],
-        partners={"partner": "at"},
-        fields=["sequence", RECEPTION, "symbol", "at", "value"],
+    pairs = (
+        ordered_groups(shifted, keys, ["at", "seeks", "sequence", RECEPTION, "symbol"], crowd=crowd)
+        .scan(partner=latest(F.when(~seeks, F.struct(at, "value"))))
+        .rows.where(seeks)
     )
     gap = gap_bps(F.col("value"), F.col("partner.value"))
     return (

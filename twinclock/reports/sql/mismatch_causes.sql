@@ -1,6 +1,7 @@
 WITH explained AS (
     SELECT *, kucoin_value_re / nullif(kucoin_value_ext, 0) AS ratio,
         CASE
+            WHEN binanceExtractionTimeMicro IS NULL THEN 'binance_unextracted'
             WHEN kucoinSequence_re IS NULL THEN if(kucoinSequence_ext IS NULL, 'unmatched', 'gained')
             WHEN kucoinSequence_ext IS NULL THEN 'lost'
             WHEN kucoinSequence_re = kucoinSequence_ext THEN 'same'

@@ -44,6 +44,11 @@ class Period:
     def covers(self, other: "Period") -> bool:
         return self.start <= other.start and other.end <= self.end
 
+    def within(self, other: "Period") -> "Period | None":
+        """The instants that both periods hold, if any."""
+        start, end = max(self.start, other.start), min(self.end, other.end)
+        return Period(start, end) if start < end else None
+
     def widened(self, step: int, origin: int = 0) -> "Period":
         """The shortest period around this one that starts and ends on the grid of ``step``."""
         before, after = (self.start - origin) % step, (origin - self.end) % step

@@ -1,11 +1,16 @@
 """The input tables of one data folder."""
 
-from copy import copy
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from hashlib import sha256
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.schemas import CADENCE, DELIVERIES, LINES, TICKS, check_schema
 
 INPUT_SCHEMAS = {
@@ -17,13 +22,50 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a Parquet file or folder, failing early if it differs.
+def _one_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """One of the files for each schema that occurs among them. Executors read the footers."""
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def schema_of(path: str) -> str:
+            try:
+                return pq.read_schema(path).to_string(show_schema_metadata=False)
+            except (OSError, pa.ArrowException):
+                # The file then stands for itself, and is opened by Spark's own reader.
+                return path
+
+        for batch in batches:
+            yield batch.append_column("schema", pa.array(map(schema_of, batch["path"].to_pylist())))
+
+    files = spark.createDataFrame(pa.table({"path": paths}))
+    schemas = files.mapInArrow(described, "path string, schema string").groupBy("schema")
+    return sorted(path for _, path in schemas.agg(F.min("path")).collect())
+
+
+def check_files(spark: SparkSession, files: Iterable[DataFile], schema: StructType) -> None:
+    """Raise ``SchemaError`` if any one of the files lacks a declared column or mistypes it.
 
     Spark alone would fill a missing column with nulls and fail on a mistyped one mid-job.
     """
-    check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    paths = [file.path for file in files]
+    for path in _one_per_schema(spark, paths) if len(paths) > 1 else paths:
+        check_schema(spark.read.parquet(path).schema, schema, path)
+
+
+def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The declared columns of some Parquet files or folders, which may be none."""
+    if not paths:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(1).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+@lru_cache(maxsize=32)
+def _checked_row_count(
+    spark: SparkSession, path: str, name: str, files: tuple[DataFile, ...]
+) -> int:
+    """What the footers of an input say. It is remembered for as long as its files stay the same."""
+    check_files(spark, files, INPUT_SCHEMAS[name])
+    return read_declared(spark, [path], INPUT_SCHEMAS[name]).count()
 
 
 class Feeds:
@@ -32,27 +74,39 @@ class Feeds:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self._files: dict[str, tuple[DataFile, ...]] = {}
         self._opened: dict[str, DataFrame] = {}
-        self.metric: str | None = None
 
-    def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = f"{self.data_dir}/{name}.parquet"
-            self._opened[name] = read_checked(self.spark, path, INPUT_SCHEMAS[name])
-        rows = self._opened[name]
-        is_narrowed = self.metric and "name" in rows.columns
-        return rows.where(F.col("name") == self.metric) if is_narrowed else rows
-
-    def only(self, metric: str) -> "Feeds":
-        """The same tables with the rows of one metric."""
-        narrowed = copy(self)
-        narrowed.metric = metric
-        return narrowed
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
+    def files(self, name: str) -> tuple[DataFile, ...]:
+        if name not in self._files:
+            self._files[name] = tuple(Folder(self.spark, self.data_dir).files(f"{name}.parquet"))
+        return self._files[name]
+
+    def fingerprint(self, name: str) -> str:
+        """A digest that changes whenever a file of the table is added, removed or rewritten."""
+        return sha256(repr(self.files(name)).encode()).hexdigest()
+
+    def row_count(self, name: str) -> int:
+        return _checked_row_count(self.spark, self._path(name), name, self.files(name))
 
     def check(self, *names: str) -> None:
-        """Open these tables now, so that a wrong schema stops a job before it writes."""
+        """Check these tables now, so that a wrong schema stops a job before it writes."""
         for name in names:
-            self.table(name)
+            self.row_count(name)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self.check(name)
+            self._opened[name] = read_declared(self.spark, [self._path(name)], INPUT_SCHEMAS[name])
+        return self._opened[name]
+
+    def part(self, name: str, files: Sequence[DataFile]) -> DataFrame:
+        """The rows of some of a table's files."""
+        self.check(name)
+        return read_declared(self.spark, [file.path for file in files], INPUT_SCHEMAS[name])
 
     @property
     def binance(self) -> DataFrame:

@@ -3,10 +3,19 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file by its fully qualified path, which is the same however its folder was spelled."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -18,6 +27,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _listing(self, name: str) -> dict:
+        named = {own.getPath().getName(): own for own in self._fs.listStatus(self._at(name))}
+        return {child: named[child] for child in sorted(named) if child[0] not in "_."}
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -29,9 +42,16 @@ class Folder:
         self._fs.mkdirs(self._at(name))
 
     def children(self, name: str) -> list[str]:
-        """Names in a subfolder, without Spark's hidden bookkeeping files."""
-        names = [status.getPath().getName() for status in self._fs.listStatus(self._at(name))]
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+        """Names in a subfolder, if it exists, without Spark's hidden bookkeeping files."""
+        return list(self._listing(name)) if self.exists(name) else []
+
+    def files(self, name: str) -> Iterator[DataFile]:
+        """The named file, or all files below the named subfolder that are not hidden."""
+        for child, own in self._listing(name).items():
+            if own.isDirectory():
+                yield from self.files(f"{name}/{child}")
+            else:
+                yield DataFile(own.getPath().toString(), own.getLen(), own.getModificationTime())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -52,7 +72,9 @@ class Folder:
 
     def move(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken."""
-        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+        to = self._at(target)
+        self._fs.mkdirs(to.getParent())
+        if self._fs.exists(to) or not self._fs.rename(self._at(source), to):
             raise FileExistsError(f"{self.path}/{target}")
 
     def make_temporary(self, prefix: str) -> str:

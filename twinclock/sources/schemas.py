@@ -42,6 +42,7 @@ TICK_COLUMNS = {
     EXTRACTION: BIGINT,
     RESUMED: BIGINT,
 }
+DELIVERY_COLUMNS = {**TICK_COLUMNS, "delivery_id": BIGINT, "delivered_at": TIMESTAMP}
 LINE_COLUMNS = {"line_id": BIGINT, "topic": STRING, "logged_at": TIMESTAMP, "payload": STRING}
 CADENCE_COLUMNS = {
     "symbol": STRING,
@@ -52,7 +53,7 @@ CADENCE_COLUMNS = {
 }
 
 TICKS = schema_of(TICK_COLUMNS)
-DELIVERIES = schema_of({**TICK_COLUMNS, "delivery_id": BIGINT, "delivered_at": TIMESTAMP})
+DELIVERIES = schema_of(DELIVERY_COLUMNS)
 LINES = schema_of(LINE_COLUMNS)
 CADENCE = schema_of(CADENCE_COLUMNS)
 

@@ -1,23 +1,28 @@
-"""Hour-partitioned, clustered Parquet tables whose changes are all-or-nothing.
+"""Plain Parquet folders, partitioned by hour and clustered, that a job can change safely.
 
-Spark's own overwrite modes delete before they write, so a job that dies in between loses rows.
-Here every write goes to a new folder and takes effect when a small commit file names it::
+A table's folder holds its current rows and nothing else, so any tool can read it. Spark's own
+overwrite modes delete before they write, and a job that dies in between loses rows. Here new files
+are written aside, a small note records the change, and only then are the files swapped::
 
-    <table>/data/<write id>/hour=2026030314/part-*.parquet
-    <table>/_commits/7.json
+    <out>/<table>/hour=2026030314/part-*.parquet
+    <out>/_pending/<table>/<write id>/    new files, until they are swapped in
+    <out>/_commits/<table>/7.json         the note of the seventh change
+    <out>/_retired/<table>/7/             the files that it replaced
 
-Nothing is changed in place. A half-finished write is never seen, and a frame that was read
-before a change still shows the rows it had. A table has one writer at a time.
+A job that stops before the note has changed nothing. If it stops after it, the next job to open
+the table finishes the swap. A table has one writer at a time.
 """
 
 import json
+import posixpath
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from itertools import groupby
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,7 +31,8 @@ from twinclock.columns import TIME
 from twinclock.counted import first_pieces, further_pieces
 from twinclock.functions.time import during, floor_to, quotient
 from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
-from twinclock.sources.files import Folder
+from twinclock.sources.feeds import read_declared
+from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.schemas import check_schema
 
 
@@ -37,10 +43,10 @@ class Layout:
     Attributes:
         name: the table's folder within an output folder.
         schema: its columns.
-        cluster_by: rows that agree in these columns are stored together, in this order.
+        cluster_by: rows that agree in these columns are stored together, in this order. A large
+            partition is divided into files by their hash.
         time: the timestamp column whose hour partitions the table, or None for no partitions.
-        slot: a change rewrites whole slots of this length. Tables that change often divide
-            their hours into shorter slots.
+        slot: the length of a partition. Tables that change often divide their hours further.
         counted: rows are handed over in counted form, and stored with every copy spelled out.
     """
 
@@ -56,23 +62,39 @@ class Layout:
             raise ValueError("a slot must be a whole number of minutes that divides the hour")
 
     def at(self, spark: SparkSession, out_dir: str) -> "Table":
-        return Table(spark, f"{out_dir}/{self.name}", self)
+        return Table(spark, out_dir, self)
+
+    @property
+    def levels(self) -> list[str]:
+        """The names of the partition columns."""
+        return ["hour", "minute"][: 0 if self.time is None else 1 + (self.slot < HOUR)]
+
+    def partition_columns(self) -> dict[str, Column]:
+        if self.time is None:
+            return {}
+        start = floor_to(F.unix_micros(self.time), self.slot)
+        date = F.date_from_unix_date(quotient(floor_to(start, DAY), DAY).cast("int"))
+        day = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+        hour = day * 100 + quotient(F.pmod(start, F.lit(DAY)), HOUR)
+        return dict(zip(self.levels, [hour, quotient(F.pmod(start, F.lit(HOUR)), MINUTE)]))
+
+    def span(self, partition: str) -> Period:
+        """The time that the folder of an hour or a slot stands for."""
+        values = dict(piece.split("=") for piece in partition.split("/") if "=" in piece)
+        start = instant(datetime.strptime(values["hour"].zfill(10), "%Y%m%d%H"))
+        start += int(values.get("minute", 0)) * MINUTE
+        return Period(start, start + (self.slot if "minute" in values else HOUR))
 
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    # Each live data folder, with the start and end of a period that its rows lie in.
-    parts: dict[str, tuple[int, int]] = field(default_factory=dict)
+    pending: str | None = None
+    retired: Sequence[str] = ()
+    sources: Sequence[DataFile] = ()
     marks: dict = field(default_factory=dict)
 
-    def parts_in(self, periods: Iterable[Period]) -> list[str]:
-        wanted = merged(periods)
-        return [
-            part for part, span in self.parts.items() if any(map(Period(*span).overlaps, wanted))
-        ]
-
 
 def occupied_periods(rows: DataFrame, micros: Column, step: int, origin: int = 0) -> list[Period]:
     """The cells of a time grid that hold any of the rows.
@@ -84,186 +106,223 @@ def occupied_periods(rows: DataFrame, micros: Column, step: int, origin: int = 0
 
 
 class Table:
-    """A stored table. Each method that writes makes exactly one commit.
+    """A stored table. Each method that writes makes one commit, and rewrites no file needlessly.
 
-    A commit can set *marks*: small JSON values that become visible together with its rows.
-    Jobs use them to tell, after a restart, what they have already written.
+    A commit can set *marks*: small JSON values that take effect together with its rows. Jobs use
+    them to tell, after a restart, what they have already written. As with any Parquet folder, a
+    frame that was read before rows were replaced must be read anew.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
-        self.folder = Folder(spark, path)
+        self._store = Folder(spark, out_dir)
+        self.path = f"{self._store.path}/{layout.name}"
 
     @property
     def version(self) -> int:
         """The number of commits so far. They are numbered without holes, so it is bisected."""
 
         def missing(version: int) -> bool:
-            return not self.folder.exists(f"_commits/{version}.json")
+            return not self._store.exists(self._note(version))
 
         beyond = 1
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=missing)
 
+    def settle(self) -> bool:
+        """Finish a change that was interrupted, and tell whether the table exists."""
+        return self._latest().version > 0
+
     def mark(self, name: str, default=None):
         return self._latest().marks.get(name, default)
 
     def read(self, period: Period | None = None) -> DataFrame:
         """All rows, or those of a period; only the partitions that it overlaps are opened."""
         if period is None:
-            return self._scan(self._latest().parts)
+            return self._scan([""] if self.settle() else [])
         return self.read_around([period]).where(during(period, self.layout.time))
 
     def read_around(self, periods: Iterable[Period]) -> DataFrame:
-        """The rows of these periods, and whichever others are stored in the same folders."""
-        return self._scan(self._latest().parts_in(periods))
+        """The rows of these periods, and whichever others are stored in the same partitions."""
+        return self._scan(self._partitions(self.layout.name, periods) if self.settle() else [])
 
     def slots_of(self, rows: DataFrame) -> list[Period]:
         """The slots that these rows belong in."""
         return occupied_periods(rows, F.unix_micros(self.layout.time), self.layout.slot)
 
-    def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
-        self._commit(self._latest(), (), rows, marks)
-
-    def append_once(self, rows: DataFrame, source: str) -> None:
-        """Append the rows of a named source, unless an earlier run has done so."""
-        if not self.mark(f"loaded {source}"):
-            self.append(rows, {f"loaded {source}": True})
+    def unseen(self, files: Iterable[DataFile]) -> list[DataFile]:
+        """The files that no append has named as a source. One that has changed since is refused."""
+        notes = map(self._read_note, range(1, self.version + 1))
+        loaded = {source[0]: DataFile(*source) for note in notes for source in note.sources}
+        for file in files:
+            if loaded.get(file.path, file) != file:
+                raise ValueError(f"{file.path} has changed since it was loaded into {self.path}")
+        return [file for file in files if file.path not in loaded]
+
+    def append(
+        self, rows: DataFrame, marks: Mapping | None = None, sources: Sequence[DataFile] = ()
+    ) -> None:
+        self._commit(self._latest(), (), rows, marks, sources)
 
     def replace_all(self, rows: DataFrame, marks: Mapping | None = None) -> None:
-        base = self._latest()
-        self._commit(base, base.parts, rows, marks)
+        self._commit(self._latest(), self._files(self.layout.name), rows, marks)
+
+    def replace_where(
+        self,
+        condition: Column,
+        rows: DataFrame,
+        periods: Sequence[Period] = (ALL_TIME,),
+        marks: Mapping | None = None,
+    ) -> None:
+        """Put ``rows`` in place of the stored rows that meet a condition, which is never null.
+
+        Partitions outside the ``periods`` are neither read nor changed.
+        """
+
+        def select(stored: DataFrame, chosen: bool) -> DataFrame:
+            return stored.where(condition if chosen else ~condition)
+
+        self._replace(select, rows, periods, marks)
 
     def replace_period(self, period: Period, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Put those ``rows`` that lie in the period in place of what is stored for it."""
-        base = self._latest()
         inside = during(period, self.layout.time)
-        rows = self._conform(rows).where(inside)
-        outdated = base.parts_in([period])
-        cut = [part for part in outdated if not period.covers(Period(*base.parts[part]))]
-        if cut:
-            self._commit(base, outdated, rows.unionByName(self._scan(cut).where(~inside)), marks)
-        else:
-            self._commit(base, outdated, rows, marks, within=period)
+        self.replace_where(inside, rows.where(inside), [period], marks)
 
     def replace_groups(
         self,
         groups: DataFrame,
         rows: DataFrame,
-        periods: Sequence[Period] | None = None,
+        periods: Sequence[Period] = (ALL_TIME,),
         marks: Mapping | None = None,
     ) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``groups``.
 
-        A group without new rows is thereby removed. If the stored rows of the groups are known
-        to lie within ``periods``, all other slots are neither read nor rewritten.
+        A group without new rows is thereby removed. Rows before the first of the ``periods`` or
+        after the last stay, and partitions outside them are neither read nor changed.
         """
-        base = self._latest()
-        outdated = list(base.parts) if periods is None else base.parts_in(periods)
-        if outdated:
-            kept = self._scan(outdated).join(groups, groups.columns, "left_anti")
-            rows = self._conform(rows).unionByName(kept)
-        self._commit(base, outdated, rows, marks)
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Merge the folders of every slot that appends have spread over more than this many."""
-        base, slots = self._latest(), defaultdict(list)
-        for part, (start, _) in base.parts.items():
-            slots[start // self.layout.slot].append(part)
-        scattered = [part for parts in slots.values() if len(parts) > max_folders for part in parts]
+        theirs = groups.toDF(*[f"_{name}" for name in groups.columns])
+        same = [F.col(name) == F.col(f"_{name}") for name in groups.columns]
+        if self.layout.time and periods:
+            same.append(during(Period(min(periods).start, max(periods).end), self.layout.time))
+
+        def select(stored: DataFrame, chosen: bool) -> DataFrame:
+            return stored.join(theirs, same, "left_semi" if chosen else "left_anti")
+
+        self._replace(select, rows, periods, marks)
+
+    def compact(self, max_writes: int = 1) -> None:
+        """Rewrite the partitions that hold the files of more than this many writes."""
+        base, scattered = self._latest(), []
+        for _, grouped in groupby(self._files(self.layout.name), posixpath.dirname):
+            files = list(grouped)
+            # Spark names a file part-<task>-<id of the write>.
+            if len({posixpath.basename(file).split("-")[2] for file in files}) > max_writes:
+                scattered += files
         if scattered:
             self._commit(base, scattered, self._scan(scattered), None)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that were superseded or never committed, for a retention job to expire."""
-        if not self.folder.exists("data"):
-            return []
-        live = self._latest().parts
-        writes = [f"data/{write}" for write in self.folder.children("data")]
-        unused = [part for write in writes for part in self._leaves(write) if part not in live]
-        return [f"{self.folder.path}/{part}" for part in unused]
+    def _note(self, version: int) -> str:
+        return f"_commits/{self.layout.name}/{version}.json"
+
+    def _read_note(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._store.read_text(self._note(version))))
 
     def _latest(self) -> _Commit:
         version = self.version
         if not version:
             return _Commit()
-        commit = _Commit(**json.loads(self.folder.read_text(f"_commits/{version}.json")))
-        check_schema(StructType.fromJson(commit.schema), self.layout.schema, self.folder.path)
+        commit = self._read_note(version)
+        check_schema(StructType.fromJson(commit.schema), self.layout.schema, self.path)
+        if self._store.exists(commit.pending):
+            self._swap(commit)
         return commit
 
+    def _partitions(self, folder: str, periods: Iterable[Period] = (ALL_TIME,)) -> list[str]:
+        wanted, found = merged(periods), [""]
+        for _ in self.layout.levels:
+            below = [f"{at}/{own}" for at in found for own in self._store.children(folder + at)]
+            found = [at for at in below if any(map(self.layout.span(at).overlaps, wanted))]
+        return found
+
+    def _files(self, folder: str, periods: Iterable[Period] = (ALL_TIME,)) -> list[str]:
+        partitions = self._partitions(folder, periods)
+        return [f"{at}/{own}" for at in partitions for own in self._store.children(folder + at)]
+
     def _scan(self, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        schema = self.layout.schema
-        if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_declared(self.spark, [self.path + part for part in parts], self.layout.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         check_schema(rows.schema, self.layout.schema, f"rows for {self.layout.name}")
         return rows.select(*self.layout.schema.names)
 
-    def _partition_columns(self) -> dict[str, Column]:
-        if self.layout.time is None:
-            return {}
-        start = floor_to(F.unix_micros(self.layout.time), self.layout.slot)
-        date = F.date_from_unix_date(quotient(floor_to(start, DAY), DAY).cast("int"))
-        day = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-        columns = {"hour": day * 100 + quotient(F.pmod(start, F.lit(DAY)), HOUR)}
-        if self.layout.slot < HOUR:
-            columns["minute"] = quotient(F.pmod(start, F.lit(HOUR)), MINUTE)
-        return columns
-
-    def _leaves(self, write: str) -> list[str]:
-        """The partition folders of one write."""
-        depth = 0 if self.layout.time is None else 1 + (self.layout.slot < HOUR)
-        leaves = [write]
-        for _ in range(depth):
-            leaves = [f"{leaf}/{child}" for leaf in leaves for child in self.folder.children(leaf)]
-        return leaves
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write = f"data/{uuid.uuid4().hex}"
-        partitions = self._partition_columns()
+    def _replace(
+        self,
+        select: Callable[[DataFrame, bool], DataFrame],
+        rows: DataFrame,
+        periods: Sequence[Period],
+        marks: Mapping | None,
+    ) -> None:
+        """Rewrite the files that hold chosen rows. ``select`` gives those rows, or the others."""
+        base, outdated = self._latest(), []
+        if candidates := self._files(self.layout.name, periods):
+            located = self.read_around(periods).withColumn("_file", F.col("_metadata.file_path"))
+            part = F.substring_index("_file", "/", -1 - len(self.layout.levels))
+            hit = {f"/{own}" for (own,) in select(located, True).select(part).distinct().collect()}
+            outdated = [file for file in candidates if file in hit]
+        if outdated:
+            rows = self._conform(rows).unionByName(select(self._scan(outdated), False))
+        self._commit(base, outdated, rows, marks)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        partitions = self.layout.partition_columns()
         keys = [*partitions, *self.layout.cluster_by]
 
         def add_files(arranged: DataFrame) -> None:
             clustered = arranged.sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
-            clustered.write.parquet(f"{self.folder.path}/{write}", "append", list(partitions))
+            clustered.write.parquet(folder, "append", list(partitions))
 
         # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
         gathered = self._conform(rows).withColumns(partitions).hint("rebalance", *keys)
-        if self.layout.counted:
-            add_files(first_pieces(gathered))
-            if (rest := further_pieces(self._scan(self._leaves(write)))) is not None:
-                add_files(rest.withColumns(partitions))
-        else:
-            add_files(gathered)
-        return self._leaves(write)
-
-    def _span(self, part: str, within: Period) -> tuple[int, int]:
-        values = dict(piece.split("=") for piece in part.split("/") if "=" in piece)
-        if not values:
-            return within.start, within.end
-        start = instant(datetime.strptime(values["hour"].zfill(10), "%Y%m%d%H"))
-        start += int(values.get("minute", 0)) * MINUTE
-        return max(start, within.start), min(start + self.layout.slot, within.end)
+        if not self.layout.counted:
+            return add_files(gathered)
+        add_files(first_pieces(gathered))
+        rest = further_pieces(read_declared(self.spark, [folder], self.layout.schema))
+        if rest is not None:
+            add_files(rest.withColumns(partitions))
 
     def _commit(
         self,
         base: _Commit,
-        outdated: Iterable[str],
+        outdated: Sequence[str],
         rows: DataFrame,
         marks: Mapping | None,
-        within: Period = ALL_TIME,
+        sources: Sequence[DataFile] = (),
     ) -> None:
-        kept = {part: base.parts[part] for part in sorted(base.parts.keys() - outdated)}
-        commit = _Commit(
-            version=base.version + 1,
-            schema=self.layout.schema.jsonValue(),
-            parts=kept | {part: self._span(part, within) for part in self._write(rows)},
-            marks={**base.marks, **(marks or {})},
-        )
-        self.folder.publish_text(f"_commits/{commit.version}.json", json.dumps(asdict(commit)))
+        pending = f"_pending/{self.layout.name}/{uuid.uuid4().hex}"
+        self._write(rows, f"{self._store.path}/{pending}")
+        if not self._store.children(pending) and self._files(self.layout.name) == list(outdated):
+            # A file without rows keeps the columns of an empty table readable.
+            partition = "/".join(["hour=1970010100", "minute=0"][: len(self.layout.levels)])
+            self._scan([]).write.parquet(f"{self._store.path}/{pending}/{partition}", "append")
+        marks = {**base.marks, **(marks or {})}
+        schema = self.layout.schema.jsonValue()
+        commit = _Commit(base.version + 1, schema, pending, outdated, sources, marks)
+        self._store.publish_text(self._note(commit.version), json.dumps(asdict(commit)))
+        self._swap(commit)
+
+    def _swap(self, commit: _Commit) -> None:
+        """Carry out a commit, or what is left of it. Its emptied folder goes last."""
+        name = self.layout.name
+        retired = f"_retired/{name}/{commit.version}"
+        moves = [(name + file, retired + file) for file in commit.retired]
+        moves += [(commit.pending + file, name + file) for file in self._files(commit.pending)]
+        for source, target in [*moves, (commit.pending, f"{retired}/_pending")]:
+            try:
+                self._store.move(source, target)
+            except (FileExistsError, Py4JJavaError):
+                # An earlier attempt, or a reader that came by meanwhile, may have made this move.
+                if self._store.exists(source):
+                    raise

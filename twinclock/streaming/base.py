@@ -10,14 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from twinclock.operators.joins import union_all
 from twinclock.plans.analysis import Analysis
 from twinclock.settings import MINUTE
-from twinclock.sources.feeds import INPUT_SCHEMAS
+from twinclock.sources.feeds import INPUT_SCHEMAS, check_files
+from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.scratch import staging_scope
 from twinclock.sources.tables import Layout, Table
 
 # A batch mostly touches the last few minutes, so it should not have to rewrite a whole hour.
-LIVE_SLOT = 10 * MINUTE
-# Every append adds a folder of small files to its slot; beyond this many they are merged.
-MAX_FOLDERS_PER_SLOT = 16
+LIVE_SLOT = MINUTE
+# Every append adds small files to its slots. They are merged beyond this many appends.
+MAX_WRITES_PER_SLOT = 16
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,22 @@ class Batch:
     def is_new_to(self, table: Table) -> bool:
         written = table.mark("batch", -1)
         if written > self.number:
-            raise RuntimeError(f"{table.folder.path} is ahead of the stream's checkpoint")
+            raise RuntimeError(f"{table.path} is ahead of the stream's checkpoint")
         return written < self.number
 
     def append_to(self, table: Table, rows: DataFrame) -> None:
         if self.is_new_to(table):
             table.append(rows, self.marks)
-            table.compact(MAX_FOLDERS_PER_SLOT)
+            if (self.number + 1) % MAX_WRITES_PER_SLOT == 0:
+                table.compact(MAX_WRITES_PER_SLOT)
 
 
 class LiveJob(ABC):
     """A streaming query with its tables and its checkpoint, all in ``<out_dir>/<name>``.
 
     Args:
-        slot: the span of time that its tables rewrite at once. Short triggers call for short slots.
+        slot: the length of its tables' partitions. Of these, a batch rewrites only the files that
+            hold a group which it touches.
     """
 
     name: str
@@ -60,6 +63,7 @@ class LiveJob(ABC):
         self.spark = analysis.spark
         self.settings = analysis.settings
         self.folder = f"{analysis.out_dir}/{self.name}"
+        self._checked: set[DataFile] = set()
 
     def open(self, layout: Layout) -> Table:
         return replace(layout, slot=self.slot).at(self.spark, self.folder)
@@ -80,8 +84,9 @@ class LiveJob(ABC):
         """Follow the Parquet files that arrive in ``<landing_dir>/<input table>``.
 
         ``trigger`` goes to ``DataStreamWriter.trigger``. Without it, the query handles the files
-        that are there and then ends.
+        that are there and then ends. A file with a wrong schema stops it before any write.
         """
+        self._check_arrivals(landing_dir)
         streams = {
             name: self.spark.readStream.schema(INPUT_SCHEMAS[name])
             .option("recursiveFileLookup", True)
@@ -93,10 +98,17 @@ class LiveJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._handle)
+            .foreachBatch(lambda rows, number: self._handle(Batch(rows, number), landing_dir))
             .start()
         )
 
-    def _handle(self, rows: DataFrame, number: int) -> None:
+    def _check_arrivals(self, landing_dir: str) -> None:
+        for name in self.inputs:
+            arrived = set(Folder(self.spark, landing_dir).files(name)) - self._checked
+            check_files(self.spark, arrived, INPUT_SCHEMAS[name])
+            self._checked |= arrived
+
+    def _handle(self, batch: Batch, landing_dir: str) -> None:
+        self._check_arrivals(landing_dir)
         with staging_scope(self.spark):
-            self.apply(Batch(rows, number))
+            self.apply(batch)

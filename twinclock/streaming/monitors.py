@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 from twinclock.columns import EXTRACTION, RECEPTION, STREAM, TIME
 from twinclock.functions.prices import is_finite
 from twinclock.functions.ticks import clamped_lag, is_resume
-from twinclock.functions.time import floor_time
+from twinclock.functions.time import floor_time, floor_to
+from twinclock.operators.asof import blocks_reached
 from twinclock.operators.intervals import label_chains
-from twinclock.settings import ALL_TIME, HOUR, SECOND, Period
-from twinclock.sources.schemas import BIGINT, DOUBLE, STREAM_COLUMNS, STRING, TIMESTAMP, schema_of
-from twinclock.sources.scratch import stage
+from twinclock.settings import ALL_TIME, HOUR, MINUTE, SECOND, Period
+from twinclock.sources.schemas import (
+    BIGINT,
+    DOUBLE,
+    STREAM_COLUMNS,
+    STRING,
+    TIMESTAMP,
+    WIDE_INTEGER,
+    schema_of,
+)
+from twinclock.sources.scratch import pin, stage
 from twinclock.sources.tables import Layout
 from twinclock.streaming.base import Batch, LiveJob
 
@@ -22,22 +31,21 @@ MAX_SILENCE = 5 * SECOND
 
 _SYMBOL = ("exchange", "symbol")
 
-LAG_WINDOWS = Layout(
-    "lag_windows",
+LAG_SUMS = Layout(
+    "lag_sums",
     schema_of(
         {
             "exchange": STRING,
             "symbol": STRING,
-            "window_start": TIMESTAMP,
+            "slide_start": TIMESTAMP,
             "message_count": BIGINT,
-            "message_rate_per_second": DOUBLE,
-            "unextracted_count": BIGINT,
-            "mean_lag_micro": DOUBLE,
+            "extracted_count": BIGINT,
+            "total_lag_micro": WIDE_INTEGER,
             "max_lag_micro": BIGINT,
         }
     ),
     cluster_by=_SYMBOL,
-    time="window_start",
+    time="slide_start",
 )
 
 LATEST_TICKS = Layout(
@@ -74,35 +82,36 @@ SESSIONS = Layout(
 
 
 class LiveLagWindows(LiveJob):
-    """Rate and lag of each symbol in sliding windows. The state is one small row per window."""
+    """Rate and lag of each symbol in sliding windows.
 
-    name = "live_lag_windows"
+    Each batch appends its own sums per half minute, and windows are added up on reading. So the
+    query holds no state and rewrites nothing, however late a tick is.
+    """
 
-    def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        window = F.window(TIME, f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-        ticks = super().transform(streams)
-        return (
-            ticks.groupBy(*_SYMBOL, window)
-            .agg(
-                F.count("*").alias("message_count"),
-                (F.count("*") / WINDOW_SECONDS).alias("message_rate_per_second"),
-                F.count_if(F.col(EXTRACTION).isNull()).alias("unextracted_count"),
-                F.avg(clamped_lag()).alias("mean_lag_micro"),
-                F.max(clamped_lag()).alias("max_lag_micro"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
-        )
+    name = "live_lag_windows"
 
     def apply(self, batch: Batch) -> None:
-        # The rows are computed even for a batch seen before, as that is what advances the state.
-        table, updated = self.open(LAG_WINDOWS), stage(batch.rows)
-        if batch.is_new_to(table):
-            windows = updated.select(*_SYMBOL, "window_start")
-            table.replace_groups(windows, updated, table.slots_of(updated), batch.marks)
+        slide = floor_time(SLIDE_SECONDS * SECOND).alias("slide_start")
+        sums = batch.rows.groupBy(*_SYMBOL, slide).agg(
+            F.count("*").alias("message_count"),
+            F.count(EXTRACTION).alias("extracted_count"),
+            F.sum(clamped_lag().cast(WIDE_INTEGER)).alias("total_lag_micro"),
+            F.max(clamped_lag()).alias("max_lag_micro"),
+        )
+        batch.append_to(self.open(LAG_SUMS), sums)
 
     def result(self) -> DataFrame:
-        return self.open(LAG_WINDOWS).read()
+        window = F.window("slide_start", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
+        messages, extracted = F.sum("message_count"), F.sum("extracted_count")
+        total_lag = F.sum("total_lag_micro").cast("double")
+        sums = self.open(LAG_SUMS).read().withColumn("window_start", window["start"])
+        return sums.groupBy(*_SYMBOL, "window_start").agg(
+            messages.alias("message_count"),
+            (messages / WINDOW_SECONDS).alias("message_rate_per_second"),
+            (messages - extracted).alias("unextracted_count"),
+            F.try_divide(total_lag, extracted).alias("mean_lag_micro"),
+            F.max("max_lag_micro").alias("max_lag_micro"),
+        )
 
 
 class LiveLatestTicks(LiveJob):
@@ -129,12 +138,26 @@ class LiveLatestTicks(LiveJob):
         return self.open(LATEST_TICKS).read()
 
 
+def _near(sessions: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sessions that come within the longest silence of a cell of their symbol."""
+    first, last = F.unix_micros("first_time"), F.unix_micros("last_time")
+    start, end = first - MAX_SILENCE, last + MAX_SILENCE
+    active = cells.select(*_SYMBOL, first.alias("from"), last.alias("to"))
+    return (
+        sessions.withColumn("minute", blocks_reached(start, end - start, MINUTE))
+        .join(active.withColumn("minute", floor_to(F.col("from"), MINUTE)), [*_SYMBOL, "minute"])
+        .where((F.col("from") <= end) & (F.col("to") >= start))
+        .select(sessions.columns)
+        .distinct()
+    )
+
+
 class LiveActivitySessions(LiveJob):
     """Each symbol's stretches of activity, which a late tick can extend or join.
 
     Spark's session windows need a watermark to be updated, and take a symbol's ticks through one
     task. Here ticks are first reduced to cells as long as the longest silence, within which they
-    are certain to belong together; only those cells are chained with the stored sessions.
+    are certain to belong together; those cells are chained with just the stored sessions near them.
     """
 
     name = "live_activity_sessions"
@@ -144,18 +167,17 @@ class LiveActivitySessions(LiveJob):
         (earliest,) = batch.rows.agg(F.min(F.unix_micros(TIME))).first()
         if earliest is None or not batch.is_new_to(table):
             return
-        cells = batch.rows.groupBy(floor_time(MAX_SILENCE).alias("cell"), *_SYMBOL).agg(
-            F.min(TIME).alias("first_time"),
-            F.max(TIME).alias("last_time"),
-            F.count("*").alias("message_count"),
-            F.count_if(is_resume()).alias("resume_count"),
-        )
-        reachable = Period(earliest - MAX_SILENCE, ALL_TIME.end)
-        pieces = (
-            table.read(reachable)
-            .unionByName(cells.drop("cell"))
-            .withColumn("start", F.unix_micros("first_time"))
+        cells = stage(
+            batch.rows.groupBy(floor_time(MAX_SILENCE).alias("cell"), *_SYMBOL).agg(
+                F.min(TIME).alias("first_time"),
+                F.max(TIME).alias("last_time"),
+                F.count("*").alias("message_count"),
+                F.count_if(is_resume()).alias("resume_count"),
+            )
         )
+        touched = pin(_near(table.read(Period(earliest - MAX_SILENCE, ALL_TIME.end)), cells))
+        pieces = touched.unionByName(cells.drop("cell"))
+        pieces = pieces.withColumn("start", F.unix_micros("first_time"))
         reach = F.unix_micros("last_time") + MAX_SILENCE
         sessions = (
             label_chains(stage(pieces), _SYMBOL, "start", reach, "session", bucket=HOUR)
@@ -167,7 +189,8 @@ class LiveActivitySessions(LiveJob):
                 F.sum("resume_count").alias("resume_count"),
             )
         )
-        table.replace_period(reachable, sessions, batch.marks)
+        replaced = touched.select(*_SYMBOL, "first_time")
+        table.replace_groups(replaced, sessions, table.slots_of(touched), batch.marks)
 
     def result(self) -> DataFrame:
         return self.open(SESSIONS).read()
