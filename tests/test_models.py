@@ -25,7 +25,9 @@ from twinclock.models.load import fit_load_model, forecast_lag
 from twinclock.models.mismatch import balanced_sample, rate_intervals
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
+from twinclock.plans.timing import message_timing
 from twinclock.reports.persistence import autocorrelation
+from twinclock.session import side_by_side
 from twinclock.settings import DEFAULTS, MILLISECOND, MINUTE, SECOND
 
 
@@ -309,7 +311,7 @@ def test_few_distinct_streams_get_a_cluster_each(spark, tmp_path, lags, clusters
 
 def test_forward_backward_equals_summing_over_all_paths():
     model, chains = congestion.StateModel.initial(), [[3, 14, 10, 8, 1], [15], [0, 6]]
-    beliefs, moves = [], np.zeros((3, 3))
+    beliefs, moves, fit = [], np.zeros((3, 3)), 0
     for chain in chains:
         paths = {}
         for path in product(range(3), repeat=len(chain)):
@@ -324,9 +326,24 @@ def test_forward_backward_equals_summing_over_all_paths():
             for move in pairwise(path):
                 moves[move] += weight / sum(paths.values())
         beliefs.append(belief)
-    found_beliefs, found_moves = model.infer(pa.array(chains))
+        fit += math.log(sum(paths.values()))
+    found_beliefs, found_moves, found_fit = model.infer(pa.array(chains))
     assert found_beliefs == pytest.approx(np.concatenate(beliefs))
     assert found_moves == pytest.approx(moves)
+    assert found_fit == pytest.approx(fit)
+
+
+def test_a_long_minute_gets_the_same_probabilities_under_any_piece_length(spark):
+    chance, queue, ticks = random.Random(8), 0, []
+    for number in range(5_000):
+        queue = max(queue + chance.choice((-900, 800)), 0) * (number % 97 > 40)
+        ticks.append(tick(number, number * 10_000, number * 10_000 + 300 + queue))
+    timing = message_timing(frame(spark, ticks))
+    whole, *cut = side_by_side(
+        spark, lambda size: congestion.label_states(timing, 1e-2, size).toArrow(), (5_000, 512, 3)
+    )
+    for labelled in cut:
+        assert_same_rows(labelled, whole)
 
 
 def test_congestion_states_see_through_noise_that_breaks_sign_runs(spark, tmp_path):
@@ -380,6 +397,26 @@ def test_skew_correction_recovers_steps_drift_and_glitches(spark, tmp_path):
     assert max(map(abs, errors.values())) < 50
 
 
+def test_sparse_symbols_share_a_segment_and_one_bad_update_is_a_glitch(spark, tmp_path):
+    chance, ticks = random.Random(9), []
+    for number in range(1_200):
+        second, symbol = number / 4, number % 24
+        behind = 3_000 + 10 * (second - 100) if symbol < 18 and 100 <= second < 160 else 0
+        lag = -700 if number == 900 else 200 + 10 * symbol + chance.randrange(20) - round(behind)
+        at = round(second * SECOND)
+        for name in ("mid_price", "spread", "book_imbalance"):
+            ticks.append(tick(number, at, at + lag, symbol=f"S-{symbol}", name=name))
+    data_dir = write_feeds(tmp_path, kucoin_ticks=ticks)
+
+    (segment,) = records(jobs.clock_skew_segments(spark, data_dir))
+    bounds = [(segment[end] - START) / SECOND for end in ("start_micro", "end_micro")]
+    assert (bounds, segment["symbol_count"]) == ([100, 159.75], 18)
+    assert segment["step_micro"] == pytest.approx(3_000, abs=20)
+    assert segment["drift_micro_per_second"] == pytest.approx(10, abs=0.5)
+    glitches = jobs.clock_skew_correction(spark, data_dir).where("skew = 'glitch'")
+    assert [row["sequence"] for row in records(glitches)] == [900] * 3
+
+
 def test_correcting_skew_removes_the_mismatches_that_it_caused_and_no_others(spark, tmp_path):
     binance, kucoin, skewed, queued = [], [], range(100, 200), range(250, 400, 30)
     for number in range(400):

@@ -16,6 +16,7 @@ from twinclock.operators import ordered
 from twinclock.operators.asof import asof_join, asof_join_ties
 from twinclock.operators.intervals import label_chains, overlap_join
 from twinclock.operators.joins import count_changes, left_join_sparse, rows_not_in
+from twinclock.operators.lookback import last_within_limit
 from twinclock.operators.ordered import find_crowd, ordered_groups
 from twinclock.operators.quantiles import exact_quantile, histogram, weighted_points
 from twinclock.operators.runs import number_runs
@@ -116,10 +117,9 @@ def test_crowding_is_judged_by_the_largest_group_or_bucket(spark):
         spark.conf.unset(ordered.MAX_GROUP_ROWS)
 
 
-def test_only_input_that_is_small_as_a_whole_goes_uncounted(spark):
-    small, large = stage(spark.range(10)), spark.range(ordered.DEFAULT_MAX_GROUP_ROWS)
-    assert not find_crowd(small.where(F.assert_true(F.col("id") < 0).isNull()), ["id"])
-    assert find_crowd(small.union(large).withColumn("key", F.lit("a")), ["key"])
+def test_a_storm_of_copies_is_found_however_small_its_file(spark):
+    storm = stage(spark.range(6_000_000).select(F.lit("a").alias("key")))
+    assert records(find_crowd(storm, ["key"]).groups) == [{"key": "a"}]
 
 
 @pytest.mark.parametrize("bucket", [None, 60])
@@ -341,8 +341,8 @@ def test_most_similar_sets_equal_those_of_comparing_all_pairs(spark, universe, l
         for scope in range(12)
         for number in range(chance.choice((2, 8, 40)))
     }
-    rows = [{"scope": s, "id": n, "items": sorted(items)} for (s, n), items in sets.items()]
-    found = link_most_similar(frame(spark, rows, "scope int, id int, items array<int>"))
+    rows = [{"scope": s, "id": n, "item": item} for (s, n), own in sets.items() for item in own]
+    found = link_most_similar(frame(spark, rows, "scope int, id int, item int"))
     links = {(row["scope"], row["id"]): row["link"] for row in records(found)}
     for (scope, number), items in sets.items():
         ranked = [
@@ -359,3 +359,27 @@ def test_links_are_followed_along_chains_of_any_length(spark, either_scale):
     rows = [{"scope": 0, "id": number, "link": link} for number, link in links.items()]
     found = records(follow_links(frame(spark, rows, "scope int, id int, link int")))
     assert {row["id"]: row["link"] for row in found} == {n: 39 if n < 50 else 50 for n in links}
+
+
+def test_a_deep_tree_of_minima_finds_the_last_entry_within_each_limit(spark):
+    chance = random.Random(3)
+    entries = [
+        {"key": key, "number": number, "value": chance.randrange(100), "payload": number}
+        for key, size in enumerate((0, 2, 70))
+        for number in chance.sample(range(80), size)
+    ]
+    queries = [
+        {"key": chance.randrange(3), "number": chance.randrange(90), "limit": limit}
+        for limit in (-1, 2, 10, 50, 99) * 60
+    ]
+    found = last_within_limit(
+        frame(spark, queries, "key int, number long, limit long"),
+        frame(spark, entries, "key int, number long, value long, payload long"),
+        ["key"],
+        fan_out=3,
+    )
+    for query in queries:
+        own = [entry for entry in entries if entry["key"] == query["key"]]
+        known = [entry["number"] for entry in own if entry["value"] <= query["limit"]]
+        query["payload"] = max((n for n in known if n <= query["number"]), default=None)
+    assert_same_records(records(found), queries)

@@ -24,21 +24,17 @@ def stall_groups(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     A symbol's set holds at most one entry per second, however many of its ticks stalled.
     """
-    seconds = F.array_sort(F.collect_set(floor_to(F.col(RECEPTION), SECOND)))
-    sets = stage(
-        ticks.where(raw_lag() >= settings.stall_lag)
-        .groupBy(F.col("exchange").alias("scope"), F.col("symbol").alias("id"))
-        .agg(seconds.alias("items"))
+    stalls = ticks.where(raw_lag() >= settings.stall_lag).select(
+        "exchange", "symbol", floor_to(F.col(RECEPTION), SECOND)
     )
-    stalled_seconds = F.size("items").cast("long").alias("stalled_seconds")
-    members = follow_links(link_most_similar(sets).select("scope", "id", "link", stalled_seconds))
+    members = follow_links(link_most_similar(stage(stalls.toDF("scope", "id", "item").distinct())))
     groups = members.groupBy("scope", "link").agg(
         F.min("id").alias("group_symbol"), F.count("*").alias("group_size")
     )
     return members.join(groups, ["scope", "link"]).select(
         F.col("scope").alias("exchange"),
         F.col("id").alias("symbol"),
-        "stalled_seconds",
+        F.col("size").alias("stalled_seconds"),
         "group_symbol",
         "group_size",
     )

@@ -2,15 +2,17 @@
 
 Queueing only ever adds to a lag, so the low end of a symbol's lags within a second, its *floor*,
 is nearly constant. Where the floor sinks below zero, the extraction clock was behind by the
-distance to the usual floor. Consecutive such seconds form a segment: its offset is the step that
-the clock took, and the slope of its floors is the drift. A negative lag outside any segment is a
-glitch of that one tick.
-
-Only negative lags are evidence. So a segment runs from its first negative lag to its last, or to
-the step that ends it, and a clock that runs ahead, which looks just like a queue, is left alone.
+distance to the usual floor. Consecutive such seconds of a symbol form a *stretch*. Symbols share
+clocks, so stretches that are close in time and agree in offset are pooled into a *segment*: its
+offset is the step that the clock took, and the slope of its floors is the drift. A negative lag
+outside any segment is a glitch of that one update.
+
+Only negative lags are evidence, and the metrics of one update count once. So a segment runs from
+its first negative lag to its last, or to the step that ends it, and a clock that runs ahead, which
+looks just like a queue, is left alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinclock.columns import EXTRACTION, RECEPTION
@@ -19,6 +21,7 @@ from twinclock.functions.time import floor_to
 from twinclock.operators.asof import blocks_reached
 from twinclock.operators.ordered import NO_CROWD, ordered_groups, previous, running
 from twinclock.operators.quantiles import approximate_quantiles
+from twinclock.operators.similarity import follow_links
 from twinclock.plans.matching import pair_messages
 from twinclock.plans.scoring import INSTRUMENT_REGIME, is_mismatch
 from twinclock.settings import DEFAULTS, HOUR, MINUTE, SECOND, Settings
@@ -26,11 +29,11 @@ from twinclock.sources.scratch import pin, stage
 
 # The floor is this quantile of a second's lags; unlike the minimum, it ignores stray glitches.
 FLOOR_QUANTILE = 0.1
-# Seconds with negative floors belong to one segment if they are no further apart than this.
-MAX_PAUSE = 10 * SECOND
+# Seconds with negative floors belong together if they are no further apart than this.
+MAX_PAUSE = 20 * SECOND
 # A floor that moves by more than this, in microseconds, marks a new step.
 MIN_STEP = 500
-# It takes this many negative lags to believe a segment, or the floor of a single second.
+# It takes this many updates with negative lags to believe a stretch, or the floor of a second.
 MIN_EVIDENCE = 3
 # It takes this many seconds to fit a drift.
 MIN_DRIFT_SECONDS = 4
@@ -38,13 +41,17 @@ MIN_DRIFT_SECONDS = 4
 CORRECTED_EXTRACTION = "correctedExtractionTimeMicro"
 
 _SYMBOL = ["exchange", "symbol"]
+_STRETCH = [*_SYMBOL, "start_micro"]
+_SEGMENT = ["exchange", "link"]
 
 
 def _floors(ticks: DataFrame) -> DataFrame:
-    lag = raw_lag()
+    lag = F.col("lag")
     negative_at = F.when(lag < 0, F.col(RECEPTION))
     return (
-        ticks.where(lag.isNotNull())
+        ticks.where(raw_lag().isNotNull())
+        .groupBy(RECEPTION, *_SYMBOL)
+        .agg(F.min(raw_lag()).alias("lag"))
         .groupBy(floor_to(F.col(RECEPTION), SECOND).alias("second"), *_SYMBOL)
         .agg(
             approximate_quantiles(lag, [FLOOR_QUANTILE])[0].alias("floor"),
@@ -61,73 +68,137 @@ def _usual_floors(floors: DataFrame) -> DataFrame:
     return floors.groupBy(*_SYMBOL).agg(usual.alias("usual_floor"))
 
 
-def _segments(floors: DataFrame, usual_floors: DataFrame) -> DataFrame:
+def _evidence(floors: DataFrame, usual_floors: DataFrame) -> DataFrame:
+    """The seconds with a negative floor, each with its ``offset`` and the start of its stretch.
+
+    A stretch that a step cuts off gets a further row, with just the ``last`` instant before it.
+    """
     second, floor, weight, before = map(F.col, ("second", "floor", "negatives", "before"))
     steps = (F.least(weight, before["negatives"]) >= MIN_EVIDENCE) & (
         F.abs(floor - before["floor"]) > MIN_STEP
     )
-    follows = second - before["second"] <= MAX_PAUSE
-    opened = F.when(before.isNull() | ~follows | steps, F.col("first"))
+    follows = (before["floor"] < 0) & (second - before["second"] <= MAX_PAUSE)
+    opened = F.when((floor < 0) & (before.isNull() | ~follows | steps), F.col("first"))
+    # A usual floor proves the clock right and ends a stretch. A higher one is just a queue.
+    telling = floors.join(usual_floors, _SYMBOL).where(floor <= F.col("usual_floor") + MIN_STEP)
     # An hour of one symbol holds one row per second at most.
     labelled = (
-        ordered_groups(floors.where(floor < 0), _SYMBOL, ["second"], bucket=HOUR, crowd=NO_CROWD)
+        ordered_groups(telling, _SYMBOL, ["second"], bucket=HOUR, crowd=NO_CROWD)
         .scan(before=previous(F.struct(second, floor, weight)))
         .scan(start_micro=running(F.max, opened), earlier=running(F.max, opened, inclusive=False))
-        .rows.join(usual_floors, _SYMBOL)
+        .rows.where(floor < 0)
     )
+    offset = (F.col("usual_floor") - floor).alias("offset")
     ends_by_step = labelled.where(follows & steps).select(
         *_SYMBOL, F.col("earlier").alias("start_micro"), (F.col("first") - 1).alias("last")
     )
+    own = labelled.select(*_STRETCH, "negatives", "first", "last", offset)
+    return own.unionByName(ends_by_step, allowMissingColumns=True)
+
+
+def _fit(start: Column) -> list[Column]:
+    """Aggregates of evidence: its end, its weight, and the line through its offsets."""
+    weight, offset = F.col("negatives"), F.col("offset")
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.sum(value * weight) / F.sum(weight)
 
-    elapsed = ((F.col("first") + F.col("last")) / 2 - F.col("start_micro")) / SECOND
-    offset = F.col("usual_floor") - floor
+    elapsed = ((F.col("first") - start) + (F.col("last") - start)) / 2 / SECOND
     slope = F.try_divide(
         mean(elapsed * offset) - mean(elapsed) * mean(offset),
         mean(elapsed * elapsed) - mean(elapsed) * mean(elapsed),
     )
-    drift = F.when(F.count(second) >= MIN_DRIFT_SECONDS, slope).otherwise(0.0)
-    return (
-        labelled.unionByName(ends_by_step, allowMissingColumns=True)
-        .groupBy(*_SYMBOL, "start_micro")
-        .agg(
-            F.max("last").alias("end_micro"),
-            F.sum(weight).alias("negative_count"),
-            (mean(offset) - drift * mean(elapsed)).alias("step_micro"),
-            drift.alias("drift_micro_per_second"),
-        )
-        .where(F.col("negative_count") >= MIN_EVIDENCE)
+    lasts = F.least(F.count(offset), F.max(elapsed) - F.min(elapsed) + 1)
+    drift = F.when(lasts >= MIN_DRIFT_SECONDS, slope).otherwise(0.0)
+    return [
+        F.max("last").alias("end_micro"),
+        F.sum(weight).alias("negative_count"),
+        (mean(offset) - drift * mean(elapsed)).alias("step_micro"),
+        drift.alias("drift_micro_per_second"),
+    ]
+
+
+def _pooled(evidence: DataFrame) -> DataFrame:
+    """The stretches that are part of a segment, with their bounds and its strongest as ``link``.
+
+    Each stretch marks the cells of time and offset that it comes near, and follows the strongest
+    believable stretch in any of them. Links only ever lead to more evidence, so a haze of glitches
+    cannot weld two segments together.
+    """
+    start, end, step = F.col("start_micro"), F.col("end_micro"), F.col("step_micro")
+    final = step + F.col("drift_micro_per_second") * (end - start) / SECOND
+    low, height = F.least(step, final).cast("long"), F.abs(final - step).cast("long")
+    cells = stage(
+        evidence.groupBy(*_STRETCH)
+        .agg(*_fit(start))
+        .withColumn("id", F.struct("negative_count", "start_micro", "end_micro", "symbol"))
+        .withColumn("when", blocks_reached(start, end - start + MAX_PAUSE, MAX_PAUSE))
+        .withColumn("level", blocks_reached(low, height + MIN_STEP // 2, MIN_STEP // 2))
     )
+    cell = ["exchange", "when", "level"]
+    believable = cells.where(F.col("negative_count") >= MIN_EVIDENCE)
+    links = (
+        cells.join(believable.groupBy(*cell).agg(F.max("id").alias("link")), cell)
+        .groupBy(F.col("exchange").alias("scope"), "id")
+        .agg(F.max("link").alias("link"))
+    )
+    return follow_links(links).select(F.col("scope").alias("exchange"), "id.*", "link")
+
+
+def _segments(floors: DataFrame, usual_floors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments, each fitted to the evidence of all its symbols, and their stretches."""
+    evidence = stage(_evidence(floors, usual_floors))
+    stretches = _pooled(evidence)
+    openings = stretches.groupBy(*_SEGMENT).agg(
+        F.min("start_micro").alias("opening"), F.count_distinct("symbol").alias("symbol_count")
+    )
+    segments = (
+        evidence.join(stretches.select(*_STRETCH, "link"), _STRETCH)
+        .join(openings, _SEGMENT)
+        .groupBy(*openings.columns)
+        .agg(*_fit(F.col("opening")))
+    )
+    return segments, stretches.select(*_STRETCH, "end_micro", "link")
 
 
 def find_segments(ticks: DataFrame) -> DataFrame:
-    """The periods in which a symbol's extraction clock was behind, with their step and drift."""
+    """The periods in which an extraction clock was behind, with their step and drift.
+
+    ``symbol`` is the one with the most evidence, among the ``symbol_count`` that stepped together.
+    """
     floors = stage(_floors(ticks))
-    return _segments(floors, _usual_floors(floors))
+    segments, _ = _segments(floors, _usual_floors(floors))
+    return segments.select(
+        "exchange",
+        "link.symbol",
+        "symbol_count",
+        F.col("opening").alias("start_micro"),
+        *["end_micro", "negative_count", "step_micro", "drift_micro_per_second"],
+    )
 
 
 def correct_extraction(ticks: DataFrame) -> DataFrame:
     """Every tick with its corrected extraction time and lag, and the reason for the correction.
 
     ``skew`` is ``segment``, ``glitch`` or ``none``, and null for a tick that was not extracted.
-    Within a segment all ticks move, also those whose lag looked positive. No lag stays negative.
+    Within its stretch of a segment all of a symbol's ticks move, also those whose lag looked
+    positive. No lag stays negative.
     """
     floors = stage(_floors(ticks))
     usual_floors = pin(_usual_floors(floors))
     start, end, received = F.col("start_micro"), F.col("end_micro"), F.col(RECEPTION)
-    described = F.struct(start, end, "step_micro", "drift_micro_per_second")
-    # A minute meets at most sixty segments of a symbol, so a tick is compared with no more.
+    described = F.struct(start, end, "opening", "step_micro", "drift_micro_per_second")
+    segments, stretches = _segments(floors, usual_floors)
+    # A minute meets at most sixty stretches of a symbol, so a tick is compared with no more.
     by_minute = (
-        _segments(floors, usual_floors)
+        stretches.join(segments.drop("end_micro"), _SEGMENT)
         .withColumn("minute", blocks_reached(start, end - start, MINUTE))
         .groupBy(*_SYMBOL, "minute")
         .agg(F.collect_list(described).alias("near"))
     )
     covering = F.filter("near", lambda near: received.between(near.start_micro, near.end_micro))
     segment, lag = F.col("segment"), raw_lag()
-    drifted = segment.drift_micro_per_second * (received - segment.start_micro) / SECOND
+    drifted = segment.drift_micro_per_second * (received - segment.opening) / SECOND
     skew = (
         F.when(lag.isNull(), None)
         .when(segment.isNotNull(), "segment")

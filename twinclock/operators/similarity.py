@@ -17,23 +17,35 @@ def _standing(shared: Column, size: Column, other_size: Column, other: Column) -
     return F.struct((-shared / (size + other_size - shared)).alias("rank"), other.alias("other"))
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per set and item.
+def _digest(member: str) -> Column:
+    """Aggregate: 128 bits that identify a set of distinct members, in whatever order they come."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in "ab"])
+
+
+def _weighted(members: DataFrame) -> DataFrame:
+    """Merge the items that lie in exactly the same sets, with their number as ``weight``."""
+    holders = members.groupBy("scope", "item").agg(_digest("id").alias("holders"))
+    merged = holders.groupBy("scope", "holders").agg(
+        F.min("item").alias("item"), F.count("*").alias("weight")
+    )
+    return members.join(merged.drop("holders"), ["scope", "item"])
+
+
+def _postings(items: DataFrame) -> DataFrame:
+    """One row per set and shared item.
 
     Among the item's sets, ordered by size and id, ``leader`` is the first and ``peer`` the one
-    before this. ``remaining`` counts this item and the set's more common ones.
+    before this. ``remaining`` is the weight of this item and the set's more common ones.
     """
     entry = F.struct("size", "id")
-    items = sets.select(
-        *_SET, "has_twin", F.size("items").alias("size"), F.explode("items").alias("item")
-    )
     listed = ordered_groups(items, ["scope", "item"], ["size", "id"])
-    commonest_first = Window.partitionBy(*_SET).orderBy(F.desc("frequency"), "item")
-    return (
-        listed.scan(frequency=total(F.lit(1)), leader=running(F.min, entry), peer=previous(entry))
-        .rows.where(F.col("frequency") > 1)
-        .withColumn("remaining", F.row_number().over(commonest_first))
+    shared = stage(
+        listed.scan(rarity=total(F.lit(-1)), leader=running(F.min, entry), peer=previous(entry))
+        .where(F.col("rarity") < -1)
+        .rows
     )
+    commonest_first = ordered_groups(shared, _SET, ["rarity", "item"])
+    return commonest_first.scan(remaining=running(F.sum, F.col("weight"))).rows
 
 
 def _guesses(postings: DataFrame) -> DataFrame:
@@ -89,38 +101,43 @@ def _challengers(postings: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    others = sets.select("scope", F.col("id").alias("other"), F.col("items").alias("other_items"))
-    shared = F.size(F.array_intersect("items", "other_items"))
-    standing = _standing(shared, F.size("items"), F.size("other_items"), F.col("other"))
-    measured = pairs.join(sets, _SET).join(others, ["scope", "other"])
-    return measured.select(*_SET, standing.alias("best"))
+def _measure(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    others = postings.select(*_SET, "item", "size").toDF("scope", "other", "item", "other_size")
+    standing = _standing(F.sum("weight"), F.col("size"), F.col("other_size"), F.col("other"))
+    return (
+        pairs.join(postings, _SET)
+        .join(others, ["scope", "item", "other"])
+        .groupBy(*_SET, "size", "other", "other_size")
+        .agg(standing.alias("best"))
+        .select(*_SET, "best")
+    )
 
 
-def link_most_similar(sets: DataFrame) -> DataFrame:
-    """Add ``link``: the id of the set's exact nearest neighbour by Jaccard similarity.
+def link_most_similar(members: DataFrame) -> DataFrame:
+    """Each set's ``size`` and ``link``: its exact nearest neighbour by Jaccard similarity.
 
-    ``sets`` has the columns ``scope``, ``id`` and ``items``, a sorted array of distinct values.
-    Neighbours are sought within a scope and ties go to the smaller id. A set that shares nothing
-    links to itself, and identical sets all link to the first of them.
+    ``members`` has distinct rows of ``scope``, a set's ``id`` and an ``item``; no set is ever held
+    in one row. Neighbours are sought within a scope and ties go to the smaller id. A set that
+    shares nothing links to itself, and identical sets all link to the first of them.
 
-    Not all pairs are compared. Identical sets are collapsed, a few cheap guesses give every set a
-    neighbour to beat, and only sets that could beat it are measured. This is prefix and position
-    filtering as in Xiao et al., "Top-k Set Similarity Joins", ICDE 2009.
+    Not all pairs are compared. Identical sets and items are collapsed, a few cheap guesses give
+    every set a neighbour to beat, and only sets that could beat it are measured. This is prefix and
+    position filtering as in Xiao et al., "Top-k Set Similarity Joins", ICDE 2009.
     """
-    distinct = stage(
-        sets.groupBy("scope", "items").agg(
-            F.min("id").alias("id"), (F.count("*") > 1).alias("has_twin")
-        )
+    items = stage(_weighted(members))
+    described = F.sum("weight").alias("size"), _digest("item").alias("digest")
+    sets = stage(items.groupBy(*_SET).agg(*described))
+    distinct = sets.groupBy("scope", "size", "digest").agg(
+        F.min("id").alias("id"), (F.count("*") > 1).alias("has_twin")
     )
-    postings = stage(_postings(distinct))
+    postings = stage(_postings(items.join(distinct.drop("digest"), _SET)))
     best_of = F.min("best").alias("best")
-    guessed = pin(_measure(_guesses(postings), distinct).groupBy(*_SET).agg(best_of))
-    challengers = _measure(_challengers(postings, guessed), distinct)
+    guessed = pin(_measure(_guesses(postings), postings).groupBy(*_SET).agg(best_of))
+    challengers = _measure(_challengers(postings, guessed), postings)
     nearest = challengers.unionByName(guessed).groupBy(*_SET).agg(best_of)
     link = F.coalesce(F.when(~F.col("has_twin"), F.col("best.other")), "id")
-    links = distinct.join(nearest, _SET, "left").select("scope", "items", link.alias("link"))
-    return sets.join(links, ["scope", "items"])
+    links = distinct.join(nearest, _SET, "left").select("scope", "digest", link.alias("link"))
+    return sets.join(links, ["scope", "digest"]).drop("digest")
 
 
 def follow_links(links: DataFrame) -> DataFrame:
