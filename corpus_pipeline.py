@@ -34,14 +34,22 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Texts without words are in no group."""
-    return _selected(docs, lambda rows: group_near_duplicates(rows).where("kept"))
+    """Keep the least id of each group of near copies, once. Texts without words are in no group."""
+
+    def first_of_each_group(rows: DataFrame) -> DataFrame:
+        kept = group_near_duplicates(rows).where("kept")
+        # Where ids are a key, as they mostly are, the texts need not be shuffled once more.
+        has_key = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+        return kept if has_key else kept.dropDuplicates(["doc_id", "text"])
+
+    return _selected(docs, first_of_each_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark. Null and empty texts hold none."""
     benchmark = jobs.read_table(spark, sf_dir, "benchmark")
-    return _selected(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
+    is_clean = ~F.col("contaminated")
+    return _selected(docs, lambda rows: find_contamination(rows, benchmark).where(is_clean))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
