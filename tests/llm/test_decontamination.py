@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import combinations
+from operator import ne
 
 import pytest
 
@@ -20,7 +21,7 @@ def overlaps_of(text: str, items: dict[int, list[str]]) -> list[tuple]:
             covered = {
                 start + at
                 for start in range(max(shift, 0), min(shift + len(item), len(tokens)) - window + 1)
-                if sum(tokens[start + i] != item[start + i - shift] for i in range(window)) <= allowed
+                if sum(map(ne, tokens[start : start + window], item[start - shift :])) <= allowed
                 for at in range(window)
             }
             starts = sorted(at for at in covered if at - 1 not in covered)
@@ -41,7 +42,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, either_scale):
     for seed in range(100, 220):
         item = chance.choice(list(items.values()))
         leak = replaced(item, chance.sample(range(40), chance.randrange(10)))
-        texts.append(prose(seed, seed % 3) + leak[seed % 4 // 2 : 45 - seed % 20] + prose(-seed, seed % 5))
+        leak = leak[seed % 4 // 2 : 45 - seed % 20]
+        texts.append(prose(seed, seed % 3) + leak + prose(-seed, seed % 5))
     rows = enumerate(", ".join(words).upper() for words in texts)
     benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], BENCHMARK)
     found = collected(find_contamination(documents(spark, rows), benchmark))
@@ -57,7 +59,8 @@ def test_odd_documents_and_items(spark):
     rows = odd_texts()
     leak, tail = " ".join(prose(-1, 40)), " ".join(prose(-2, 30_000)[-13:])
     items = [(7, leak), (7, leak), (8, leak.upper()), (None, tail), (1, None), (2, ""), (3, "One")]
-    found = collected(find_contamination(documents(spark, rows), spark.createDataFrame(items, BENCHMARK)))
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    found = collected(find_contamination(documents(spark, rows), benchmark))
     assert len(found) == len(rows)
     for row in found:
         text = row["text"] or ""
@@ -68,7 +71,8 @@ def test_odd_documents_and_items(spark):
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, " ".join(prose(1, 20)))], BENCHMARK)
     assert collected(find_contamination(documents(spark, []), benchmark)) == []
-    (row,) = collected(find_contamination(documents(spark, benchmark.collect()), benchmark.limit(0)))
+    docs = documents(spark, benchmark.collect())
+    (row,) = collected(find_contamination(docs, benchmark.limit(0)))
     assert (row["overlaps"], row["contaminated"]) == ([], False)
 
 

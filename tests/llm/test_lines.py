@@ -25,7 +25,8 @@ def levenshtein(a: str, b: str, limit: int) -> int | None:
 
 def mistyped(line: str, chance: random.Random, edits: int) -> str:
     for _ in range(edits):
-        at, (removed, added) = chance.randrange(len(line) + 1), chance.choice([(1, 1), (0, 1), (1, 0)])
+        at = chance.randrange(len(line) + 1)
+        removed, added = chance.choice([(1, 1), (0, 1), (1, 0)])
         line = line[:at] + chance.choice("abé\U0001f600") * added + line[at + removed :]
     return line
 
@@ -47,7 +48,7 @@ def all_links(rows: list[tuple], edits: int) -> tuple[dict, list[tuple]]:
             if words_of(line):
                 first.setdefault(line, (doc_id, line_no))
     pairs = combinations([line for line in first if len(line) >= 20], 2)
-    distances = ((b, a, levenshtein(a, b, edits)) for a, b in pairs if abs(len(a) - len(b)) <= edits)
+    distances = ((b, a, levenshtein(a, b, edits)) for a, b in pairs)
     return first, [link for link in distances if link[2] is not None]
 
 
@@ -60,7 +61,7 @@ def test_the_band_gives_the_distance_of_the_full_matrix(a, b, limit):
 @pytest.mark.parametrize("edits", [0, 1, 2, 3])
 def test_a_line_probes_a_segment_of_every_shorter_line_within_the_distance(edits):
     def probes(line: str) -> list[tuple]:
-        return [(n, line[start : start + size]) for n, start, size in probe_layout(len(line), edits)]
+        return [(n, line[at : at + size]) for n, at, size in probe_layout(len(line), edits)]
 
     chance = random.Random(edits)
     for _ in range(3000):
@@ -103,7 +104,7 @@ def test_odd_rows_stay_unless_they_repeat_an_earlier_line(spark):
     long = dict(rows)[9009]
     rows += [(9100, f"new\n{long[:70_000]}?{long[70_000:-1]}\nOne\nnew")] * 2
     found = collected(remove_repeated_lines(documents(spark, rows)))
-    expected = [{"doc_id": doc_id, "text": "new" if doc_id == 9100 else text} for doc_id, text in rows]
+    expected = [{"doc_id": own, "text": "new" if own == 9100 else text} for own, text in rows]
     assert tally(found, "doc_id", "text") == tally(expected, "doc_id", "text")
 
 

@@ -15,7 +15,8 @@ WEIGHTS = {"lang": {"en": 3, "xx": 0}, "source": {"a": 2, "b": 0.5}}
 
 
 def leaves(spark, supplies: dict[tuple, int]):
-    return documents(spark, [(n, "w " * size, *path) for n, (path, size) in enumerate(supplies.items())])
+    rows = [(n, "w " * size, *path) for n, (path, size) in enumerate(supplies.items())]
+    return documents(spark, rows)
 
 
 def poured(budget: Fraction, supplies: dict[tuple, int], depth: int = 0) -> dict[tuple, Fraction]:
@@ -66,10 +67,8 @@ def test_quotas_are_the_exact_ones_rounded_and_lose_no_token(spark, overlapped,
 
 def test_each_leaf_takes_whole_epochs_and_a_prefix_of_the_next(spark, either_scale):
     chance = random.Random(1)
-    rows = [
-        (n, "w " * chance.randrange(30), *chance.choice([("en", "b")] * 9 + [("en", "a"), (None, None)]))
-        for n in range(600)
-    ]
+    paths = [("en", "b")] * 9 + [("en", "a"), (None, None)]
+    rows = [(n, "w " * chance.randrange(30), *chance.choice(paths)) for n in range(600)]
     docs, mixture = documents(spark, rows), Mixture(WEIGHTS, share=0.4, max_epochs=3, seed=7)
     size = F.size(F.split("text", " ")).cast("long") - 1
     ranks = F.array(*[mixture.rank(F.lit(epoch).cast("long"), size) for epoch in range(3)])

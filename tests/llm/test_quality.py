@@ -17,7 +17,8 @@ def measures(text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(*[words[at:] for at in range(8)]))
     counts = Counter(windows)
-    repeated = {start + at for start, own in enumerate(windows) if counts[own] > 1 for at in range(8)}
+    starts = [start for start, own in enumerate(windows) if counts[own] > 1]
+    repeated = {start + at for start in starts for at in range(8)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -17,7 +17,9 @@ from tests.llm.corpus import collected, documents, odd_texts, plan_of
 from twinclock.llm.jobs import secret_scan
 from twinclock.llm.secrets import CLASSES, find_secrets, peak_entropy
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 RANDOM_KEY = "q7Zp2LmX9vRt4KbW8nYc3HdJ6sFg"
 
 
@@ -82,7 +84,8 @@ def test_the_allow_list_suppresses_harmless_strings_but_never_a_shape(spark):
         f"sha256-{RANDOM_KEY}",
     ]
     shaped = "password=example 31415926535897932384626433832795"
-    rows = enumerate([" ".join(harmless), f"key {RANDOM_KEY}.", shaped, "aB" * 50_000])
+    long = f"{'aB' * 50_000} {'wordWord' * 50_000}"
+    rows = enumerate([" ".join(harmless), f"key {RANDOM_KEY}.", shaped, long])
     found = collected(find_secrets(documents(spark, rows)))
     kinds = [[span["kind"] for span in row["secrets"]] for row in found]
     assert kinds == [[], ["entropy_base64"], ["assign", "hex"], []]

@@ -26,7 +26,7 @@ def test_the_curve_visits_every_cell_once_in_steps_of_one(spark, dimensions, bit
 def test_shards_are_even_gapless_runs_of_the_curve(spark, count):
     chance = random.Random(count)
     crowd = [(n, "same", "en", "hot") for n in range(400)]
-    mixed = [(n, "x" * chance.randrange(99), chance.choice("éab"), f"s{n % 7}") for n in range(400, 999)]
+    mixed = [(n, "x" * (n % 99), chance.choice("éab"), f"s{n % 7}") for n in range(400, 999)]
     rows = (odd_texts() + crowd + mixed)[:count]
     found = collected(assign_shards(documents(spark, rows), DIMENSIONS, shards=8))
     assert tally(found, "doc_id", "text") == Counter(row[:2] for row in rows)

@@ -78,7 +78,8 @@ def test_a_window_that_the_first_holder_of_its_anchor_lacks_is_still_found(spark
         for seed in range(10 + at * 4, 14 + at * 4)
     ]
     rows = [*others, (1000, " ".join(words)), (1001, "kept\n\n" + " ".join(words) + "\ttoo")]
-    found = {row["doc_id"]: row for row in collected(remove_repeated_passages(documents(spark, rows)))}
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    found = {row["doc_id"]: row for row in collected(cleaned)}
     assert [doc_id for doc_id, row in found.items() if row["removed_spans"]] == [1001]
     assert found[1001]["text"] == "kept\n\ntoo"
 
@@ -88,10 +89,13 @@ def test_no_documents_give_no_rows(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("ab", max_size=9), max_size=5), st.text("abc", max_size=14), st.integers(0, 5))
+@given(
+    st.lists(st.text("ab", max_size=9), max_size=5), st.text("abc", max_size=14), st.integers(0, 5)
+)
 def test_matching_statistics_are_the_longest_matches_in_earlier_passages(passages, text, doc_id):
     def longest(end: int) -> int:
-        known = [n for n in range(end + 1) if any(text[end - n : end] in p for p in passages[:doc_id])]
+        earlier = "|".join(passages[:doc_id])
+        known = [n for n in range(end + 1) if text[end - n : end] in earlier]
         return max(known, default=0)
 
     found = matching_statistics(build_automaton(enumerate(passages)), text, doc_id)

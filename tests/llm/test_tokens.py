@@ -12,6 +12,8 @@ from tests.llm.corpus import collected, documents, odd_texts
 from twinclock.llm.jobs import TOKENIZER, read_table, token_counts
 from twinclock.llm.tokens import TokenCounter, count_pieces, count_tokens
 
+FRAGMENTS = [" ", " " * 17, "▁", "the", "ing", "<s>", "="]
+
 
 @pytest.fixture(scope="module")
 def model_file() -> str:
@@ -38,7 +40,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.text(max_size=6) | st.sampled_from([" ", " " * 17, "▁", "the", "ing", "<s>", "="])))
+@given(st.lists(st.text(max_size=6) | st.sampled_from(FRAGMENTS)))
 def test_any_text_is_counted_as_the_library_encodes_it(counter, encode, parts):
     assert counter.count("".join(parts)) == len(encode("".join(parts)))
 

@@ -90,7 +90,8 @@ def test_a_search_unpacks_the_directory_and_one_block(archive, monkeypatch):
     unpacked, unpack = [], capture_index._unpacked
     monkeypatch.setattr(capture_index, "_unpacked", lambda data: unpacked.append(1) or unpack(data))
     parts, key = list(Path(archive, "index").glob("*.cdx.gz")), "com,example,s7)/7"
-    found = [row for part in parts for row in search_part(str(part.parent), part.name, [(key, key + "\0")])]
+    folder, ranges = f"{archive}/index", [(key, key + "\0")]
+    found = [row for part in parts for row in search_part(folder, part.name, ranges)]
     assert [row[1] for row in found] == [7]
     assert len(parts) > 1 and len(unpacked) == len(parts) + 1
 

@@ -51,17 +51,15 @@ def _tokens() -> Column:
 
 
 def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Replace ``tokens`` by one row for each position ``at`` and each ``seed`` that starts there."""
+    """Replace ``tokens`` by a row for each position ``at`` and ``seed`` that starts there."""
     tokens, at = F.col("tokens"), F.col("at")
-    seeds = [
-        F.when(
-            at + len(mask) <= F.size(tokens),
-            F.xxhash64(F.lit(number), *[tokens[at + i] for i, bit in enumerate(mask) if bit == "1"]),
-        )
-        for number, mask in enumerate(masks)
-    ]
+
+    def seed(mask: str) -> Column:
+        heeded = [tokens[at + offset] for offset, bit in enumerate(mask) if bit == "1"]
+        return F.when(at + len(mask) <= F.size(tokens), F.xxhash64(F.lit(int(mask, 2)), *heeded))
+
     placed = rows.withColumn("at", F.explode(indices(F.size(tokens))))
-    seeded = placed.withColumn("seed", F.explode(F.array(*seeds)))
+    seeded = placed.withColumn("seed", F.explode(F.array(*map(seed, masks))))
     return seeded.where(F.col("seed").isNotNull()).drop("tokens")
 
 
@@ -118,7 +116,7 @@ def _verified(tokens: Column, alignment: Column, overlap: Overlap) -> Column:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Add ``overlaps``, an ordered array of ``start``, ``end`` and ``item_id``, and ``contaminated``.
+    """Add ``contaminated`` and ``overlaps``, an ordered array of ``start``, ``end``, ``item_id``.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Tokens are lower-cased runs of letters and
     digits, so case, punctuation and spacing hide nothing. Spans count tokens from zero and their

@@ -75,7 +75,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     secrets, shapes = F.col("secrets"), [shape.kind for shape in SHAPES]
 
     def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
     def of_kinds(*kinds: str) -> Column:
@@ -91,7 +91,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens. The tokenizer is looked for in $TOKENIZER_DIR by default."""
+    """Each document's bytes and tokens, by default with the tokenizer in $TOKENIZER_DIR."""
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return count_tokens(read_table(spark, data_dir, "documents"), model_file).select(
         "doc_id",

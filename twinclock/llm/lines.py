@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from twinclock.llm.expressions import let, or_empty
+from twinclock.llm.expressions import indices, let, or_empty
 from twinclock.llm.frames import (
     DOCUMENT,
     annotate,
@@ -231,7 +231,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20)
 
     def columns(found: Column) -> dict[str, Column]:
         def without_removed(own: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), found["removed"]["line_no"])
+            kept = F.array_except(indices(F.size(own)), found["removed"]["line_no"])
             return F.array_join(F.transform(kept, lambda line_no: own[line_no]), "\n")
 
         rewritten = let(F.split("text", "\n"), without_removed)

@@ -41,8 +41,8 @@ def _buckets(text: Column, count: int) -> Column:
 
     def with_bigrams(tokens: Column) -> Column:
         return F.concat(
-            F.transform(tokens, lambda token: F.pmod(token, count)),
-            F.transform(tokens, lambda token, i: F.pmod(F.hash(token, F.get(tokens, i + 1)), count)),
+            F.transform(tokens, lambda own: F.pmod(own, count)),
+            F.transform(tokens, lambda own, i: F.pmod(F.hash(own, F.get(tokens, i + 1)), count)),
         )
 
     return let(F.transform(matches(text, TOKEN), lambda token: F.hash(token)), with_bigrams)

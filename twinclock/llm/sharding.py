@@ -104,7 +104,7 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
         return F.aggregate(
             _bits_from_top(bits),
             F.lit(0),
-            lambda cell, bit: F.when(bounds[cell + bit] <= values[axis], cell + bit).otherwise(cell),
+            lambda low, bit: F.when(bounds[low + bit] <= values[axis], low + bit).otherwise(low),
         )
 
     return [search(axis) for axis in range(len(dimensions))]

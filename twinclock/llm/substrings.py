@@ -73,7 +73,7 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def _routes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Each document's shared ``anchors`` with their ``routes``: twice the shard, +1 for readers."""
+    """Arrays of each document's shared anchors and routes: twice the shard, plus 1 for readers."""
 
     def anchors_of(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
@@ -103,7 +103,7 @@ def _routes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
         held.join(shared, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("anchor", route.alias("route"))).alias("found"))
-        .select("doc_id", F.col("found.anchor").alias("anchors"), F.col("found.route").alias("routes"))
+        .select("doc_id", "found.anchor", "found.route")
     )
 
 

@@ -66,7 +66,7 @@ def _digest(payload: bytes) -> str:
 def format_record(
     page_id: int | None, url: str | None, payload: bytes, date: str, original: Mapping | None = None
 ) -> bytes:
-    """A response record, or a revisit record if the ``page_id`` and ``url`` of an original are given.
+    """A response record, or a revisit if the ``page_id`` and ``url`` of an original are given.
 
     A revisit keeps the HTTP header, and with it the length of the payload that it leaves out.
     """
