@@ -42,9 +42,9 @@ def _return(side: str) -> Column:
 def realized(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Both exchanges' realized variances with their covariance and correlation, under each clock.
 
-    Between two consecutive instants, each exchange is within one return: the next one to end. And
-    any two returns that overlap share exactly one such stretch. So one sweep forwards finds the
-    returns and one backwards pairs them, without a join however long a return lasts.
+    Once both series have begun, each is within one return between two consecutive instants: the
+    next one to end. And any two returns that overlap share exactly one such stretch. So a sweep
+    forwards finds the returns and one backwards pairs them, with no join however long they last.
     """
     forwards = (
         ordered_groups(stage(_instants(ticks, settings)), _SERIES, ["at"], bucket=MINUTE)
@@ -52,19 +52,22 @@ def realized(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .scan(**{f"{side}_before": previous(F.col(f"{side}_now")) for side in _SIDES})
     )
     returns = forwards.rows.select(
-        *_SERIES, (-F.col("at")).alias("back"), *[_return(side).alias(side) for side in _SIDES]
+        *_SERIES,
+        (-F.col("at")).alias("back"),
+        (F.col("binance_before").isNotNull() & F.col("kucoin_before").isNotNull()).alias("begun"),
+        *[_return(side).alias(side) for side in _SIDES],
     )
     backwards = ordered_groups(stage(returns), _SERIES, ["back"], bucket=MINUTE).scan(
         **{f"{side}_next": latest(F.col(side)) for side in _SIDES}
     )
-    product = F.coalesce(F.col("binance_next") * F.col("kucoin_next"), F.lit(0.0))
+    product = F.when(F.col("begun"), F.col("binance_next") * F.col("kucoin_next"))
     spread = F.sqrt(F.col("binance_variance") * F.col("kucoin_variance"))
     return (
         backwards.rows.groupBy(*_SERIES)
         .agg(
             *[F.count(side).alias(f"{side}_return_count") for side in _SIDES],
             *[F.sum(F.col(side) * F.col(side)).alias(f"{side}_variance") for side in _SIDES],
-            F.sum(product).alias("covariance"),
+            F.coalesce(F.sum(product), F.lit(0.0)).alias("covariance"),
         )
         .where("binance_return_count > 0 AND kucoin_return_count > 0")
         .withColumn("correlation", F.try_divide("covariance", spread))
