@@ -137,8 +137,11 @@ def distortion_autocorrelation(
     It measures persistence without depending on how runs are defined.
     """
     analysis = Analysis(spark, data_dir, **options)
-    feeds = map(analysis.rows, (catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING))
-    return persistence.autocorrelation(union_all(map(persistence.distortion_pairs, feeds)))
+    pairs = [
+        persistence.distortion_pairs(analysis.rows(timing), crowd=analysis.crowded_minutes(timing))
+        for timing in (catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING)
+    ]
+    return persistence.autocorrelation(union_all(pairs))
 
 
 def episode_overlaps(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -7,7 +7,7 @@ from twinclock.columns import BINANCE, KUCOIN, STREAM
 from twinclock.functions.statistics import correlation
 from twinclock.functions.ticks import instrument
 from twinclock.operators.intervals import overlap_join
-from twinclock.operators.ordered import ordered_groups
+from twinclock.operators.ordered import Crowd, ordered_groups
 from twinclock.plans.summaries import is_persistent
 from twinclock.plans.timing import ARRIVAL_ORDER, STREAM_MINUTE, VALID
 from twinclock.settings import DEFAULTS, MINUTE, Settings
@@ -55,11 +55,12 @@ def longest(episodes: DataFrame, places: int = 3) -> DataFrame:
     ).where(F.col("place") <= places)
 
 
-def distortion_pairs(timing: DataFrame, steps: int = 10) -> DataFrame:
+def distortion_pairs(timing: DataFrame, steps: int = 10, crowd: Crowd | None = None) -> DataFrame:
     """Each valid distortion of one feed, with those 1 to ``steps`` places earlier in its minute."""
-    minutes = ordered_groups(timing, STREAM_MINUTE, ARRIVAL_ORDER).where(F.col("d_status") == VALID)
+    minutes = ordered_groups(timing, STREAM_MINUTE, ARRIVAL_ORDER, crowd=crowd)
     return (
-        minutes.with_history("history", "d_micro", steps)
+        minutes.where(F.col("d_status") == VALID)
+        .with_history("history", "d_micro", steps)
         .select(
             "exchange",
             "name",
