@@ -22,6 +22,7 @@ from twinclock.sources.scratch import (
     pin,
     scratch_folder,
     stage,
+    stage_outcome,
     staging_scope,
 )
 from twinclock.sources.tables import Layout, Table
@@ -205,6 +206,17 @@ def test_a_scope_frees_what_was_staged_in_it_and_nothing_else(spark):
     assert [file.exists() for file in (before, inside, staged_file())] == [True, False, True]
 
 
+def test_an_outcome_outlives_the_scratch_data_that_led_to_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(stage(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert stage_outcome(spark, compute).count() == 2
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,11 +46,13 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def _written(rows: DataFrame) -> tuple[DataFrame, str]:
-    spark = rows.sparkSession
-    path = f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+def _fresh_path(spark: SparkSession) -> str:
+    return f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), path
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -59,7 +61,14 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage of a result that is read several times. Parquet is used in preference
     to ``checkpoint()`` because readers can prune its columns and the planner learns its size.
     """
-    return _written(rows)[0]
+    return _written(rows, _fresh_path(rows.sparkSession))
+
+
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of a computation, and free whatever that staged on its way."""
+    path = _fresh_path(spark)
+    with staging_scope(spark):
+        return _written(compute(), path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -70,6 +79,7 @@ def pin(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     max_bytes = int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
     max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    staged, path = _written(rows)
+    path = _fresh_path(spark)
+    staged = _written(rows, path)
     small = Folder(spark, path).size() <= max_bytes and staged.count() <= max_rows
     return F.broadcast(staged) if small else staged
