@@ -52,6 +52,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return scratch.stage(rows)
 
 
+def stage_outcome(compute: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """Stage ``compute(rows, *arguments)``, and free all scratch space that it took."""
+    with _freeing_shuffles(rows.sparkSession):
+        return scratch.stage_outcome(rows.sparkSession, lambda: compute(rows, *arguments))
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Like ``stage``, with a broadcast hint if the table is measured to be small."""
     with _freeing_shuffles(rows.sparkSession):

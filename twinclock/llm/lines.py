@@ -23,6 +23,7 @@ from twinclock.llm.frames import (
     map_rows,
     pin,
     stage,
+    stage_outcome,
     tiled_join,
     utf8,
 )
@@ -196,21 +197,9 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> Data
     )
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Take out of each ``text`` the lines that repeat an earlier one, and add ``removed_lines``.
-
-    Lines end at "\\n" and are ordered by ``doc_id`` and position. A line goes if an earlier one is
-    equal to it, or lies within ``edits`` character edits while both have ``min_length`` characters
-    or more. Lines are judged on the input, not on what is left. ``removed_lines`` gives each one's
-    ``line_no``, whether it is an ``exact`` repeat, and the ``origin``: the first document with an
-    equal or similar line.
-
-    Blank lines stay, a null text stays null, and documents without an id take no part. A repeated
-    row is not earlier than itself; different texts under one id are ordered by their hashes.
-    """
-    named = _comparable(docs, edits, min_length)
-    lines = stage(_distinct_lines(named, edits, min_length))
-    echoes = _links(named, lines, edits).groupBy(F.col("later.digest").alias("digest"))
+def _removals(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
+    lines = stage(_distinct_lines(docs, edits, min_length))
+    echoes = _links(docs, lines, edits).groupBy(F.col("later.digest").alias("digest"))
     echoes = stage(echoes.agg(F.min("earlier.doc_id").alias("origin")))
     repeated = stage(
         lines.join(echoes, "digest", "left")
@@ -221,14 +210,30 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20)
     removal = F.struct(
         "line_no", exact.alias("exact"), F.coalesce("origin", "first.doc_id").alias("origin")
     )
-    removals = stage(
-        _occurrences(named)
+    return (
+        _occurrences(docs)
         .join(repeated, "digest")
         .where(exact | F.col("origin").isNotNull())
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
     )
 
+
+def remove_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
+    """Take out of each ``text`` the lines that repeat an earlier one, and add ``removed_lines``.
+
+    Lines end at "\\n" and are ordered by ``doc_id`` and position. A line goes if an earlier one is
+    equal to it, or lies within ``edits`` character edits while both have ``min_length`` characters
+    or more. Lines are judged on the input, not on what is left. ``removed_lines`` gives each one's
+    ``line_no``, whether it is an ``exact`` repeat, and the ``origin``: the first document with an
+    equal or similar line.
+
+    Blank lines stay, a null text stays null, and documents without an id take no part. A repeated
+    row is not earlier than itself; different texts under one id are ordered by their hashes.
+    """
+    named = _comparable(docs, edits, min_length)
+    removals = stage_outcome(_removals, named, edits, min_length)
+
     def columns(found: Column) -> dict[str, Column]:
         def without_removed(own: Column) -> Column:
             kept = F.array_except(indices(F.size(own)), found["removed"]["line_no"])

@@ -23,6 +23,7 @@ from twinclock.llm.frames import (
     map_rows,
     pin,
     stage,
+    stage_outcome,
     utf8,
 )
 from twinclock.llm.hashing import gram_hashes
@@ -142,6 +143,23 @@ def _components(
     return group_similar(entries, sets, percent)
 
 
+def _memberships(texts: DataFrame, shingle: int, percent: int, banding: Banding) -> DataFrame:
+    """Each document's ``size`` and, if its set is a node, its ``component_id``."""
+    sketches = stage(_sketches(texts, shingle, percent, banding))
+    nodes = stage(
+        sketches.where("size > 0 AND doc_id IS NOT NULL")
+        .groupBy("digest")
+        .agg(F.min(F.struct(*DOCUMENT, "halves")).alias("first"))
+        .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
+    )
+    rooted = nodes.join(_components(texts, nodes, shingle, percent, banding), "node", "left")
+    rooted = stage(rooted.select("digest", "doc_id", F.coalesce("root", "node").alias("root")))
+    names = stage(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    named = rooted.join(names, "root").select("digest", "component_id")
+    documents = sketches.select(*DOCUMENT, "size", "digest").distinct()
+    return documents.join(named, "digest", "left").drop("digest")
+
+
 def group_near_duplicates(
     docs: DataFrame, percent: int = 80, shingle: int = 5, banding: Banding = Banding()
 ) -> DataFrame:
@@ -158,18 +176,7 @@ def group_near_duplicates(
     if not 0 < percent <= 100 or shingle < 1:
         raise ValueError("percent must lie in (0, 100], and a shingle needs a word")
     texts = identified(docs, text=utf8())
-    sketches = stage(_sketches(texts, shingle, percent, banding))
-    nodes = stage(
-        sketches.where("size > 0 AND doc_id IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min(F.struct(*DOCUMENT, "halves")).alias("first"))
-        .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
-    )
-    rooted = nodes.join(_components(texts, nodes, shingle, percent, banding), "node", "left")
-    rooted = stage(rooted.select("digest", "doc_id", F.coalesce("root", "node").alias("root")))
-    names = stage(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = rooted.join(names, "root").select("digest", "component_id")
-    results = sketches.select(*DOCUMENT, "size", "digest").distinct().join(named, "digest", "left")
+    results = stage_outcome(_memberships, texts, shingle, percent, banding)
 
     def columns(found: Column) -> dict[str, Column]:
         doc_id = F.col("doc_id")
@@ -180,4 +187,4 @@ def group_near_duplicates(
             "kept": component.eqNullSafe(doc_id),
         }
 
-    return annotate(docs, results.drop("digest"), identity(), columns)
+    return annotate(docs, results, identity(), columns)

@@ -35,6 +35,7 @@ from twinclock.llm.frames import (
     map_rows,
     pin,
     stage,
+    stage_outcome,
     utf8,
 )
 from twinclock.llm.hashing import gram_hashes
@@ -226,12 +227,13 @@ def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFr
     return findings.where(F.col("fringe").isNull()).select(span).union(repeated.select(span))
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Each document's spans as one ordered array, with those that touch joined."""
+def _removals(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
+    """Each document's repeated spans as one ordered array, with those that touch joined."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.distinct()
+        _repeated_spans(texts, window, sharding)
+        .distinct()
         .withColumn("opens", F.col("start") > reach)
         .withColumn("island", F.count_if("opens").over(in_order))
         .groupBy(*DOCUMENT, "island")
@@ -269,7 +271,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window needs a word")
     texts = identified(docs.where(F.col("doc_id").isNotNull()), text=utf8())
-    removals = stage(_merged(_repeated_spans(texts, window, sharding)))
+    removals = stage_outcome(_removals, texts, window, sharding)
 
     def columns(found: Column) -> dict[str, Column]:
         text = F.col("text")
