@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from twinclock.llm.expressions import indices, word_count
 from twinclock.llm.frames import annotate, pin, stage
 
-# The cut through an epoch is narrowed down on ever more bits of the documents' ranks, so that
-# only one in 65,536 of a leaf's documents is ever put in order.
-_IGNORED_BITS = (48, 0)
+# The cut through an epoch is narrowed down on ever more bits of the documents' ranks. A task gets
+# 256 sums of a leaf in each of the first steps, and one in 65,536 of its documents in the last.
+_IGNORED_BITS = (56, 48, 0)
 
 
 @dataclass(frozen=True)
