@@ -64,17 +64,17 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     weight, capacity, budget = F.col("weight"), F.col("capacity"), F.col("budget")
     siblings = Window.partitionBy("parent").orderBy(capacity / weight, "path")
     so_far = siblings.rowsBetween(Window.unboundedPreceding, 0)
-    onward = siblings.rowsBetween(0, Window.unboundedFollowing)
     everyone = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     left = budget - F.sum(capacity).over(so_far) + capacity
+    onward = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
     exhausted = F.col("exhausted")
     rest = budget - F.sum(F.when(exhausted, capacity).otherwise(0)).over(everyone)
     claims = F.sum(F.when(~exhausted, weight))
     handed_out = F.round(rest * (claims.over(so_far) / claims.over(everyone))).cast("long")
     own = F.col("handed_out") - F.coalesce(F.lag("handed_out").over(siblings), F.lit(0))
     return (
-        nodes.withColumn("exhausted", left * weight / F.sum(weight).over(onward) >= capacity)
+        nodes.withColumn("exhausted", left * weight / onward >= capacity)
         .withColumn("handed_out", handed_out)
         .withColumn("quota", F.when(exhausted, capacity).otherwise(F.least(own, capacity)))
         .select("path", "supply", "quota")
