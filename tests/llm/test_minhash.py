@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import collected, documents, edited, odd_texts, prose, tally, words_of
+from twinclock.llm import set_links
 from twinclock.llm.components import connected_components
 from twinclock.llm.minhash import Banding, group_near_duplicates
 
@@ -61,7 +62,7 @@ def families() -> list[tuple]:
 
 
 @pytest.mark.parametrize("percent, crowded", [(85, 32), (80, 1), (80, 10**6)])
-def test_groups_equal_those_of_all_pairs(spark, overlapped, percent, crowded):
+def test_groups_equal_those_of_all_pairs(spark, overlapped, monkeypatch, percent, crowded):
     def check(percent: int, crowded: int) -> None:
         rows = families() + odd_texts()
         docs, banding = documents(spark, rows), Banding(crowded=crowded)
@@ -70,6 +71,8 @@ def test_groups_equal_those_of_all_pairs(spark, overlapped, percent, crowded):
         assert tally(found, "doc_id", "n_shingles", "component_id", "kept") == expected
         assert 100 < sum(row["kept"] for row in found) < len(rows) - 100
 
+    # So few that the common shingles of one family are ranked partly in tasks, partly by a join.
+    monkeypatch.setattr(set_links, "_COMMON_ITEMS", 135)
     overlapped(check)
 
 

@@ -9,27 +9,64 @@ Two sets link when 100 * intersection >= percent * union. For an overlap o and s
 is (100 + percent) * o >= percent * (m + n), which all bounds here are drawn from.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinclock.llm.components import connected_components
-from twinclock.llm.frames import stage, tiled_join
+from twinclock.llm.frames import map_rows, stage, tiled_join
 
 PARITY_WORDS = 8
 
+_COMMON_ITEMS = 1 << 15
+
+
+def _shared_items(sets: DataFrame) -> DataFrame:
+    """The ``count`` of each item that several sets hold. Tasks count their own sets first."""
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        counts = Counter()
+        for (items,) in rows:
+            counts.update(items)
+            if len(counts) > _COMMON_ITEMS:
+                yield from counts.items()
+                counts.clear()
+        yield from counts.items()
+
+    counts = map_rows(sets.select("items"), count, "list long, count long").groupBy("list")
+    return counts.agg(F.sum("count").alias("count")).where("count > 1")
+
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """List each set under its rarest items: as many as it takes for linked sets to share one.
 
     This is prefix filtering, as in Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", WWW 2008. A set with too many items of its own lands on no list at all.
+    Detection", WWW 2008. A set with too many items of its own lands on no list at all. A fixed
+    number of the commonest items are ranked inside the tasks, so that the text which a very large
+    family has in common is never shuffled member by member.
     """
-    items = sets.select("node", "size", F.explode("items").alias("list"))
-    shared = stage(items.groupBy("list").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "list")
+    shared, commonest_first = stage(_shared_items(sets)), [F.desc("count"), "list"]
+    commonest = shared.orderBy(*commonest_first).limit(_COMMON_ITEMS).toArrow()["list"]
+    ranks = {item: rank for rank, item in enumerate(commonest.to_pylist())}
+
+    def divide(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for node, size, items in rows:
+            common = sorted(ranks.keys() & items, key=ranks.get)
+            skipped = -(-percent * size // 100) - 1
+            others = [item for item in items if item not in ranks]
+            yield node, size, len(common), common[skipped:][::-1], others
+
+    schema = "node long, size long, common long, rarest_common array<long>, others array<long>"
+    divided = stage(map_rows(sets.select("node", "size", "items"), divide, schema))
+    own, common = ["node", "size", "common"], F.col("common")
+    ranked = divided.select(*own, F.posexplode("rarest_common").alias("place", "list"))
+    others = divided.select(*own, F.explode("others").alias("list")).join(shared, "list")
+    among_others = F.row_number().over(Window.partitionBy("node").orderBy(*commonest_first))
     return (
-        items.join(shared, "list")
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        ranked.select("list", *own, (common - F.col("place")).alias("left"))
+        .union(others.select("list", *own, common + among_others))
         .where(100 * F.col("left") >= percent * F.col("size"))
         .select("list", "node", (F.col("size") - F.col("left")).alias("spent"))
     )
