@@ -32,8 +32,8 @@ PLACE = [*DOCUMENT, "line_no"]
 
 # Segment lengths keep this many leading bits, so that lines of similar length share one layout.
 _LENGTH_BITS = 4
-# An edit removes at most two character pairs and adds at most two.
-_FLIPS_PER_EDIT = 4
+# A line's two bitmaps, and how many bits a substitution can flip. Other edits flip one fewer.
+_PARITY = {"characters": 2, "pairs": 4}
 
 
 def banded_distance(a: str, b: str, limit: int) -> int | None:
@@ -89,13 +89,17 @@ def probe_layout(length: int, edits: int) -> list[tuple[int, int, int]]:
     return list(layout)
 
 
-def _pair_parities(text: bytes) -> list[int]:
-    """For each line, a bitmap in which every pair of adjacent characters flips one bit."""
+def _parities(text: bytes) -> Iterator[tuple[int, int]]:
+    """For each line, a bitmap in which every character flips a bit, and one for adjacent pairs.
+
+    They tell most lines that share a segment but lie many edits apart, without their text.
+    """
     framed = f"\n{text.decode(errors='replace')}\n".encode("utf-32-le")
     codes = np.frombuffer(framed, np.uint32)
-    bits = (codes[:-1] * np.uint32(0x85EBCA6B) ^ codes[1:]) * np.uint32(0x9E3779B1) >> 26
+    pairs = (codes[:-1] * np.uint32(0x85EBCA6B) ^ codes[1:]) * np.uint32(0x9E3779B1) >> 26
+    flips = np.int64(1) << np.stack([codes[:-1] & 63, pairs])
     starts = np.flatnonzero(codes[:-1] == ord("\n"))
-    return np.bitwise_xor.reduceat(np.int64(1) << bits, starts).tolist()
+    return zip(*np.bitwise_xor.reduceat(flips, starts, axis=1).tolist())
 
 
 def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
@@ -104,7 +108,7 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         layouts = {length: [] for length in range(min_length)}
         for doc_id, text_hash, text in rows:
-            for line_no, (raw, parity) in enumerate(zip(text.split(b"\n"), _pair_parities(text))):
+            for line_no, (raw, parity) in enumerate(zip(text.split(b"\n"), _parities(text))):
                 if not raw.strip():
                     continue
                 line = raw.decode(errors="replace")
@@ -114,15 +118,15 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
                     xxh3_64_intdigest(line[start : start + size].encode(), number) >> 1
                     for number, start, size in layouts[len(line)]
                 ]
-                yield md5(raw).digest(), doc_id, text_hash, line_no, len(line), parity, probes
+                yield md5(raw).digest(), doc_id, text_hash, line_no, len(line), *parity, probes
 
     described = map_rows(
         identified(docs, text=utf8()),
         describe,
-        "digest binary, doc_id long, text_hash long, line_no int, length int, parity long,"
-        " probes array<long>",
+        "digest binary, doc_id long, text_hash long, line_no int, length int, characters long,"
+        " pairs long, probes array<long>",
     )
-    first = F.min(F.struct(*PLACE, "length", "parity", "probes"))
+    first = F.min(F.struct(*PLACE, "length", *_PARITY, "probes"))
     return (
         described.groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
@@ -138,16 +142,15 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     def keyed(keys: Column) -> DataFrame:
-        return lines.select("length", "line", "parity", F.explode(keys).alias("key"))
+        return lines.select("length", "line", *_PARITY, F.explode(keys).alias("key"))
 
     a, b = F.col("a"), F.col("b")
-    plausible = (
-        (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _FLIPS_PER_EDIT * edits)
-        & (a["length"] - b["length"] <= edits)
-        & (a > b)
-    )
+    longer_by = a["length"] - b["length"]
+    plausible = longer_by.between(0, edits)
+    for bitmap, flips in _PARITY.items():
+        plausible &= F.bit_count(a[bitmap].bitwiseXOR(b[bitmap])) <= flips * edits - longer_by
     index = keyed(F.slice("probes", 1, edits + 1))
-    pairs = tiled_join(keyed(F.col("probes")), index, "key", plausible)
+    pairs = tiled_join(keyed(F.col("probes")), index, "key", plausible & (a > b))
     return pairs.select(a["line"].alias("a_line"), b["line"].alias("b_line")).distinct()
 
 
