@@ -1,33 +1,62 @@
 """Token counts equal the lengths of the tokenizer library's encodings."""
 
 import os
+from base64 import b64decode
+from functools import partial
 from pathlib import Path
 
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
 
 from tests.llm.corpus import collected, documents, odd_texts
 from twinclock.llm.jobs import TOKENIZER, read_table, token_counts
-from twinclock.llm.tokens import TokenCounter, count_pieces, count_tokens
+from twinclock.llm.tokens import (
+    COUNTERS,
+    RANK_FILE_WORD,
+    TokenCounter,
+    count_merges,
+    count_pieces,
+    count_tokens,
+)
 
-FRAGMENTS = [" ", " " * 17, "▁", "the", "ing", "<s>", "="]
+VOCABULARIES = [TOKENIZER, "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken"]
+FRAGMENTS = [" ", " " * 17, "▁", "the", "ing", "<s>", "=", "'ll", "\n", "</w>"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|StartOfText|>"]
 
 
-@pytest.fixture(scope="module")
-def model_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def vocabulary(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def library_encoder(file: Path):
+    if file.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(file)).encode
+    if file.suffix == ".json":
+        return partial(Tokenizer.from_file(str(file)).encode, add_special_tokens=False)
+    entries = map(bytes.split, file.read_bytes().splitlines())
+    ranks = {b64decode(piece): int(rank) for piece, rank in entries}
+    own = tiktoken.Encoding("own", pat_str=RANK_FILE_WORD, mergeable_ranks=ranks, special_tokens={})
+    return own.encode_ordinary
+
+
+@pytest.fixture(scope="module", params=VOCABULARIES)
+def model_file(request) -> Path:
+    return vocabulary(request.param)
 
 
 @pytest.fixture(scope="module")
 def encode(model_file):
-    return SentencePieceProcessor(model_file=model_file).encode
+    return library_encoder(model_file)
 
 
 @pytest.fixture(scope="module")
 def counter(model_file) -> TokenCounter:
-    return TokenCounter(Path(model_file).read_bytes())
+    return COUNTERS[model_file.suffix](model_file.read_bytes())
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():
@@ -39,6 +68,18 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
     assert count_pieces("", letters) == 0
 
 
+def test_a_listed_pair_merges_only_as_it_is_divided():
+    assert count_merges(list("abc"), {"b c": 1, "ab c": 2}, " ") == 1
+    assert count_merges(list("abc"), {"b c": 1, "a bc": 2}, " ") == 2
+
+
+def test_a_vocabulary_of_another_kind_is_refused(spark, tmp_path):
+    for name in ("words.json", "words.txt"):
+        Tokenizer(WordLevel({"?": 0}, unk_token="?")).save(str(tmp_path / name))
+        with pytest.raises(ValueError, match="byte-pair"):
+            count_tokens(documents(spark, []), tmp_path / name)
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.text(max_size=6) | st.sampled_from(FRAGMENTS)))
 def test_any_text_is_counted_as_the_library_encodes_it(counter, encode, parts):
@@ -52,7 +93,8 @@ def test_odd_documents(spark, model_file, encode):
     assert collected(count_tokens(documents(spark, []), model_file)) == []
 
 
-def test_recorded_documents(spark, recorded, encode):
+def test_recorded_documents(spark, recorded):
+    encode = library_encoder(vocabulary(TOKENIZER))
     texts = read_table(spark, recorded, "documents").select("doc_id", "text").collect()
     counts = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
     expected = [(*row, row[2] > 4096) for row in counts]

@@ -1,58 +1,111 @@
-"""Token counts by byte-pair merging, without ever producing token ids."""
+"""Token counts by byte-pair merging, without ever producing token ids.
 
+The formats of vocabularies differ in how a text becomes words of initial symbols, and in what
+ranks a pair. The merging is the same for all of them.
+"""
+
+import json
 import re
-from collections.abc import Iterator, Mapping
+from base64 import b64decode
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
+from itertools import filterfalse, pairwise
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from twinclock.llm.expressions import or_empty
 
 # SentencePiece writes a space as this character.
 SPACE_MARK = "▁"
+# The words of GPT-2 vocabularies. A rank file does not hold its pattern.
+RANK_FILE_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _CACHED_WORDS = 1 << 19
 _LONGEST_CACHED = 64
 _PROBE = "A probe:  naïve tokenizers split\tunbelievably 1234 words, 言葉 and \U0001fae8.\n"
 
 
-def count_pieces(text: str, ranks: Mapping[str, int]) -> int:
-    """The number of tokens that merging leaves of a normalized text.
+def count_merges(symbols: list[str], ranks: Mapping[str, int], joint: str = "") -> int:
+    """Merge symbols in place for as long as some neighbours have a rank, and count the merges.
+
+    The symbols form a linked list, and a heap holds the ranked pairs, lowest rank and then leftmost
+    first. An entry is one number made of rank and place, which compares faster than a tuple. Merges
+    leave stale entries in the heap; they differ from the one that is ``current`` at their place.
 
-    The symbols form a linked list, and a heap holds the adjacent pairs that spell a piece, lowest
-    rank and then leftmost first. A merge leaves stale pairs in the heap; they are known by an end
-    that no longer fits. A character that is no piece stands for one symbol per UTF-8 byte.
+    Args:
+        ranks: positive ranks, each under its two symbols with ``joint`` between them.
     """
-    size = len(text)
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    rank_of = ranks.get
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(text[at : at + 2]))]
-    heapify(heap)
-    merges = 0
+    size, rank_of = len(symbols), ranks.get
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    pairs = map(joint.join, pairwise(symbols))
+    current = [rank and rank * size + at for at, rank in enumerate(map(rank_of, pairs))] + [None]
+    heap, merges = sorted(filter(None, current)), 0
     while heap:
-        _, left, end = heappop(heap)
-        right = following[left]
-        if right < 0 or following[right] != end:
+        entry = heappop(heap)
+        left = entry % size
+        if current[left] != entry:
             continue
         merges += 1
-        following[left], following[right], preceding[end] = end, -1, left
-        before, after = preceding[left], following[end]
-        if before >= 0 and (rank := rank_of(text[before:end])):
-            heappush(heap, (rank, before, end))
-        if end < size and (rank := rank_of(text[left:after])):
-            heappush(heap, (rank, left, after))
-    symbols = size + sum(len(letter.encode()) - 1 for letter in text if letter not in ranks)
-    return symbols - merges
+        before, right = preceding[left], following[left]
+        following[left] = after = following[right]
+        preceding[after] = left
+        symbols[left] = merged = symbols[left] + symbols[right]
+        current[left] = current[right] = current[before] = None
+        if before >= 0 and (rank := rank_of(symbols[before] + joint + merged)):
+            current[before] = entry = rank * size + before
+            heappush(heap, entry)
+        if after < size and (rank := rank_of(merged + joint + symbols[after])):
+            current[left] = entry = rank * size + left
+            heappush(heap, entry)
+    return merges
+
+
+def count_pieces(text: str, ranks: Mapping[str, int]) -> int:
+    """The tokens of a normalized text, where a pair has the rank of the piece that it spells.
+
+    A character that is no piece stands for one symbol per UTF-8 byte.
+    """
+    unknown = "".join(filterfalse(ranks.__contains__, text))
+    symbols = len(text) - len(unknown) + len(unknown.encode())
+    return symbols - count_merges(list(text), ranks)
 
 
 class TokenCounter(dict):
     """Counts the tokens of texts, and remembers the counts of a bounded number of words."""
 
+    def words(self, text: str) -> Iterable[str]:
+        """The parts of a text that no merge reaches across."""
+        raise NotImplementedError
+
+    def count_word(self, word: str) -> int:
+        raise NotImplementedError
+
+    def is_faithful(self) -> bool:
+        """Whether the vocabulary is one that plain merging reproduces."""
+        raise NotImplementedError
+
+    def __missing__(self, word: str) -> int:
+        count = self.count_word(word)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = count
+        return count
+
+    def count(self, text: str) -> int:
+        return sum(map(self.__getitem__, self.words(text)))
+
+
+class PieceCounter(TokenCounter):
+    """For a SentencePiece model with byte fallback. Special strings are ordinary text."""
+
     def __init__(self, model: bytes) -> None:
         self.processor = own = SentencePieceProcessor(model_proto=model)
         scores = {
@@ -67,39 +120,106 @@ class TokenCounter(dict):
         word = f"{SPACE_MARK}*[^{SPACE_MARK}]*"
         self.split = re.compile("(?s).+" if crosses else word).findall
 
-    def __missing__(self, word: str) -> int:
-        count = count_pieces(word, self.ranks)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_CACHED:
-            self[word] = count
-        return count
+    def words(self, text: str) -> list[str]:
+        return self.split(self.processor.normalize(text))
+
+    def count_word(self, word: str) -> int:
+        return count_pieces(word, self.ranks)
+
+    def is_faithful(self) -> bool:
+        probe = _PROBE + "".join(self.ranks)
+        return self.count(probe) == len(self.processor.encode(probe))
+
+
+class MergeListCounter(TokenCounter):
+    """For a ``tokenizers`` file, which ranks pairs by a list. A special string is one token."""
+
+    # No symbol of a file in UTF-8 can hold half a surrogate pair.
+    _JOINT = "\ud800"
+
+    def __init__(self, model: bytes) -> None:
+        self.tokenizer = Tokenizer.from_buffer(model)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        described = json.loads(self.tokenizer.to_str())
+        merges = described["model"].get("merges", ())
+        self.ranks = {self._JOINT.join(pair): rank for rank, pair in enumerate(merges, 1)}
+        self.word_end = described["model"].get("end_of_word_suffix") or ""
+        self.added = {token["content"]: token["normalized"] for token in described["added_tokens"]}
+        self.split_raw, self.split_normalized = self._around_added(False), self._around_added(True)
+
+    def _around_added(self, normalized: bool) -> Callable[[str], list[str]]:
+        own = [token for token, when in self.added.items() if when == normalized]
+        longest_first = "|".join(map(re.escape, sorted(own, key=len, reverse=True)))
+        return re.compile(longest_first or "(?!)").split
+
+    def words(self, text: str) -> list[str]:
+        splitter = self.tokenizer.pre_tokenizer
+        return [text] if splitter is None else [word for word, _ in splitter.pre_tokenize_str(text)]
 
     def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, self.split(self.processor.normalize(text))))
+        """Special strings are cut out, some before and some after normalizing, and count as one."""
+        parts, normalizer = self.split_raw(text), self.tokenizer.normalizer
+        if normalizer is not None:
+            parts = map(normalizer.normalize_str, parts)
+        parts = [own for part in parts for own in self.split_normalized(part)]
+        return len(parts) - 1 + sum(map(super().count, parts))
+
+    def count_word(self, word: str) -> int:
+        symbols = list(word)
+        if symbols:
+            symbols[-1] += self.word_end
+        return len(word) - count_merges(symbols, self.ranks, self._JOINT)
+
+    def is_faithful(self) -> bool:
+        probe = " ".join([_PROBE, *self.added, _PROBE.upper()])
+        encoded = self.tokenizer.encode(probe, add_special_tokens=False)
+        return bool(self.ranks) and self.count(probe) == len(encoded)
+
+
+class RankFileCounter(TokenCounter):
+    """For a ``tiktoken`` file of byte strings and their ranks. It knows no special strings."""
+
+    def __init__(self, model: bytes) -> None:
+        # Latin-1 gives each byte a character of its own.
+        entries = map(bytes.split, model.splitlines())
+        self.ranks = {b64decode(piece).decode("latin-1"): int(rank) + 1 for piece, rank in entries}
+        self.split = regex.compile(RANK_FILE_WORD).findall
+
+    def words(self, text: str) -> list[str]:
+        return self.split(text)
+
+    def count_word(self, word: str) -> int:
+        spelled = word.encode().decode("latin-1")
+        return 1 if spelled in self.ranks else count_pieces(spelled, self.ranks)
+
+    def is_faithful(self) -> bool:
+        return all(chr(byte) in self.ranks for byte in range(256))
+
+
+COUNTERS = {".model": PieceCounter, ".json": MergeListCounter, ".tiktoken": RankFileCounter}
 
 
 @lru_cache(maxsize=4)
-def _check_model(model: bytes) -> None:
-    counter = TokenCounter(model)
-    probe = _PROBE + "".join(counter.ranks)
-    if counter.count(probe) != len(counter.processor.encode(probe)):
-        raise ValueError("not a plain byte-pair model with byte fallback")
+def _check_model(suffix: str, model: bytes) -> None:
+    if suffix not in COUNTERS or not COUNTERS[suffix](model).is_faithful():
+        raise ValueError(f"not a plain byte-pair vocabulary of a kind in {sorted(COUNTERS)}")
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add ``n_tokens``: the length of each text under a SentencePiece byte-pair model.
+    """Add ``n_tokens``: the length of each text under a byte-pair vocabulary.
 
-    No begin or end token is counted, special strings in a text are ordinary text, and a null or
-    empty text has no tokens. There is no shuffle. The model file need only exist where the job is
-    started, and a model that merging does not reproduce is refused.
+    The file's suffix picks one of the ``COUNTERS``, each of which says how it treats special
+    strings in a text. No begin or end token is counted, and a null or empty text has no tokens.
+    There is no shuffle. The file need only exist where the job is started, and a vocabulary that
+    merging does not reproduce is refused.
     """
-    model = Path(model_file).read_bytes()
-    _check_model(model)
+    suffix, model = Path(model_file).suffix, Path(model_file).read_bytes()
+    _check_model(suffix, model)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(model)
+        counter = COUNTERS[suffix](model)
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
