@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from twinclock.llm import capture_index
 from twinclock.llm.capture_index import search_part, url_key
-from twinclock.llm.warc import fetch_domains, fetch_urls, format_record, parse_record, write_archive
+from twinclock.llm.warc import (
+    fetch_domains,
+    fetch_urls,
+    format_record,
+    parse_record,
+    resolve_revisits,
+    write_archive,
+)
 
 PAGES = "page_id long, url string, html string"
 
@@ -55,6 +62,13 @@ def test_every_page_comes_back_and_each_payload_is_stored_once(spark, archive):
     assert Counter(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("wanted", [ROWS, ROWS[150:200], []], ids=["all", "revisits", "none"])
+def test_resolved_revisits_give_back_the_html_of_every_page(spark, archive, wanted):
+    records = resolve_revisits(fetch_urls(spark.createDataFrame(wanted, PAGES), archive), archive)
+    expected = Counter((page_id, (html or "").encode()) for page_id, _, html in wanted)
+    assert Counter(map(tuple, records.select("page_id", "payload").collect())) == expected
+
+
 def test_the_files_are_sequences_of_records_whose_revisits_name_a_response(archive):
     heads = []
     for file in Path(archive).glob("*.warc.gz"):

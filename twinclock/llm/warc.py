@@ -26,7 +26,7 @@ from twinclock.llm.capture_index import (
     url_range,
     write_index,
 )
-from twinclock.llm.frames import map_rows, pin, utf8
+from twinclock.llm.frames import map_rows, pin, stage, utf8
 from twinclock.llm.task_files import create, fresh_name, open_ranges
 
 RECORD = (
@@ -191,3 +191,19 @@ def fetch_domains(domains: DataFrame, folder: str) -> DataFrame:
     """Every record of some ``domain`` or of its subdomains, once."""
     ranges = domains.select(domain_range(F.col("domain")))
     return read_records(look_up(ranges, f"{folder}/index").distinct(), folder)
+
+
+def resolve_revisits(records: DataFrame, folder: str) -> DataFrame:
+    """The records with a ``payload`` for the revisits too, read from the responses they name.
+
+    Each response is read once, however many records revisit it, and need not be among the records.
+    """
+    records = stage(records)
+    is_revisit = F.col("record_type") == "revisit"
+    revisits = records.where(is_revisit).drop("payload")
+    named = pin(revisits.select("refers_to").distinct())
+    captures = list_captures(records.sparkSession, folder)
+    captures = captures.join(named, F.col("page_id").eqNullSafe(F.col("refers_to")), "left_semi")
+    payloads = read_records(captures, folder).where(~is_revisit).select("payload_digest", "payload")
+    payloads = pin(payloads.dropDuplicates(["payload_digest"]))
+    return records.where(~is_revisit).unionByName(revisits.join(payloads, "payload_digest", "left"))
