@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinclock.llm.expressions import hashed, indices, let, matches
 from twinclock.llm.frames import DOCUMENT, annotate, identified, identity, pin
+from twinclock.llm.sieve import sift
 
 TOKEN = r"[\p{L}\p{N}]+"
 
@@ -65,10 +66,11 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 
 def _alignments(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """For each document with seed hits, the item passages around them and where these would lie."""
-    index = _seeds(items.select("item", "tokens"), overlap.masks).withColumnRenamed("at", "item_at")
+    index = _seeds(items.select("item", "tokens"), overlap.masks)
+    index = pin(index.withColumnRenamed("at", "item_at"))
     diagonals = (
-        _seeds(identified(docs, tokens=_tokens()), overlap.masks)
-        .join(pin(index), "seed")
+        sift(_seeds(identified(docs, tokens=_tokens()), overlap.masks), index, F.col("seed"))
+        .join(index, "seed")
         .groupBy(*DOCUMENT, "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
     )
@@ -124,7 +126,8 @@ def find_contamination(
     texts on either side overlap nothing, and a null id is an id like any other.
 
     The corpus is never shuffled while the seeds of the benchmark and the hits prove small enough
-    to broadcast. Beyond that the same joins run as shuffles.
+    to broadcast. Beyond that the same joins run as shuffles, of only those seeds of the corpus that
+    pass a Bloom filter of the benchmark's.
     """
     items = pin(
         benchmark.groupBy(_tokens().alias("tokens"))

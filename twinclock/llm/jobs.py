@@ -14,6 +14,7 @@ from twinclock.llm.mixing import Mixture, mix
 from twinclock.llm.quality import fit_log_ratios, judge_quality
 from twinclock.llm.secrets import SHAPES, find_secrets
 from twinclock.llm.sharding import assign_shards
+from twinclock.llm.sieve import sift
 from twinclock.llm.substrings import remove_repeated_passages
 from twinclock.llm.tokens import count_tokens
 from twinclock.llm.warc import fetch_urls, write_archive
@@ -53,7 +54,8 @@ def with_domain(docs: DataFrame) -> DataFrame:
 def judge_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Judge all documents, trusting those that are labelled as good and not toxic."""
     good = pin(labels.where("quality = 1 AND toxic = 0").select("doc_id"))
-    return judge_quality(docs, fit_log_ratios(docs.join(good, "doc_id", "left_semi"), docs))
+    likely = sift(docs, good, F.xxhash64(F.col("doc_id").cast("long")))
+    return judge_quality(docs, fit_log_ratios(likely.join(good, "doc_id", "left_semi"), docs))
 
 
 def _count(items: Column, condition=None) -> Column:
