@@ -36,16 +36,19 @@ class QualityRules:
     min_score: float = -0.1
 
 
-def _buckets(text: Column, count: int) -> Column:
-    """The bucket of each token and of each token with its successor or the end of the text."""
+def _buckets(own: Column, following: Column, count: int) -> tuple[Column, Column]:
+    """The buckets of a token's hash, alone and with the next one, which is null at the end."""
+    return F.pmod(own, count), F.pmod(F.hash(own, following), count)
 
-    def with_bigrams(tokens: Column) -> Column:
-        return F.concat(
-            F.transform(tokens, lambda own: F.pmod(own, count)),
-            F.transform(tokens, lambda own, i: F.pmod(F.hash(own, F.get(tokens, i + 1)), count)),
-        )
 
-    return let(F.transform(matches(text, TOKEN), lambda token: F.hash(token)), with_bigrams)
+def _bucket_rows(docs: DataFrame, count: int) -> DataFrame:
+    """A ``bucket`` for each n-gram. Rows are hashed in generated code, unlike array elements."""
+    tokens = docs.select(matches("text", TOKEN).alias("tokens"))
+    # A plain explode would add a filter for empty arrays that splits each text a second time.
+    placed = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "token"))
+    following = F.get("tokens", F.col("at") + 1)
+    buckets = _buckets(F.hash("token"), F.when(following.isNotNull(), F.hash(following)), count)
+    return placed.where("token IS NOT NULL").select(F.explode(F.array(*buckets)).alias("bucket"))
 
 
 def fit_log_ratios(
@@ -58,11 +61,11 @@ def fit_log_ratios(
     with little evidence has a ratio near zero. If either side has no text, all ratios are zero.
     """
     sides = [
-        rows.select(F.lit(side).alias("side"), F.explode(_buckets(F.col("text"), buckets)))
+        _bucket_rows(rows, buckets).groupBy("bucket").count().withColumn("side", F.lit(side))
         for side, rows in enumerate((trusted, raw))
     ]
     counts = [[0] * buckets, [0] * buckets]
-    for side, bucket, count in sides[0].union(sides[1]).groupBy("side", "col").count().collect():
+    for bucket, count, side in sides[0].union(sides[1]).collect():
         counts[side][bucket] = count
     trusted_total, raw_total = map(sum, counts)
     if not trusted_total or not raw_total:
@@ -76,11 +79,16 @@ def fit_log_ratios(
 def _score(text: Column, log_ratios: Sequence[float]) -> Column:
     table = constant_array(log_ratios, "double")
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def both_ratios(own: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(own, following, len(log_ratios))
+        return table[unigram] + table[bigram]
+
+    def mean(hashes: Column) -> Column:
+        ratios = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), both_ratios)
+        total = F.aggregate(ratios, F.lit(0.0), lambda so_far, own: so_far + own)
+        return total / F.greatest(2 * F.size(hashes), F.lit(1))
 
-    return let(_buckets(text, len(log_ratios)), mean)
+    return let(F.transform(matches(text, TOKEN), lambda token: F.hash(token)), mean)
 
 
 def _sum(numbers: Column) -> Column:
