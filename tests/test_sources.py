@@ -233,3 +233,21 @@ def test_a_lookup_table_is_staged_whole_and_broadcast_only_within_both_limits(sp
     assert pinned.inputFiles() and pinned.count() == 5
     session.range(9).join(pinned, "id").explain()
     assert ("Broadcast" in capsys.readouterr().out) == (limit is None)
+
+
+@pytest.mark.parametrize(
+    "bulky",
+    [
+        "array_repeat(7, 100000)",
+        "named_struct('text', repeat('x', 1000000))",
+        "map(1, array(repeat('x', 1000000)))",
+    ],
+)
+def test_a_lookup_table_that_is_small_only_when_packed_is_not_broadcast(spark, capsys, bulky):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(MAX_BROADCAST_BYTES, 1 << 20)
+    pinned = pin(session.range(5, numPartitions=1).selectExpr("id", f"{bulky} AS bulk"))
+    assert Path(urlparse(pinned.inputFiles()[0]).path).stat().st_size < 1 << 20
+    session.range(9).join(pinned, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out

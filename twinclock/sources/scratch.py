@@ -6,15 +6,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from twinclock.sources.files import Folder
 
 MAX_BROADCAST_ROWS = "spark.twinclock.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = "spark.twinclock.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 8 << 20
+DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+
+# Spark gives every value a slot of this size, besides the content of those that vary in length.
+_SLOT_BYTES = 8
 
 _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
@@ -71,15 +75,36 @@ def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
         return _written(compute(), path)
 
 
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            whole = slot + F.octet_length(value)
+        case StructType():
+            whole = sum((_unpacked_bytes(value[own.name], own.dataType) for own in kind), slot)
+        case ArrayType(elementType=element):
+            whole = F.aggregate(value, slot, lambda size, own: size + _unpacked_bytes(own, element))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            whole = _unpacked_bytes(F.map_entries(value), ArrayType(entry))
+        case _:
+            whole = slot
+    return F.coalesce(whole, slot)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Stage a lookup table, and mark it for broadcast if both its bytes and its rows prove few.
 
-    Bytes alone would not do, since repetitive rows compress to almost nothing.
+    The bytes are those of the unpacked rows, since repetitive ones compress to almost nothing.
     """
     spark = rows.sparkSession
     max_bytes = int(spark.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
     max_rows = int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))
     path = _fresh_path(spark)
     staged = _written(rows, path)
-    small = Folder(spark, path).size() <= max_bytes and staged.count() <= max_rows
-    return F.broadcast(staged) if small else staged
+    if Folder(spark, path).size() > max_bytes:
+        return staged
+    row_bytes = _unpacked_bytes(F.struct("*"), rows.schema)
+    count, size = staged.agg(F.count("*"), F.sum(row_bytes)).first()
+    return F.broadcast(staged) if count <= max_rows and (size or 0) <= max_bytes else staged
