@@ -7,16 +7,15 @@ compact region, and a filter on any of the dimensions can skip most files by the
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from twinclock.llm.expressions import constant_array, let
-from twinclock.llm.frames import stage, unused_name
+from twinclock.llm.frames import unused_name
+from twinclock.llm.ranks import with_rank, with_running_sum
 
 MAX_DIMENSIONS = 5
-# monotonically_increasing_id() puts the partition above this many bits of row number.
-_ROW_BITS = 33
 # Numbers are ordered as numbers, and values of any other type by their text.
 _KINDS = ("double", "string")
 
@@ -73,24 +72,6 @@ def _bits_from_top(bits: int) -> Column:
     return constant_array([1 << bit for bit in reversed(range(bits))], "int")
 
 
-def _sorted(rows: DataFrame, order: Sequence[str], place: str) -> DataFrame:
-    """The rows with a ``place`` that follows the order: a partition, and a row number within it."""
-    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range bounds are sampled anew on each evaluation, so the outcome has to be fixed.
-    return stage(arranged.withColumn(place, F.monotonically_increasing_id()))
-
-
-def _partition(place: str) -> Column:
-    return F.shiftright(place, _ROW_BITS).cast("int")
-
-
-def _in_earlier_partitions(arranged: DataFrame, place: str, weight: Column) -> tuple[Column, int]:
-    """The weight of all partitions before a row's own, and that of all rows."""
-    sums = dict(arranged.groupBy(_partition(place)).agg(F.sum(weight)).collect())
-    offsets = [0, *accumulate(sums.get(own, 0) for own in range(max(sums, default=0) + 1))]
-    return constant_array(offsets, "long")[_partition(place)], offsets[-1]
-
-
 def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
     """Each dimension's value as its share of the rows below it, so that skew wastes no cells."""
     kinds = [
@@ -106,9 +87,8 @@ def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
         for axis, (value, kind) in enumerate(zip(values, kinds))
     ]
     counts = docs.select(F.inline(F.array(*entries))).groupBy("axis", *_KINDS).count()
-    counts, count = _sorted(counts, ["axis", *_KINDS], "place"), F.col("count")
-    earlier, everything = _in_earlier_partitions(counts, "place", count)
-    through = earlier + F.sum(count).over(Window.partitionBy(_partition("place")).orderBy("place"))
+    count, through = F.col("count"), F.col("through")
+    counts, everything = with_running_sum(counts, ["axis", *_KINDS], count, "through")
     # Every axis counts each row once, so whole multiples of the rows belong to earlier axes.
     rows = max(everything // len(dimensions), 1)
     cell = F.floor((through - count / 2) % rows / rows * 2**bits).alias("cell")
@@ -145,9 +125,8 @@ def assign_shards(
         raise ValueError("there must be a shard")
     index, place = hilbert_index(_cells(docs, dimensions, bits), bits), unused_name(docs, "place")
     order = ["curve_index", "doc_id", *dimensions]
-    arranged = _sorted(docs.withColumn("curve_index", index), order, place)
-    earlier, everything = _in_earlier_partitions(arranged, place, F.lit(1))
-    rank, rows = earlier + F.col(place) % 2**_ROW_BITS, F.lit(max(everything, 1)).cast("long")
+    arranged, everything = with_rank(docs.withColumn("curve_index", index), order, place)
+    rank, rows = F.col(place), F.lit(max(everything, 1)).cast("long")
     shard = F.call_function("div", rank * shards, rows)
     first = F.call_function("div", shard * rows + (shards - 1), F.lit(shards))
     return arranged.withColumns({"shard": shard.cast("int"), "slot": rank - first}).drop(place)
