@@ -17,6 +17,9 @@ JOBS = (
     jobs.source_mixture,
     jobs.hilbert_shards,
     jobs.warc_round_trip,
+    jobs.main_text,
+    jobs.merkle_manifest,
+    jobs.conversation_trie,
 )
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from twinclock.llm.decontamination import find_contamination
 from twinclock.llm.expressions import or_empty, words
+from twinclock.llm.extraction import extract_main_text, fit_labeller
 from twinclock.llm.frames import pin, utf8
 from twinclock.llm.lines import remove_repeated_lines
+from twinclock.llm.manifest import build_manifest, prove, write_manifest
 from twinclock.llm.minhash import group_near_duplicates
 from twinclock.llm.mixing import Mixture, mix
 from twinclock.llm.quality import fit_log_ratios, judge_quality
@@ -17,6 +19,7 @@ from twinclock.llm.sharding import assign_shards
 from twinclock.llm.sieve import sift
 from twinclock.llm.substrings import remove_repeated_passages
 from twinclock.llm.tokens import count_tokens
+from twinclock.llm.trie import build_trie
 from twinclock.llm.warc import fetch_urls, write_archive
 from twinclock.sources.scratch import scratch_folder
 
@@ -182,3 +185,23 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
     )
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each document's digest, with the proof that ties it to the one root of the dataset."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    if out_dir:
+        write_manifest(manifest, out_dir)
+    return prove(manifest.leaves, manifest).select("doc_id", "leaf", "subroot", "root", "proof")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opening of the conversations, how many share it, and what holding it once saves."""
+    return build_trie(read_table(spark, data_dir, "conversations"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without the menus, notices, adverts and comments around it."""
+    pages = read_table(spark, data_dir, "pages")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, fit_labeller(pages)).select("page_id", "url", "text", n_chars)
