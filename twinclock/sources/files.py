@@ -1,12 +1,16 @@
 """The few file operations that tables need, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# No path can hold this.
+_BETWEEN = "\0\0"
+
 
 class DataFile(NamedTuple):
     """A file by its fully qualified path, which is the same however its folder was spelled."""
@@ -21,15 +25,27 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _listing(self, name: str) -> dict:
-        named = {own.getPath().getName(): own for own in self._fs.listStatus(self._at(name))}
-        return {child: named[child] for child in sorted(named) if child[0] not in "_."}
+    def _listing(self, name: str) -> dict[str, tuple[str, Callable]]:
+        """Each visible child's path, and a function that fetches its status.
+
+        All names come from the JVM in one string, since a call for each would be slow.
+        """
+        statuses = self._fs.listStatus(self._at(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        paths = getattr(self._jvm, "java.util.Arrays").asList(paths)
+        joined = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join(_BETWEEN, paths)
+        named = {
+            path.rpartition("/")[2]: (path, lambda at=at: statuses[at])
+            for at, path in enumerate(joined.split(_BETWEEN))
+        }
+        return {child: named[child] for child in sorted(named) if child and child[0] not in "_."}
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
@@ -45,13 +61,18 @@ class Folder:
         """Names in a subfolder, if it exists, without Spark's hidden bookkeeping files."""
         return list(self._listing(name)) if self.exists(name) else []
 
-    def files(self, name: str) -> Iterator[DataFile]:
-        """The named file, or all files below the named subfolder that are not hidden."""
-        for child, own in self._listing(name).items():
-            if own.isDirectory():
-                yield from self.files(f"{name}/{child}")
+    def files(self, name: str, wanted: Callable[[str], bool] | None = None) -> Iterator[DataFile]:
+        """The named file, or all files below the named subfolder that are not hidden.
+
+        A name that is not ``wanted`` is passed over, and nothing below it is listed.
+        """
+        for child, (path, fetch) in self._listing(name).items():
+            if wanted and not wanted(f"{name}/{child}"):
+                continue
+            if (status := fetch()).isDirectory():
+                yield from self.files(f"{name}/{child}", wanted)
             else:
-                yield DataFile(own.getPath().toString(), own.getLen(), own.getModificationTime())
+                yield DataFile(path, status.getLen(), status.getModificationTime())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
@@ -93,3 +114,11 @@ class Folder:
         finally:
             self._fs.cancelDeleteOnExit(self._hadoop_path(made))
             self._fs.delete(self._hadoop_path(made), True)
+
+
+class Snapshot(Folder):
+    """A folder that lists each subfolder once, so that all its readers see the same files."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._listing = cache(self._listing)

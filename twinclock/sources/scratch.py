@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,18 +54,27 @@ def _fresh_path(spark: SparkSession) -> str:
     return f"{_scope.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` now and return a frame that reads them back.
 
     This cuts the lineage of a result that is read several times. Parquet is used in preference
     to ``checkpoint()`` because readers can prune its columns and the planner learns its size.
     """
-    return _written(rows, _fresh_path(rows.sparkSession))
+    return _written(rows, _fresh_path(rows.sparkSession), *partition_by)
+
+
+def stage_in_turn(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """Compute any number of frames, one after the other, and return one that reads them all."""
+    path = _fresh_path(spark)
+    Folder(spark, path).make("")
+    for rows in frames:
+        rows.write.parquet(path, "append")
+    return spark.read.schema(schema).parquet(path)
 
 
 def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
