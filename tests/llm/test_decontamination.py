@@ -2,34 +2,65 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 from operator import ne
 
 import pytest
 
 from tests.llm.corpus import collected, documents, odd_texts, prose
+from twinclock.llm import decontamination
 from twinclock.llm.decontamination import Overlap, find_contamination
+from twinclock.llm.frames import stage
 
 BENCHMARK = "item_id long, text string"
 
 
-def overlaps_of(text: str, items: dict[int, list[str]]) -> list[tuple]:
-    tokens, spans = re.findall(r"[^\W_]+", text.lower()), []
-    for item_id, item in items.items():
-        window, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        for shift in range(-len(item), len(tokens)) if len(item) >= 8 else ():
-            covered = {
-                start + at
-                for start in range(max(shift, 0), min(shift + len(item), len(tokens)) - window + 1)
-                if sum(map(ne, tokens[start : start + window], item[start - shift :])) <= allowed
-                for at in range(window)
-            }
-            starts = sorted(at for at in covered if at - 1 not in covered)
-            ends = sorted(at + 1 for at in covered if at + 1 not in covered)
-            spans += [(start, end, item_id) for start, end in zip(starts, ends)]
+def tokens_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def overlaps_of(text: str, items: dict[int, list[str]], short: bool = False) -> list[tuple]:
+    """Every window of the text against every window of the items, the least id first."""
+    tokens, owners, spans = tokens_of(text), {}, []
+    for item_id, item in sorted(items.items()):
+        window, allowed = min(len(item), 13), (len(item) >= 8) + (len(item) >= 13)
+        starts = product(range(len(tokens) - window + 1), range(len(item) - window + 1))
+        for start, its in starts if (len(item) < 8) == short else ():
+            if sum(map(ne, tokens[start : start + window], item[its:])) <= allowed:
+                owners.setdefault((start, start + window), item_id)
+        covered = {at for span, owner in owners.items() if owner == item_id for at in range(*span)}
+        starts = sorted(at for at in covered if at - 1 not in covered)
+        ends = sorted(at + 1 for at in covered if at + 1 not in covered)
+        spans += [(start, end, item_id) for start, end in zip(starts, ends)]
     return sorted(spans)
 
 
+def assert_as_by_sliding(rows: list[dict], items: dict[int, list[str]]) -> None:
+    for row in rows:
+        for name, short in (("overlaps", False), ("mentions", True)):
+            found = [tuple(span.values()) for span in row[name]]
+            assert found == overlaps_of(row["text"], items, short)
+        assert row["contaminated"] is bool(row["overlaps"])
+
+
+def as_benchmark(spark, items: dict[int, list[str]]):
+    return spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], BENCHMARK)
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs of passages each search verifies."""
+    counts, candidates = [], decontamination._candidates
+
+    def counted(*given):
+        pairs = stage(candidates(*given))
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    return counts
+
+
 def replaced(words: list[str], places) -> list[str]:
     return ["other" if at in places else word for at, word in enumerate(words)]
 
@@ -37,7 +68,9 @@ def replaced(words: list[str], places) -> list[str]:
 def test_overlaps_equal_those_of_every_alignment(spark, either_scale):
     chance = random.Random(1)
     items = {1: prose(1, 40), 2: prose(2, 13), 3: prose(3, 8), 4: prose(4, 7), 5: prose(5, 30, 2)}
+    items |= {6: prose(6, 9), 7: prose(7, 11), 8: prose(8, 1)}
     texts = [replaced(items[2], places) for places in combinations(range(13), 2)]
+    texts += [replaced(items[n], [at]) for n in (3, 4, 6, 7) for at in range(11)]
     texts += [prose(seed, 40, vocabulary=2) for seed in range(10, 25)]
     for seed in range(100, 220):
         item = chance.choice(list(items.values()))
@@ -45,14 +78,31 @@ def test_overlaps_equal_those_of_every_alignment(spark, either_scale):
         leak = leak[seed % 4 // 2 : 45 - seed % 20]
         texts.append(prose(seed, seed % 3) + leak + prose(-seed, seed % 5))
     rows = enumerate(", ".join(words).upper() for words in texts)
-    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], BENCHMARK)
-    found = collected(find_contamination(documents(spark, rows), benchmark))
+    found = collected(find_contamination(documents(spark, rows), as_benchmark(spark, items)))
     assert len(found) == len(texts)
-    for row in found:
-        expected = overlaps_of(row["text"], items)
-        assert [tuple(span.values()) for span in row["overlaps"]] == expected
-        assert row["contaminated"] is bool(expected)
-    assert {span["item_id"] for row in found for span in row["overlaps"]} == {1, 2, 3, 5}
+    assert_as_by_sliding(found, items)
+    assert {span["item_id"] for row in found for span in row["overlaps"]} == {1, 2, 3, 5, 6, 7}
+    assert {span["item_id"] for row in found for span in row["mentions"]} == {4, 8}
+
+
+def test_a_stem_of_many_items_in_many_documents_is_not_verified_pair_by_pair(spark, comparisons):
+    stem = "which of the following is the best answer to".split()
+    items = {n: stem + prose(n, 8) for n in range(500)}
+    texts = [prose(-n, 3) + stem + prose(1000 + n, 6) for n in range(2000)]
+    texts += [replaced(items[n], [9 + n % 4, n % 13]) for n in range(0, 500, 25)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = collected(find_contamination(docs, as_benchmark(spark, items)))
+    assert sorted(row["doc_id"] for row in found if row["contaminated"]) == [*range(2000, 2020)]
+    assert_as_by_sliding([row for row in found if row["doc_id"] >= 1990], items)
+    assert comparisons[0] < len(texts)
+
+
+def test_a_long_repetitive_text_is_verified_once(spark, comparisons):
+    items = {n: prose(n, 5) + ["0"] * (8 + 5 * (n > 47)) + prose(-n, 5) for n in range(50)}
+    docs = documents(spark, [(1, "0 " * 100_000)])
+    (row,) = collected(find_contamination(docs, as_benchmark(spark, items)))
+    assert row["overlaps"] == [{"start": 0, "end": 100_000, "item_id": 48}]
+    assert comparisons[0] <= 78 + 3 * 8
 
 
 def test_odd_documents_and_items(spark):

@@ -3,20 +3,50 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros, so it can
 survive a substitution that would break every contiguous n-gram of its weight. See Ma, Tromp and
 Li, "PatternHunter", 2002, and Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration", 2005.
+
+Many items share a stem, and many documents a phrase, so the two are never paired by a hit. Short
+seeds only pick the *passages* of the corpus that could match. Each distinct passage is then joined
+to the benchmark's by seeds as long as a window, and verified once for all that hold it.
 """
 
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinclock.llm.expressions import hashed, indices, let, matches
-from twinclock.llm.frames import DOCUMENT, annotate, identified, identity, pin
+from twinclock.llm.expressions import constant_array, hashed, indices, matches
+from twinclock.llm.frames import (
+    DOCUMENT,
+    annotate,
+    identified,
+    identity,
+    joined_spans,
+    pin,
+    stage,
+    stage_outcome,
+)
 from twinclock.llm.sieve import sift
 
 TOKEN = r"[\p{L}\p{N}]+"
 
+# A seed that more of the benchmark's passages share than this is replaced by heavier ones.
+_CROWDED_PASSAGES = 8
+
+
+def _missed(masks: Sequence[str], length: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places in a passage whose substitution spoils every seed, if there are such."""
+    placements = [
+        {start + at for at, bit in enumerate(mask) if bit == "1"}
+        for mask in masks
+        for start in range(length - len(mask) + 1)
+    ]
+    for replaced in combinations(range(length), substitutions):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            return replaced
+    return None
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -24,9 +54,10 @@ class Overlap:
 
     Attributes:
         window: this many consecutive tokens of an item must line up with a document...
-        substitutions: ...with at most this many of them replaced.
-        min_tokens: an item shorter than a window must occur whole and unchanged, and one shorter
-            than this is too common a phrase to be evidence.
+        substitutions: ...with at most this many of them replaced. A shorter item must line up
+            whole, and is allowed its share of the substitutions, rounded down.
+        min_tokens: an item shorter than this is too common a phrase to be evidence. It must occur
+            unchanged, and is reported as a mere mention.
     """
 
     window: int = 13
@@ -35,24 +66,36 @@ class Overlap:
     masks: tuple[str, ...] = ("1111011", "111010011")
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_tokens <= self.window:
-            raise ValueError("min_tokens must lie between the shortest mask and the window")
-        placements = [
-            {start + at for at, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"the masks miss substitutions at {replaced}")
+        if self.min_tokens > self.window:
+            raise ValueError("min_tokens cannot exceed the window")
+        if (replaced := _missed(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"the masks miss substitutions at {replaced}")
+
+    def allowed(self, length: int) -> int:
+        return self.substitutions * length // self.window if length >= self.min_tokens else 0
+
+    def masks_for(self, length: int) -> list[str]:
+        """The usual masks if they suffice for passages of a length, or else an unbroken run."""
+        if _missed(self.masks, length, self.allowed(length)) is None:
+            return [mask for mask in self.masks if len(mask) <= length]
+        return ["1" * (length // (self.allowed(length) + 1))]
+
+    def combs(self, length: int) -> Iterable[range]:
+        """Interleaved sets of places, more than the substitutions can touch."""
+        step = self.allowed(length) + 1
+        return [range(first, length, step) for first in range(step)]
+
+    def all_but_few(self, length: int) -> Iterable[tuple[int, ...]]:
+        """Every set of places that the substitutions can leave. Agreeing on one is a match."""
+        return combinations(range(length), length - self.allowed(length))
 
 
 def _tokens() -> Column:
     return hashed(matches(F.lower("text"), TOKEN))
 
 
-def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Replace ``tokens`` by a row for each position ``at`` and ``seed`` that starts there."""
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """A row for each position ``at`` of the ``tokens`` and each ``mask``, with its ``seed``."""
     tokens, at = F.col("tokens"), F.col("at")
 
     def seed(mask: str) -> Column:
@@ -60,88 +103,117 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
         return F.when(at + len(mask) <= F.size(tokens), F.xxhash64(F.lit(int(mask, 2)), *heeded))
 
     placed = rows.withColumn("at", F.explode(indices(F.size(tokens))))
-    seeded = placed.withColumn("seed", F.explode(F.array(*map(seed, masks))))
-    return seeded.where(F.col("seed").isNotNull()).drop("tokens")
-
-
-def _alignments(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each document with seed hits, the item passages around them and where these would lie."""
-    index = _seeds(items.select("item", "tokens"), overlap.masks)
-    index = pin(index.withColumnRenamed("at", "item_at"))
-    diagonals = (
-        sift(_seeds(identified(docs, tokens=_tokens()), overlap.masks), index, F.col("seed"))
+    seeded = placed.select("*", F.posexplode(F.array(*map(seed, masks))).alias("mask", "seed"))
+    return seeded.where(F.col("seed").isNotNull())
+
+
+def _sightings(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``passage`` of a document around a seed of the benchmark, with the span it covers."""
+    lengths = {overlap.window, *[own for (own,) in items.select("length").distinct().collect()]}
+    used = {length: overlap.masks_for(length) for length in lengths}
+    masks = sorted({mask for own in used.values() for mask in own})
+    # How far before a seed a passage can start, by length and mask. Null where the mask is unused.
+    slacks = [
+        [length - len(mask) if mask in used.get(length, ()) else None for mask in masks]
+        for length in range(overlap.window + 1)
+    ]
+    at, start, length = F.col("at"), F.col("start"), F.col("length")
+    slack = constant_array(slacks, "array<int>")[length][F.col("mask")].alias("slack")
+    index = pin(_seeds(items, masks).select("seed", length, slack).dropna().distinct())
+    base = F.greatest(at - overlap.window, F.lit(0))
+    context = F.slice("tokens", base + 1, at + overlap.window - base).alias("context")
+    return (
+        sift(_seeds(identified(docs, tokens=_tokens()), masks), index, F.col("seed"))
+        .select(*DOCUMENT, "seed", at, context)
         .join(index, "seed")
-        .groupBy(*DOCUMENT, "item", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+        .withColumn("start", F.explode(F.sequence(F.greatest(at - F.col("slack"), F.lit(0)), at)))
+        .where(start + length <= base + F.size("context"))
+        .withColumn("passage", F.slice("context", start - base + 1, length))
+        .groupBy(*DOCUMENT, "passage", F.floor(start / length).alias("stretch"))
+        .agg(F.min(start).alias("start"), F.max(start + length).alias("end"))
     )
-    start = F.greatest(F.col("first") - overlap.window, -F.col("shift"), F.lit(0))
-    alignment = F.struct(
-        "item_id",
-        (start + F.col("shift")).alias("start"),
-        F.slice("tokens", start + 1, F.col("last") + overlap.window - start).alias("passage"),
-        F.least(F.size("tokens"), F.lit(overlap.window)).alias("window"),
+
+
+def _seeded(passages: DataFrame, window: int, heeded: Callable[[int], Iterable]) -> DataFrame:
+    """A row with a ``seed`` for each set of places that is heeded in a passage of that length."""
+    table = [
+        [[-(at in places) for at in range(length)] for places in heeded(length)]
+        for length in range(window + 1)
+    ]
+    masks = constant_array(table, "array<array<long>>")[F.size("passage")]
+    masked = F.zip_with("passage", "mask", lambda token, bits: token.bitwiseAND(bits))
+    return passages.withColumn("mask", F.explode(masks)).select(
+        *passages.columns, F.xxhash64(masked).alias("seed")
     )
-    aligned = diagonals.join(items, "item")
-    return aligned.groupBy(*DOCUMENT).agg(F.collect_list(alignment).alias("alignments"))
 
 
-def _verified(tokens: Column, alignment: Column, overlap: Overlap) -> Column:
-    """The maximal spans of an alignment that are covered by windows with few substitutions."""
-    start, passage, window = alignment["start"], alignment["passage"], alignment["window"]
-    allowed = F.when(window == overlap.window, overlap.substitutions).otherwise(0)
-    length = F.least(F.size(passage), F.size(tokens) - start)
+def _candidates(passages: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``passage`` with a bounded number of ``known`` ones, its least match among them."""
+    starts = F.explode(indices(F.size("tokens") - F.col("length") + 1))
+    known = (
+        items.withColumn("start", starts)
+        .groupBy(F.slice("tokens", F.col("start") + 1, F.col("length")).alias("passage"))
+        .agg(F.min("item_id").alias("item_id"))
+        .select("passage", F.struct(F.isnull("item_id"), "item_id", "passage").alias("known"))
+    )
+    ours = _seeded(passages, overlap.window, overlap.combs)
+    theirs = stage(_seeded(known, overlap.window, overlap.combs))
+    crowded = pin(theirs.groupBy("seed").count().where(F.col("count") > _CROWDED_PASSAGES))
 
-    def good_windows(equal: Column) -> Column:
-        return F.filter(
-            indices(length - window + 1),
-            lambda at: F.size(F.array_remove(F.slice(equal, at + 1, window), True)) <= allowed,
-        )
+    def heavier(rows: DataFrame) -> DataFrame:
+        in_crowd = rows.join(crowded, "seed", "left_semi").drop("seed").distinct()
+        return _seeded(in_crowd, overlap.window, overlap.all_but_few)
 
-    def merged(starts: Column) -> Column:
-        def apart(at: Column, neighbour: Column) -> Column:
-            return F.coalesce(F.abs(F.get(starts, neighbour) - at) > window, F.lit(True))
+    light = theirs.join(crowded, "seed", "left_anti").select("seed", "known")
+    heavy = heavier(theirs).groupBy("seed").agg(F.min("known").alias("known"))
+    return ours.unionByName(heavier(ours)).join(pin(light.unionByName(heavy)), "seed")
 
-        return F.zip_with(
-            F.filter(starts, lambda at, i: apart(at, i - 1)),
-            F.filter(starts, lambda at, i: apart(at, i + 1)),
-            lambda first, last: F.struct(
-                (start + first).alias("start"),
-                (start + last + window).alias("end"),
-                alignment["item_id"].alias("item_id"),
-            ),
-        )
 
-    equal = F.zip_with(F.slice(tokens, start + 1, length), passage, lambda own, its: own == its)
-    return let(let(equal, good_windows), merged)
+def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    items = stage(
+        benchmark.select("item_id", _tokens().alias("tokens"))
+        .withColumn("length", F.least(F.size("tokens"), F.lit(overlap.window)))
+        .where("length > 0")
+    )
+    sightings, length = stage(_sightings(docs, items, overlap)), F.size("passage")
+    equal = F.zip_with("passage", "known.passage", lambda own, its: own == its)
+    allowed = constant_array(map(overlap.allowed, range(overlap.window + 1)), "int")[length]
+    verified = pin(
+        _candidates(stage(sightings.select("passage").distinct()), items, overlap)
+        .where(F.size(F.array_remove(equal, True)) <= allowed)
+        .groupBy("passage")
+        .agg(F.min("known.item_id").alias("item_id"))
+        .withColumn("is_evidence", length >= overlap.min_tokens)
+    )
+    spans = joined_spans(sightings.join(verified, "passage"), [*DOCUMENT, "item_id", "is_evidence"])
+    span, is_evidence = F.struct("start", "end", "item_id"), F.col("is_evidence")
+    return spans.groupBy(*DOCUMENT).agg(
+        F.sort_array(F.collect_list(F.when(is_evidence, span))).alias("overlaps"),
+        F.sort_array(F.collect_list(F.when(~is_evidence, span))).alias("mentions"),
+    )
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Add ``contaminated`` and ``overlaps``, an ordered array of ``start``, ``end``, ``item_id``.
+    """Add ``overlaps`` with the benchmark, ``mentions`` of its short items, and ``contaminated``.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. Tokens are lower-cased runs of letters and
-    digits, so case, punctuation and spacing hide nothing. Spans count tokens from zero and their
-    ends are exclusive. Items with equal tokens are reported under their least id. Null and empty
-    texts on either side overlap nothing, and a null id is an id like any other.
+    Both are ordered arrays of maximal spans, as ``start``, ``end`` and ``item_id``. A document is
+    contaminated if it has an overlap. ``benchmark`` has an ``item_id`` and a ``text``, and every
+    item with a token is looked for. Tokens are lower-cased runs of letters and digits, so case,
+    punctuation and spacing hide nothing. Spans count tokens from zero and their ends are exclusive.
+    A window that matches several items counts for their least id, with null last. Null and empty
+    texts on either side overlap nothing. Rows grow in proportion to the texts, however long and
+    repetitive these are.
 
     The corpus is never shuffled while the seeds of the benchmark and the hits prove small enough
     to broadcast. Beyond that the same joins run as shuffles, of only those seeds of the corpus that
     pass a Bloom filter of the benchmark's.
     """
-    items = pin(
-        benchmark.groupBy(_tokens().alias("tokens"))
-        .agg(F.min("item_id").alias("item_id"))
-        .where(F.size("tokens") >= overlap.min_tokens)
-        .withColumn("item", F.monotonically_increasing_id())
-    )
 
     def spans(found: Column) -> dict[str, Column]:
-        def of_all(tokens: Column) -> Column:
-            each = F.transform(found["alignments"], lambda own: _verified(tokens, own, overlap))
-            return F.sort_array(F.flatten(each))
-
-        return {"overlaps": F.when(found.isNotNull(), let(_tokens(), of_all)).otherwise(F.array())}
+        return {name: F.coalesce(found[name], F.array()) for name in ("overlaps", "mentions")}
 
-    marked = annotate(docs, pin(_alignments(docs, items, overlap)), identity(), spans)
+    found = pin(stage_outcome(_overlaps, docs, benchmark, overlap))
+    marked = annotate(docs, found, identity(), spans)
     return marked.withColumn("contaminated", F.size("overlaps") > 0)

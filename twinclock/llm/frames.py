@@ -1,11 +1,11 @@
 """Ways of staging, extending and joining frames that the corpus operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,10 +46,10 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write rows to the shared scratch folder, and free the shuffle files that led to them."""
     with _freeing_shuffles(rows.sparkSession):
-        return scratch.stage(rows)
+        return scratch.stage(rows, *partition_by)
 
 
 def stage_outcome(compute: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
@@ -98,6 +98,19 @@ def annotate(
     return joined.withColumns(columns(F.col(entry))).drop(own, entry)
 
 
+def joined_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The spans from ``start`` to ``end`` of each key, with those that touch or overlap as one."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("start") > reach)
+        .withColumn("island", F.count_if("opens").over(in_order))
+        .groupBy(*keys, "island")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("island")
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column) -> DataFrame:
     """Pairs of rows, as the structs ``a`` and ``b``, that agree on a key and meet a condition.
 
