@@ -1,5 +1,6 @@
 """Removed passages equal those of looking every window up."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -84,6 +85,20 @@ def test_a_window_that_the_first_holder_of_its_anchor_lacks_is_still_found(spark
     assert found[1001]["text"] == "kept\n\ntoo"
 
 
+def test_every_shard_is_broadcast_in_waves_of_bounded_size(spark, monkeypatch):
+    waves, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: waves.append(value) or broadcast(value)
+    )
+    rows = [(n, " ".join(prose(n % 60, 50))) for n in range(120)]
+    sharding = Sharding(shard_words=100, broadcast_words=1000)
+    cleaned = collected(remove_repeated_passages(documents(spark, rows), 13, sharding))
+    assert sorted(row["doc_id"] for row in cleaned if not row["text"]) == list(range(60, 120))
+    owners = [{n for own in wave.values() for n in pickle.loads(own)[3][1:]} for wave in waves]
+    assert len(waves) == 3 and max(map(len, owners)) < 30
+    assert sorted(n for own in owners for n in own) == list(range(60))
+
+
 def test_no_documents_give_no_rows(spark):
     assert collected(remove_repeated_passages(documents(spark, []))) == []
 

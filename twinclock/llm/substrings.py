@@ -7,13 +7,14 @@ Streaming every document past every shard would be quadratic, so text is routed
    SIGMOD 2003). Only anchors that several documents hold matter.
 2. The text around such an anchor in its first document is *reference*, and is dealt into shards.
    The same place in every later document is a *reader* of that shard.
-3. Each shard becomes a suffix automaton through which its readers are streamed. The most read
-   automata are broadcast, up to a fixed size. Readers of the others are shuffled to them.
+3. Each shard becomes a suffix automaton, in a task. All automata are then broadcast, in waves of
+   a bounded size, and the readers of each wave are streamed through them.
 4. A window may share its anchor with the reference and yet not occur there. These few windows at
    the fringes of matches are compared with each other directly.
 """
 
 import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,7 +22,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -32,6 +33,7 @@ from twinclock.llm.frames import (
     annotate,
     identified,
     identity,
+    joined_spans,
     map_rows,
     pin,
     stage,
@@ -39,6 +41,8 @@ from twinclock.llm.frames import (
     utf8,
 )
 from twinclock.llm.hashing import gram_hashes
+from twinclock.llm.ranks import with_running_sum
+from twinclock.sources.scratch import stage_in_turn
 
 _ANCHOR_WORDS = 8
 # The windows of a long document go to the shards in blocks of this many.
@@ -54,12 +58,14 @@ class Sharding:
 
     Attributes:
         shard_words: the usual size of a reference shard.
-        broadcast_words: the most reference words whose automata are broadcast, all together.
-        reader_words: the most words, roughly, that one copy of another automaton serves.
+        broadcast_words: a wave of automata is closed once it has this many reference words, at some
+            40 bytes each. With 0 nothing is broadcast, and readers are shuffled to the tasks that
+            build their automata. That suits a corpus with too many waves to wait for.
+        reader_words: the most words, roughly, that one task streams through one automaton.
     """
 
     shard_words: int = 20_000
-    broadcast_words: int = 100_000
+    broadcast_words: int = 600_000
     reader_words: int = 500_000
 
 
@@ -153,31 +159,49 @@ def _findings(automaton: Automaton, piece: Sequence, window: int) -> Iterator[tu
             yield doc_id, text_hash, start + at, start + at + window, digest
 
 
-def _most_read(loads: DataFrame, sharding: Sharding) -> list[int]:
-    """Shards with many readers whose references together fit the broadcast."""
-    enough = 2 * math.ceil(sharding.broadcast_words / sharding.shard_words)
-    chosen, room = [], sharding.broadcast_words
-    for load in loads.orderBy(F.desc("read"), "shard").take(enough):
-        if load["held"] <= room:
-            chosen.append(load["shard"])
-            room -= load["held"]
-    return chosen
+def _packed_automata(reference: DataFrame, tasks: int) -> DataFrame:
+    def build(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (wave, shard), own in groupby(rows, itemgetter(0, 1)):
+            yield wave, shard, pickle.dumps(_automaton_of(own))
 
+    arranged = reference.select("wave", "shard", *_PIECE).repartitionByRange(tasks, "shard")
+    in_order = arranged.sortWithinPartitions("shard", "doc_id")
+    return map_rows(in_order, build, "wave long, shard long, automaton binary")
 
-def _match_by_broadcast(pieces: DataFrame, window: int) -> DataFrame:
-    reference = sorted(pieces.where(~F.col("reads")).select("shard", *_PIECE).collect())
-    automata = pieces.sparkSession.sparkContext.broadcast(
-        {shard: _automaton_of(own) for shard, own in groupby(reference, itemgetter(0))}
-    )
-
-    def stream(readers: Iterator[tuple]) -> Iterator[tuple]:
-        for piece in readers:
-            yield from _findings(automata.value[piece[0]], piece, window)
 
-    try:
-        return stage(map_rows(pieces.where("reads").select("shard", *_PIECE), stream, _FINDING))
-    finally:
-        automata.destroy()
+def _match_by_broadcast(
+    pieces: DataFrame, loads: DataFrame, window: int, sharding: Sharding
+) -> DataFrame:
+    spark, held = pieces.sparkSession, F.col("held")
+    summed, words = with_running_sum(loads, ["shard"], held, "through")
+    waves = math.ceil(words / sharding.broadcast_words)
+    wave = F.floor((F.col("through") - held) / sharding.broadcast_words)
+    dealt = pieces.join(pin(summed.withColumn("wave", wave)), "shard")
+    tasks = max(waves, 1) * spark.sparkContext.defaultParallelism
+    automata = stage(_packed_automata(dealt.where("NOT reads"), tasks), "wave")
+    copy = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(F.col("read") / sharding.reader_words))
+    readers = dealt.where("reads").repartitionByRange(tasks, "shard", copy)
+    readers = readers.select("wave", "shard", *_PIECE).sortWithinPartitions("wave", "shard")
+    readers = stage(readers, "wave")
+
+    def each_wave() -> Iterator[DataFrame]:
+        for number in range(waves):
+            own = automata.where(F.col("wave") == number).select("shard", "automaton")
+            packed = spark.sparkContext.broadcast(dict(own.collect()))
+
+            def stream(rows: Iterator[tuple], packed=packed) -> Iterator[tuple]:
+                for shard, its_readers in groupby(rows, itemgetter(0)):
+                    automaton = pickle.loads(packed.value[shard])
+                    for piece in its_readers:
+                        yield from _findings(automaton, piece, window)
+
+            try:
+                in_wave = readers.where(F.col("wave") == number).select("shard", *_PIECE)
+                yield map_rows(in_wave, stream, _FINDING)
+            finally:
+                packed.destroy()
+
+    return stage_in_turn(spark, each_wave(), _FINDING)
 
 
 def _match_by_shuffle(
@@ -214,10 +238,8 @@ def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFr
             F.sum(F.when(~F.col("reads"), size)).alias("held"),
         )
     )
-    popular = F.col("shard").isin(_most_read(loads, sharding))
-    findings = _match_by_broadcast(pieces.where(popular), window).unionByName(
-        _match_by_shuffle(pieces.where(~popular), loads, window, sharding)
-    )
+    match = _match_by_broadcast if sharding.broadcast_words else _match_by_shuffle
+    findings = match(pieces, loads, window, sharding)
     fringes = findings.where(F.col("fringe").isNotNull())
     holders = fringes.groupBy("fringe").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
@@ -229,18 +251,9 @@ def _repeated_spans(texts: DataFrame, window: int, sharding: Sharding) -> DataFr
 
 def _removals(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """Each document's repeated spans as one ordered array, with those that touch joined."""
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _repeated_spans(texts, window, sharding)
-        .distinct()
-        .withColumn("opens", F.col("start") > reach)
-        .withColumn("island", F.count_if("opens").over(in_order))
-        .groupBy(*DOCUMENT, "island")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
+    spans = joined_spans(_repeated_spans(texts, window, sharding).distinct(), DOCUMENT)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return spans.groupBy(*DOCUMENT).agg(in_order.alias("spans"))
 
 
 def _without(text: Column, spans: Column) -> Column:
