@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import collected, documents, odd_texts, tally, words_of
-from twinclock.llm import frames
-from twinclock.llm.lines import banded_distance, probe_layout, remove_repeated_lines, similar_lines
+from twinclock.llm import line_families, lines
+from twinclock.llm.edit_distance import banded_distance
+from twinclock.llm.lines import probe_layout, remove_repeated_lines, similar_lines
 
 
 def levenshtein(a: str, b: str, limit: int) -> int | None:
@@ -35,10 +37,10 @@ def mistyped_documents() -> list[tuple[int, str]]:
     # Made-up lines with deliberate typing errors, at lengths where the segment layout changes.
     chance = random.Random(1)
     bases = ["".join(chance.choices("abcdé ", k=size)) for size in (3, 19, 21, 48, 54, 96)]
-    lines = [mistyped(chance.choice(bases), chance, chance.randrange(4)) for _ in range(240)]
-    lines += ["", " ", "", "\t"]
-    chance.shuffle(lines)
-    return [(100 - doc, "\n".join(lines[doc * 4 : doc * 4 + 4])) for doc in range(61)]
+    texts = [mistyped(chance.choice(bases), chance, chance.randrange(4)) for _ in range(240)]
+    texts += ["", " ", "", "\t"]
+    chance.shuffle(texts)
+    return [(100 - doc, "\n".join(texts[doc * 4 : doc * 4 + 4])) for doc in range(61)]
 
 
 def all_links(rows: list[tuple], edits: int) -> tuple[dict, list[tuple]]:
@@ -70,14 +72,34 @@ def test_a_line_probes_a_segment_of_every_shorter_line_within_the_distance(edits
         assert set(probes(shorter)[: edits + 1]) & set(probes(longer))
 
 
-@pytest.mark.parametrize("edits", [1, 3])
-def test_all_links_are_found_when_every_bucket_is_tiled(spark, monkeypatch, edits):
-    monkeypatch.setattr(frames, "_TILE_ROWS", 3)
-    rows = mistyped_documents()
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_each_line_gets_its_earliest_link_when_buckets_are_cut_again(spark, monkeypatch, edits):
+    monkeypatch.setattr(lines, "_PAIRED_LINES", 3)
+    monkeypatch.setattr(line_families, "HEADS", 16)
+    chance = random.Random(edits)
+    codes = ["".join(chance.choices("0123", k=chance.randint(3, 8))) for _ in range(80)]
+    rows = mistyped_documents() + [(-n, f"Order {own} has shipped") for n, own in enumerate(codes)]
     first, links = all_links(rows, edits)
-    expected = [(*first[later], *first[earlier], distance) for later, earlier, distance in links]
+    expected = {first[later]: (*first[earlier], apart) for later, earlier, apart in links[::-1]}
     assert len(expected) > 50
-    assert sorted(similar_lines(documents(spark, rows), edits).collect()) == sorted(expected)
+    found = similar_lines(documents(spark, rows), edits).collect()
+    assert sorted(found) == sorted(place + link for place, link in expected.items())
+
+
+@pytest.mark.parametrize("count, digits", [(100_000, 5), (20_000, 16)], ids=["alike", "unlike"])
+def test_a_large_family_takes_a_few_verifications_for_each_line(spark, monkeypatch, count, digits):
+    verified = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        line_families, "banded_distance", lambda *given: verified.add(1) or banded_distance(*given)
+    )
+    number = F.col("id") if digits == 5 else F.pmod(F.xxhash64("id"), F.lit(10**digits))
+    text = F.format_string(f"This page was viewed %0{digits}d times since it was created.", number)
+    found = similar_lines(spark.range(count).select("id", text).toDF("doc_id", "text"))
+    # The earliest counter within two edits is at most the one with two digits set to zero.
+    in_order = F.col("earlier_doc_id") <= F.col("doc_id") % 1000
+    linked = count - 1 if digits == 5 else 0
+    assert found.agg(F.count("*"), F.count_if(in_order)).first() == (linked, linked)
+    assert verified.value < 30 * count
 
 
 def test_a_line_goes_if_an_earlier_one_is_equal_or_near(spark):

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinclock.llm.decontamination import find_contamination
-from twinclock.llm.expressions import or_empty, words
+from twinclock.llm.expressions import WORD, or_empty, words
 from twinclock.llm.extraction import extract_main_text, fit_labeller
 from twinclock.llm.frames import pin, utf8
-from twinclock.llm.lines import remove_repeated_lines
+from twinclock.llm.lines import MIN_LENGTH, remove_repeated_lines
 from twinclock.llm.manifest import build_manifest, prove, write_manifest
 from twinclock.llm.minhash import group_near_duplicates
 from twinclock.llm.mixing import Mixture, mix
@@ -121,17 +121,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         _count(F.array_distinct("overlaps.item_id")).alias("n_items"),
         F.coalesce(F.array_max(_lengths("overlaps")), F.lit(0)).alias("longest_overlap"),
+        _count(F.array_distinct("mentions.item_id")).alias("n_short_items"),
     )
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses as exact and as near repeats, and a digest of the rest."""
+    """How many lines each document loses as exact and as near repeats, and a digest of the rest.
+
+    ``n_short`` counts the lines that are too short for edits, and so are compared for equality.
+    """
+    lines, removed = F.split(or_empty("text"), "\n"), F.col("removed_lines")
+    short = _count(lines, lambda line: (F.length(line) < MIN_LENGTH) & line.rlike(WORD))
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.withColumn("n_lines", _count(F.split(or_empty("text"), "\n")))
-    removed = F.col("removed_lines")
+    docs = docs.withColumns({"n_lines": _count(lines), "n_short": short})
     return remove_repeated_lines(docs).select(
         "doc_id",
         "n_lines",
+        "n_short",
         _count(removed).alias("n_removed"),
         _count(removed, lambda line: ~line["exact"]).alias("n_near"),
         F.sort_array(F.array_distinct(removed["origin"])).alias("origin_doc_ids"),

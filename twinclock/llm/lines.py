@@ -3,17 +3,18 @@
 k edits cannot touch all of k + 1 disjoint segments of a line. So each line is indexed under its
 segments and probes the index with the substrings where a shorter line's segments could lie (Li et
 al., "Pass-Join", VLDB 2012). Candidates are verified on a diagonal band of bit vectors (Hyyrö, "A
-Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances", 2003).
+Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances", 2003). Segments that
+very many lines share are left to ``line_families``, which lists no pairs.
 """
 
 from collections.abc import Iterator
 from hashlib import md5
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from twinclock.llm.edit_distance import PARITY, banded_distance, parities, segment_shifts
 from twinclock.llm.expressions import indices, let, or_empty
 from twinclock.llm.frames import (
     DOCUMENT,
@@ -24,91 +25,38 @@ from twinclock.llm.frames import (
     pin,
     stage,
     stage_outcome,
-    tiled_join,
     utf8,
 )
+from twinclock.llm.line_families import earliest_links
 
 PLACE = [*DOCUMENT, "line_no"]
+MIN_LENGTH = 20
 
 # Segment lengths keep this many leading bits, so that lines of similar length share one layout.
 _LENGTH_BITS = 4
-# A line's two bitmaps, and how many bits a substitution can flip. Other edits flip one fewer.
-_PARITY = {"characters": 2, "pairs": 4}
-
-
-def banded_distance(a: str, b: str, limit: int) -> int | None:
-    """The Levenshtein distance of two strings, or None if it exceeds the limit.
-
-    A column of the matrix is kept as its vertical differences on the 2 * limit + 1 diagonals that
-    can matter. The band slides down one row per column, and the score follows the diagonal that
-    ends in the last cell. It never falls along a diagonal, which allows an early exit.
-    """
-    if len(a) < len(b):
-        a, b = b, a
-    distance = len(a) - len(b)
-    if distance > limit:
-        return None
-    band, newest, final = (2 << 2 * limit) - 1, 1 << 2 * limit, 1 << limit + distance
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    # Where each character stands in the band, as of the column in which it was last seen.
-    seen: dict[str, tuple[int, int]] = {}
-    for column in range(-limit, len(b)):
-        if column + limit < len(a):
-            entering = a[column + limit]
-            places, since = seen.get(entering, (0, column))
-            seen[entering] = (places >> column - since | newest, column)
-        if column < 0:
-            continue
-        places, since = seen.get(b[column], (0, column))
-        equal = places >> column - since
-        level = (((equal & rises) + rises ^ rises) | equal | falls) & band
-        distance += not level & final
-        if distance > limit:
-            return None
-        grows, shrinks = falls | ~(level | rises), level & rises
-        rises, falls = (shrinks | ~(level >> 1 | grows)) & band, level >> 1 & grows
-    return distance
+# The lines under a segment are paired with each other only while they are at most this many.
+_PAIRED_LINES = 32
 
 
 def probe_layout(length: int, edits: int) -> list[tuple[int, int, int]]:
-    """The number, start and size of each substring that a line probes with; its own come first.
-
-    For a partner that is shorter by d, some segment i is untouched and has i edits before it and
-    at most ``edits`` - i after it. That confines the shift at which it can lie in this line.
-    """
+    """The number, start and size of each substring that a line probes with; its own first."""
     layout = {}
     for shorter in range(edits + 1):
         size = (length - shorter) // (edits + 1)
         dropped = max(size.bit_length() - _LENGTH_BITS, 0)
         size = size >> dropped << dropped
-        for shift in sorted(range(-edits, edits + 1), key=abs):
-            for number in range(edits + 1):
-                if abs(shift) <= number and abs(shorter - shift) <= edits - number:
-                    layout[number, number * size + shift, size] = None
+        for number, shift in segment_shifts(shorter, edits):
+            layout[number, number * size + shift, size] = None
     return list(layout)
 
 
-def _parities(text: bytes) -> Iterator[tuple[int, int]]:
-    """For each line, a bitmap in which every character flips a bit, and one for adjacent pairs.
-
-    They tell most lines that share a segment but lie many edits apart, without their text.
-    """
-    framed = f"\n{text.decode(errors='replace')}\n".encode("utf-32-le")
-    codes = np.frombuffer(framed, np.uint32)
-    pairs = (codes[:-1] * np.uint32(0x85EBCA6B) ^ codes[1:]) * np.uint32(0x9E3779B1) >> 26
-    flips = np.int64(1) << np.stack([codes[:-1] & 63, pairs])
-    starts = np.flatnonzero(codes[:-1] == ord("\n"))
-    return zip(*np.bitwise_xor.reduceat(flips, starts, axis=1).tolist())
-
-
 def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     """Each distinct line with a word: where it is first, and all the join needs but its text."""
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         layouts = {length: [] for length in range(min_length)}
         for doc_id, text_hash, text in rows:
-            for line_no, (raw, parity) in enumerate(zip(text.split(b"\n"), _parities(text))):
+            for line_no, (raw, parity) in enumerate(zip(text.split(b"\n"), parities(text))):
                 if not raw.strip():
                     continue
                 line = raw.decode(errors="replace")
@@ -126,7 +74,7 @@ def _distinct_lines(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
         "digest binary, doc_id long, text_hash long, line_no int, length int, characters long,"
         " pairs long, probes array<long>",
     )
-    first = F.min(F.struct(*PLACE, "length", *_PARITY, "probes"))
+    first = F.min(F.struct(*PLACE, "length", *PARITY, "probes"))
     return (
         described.groupBy("digest")
         .agg(first.alias("first"), F.count("*").alias("copies"))
@@ -140,42 +88,58 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.withColumn("digest", F.unhex(F.md5("text")))
 
 
-def _candidates(lines: DataFrame, edits: int) -> DataFrame:
-    def keyed(keys: Column) -> DataFrame:
-        return lines.select("length", "line", *_PARITY, F.explode(keys).alias("key"))
+def _keyed(lines: DataFrame, keys: Column) -> DataFrame:
+    return lines.select("length", "line", *PARITY, F.explode(keys).alias("bucket"))
+
 
+def _candidates(probes: DataFrame, index: DataFrame, edits: int) -> DataFrame:
     a, b = F.col("a"), F.col("b")
     longer_by = a["length"] - b["length"]
     plausible = longer_by.between(0, edits)
-    for bitmap, flips in _PARITY.items():
+    for bitmap, flips in PARITY.items():
         plausible &= F.bit_count(a[bitmap].bitwiseXOR(b[bitmap])) <= flips * edits - longer_by
-    index = keyed(F.slice("probes", 1, edits + 1))
-    pairs = tiled_join(keyed(F.col("probes")), index, "key", plausible & (a > b))
-    return pairs.select(a["line"].alias("a_line"), b["line"].alias("b_line")).distinct()
+    line = F.struct("length", "line", *PARITY)
+    pairs = probes.withColumn("a", line).join(index.select("bucket", line.alias("b")), "bucket")
+    return pairs.where(plausible & (a > b)).select(a["line"], b["line"]).toDF("a_line", "b_line")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for later, earlier, a, b in rows:
+            if (distance := banded_distance(a, b, edits)) is not None:
+                yield later, earlier, distance
+
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.toDF(f"{end}_line", end, f"{end}_text"), f"{end}_line")
+    place = texts.schema["place"].dataType.simpleString()
+    ordered = pairs.select(F.greatest("a", "b"), F.least("a", "b"), "a_text", "b_text")
+    return map_rows(ordered, verify, f"place {place}, earlier {place}, distance int")
+
+
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """Lines that differ in one place share all other segments, whose buckets are then the same."""
+    signature = F.array(*[F.bit_xor(F.xxhash64("line", F.lit(half))) for half in range(2)])
+    signed = members.groupBy("bucket").agg(signature.alias("signature"))
+    firsts = pin(signed.groupBy("signature").agg(F.min("bucket").alias("bucket")))
+    return members.join(firsts, "bucket", "left_semi")
 
 
 def _links(docs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """All pairs of distinct lines within the distance, as ``earlier`` and ``later``."""
-    pairs = stage(_candidates(lines, edits))
-    involved = pairs.select(F.explode(F.array("a_line", "b_line")).alias("line")).distinct()
-    wanted = pin(lines.join(involved, "line", "left_semi").select(*PLACE, "line"))
+    """Some ``earlier`` lines that are similar to the one at a ``place``, always the earliest."""
+    probes, index = _keyed(lines, F.col("probes")), _keyed(lines, F.slice("probes", 1, edits + 1))
+    crowded = pin(index.groupBy("bucket").count().where(F.col("count") > _PAIRED_LINES))
+    pairs = stage(_candidates(probes, index.join(crowded, "bucket", "left_anti"), edits).distinct())
+    members = stage(probes.join(crowded, "bucket", "left_semi").distinct())
+    involved = members.select("line").union(pairs.select(F.explode(F.array("a_line", "b_line"))))
+    wanted = pin(lines.join(involved.distinct(), "line", "left_semi").select(*PLACE, "line"))
     texts = stage(
         _occurrences(docs)
         .join(wanted, PLACE)
         .dropDuplicates(["line"])
         .select("line", F.struct(*PLACE, "digest").alias("place"), "text")
     )
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.toDF(f"{end}_line", end, f"{end}_text"), f"{end}_line")
-
-    def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for earlier, later, a, b in rows:
-            if (distance := banded_distance(a, b, edits)) is not None:
-                yield earlier, later, distance
-
-    place = texts.schema["place"].dataType.simpleString()
-    ordered = pairs.select(F.least("a", "b"), F.greatest("a", "b"), "a_text", "b_text")
-    return map_rows(ordered, verify, f"earlier {place}, later {place}, distance int")
+    in_families = earliest_links(_distinct_buckets(members).join(texts, "line"), edits)
+    return _verified(pairs, texts, edits).unionByName(in_families)
 
 
 def _comparable(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
@@ -184,25 +148,28 @@ def _comparable(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull())
 
 
-def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Every pair of different lines of ``min_length`` characters or more within ``edits`` edits.
+def similar_lines(docs: DataFrame, edits: int = 2, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Each line of ``min_length`` characters or more, with the earliest within ``edits`` before it.
 
-    Lines are named by their first occurrence: ``doc_id`` and ``line_no`` for the later one, and
-    ``earlier_doc_id`` and ``earlier_line_no``. The last column is their ``distance``.
+    A family of n similar lines thus gives fewer than n rows. Lines are named by their first
+    occurrence: ``doc_id`` and ``line_no`` for the later one, and ``earlier_doc_id`` and
+    ``earlier_line_no``. The last column is their ``distance``.
     """
     named = _comparable(docs, edits, min_length)
-    return _links(named, stage(_distinct_lines(named, edits, min_length)), edits).select(
-        "later.doc_id",
-        "later.line_no",
-        F.col("earlier.doc_id").alias("earlier_doc_id"),
-        F.col("earlier.line_no").alias("earlier_line_no"),
-        "distance",
+    links = _links(named, stage(_distinct_lines(named, edits, min_length)), edits)
+    firsts = links.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("link"))
+    return firsts.select(
+        "place.doc_id",
+        "place.line_no",
+        F.col("link.earlier.doc_id").alias("earlier_doc_id"),
+        F.col("link.earlier.line_no").alias("earlier_line_no"),
+        "link.distance",
     )
 
 
 def _removals(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     lines = stage(_distinct_lines(docs, edits, min_length))
-    echoes = _links(docs, lines, edits).groupBy(F.col("later.digest").alias("digest"))
+    echoes = _links(docs, lines, edits).groupBy(F.col("place.digest").alias("digest"))
     echoes = stage(echoes.agg(F.min("earlier.doc_id").alias("origin")))
     repeated = stage(
         lines.join(echoes, "digest", "left")
@@ -222,7 +189,9 @@ def _removals(docs: DataFrame, edits: int, min_length: int) -> DataFrame:
     )
 
 
-def remove_repeated_lines(docs: DataFrame, edits: int = 2, min_length: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, edits: int = 2, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """Take out of each ``text`` the lines that repeat an earlier one, and add ``removed_lines``.
 
     Lines end at "\\n" and are ordered by ``doc_id`` and position. A line goes if an earlier one is
