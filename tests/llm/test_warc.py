@@ -18,7 +18,9 @@ from twinclock.llm.warc import (
     fetch_domains,
     fetch_urls,
     format_record,
+    list_captures,
     parse_record,
+    read_records,
     resolve_revisits,
     write_archive,
 )
@@ -138,3 +140,26 @@ def test_a_damaged_record_is_refused():
     for damaged in (record[:-5], re.sub(b"body", b"b0dy", record)):
         with pytest.raises(ValueError):
             parse_record(damaged)
+
+
+def test_reading_takes_tasks_in_proportion_to_the_bytes_of_the_records(spark, archive):
+    captures = list_captures(spark, archive)
+    size = captures.agg(F.sum("length")).first()[0]
+    for tasks in (3, 12):
+        records = read_records(captures, archive, task_bytes=size // tasks + 1)
+        assert records.select(F.spark_partition_id()).distinct().count() == tasks
+
+
+@pytest.mark.parametrize(
+    "kind, content_type, block, payload",
+    [
+        ("warcinfo", "application/warc-fields", b"software: x\r\n", b"software: x\r\n"),
+        ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", b""),
+        ("response", "application/http", b"HTTP/1.1 200 OK\r\nServer: \xe9\r\n\r\nhi", b"hi"),
+    ],
+)
+def test_records_of_other_writers_are_read(kind, content_type, block, payload):
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content_type}\r\n"
+    record = f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    digest = b32encode(sha1(payload).digest()).decode()
+    assert parse_record(record) == (None, None, kind, None, len(payload), digest, payload)

@@ -7,6 +7,7 @@ with one entry per block. A lookup bisects the directory and reads only the bloc
 
 import gzip
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
@@ -24,6 +25,9 @@ CAPTURE = "url_key string, page_id long, file string, offset long, length long"
 # The groups are host, port, path and query.
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
 
+# A file of the index, which one task writes and one searches, has this many blocks or more.
+_PART_BLOCKS = 16
+
 _FIRST, _LAST = itemgetter(0), itemgetter(1)
 
 
@@ -86,7 +90,9 @@ def write_index(captures: DataFrame, folder: str, block_size: int = 1000) -> Non
         yield directory[0][0], directory[-1][1], name
 
     order = ["url_key", "page_id", "file", "offset"]
-    ordered = captures.select(*order, "length").repartitionByRange(*order)
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(tasks, math.ceil((captures.count() or 1) / (block_size * _PART_BLOCKS)))
+    ordered = captures.select(*order, "length").repartitionByRange(tasks, *order)
     schema = "first string, last string, name string"
     parts = map_rows(ordered.sortWithinPartitions(*order), write_part, schema)
     parts.write.parquet(f"{folder}/parts")
@@ -122,5 +128,5 @@ def look_up(ranges: DataFrame, folder: str) -> DataFrame:
 
     wanted = ranges.select("low", "high").distinct()
     routed = map_rows(wanted, route, "name string, low string, high string")
-    arranged = routed.repartition("name").sortWithinPartitions("name", "low")
-    return map_rows(arranged, search_parts, CAPTURE)
+    arranged = routed.repartition(2 * len(parts) + 1, "name")
+    return map_rows(arranged.sortWithinPartitions("name", "low"), search_parts, CAPTURE)

@@ -5,6 +5,7 @@ record is a gzip member of its own, so that it can be read from its byte range a
 """
 
 import gzip
+import math
 import string
 import uuid
 from base64 import b32encode
@@ -36,8 +37,8 @@ RECORD = (
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BLANK_LINE = b"\r\n\r\n"
-# A task reads the wanted records of a region of this many bytes, from front to back.
-_REGION_BYTES = 4 << 20
+# A task reads about this many bytes of records, from front to back.
+TASK_BYTES = 8 << 20
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -47,10 +48,14 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = message.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
+def _number(fields: Mapping[str, str], name: str) -> int | None:
+    return int(fields[name]) if name in fields else None
+
+
 def _target(url: str | None) -> str:
     return quote(url, safe=string.punctuation) if url else "about:blank"
 
@@ -94,21 +99,27 @@ def format_record(
 
 
 def parse_record(record: bytes) -> tuple:
-    """The values of the ``RECORD`` columns. A record that is cut off or altered raises."""
+    """The values of the ``RECORD`` columns. A record that is cut off or altered raises.
+
+    Records of other writers are read too. Where one holds no HTTP message, as a ``warcinfo`` does
+    not, its whole block is the payload. A field that it lacks is null.
+    """
     fields, rest = _split_head(record)
-    if not record.startswith(b"WARC/") or rest[int(fields["content-length"]) :] != _BLANK_LINE:
+    if not record.startswith(b"WARC/") or rest[_number(fields, "content-length") :] != _BLANK_LINE:
         raise ValueError("not a whole WARC record")
-    http, payload = _split_head(rest.removesuffix(_BLANK_LINE))
-    kind, size = fields["warc-type"], int(http["content-length"])
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
+    http, payload = {}, rest.removesuffix(_BLANK_LINE)
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _split_head(payload)
+    algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
+    kind, declared = fields["warc-type"], declared if algorithm == "sha1" else None
     if kind == "revisit":
-        payload = None
-    elif (len(payload), _digest(payload)) != (size, digest):
+        size, digest, payload = _number(http, "content-length"), declared, None
+    else:
+        size, digest = len(payload), _digest(payload)
+    if declared not in (None, digest):
         raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
-    page_id, refers_to = (
-        int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id")
-    )
-    return page_id, fields["warc-target-uri"], kind, refers_to, size, digest, payload
+    page_id, refers_to = _number(fields, "page-id"), _number(fields, "refers-to-page-id")
+    return page_id, fields.get("warc-target-uri"), kind, refers_to, size, digest, payload
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -168,8 +179,12 @@ def list_captures(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CAPTURE).parquet(f"{folder}/captures")
 
 
-def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """The ``RECORD`` of each capture, by range reads. A revisit's ``payload`` is null."""
+def read_records(captures: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The ``RECORD`` of each capture, by range reads. A revisit's ``payload`` is null.
+
+    The tasks are counted by the bytes that the captures point to. Left to itself, Spark would see
+    only the small pointers, and give them all to one task.
+    """
 
     def read_files(rows: Iterator[tuple]) -> Iterator[tuple]:
         for name, own in groupby(rows, itemgetter(0)):
@@ -177,8 +192,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 for _, offset, length in own:
                     yield parse_record(gzip.decompress(file.read_at(length, offset)))
 
-    places = captures.select("file", "offset", "length")
-    regions = places.repartition("file", F.floor(F.col("offset") / _REGION_BYTES))
+    places = stage(captures.select("file", "offset", "length"))
+    tasks = math.ceil((places.agg(F.sum("length")).first()[0] or 1) / task_bytes)
+    regions = places.repartitionByRange(tasks, "file", "offset")
     return map_rows(regions.sortWithinPartitions("file", "offset"), read_files, RECORD)
 
 
