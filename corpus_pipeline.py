@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept and the folder of the
 input tables. All but the last return the columns that they were given, with their values, even
-where an operator has a result of the same name. No documents in gives no documents out.
+where an operator has a result of the same name. No documents in gives no documents out. Texts of
+any length are judged whole, and pass from stage to stage unchanged.
 """
 
 from collections.abc import Callable
@@ -28,38 +29,58 @@ def _selected(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *needs:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, null, repetitive or unlike those labelled as good."""
+    """Drop documents that are short, null, repetitive or unlike those labelled as good.
+
+    The likelihood is taken per n-gram, so a long text is judged like a short one. Repeated rows
+    stay or go together.
+    """
     labels = jobs.read_table(spark, sf_dir, "labels")
     return _selected(docs, lambda rows: jobs.judge_by_labels(rows, labels).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, once. Texts without words are in no group."""
+    """Keep the least id of each group of near copies, once. Texts without words are in no group.
+
+    All the shingles of a long text count. Of rows with the same id and text, the one stays whose
+    other values come first, written as JSON.
+    """
 
     def first_of_each_group(rows: DataFrame) -> DataFrame:
         kept = group_near_duplicates(rows).where("kept")
         # Where ids are a key, as they mostly are, the texts need not be shuffled once more.
         has_key = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
-        return kept if has_key else kept.dropDuplicates(["doc_id", "text"])
+        first = F.min_by("given", F.to_json("given")).alias("given")
+        return kept if has_key else kept.groupBy("doc_id", "text").agg(first)
 
     return _selected(docs, first_of_each_group)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark. Null and empty texts hold none."""
+    """Drop documents that hold a passage of the benchmark. Null and empty texts hold none.
+
+    One passage anywhere in a long text is enough. Repeated rows stay or go together.
+    """
     benchmark = jobs.read_table(spark, sf_dir, "benchmark")
     is_clean = ~F.col("contaminated")
     return _selected(docs, lambda rows: find_contamination(rows, benchmark).where(is_clean))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents with words to the target weights, in one epoch so that none is doubled."""
+    """Choose documents with words to the target weights, in one epoch so that none is doubled.
+
+    A null language or source is a branch of its own. A long text is taken whole or not at all, even
+    if it overruns its quota. Repeated rows tie in the seeded order, and stay or go together.
+    """
     mixture = replace(jobs.MIXTURE, max_epochs=1)
     return _selected(docs, lambda rows: mix(jobs.with_domain(rows), mixture), "lang", "source")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` and ``slot`` along the curve through language, source and size."""
+    """Give every row a ``shard`` and ``slot`` along the curve through language, source and size.
+
+    These and ``curve_index`` replace columns of their names. Nulls lie in the lowest cell, a text
+    of any length is one row, and repeated rows get consecutive places.
+    """
     return assign_shards(docs, jobs.SHARD_DIMENSIONS, jobs.SHARDS)
 
 
