@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_near_duplicates, run, shard
 from tests.compare import assert_same_rows
 from tests.llm.corpus import collected, documents, edited, odd_texts, prose
 from twinclock.llm import __main__ as command_line
@@ -74,3 +74,17 @@ def test_the_pipeline_makes_no_rows_of_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = run(spark, folder)
     assert result.isEmpty() and {"shard", "slot"} < set(result.columns)
+
+
+def test_the_row_that_stays_of_tied_ones_does_not_depend_on_their_order(spark):
+    rows = [(1, "same text", lang, source) for lang in ("fr", "de", "en") for source in "ba"]
+    (kept,) = collected(drop_near_duplicates(spark, documents(spark, rows), ""))
+    assert (kept["lang"], kept["source"]) == ("de", "a")
+
+
+def test_sharding_replaces_columns_that_have_the_names_of_its_results(spark):
+    own = dict.fromkeys(["shard", "slot", "curve_index"], F.lit("own"))
+    docs = documents(spark, [(1, "x")]).withColumns(own)
+    sharded = shard(spark, docs, "")
+    (row,) = collected(sharded)
+    assert sharded.columns == docs.columns and (row["shard"], row["slot"]) == (0, 0)

@@ -19,20 +19,22 @@ def leaves(spark, supplies: dict[tuple, int]):
     return documents(spark, rows)
 
 
-def poured(budget: Fraction, supplies: dict[tuple, int], depth: int = 0) -> dict[tuple, Fraction]:
+def poured(
+    budget: Fraction, supplies: dict[tuple, int], weights: dict = WEIGHTS, depth: int = 0
+) -> dict[tuple, Fraction]:
     """Exact quotas, by handing the shortage of exhausted siblings on until none is left."""
-    if depth == len(WEIGHTS):
+    if depth == len(weights):
         return dict.fromkeys(supplies, budget)
     branches, quotas = defaultdict(dict), {}
     for path, supply in supplies.items():
         branches[path[depth]][path] = supply
-    claims = {name: Fraction(list(WEIGHTS.values())[depth].get(name, 1)) for name in branches}
+    claims = {name: Fraction(list(weights.values())[depth].get(name, 1)) for name in branches}
     while claims:
         parts = {name: budget * claim / sum(claims.values()) for name, claim in claims.items()}
         supply = {name: sum(branches[name].values()) for name in claims}
         short = {name: supply[name] for name in claims if supply[name] <= parts[name]}
         for name, part in (short or parts).items():
-            quotas |= poured(Fraction(part), branches[name], depth + 1)
+            quotas |= poured(Fraction(part), branches[name], weights, depth + 1)
             budget -= part
             del claims[name]
     return quotas
