@@ -8,9 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# No path can hold this.
-_BETWEEN = "\0\0"
-
 
 class DataFile(NamedTuple):
     """A file by its fully qualified path, which is the same however its folder was spelled."""
@@ -20,6 +17,11 @@ class DataFile(NamedTuple):
     modified: int
 
 
+def sql_text(path: str) -> str:
+    """A path as a string literal of Spark SQL."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -29,6 +31,11 @@ class Folder:
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The path with its scheme, which holds wherever a session is started."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -39,11 +46,10 @@ class Folder:
         """
         statuses = self._fs.listStatus(self._at(name))
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        paths = getattr(self._jvm, "java.util.Arrays").asList(paths)
-        joined = getattr(self._jvm, "org.apache.hadoop.util.StringUtils").join(_BETWEEN, paths)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         named = {
             path.rpartition("/")[2]: (path, lambda at=at: statuses[at])
-            for at, path in enumerate(joined.split(_BETWEEN))
+            for at, path in enumerate(joined.split("\0"))
         }
         return {child: named[child] for child in sorted(named) if child and child[0] not in "_."}
 
