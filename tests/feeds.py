@@ -2,8 +2,12 @@
 
 import json
 import math
+import os
 import random
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from twinclock.columns import BINANCE, EXTRACTION, KUCOIN, RECEPTION, RESUMED, TIME
-from twinclock.settings import DEFAULTS, HOUR, MILLISECOND, MINUTE, SECOND
-from twinclock.sources.feeds import INPUT_SCHEMAS
-from twinclock.sources.schemas import TICKS
+from twinclock.columns import BINANCE, EXTRACTION, FEEDS, KUCOIN, RECEPTION, RESUMED, TIME
+from twinclock.settings import DEFAULTS, EPOCH, HOUR, MILLISECOND, MINUTE, SECOND
+from twinclock.sources.schemas import INPUT_SCHEMAS, TICKS
 
 START = DEFAULTS.session.start
 
@@ -61,6 +64,49 @@ def write_feeds(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def hour_folder(micros: int) -> str:
+    return f"hour={EPOCH + timedelta(microseconds=micros):%Y%m%d%H}"
+
+
+def add_hourly(folder: Path, feed: str, ticks: Iterable[dict]) -> None:
+    """Add ticks to an archive, as a new file in the folder of each of their hours."""
+    by_hour = defaultdict(list)
+    for own in ticks:
+        by_hour[folder / f"{feed}.parquet" / hour_folder(own[TIME])].append(own)
+    for hour, own in by_hour.items():
+        hour.mkdir(parents=True, exist_ok=True)
+        pq.write_table(as_arrow(own), hour / f"{len(list(hour.iterdir()))}.parquet")
+
+
+def write_archive(folder: Path, **tables: Sequence[dict]) -> str:
+    """Like ``write_feeds``, but with each feed in hourly folders."""
+    for name, schema in INPUT_SCHEMAS.items():
+        if name in FEEDS:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+            add_hourly(folder, name, tables.get(name, []))
+        else:
+            pq.write_table(as_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for a while, so that opening one fails but a listing is the same."""
+    kept = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert kept
+
+    def rewrite(change: Callable[[bytes], bytes]) -> None:
+        for file, (content, modified) in kept.items():
+            file.write_bytes(change(content))
+            os.utime(file, ns=(modified, modified))
+
+    rewrite(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        rewrite(bytes)
+
+
 def read_rows(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(Path(data_dir) / f"{table}.parquet")
 

@@ -32,8 +32,8 @@ from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable
 from twinclock.plans.jobs import clock_comparison, episodes, full_analysis_run, kucoin_timing
 from twinclock.settings import DEFAULTS, HOUR, MINUTE, SECOND, Period
-from twinclock.sources.feeds import INPUT_SCHEMAS, Feeds
-from twinclock.sources.schemas import DELIVERIES, SchemaError
+from twinclock.sources.feeds import Feeds
+from twinclock.sources.schemas import DELIVERIES, INPUT_SCHEMAS, SchemaError
 
 
 @pytest.fixture

@@ -11,8 +11,8 @@ from twinclock.counted import COPIES, collapse
 from twinclock.functions.time import floor_time
 from twinclock.plans.matching import chunk_start
 from twinclock.settings import MINUTE, Settings
-from twinclock.sources.feeds import check_files
 from twinclock.sources.files import Folder
+from twinclock.sources.footers import check_files
 from twinclock.sources.schemas import check_schema
 from twinclock.sources.tables import Layout
 

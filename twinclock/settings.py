@@ -49,6 +49,11 @@ class Period:
         start, end = max(self.start, other.start), min(self.end, other.end)
         return Period(start, end) if start < end else None
 
+    def without(self, other: "Period") -> list["Period"]:
+        """What is left of this period before and after another."""
+        ends = (self.start, min(self.end, other.start)), (max(self.start, other.end), self.end)
+        return [Period(start, end) for start, end in ends if start < end]
+
     def widened(self, step: int, origin: int = 0) -> "Period":
         """The shortest period around this one that starts and ends on the grid of ``step``."""
         before, after = (self.start - origin) % step, (origin - self.end) % step
@@ -69,6 +74,12 @@ def merged(periods: Iterable[Period]) -> list[Period]:
     return result
 
 
+def hull(periods: Iterable[Period]) -> Period:
+    """The shortest period around some others."""
+    joined = merged(periods)
+    return Period(joined[0].start, joined[-1].end)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to analyse. The defaults describe the recorded session of 3 March 2026.

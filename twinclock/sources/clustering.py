@@ -1,0 +1,21 @@
+"""Dealing rows into files by ranges of their keys, so that a filter on a key skips whole files."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_TIE = "_tie"
+
+
+def in_key_ranges(
+    rows: DataFrame, order: Sequence[str], ranges: int | None = None, tie: Column | None = None
+) -> DataFrame:
+    """Give each task a range of the order, with about equally many rows. They are not yet sorted.
+
+    A busy key spans several ranges, since the order goes on to further columns and at last to
+    ``tie``, which divides even exact copies. By default that is the task they came from. Without
+    a number of ``ranges``, Spark joins neighbouring ones up to its advised size.
+    """
+    tied = rows.withColumn(_TIE, F.spark_partition_id() if tie is None else tie)
+    return tied.repartitionByRange(*filter(None, [ranges]), *order, _TIE).drop(_TIE)

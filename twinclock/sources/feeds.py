@@ -1,107 +1,114 @@
-"""The input tables of one data folder."""
+"""The input tables of one data folder, or just the files of its feeds that a period needs.
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+A feed is thinned out in two steps. Folders whose names rule a period out are not even listed. Of
+the files that remain, the manifest tells which hold any of its times. Only those are scanned, and
+only those decide whether a stored period is still current.
+"""
+
+import json
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+from copy import copy
 from hashlib import sha256
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from twinclock.sources.files import DataFile, Folder
-from twinclock.sources.schemas import CADENCE, DELIVERIES, LINES, TICKS, check_schema
 
-INPUT_SCHEMAS = {
-    "binance_ticks": TICKS,
-    "kucoin_ticks": TICKS,
-    "kucoin_cadence": CADENCE,
-    "late_ticks": DELIVERIES,
-    "tick_lines": LINES,
-}
+from twinclock.columns import FEEDS
+from twinclock.settings import Period, merged
+from twinclock.sources.files import DataFile, Folder, Snapshot
+from twinclock.sources.footers import FileFacts, read_declared
+from twinclock.sources.manifest import Manifest
+from twinclock.sources.partitions import span_of
+from twinclock.sources.schemas import INPUT_SCHEMAS
 
+# Turn this off for feeds whose folders are named by another time than the UTC event time.
+TRUST_FOLDER_NAMES = "spark.twinclock.trustFolderNames"
 
-def _one_per_schema(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """One of the files for each schema that occurs among them. Executors read the footers."""
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def schema_of(path: str) -> str:
-            try:
-                return pq.read_schema(path).to_string(show_schema_metadata=False)
-            except (OSError, pa.ArrowException):
-                # The file then stands for itself, and is opened by Spark's own reader.
-                return path
+def _meets(held: Period | None, wanted: Sequence[Period] | None) -> bool:
+    return wanted is None or (held is not None and any(map(held.overlaps, wanted)))
 
-        for batch in batches:
-            yield batch.append_column("schema", pa.array(map(schema_of, batch["path"].to_pylist())))
-
-    files = spark.createDataFrame(pa.table({"path": paths}))
-    schemas = files.mapInArrow(described, "path string, schema string").groupBy("schema")
-    return sorted(path for _, path in schemas.agg(F.min("path")).collect())
 
+class Feeds:
+    """Opens each table of ``data_dir`` on first use, so a job needs only the ones it reads.
 
-def check_files(spark: SparkSession, files: Iterable[DataFile], schema: StructType) -> None:
-    """Raise ``SchemaError`` if any one of the files lacks a declared column or mistypes it.
+    Each folder is listed once. Files that arrive later are left for the next job.
 
-    Spark alone would fill a missing column with nulls and fail on a mistyped one mid-job.
+    Args:
+        out_dir: where the manifests, and the files behind each stored period, are recorded.
     """
-    paths = [file.path for file in files]
-    for path in _one_per_schema(spark, paths) if len(paths) > 1 else paths:
-        check_schema(spark.read.parquet(path).schema, schema, path)
-
-
-def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """The declared columns of some Parquet files or folders, which may be none."""
-    if not paths:
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return spark.range(1).select(*nulls).limit(0)
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
 
-@lru_cache(maxsize=32)
-def _checked_row_count(
-    spark: SparkSession, path: str, name: str, files: tuple[DataFile, ...]
-) -> int:
-    """What the footers of an input say. It is remembered for as long as its files stay the same."""
-    check_files(spark, files, INPUT_SCHEMAS[name])
-    return read_declared(spark, [path], INPUT_SCHEMAS[name]).count()
-
-
-class Feeds:
-    """Opens each table of ``data_dir`` on first use, so a job needs only the ones it reads."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir
-        self._files: dict[str, tuple[DataFile, ...]] = {}
-        self._opened: dict[str, DataFrame] = {}
-
-    def _path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+        self._folder = Snapshot(spark, data_dir)
+        self._store = Folder(spark, out_dir) if out_dir else None
+        self._manifests = {name: Manifest(spark, name, self._store) for name in INPUT_SCHEMAS}
+        self._events: tuple[Period, ...] | None = None
+        self._receptions: tuple[Period, ...] | None = None
+        self._chosen: dict[tuple, dict[DataFile, FileFacts]] = {}
+        self._opened: dict[tuple, DataFrame] = {}
+
+    def during(self, periods: Iterable[Period]) -> "Feeds":
+        """A view of the tick files that hold any of these event times, with all their rows."""
+        view = copy(self)
+        view._events = tuple(merged(periods))
+        return view
+
+    def received(self, periods: Iterable[Period]) -> "Feeds":
+        """A view of those of these tick files that hold any of these reception times."""
+        view = copy(self)
+        view._receptions = tuple(merged(periods))
+        return view
+
+    def with_whole_messages(self) -> "Feeds":
+        """A view that also has every other tick of the messages in this one.
+
+        Such ticks can have any event time, so all folders are listed. But they share their
+        reception time, by which the manifest rules most files out.
+        """
+        held = [facts.receptions for feed in FEEDS for facts in self._facts(feed).values()]
+        view = self.received(filter(None, held))
+        view._events = None
+        return view
 
     def files(self, name: str) -> tuple[DataFile, ...]:
-        if name not in self._files:
-            self._files[name] = tuple(Folder(self.spark, self.data_dir).files(f"{name}.parquet"))
-        return self._files[name]
+        return tuple(self._facts(name))
 
     def fingerprint(self, name: str) -> str:
-        """A digest that changes whenever a file of the table is added, removed or rewritten."""
+        """A digest that changes whenever a file of this view is added, removed or rewritten."""
         return sha256(repr(self.files(name)).encode()).hexdigest()
 
     def row_count(self, name: str) -> int:
-        return _checked_row_count(self.spark, self._path(name), name, self.files(name))
+        return sum(facts.rows for facts in self._facts(name).values())
 
     def check(self, *names: str) -> None:
         """Check these tables now, so that a wrong schema stops a job before it writes."""
         for name in names:
-            self.row_count(name)
+            self._facts(name)
+
+    def record(self, name: str) -> None:
+        """Keep the list of this view's files under its fingerprint, and save the manifest."""
+        if self._store:
+            self._manifests[name].save()
+            note = f"_inputs/{name}/{self.fingerprint(name)}.json"
+            if not self._store.exists(note):
+                # Tables that are built side by side may record the same list.
+                with suppress(FileExistsError):
+                    self._store.publish_text(note, json.dumps(self.files(name)))
+
+    def recorded(self, name: str, fingerprint: str) -> list[DataFile]:
+        """The files that a table had when it was recorded under this fingerprint."""
+        listed = json.loads(self._store.read_text(f"_inputs/{name}/{fingerprint}.json"))
+        return [DataFile(*file) for file in listed]
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self.check(name)
-            self._opened[name] = read_declared(self.spark, [self._path(name)], INPUT_SCHEMAS[name])
-        return self._opened[name]
+        files = self.files(name)
+        if (name, files) not in self._opened:
+            is_whole = self._wanted(name) == (None, None)
+            paths = [f"{self.data_dir}/{name}.parquet"] if is_whole else [own.path for own in files]
+            self._opened[name, files] = read_declared(self.spark, paths, INPUT_SCHEMAS[name])
+        return self._opened[name, files]
 
     def part(self, name: str, files: Sequence[DataFile]) -> DataFrame:
         """The rows of some of a table's files."""
@@ -135,3 +142,30 @@ class Feeds:
     def lines(self) -> DataFrame:
         """Raw log lines that are not decoded yet."""
         return self.table("tick_lines")
+
+    def _wanted(self, name: str) -> tuple:
+        return (self._events, self._receptions) if name in FEEDS else (None, None)
+
+    def _facts(self, name: str) -> dict[DataFile, FileFacts]:
+        key = (name, *self._wanted(name))
+        if key not in self._chosen:
+            self._chosen[key] = self._choose(*key)
+        return self._chosen[key]
+
+    def _choose(
+        self, name: str, events: Sequence[Period] | None, receptions: Sequence[Period] | None
+    ) -> dict[DataFile, FileFacts]:
+        top = f"{name}.parquet"
+        named = events if self.spark.conf.get(TRUST_FOLDER_NAMES, "true") == "true" else None
+        listed = self._folder.files(top, lambda path: _meets(span_of(path), named))
+        known = self._manifests[name].facts(list(listed))
+        for file, facts in known.items() if named else ():
+            if facts.events and not span_of(file.path.partition(top)[2]).covers(facts.events):
+                raise ValueError(
+                    f"{file.path} has event times outside its folder's; see {TRUST_FOLDER_NAMES}"
+                )
+        return {
+            file: facts
+            for file, facts in known.items()
+            if _meets(facts.events, events) and _meets(facts.receptions, receptions)
+        }

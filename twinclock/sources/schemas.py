@@ -57,6 +57,14 @@ DELIVERIES = schema_of(DELIVERY_COLUMNS)
 LINES = schema_of(LINE_COLUMNS)
 CADENCE = schema_of(CADENCE_COLUMNS)
 
+INPUT_SCHEMAS = {
+    "binance_ticks": TICKS,
+    "kucoin_ticks": TICKS,
+    "kucoin_cadence": CADENCE,
+    "late_ticks": DELIVERIES,
+    "tick_lines": LINES,
+}
+
 
 def check_schema(found: StructType, declared: StructType, table: str) -> None:
     """Raise ``SchemaError`` naming every declared column that is missing or mistyped.

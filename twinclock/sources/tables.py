@@ -20,6 +20,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
@@ -31,8 +32,9 @@ from twinclock.columns import TIME
 from twinclock.counted import first_pieces, further_pieces
 from twinclock.functions.time import during, floor_to, quotient
 from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
-from twinclock.sources.feeds import read_declared
+from twinclock.sources.clustering import in_key_ranges
 from twinclock.sources.files import DataFile, Folder
+from twinclock.sources.footers import read_declared
 from twinclock.sources.schemas import check_schema
 
 
@@ -43,8 +45,8 @@ class Layout:
     Attributes:
         name: the table's folder within an output folder.
         schema: its columns.
-        cluster_by: rows that agree in these columns are stored together, in this order. A large
-            partition is divided into files by their hash.
+        cluster_by: rows are stored in the order of these columns, and then of time. The files that
+            one write adds to a partition hold consecutive ranges of that order.
         time: the timestamp column whose hour partitions the table, or None for no partitions.
         slot: the length of a partition. Tables that change often divide their hours further.
         counted: rows are handed over in counted form, and stored with every copy spelled out.
@@ -69,6 +71,11 @@ class Layout:
         """The names of the partition columns."""
         return ["hour", "minute"][: 0 if self.time is None else 1 + (self.slot < HOUR)]
 
+    @property
+    def order(self) -> list[str]:
+        """The columns by which the rows are dealt into files, and sorted within them."""
+        return [*self.levels, *self.cluster_by, *filter(None, [self.time])]
+
     def partition_columns(self) -> dict[str, Column]:
         if self.time is None:
             return {}
@@ -148,6 +155,13 @@ class Table:
         """The rows of these periods, and whichever others are stored in the same partitions."""
         return self._scan(self._partitions(self.layout.name, periods) if self.settle() else [])
 
+    def files(self, periods: Iterable[Period] = (ALL_TIME,)) -> list[str]:
+        """The files of the partitions that overlap these periods, as paths within the table."""
+        return self._files(self.layout.name, periods) if self.settle() else []
+
+    def hours(self) -> list[Period]:
+        return list(map(self.layout.span, self._store.children(self.layout.name)))
+
     def slots_of(self, rows: DataFrame) -> list[Period]:
         """The slots that these rows belong in."""
         return occupied_periods(rows, F.unix_micros(self.layout.time), self.layout.slot)
@@ -164,10 +178,16 @@ class Table:
     def append(
         self, rows: DataFrame, marks: Mapping | None = None, sources: Sequence[DataFile] = ()
     ) -> None:
-        self._commit(self._latest(), (), rows, marks, sources)
+        self._commit(self._latest(), (), partial(self._write, rows), marks, sources)
 
     def replace_all(self, rows: DataFrame, marks: Mapping | None = None) -> None:
-        self._commit(self._latest(), self._files(self.layout.name), rows, marks)
+        self.replace_files(self.files(), partial(self._write, rows), marks)
+
+    def replace_files(
+        self, files: Sequence[str], write: Callable[[str], None], marks: Mapping | None = None
+    ) -> None:
+        """Put the partitions that ``write`` makes in a new folder in place of some ``files``."""
+        self._commit(self._latest(), files, write, marks)
 
     def replace_where(
         self,
@@ -215,14 +235,14 @@ class Table:
 
     def compact(self, max_writes: int = 1) -> None:
         """Rewrite the partitions that hold the files of more than this many writes."""
-        base, scattered = self._latest(), []
-        for _, grouped in groupby(self._files(self.layout.name), posixpath.dirname):
+        scattered = []
+        for _, grouped in groupby(self.files(), posixpath.dirname):
             files = list(grouped)
             # Spark names a file part-<task>-<id of the write>.
             if len({posixpath.basename(file).split("-")[2] for file in files}) > max_writes:
                 scattered += files
         if scattered:
-            self._commit(base, scattered, self._scan(scattered), None)
+            self.replace_files(scattered, partial(self._write, self._scan(scattered)))
 
     def _note(self, version: int) -> str:
         return f"_commits/{self.layout.name}/{version}.json"
@@ -274,18 +294,15 @@ class Table:
             outdated = [file for file in candidates if file in hit]
         if outdated:
             rows = self._conform(rows).unionByName(select(self._scan(outdated), False))
-        self._commit(base, outdated, rows, marks)
+        self._commit(base, outdated, partial(self._write, rows), marks)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        partitions = self.layout.partition_columns()
-        keys = [*partitions, *self.layout.cluster_by]
+        partitions, order = self.layout.partition_columns(), self.layout.order
 
         def add_files(arranged: DataFrame) -> None:
-            clustered = arranged.sortWithinPartitions(*keys, *filter(None, [self.layout.time]))
-            clustered.write.parquet(folder, "append", list(partitions))
+            arranged.sortWithinPartitions(*order).write.parquet(folder, "append", list(partitions))
 
-        # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
-        gathered = self._conform(rows).withColumns(partitions).hint("rebalance", *keys)
+        gathered = in_key_ranges(self._conform(rows).withColumns(partitions), order)
         if not self.layout.counted:
             return add_files(gathered)
         add_files(first_pieces(gathered))
@@ -297,12 +314,12 @@ class Table:
         self,
         base: _Commit,
         outdated: Sequence[str],
-        rows: DataFrame,
+        write: Callable[[str], None],
         marks: Mapping | None,
         sources: Sequence[DataFile] = (),
     ) -> None:
         pending = f"_pending/{self.layout.name}/{uuid.uuid4().hex}"
-        self._write(rows, f"{self._store.path}/{pending}")
+        write(f"{self._store.path}/{pending}")
         if not self._store.children(pending) and self._files(self.layout.name) == list(outdated):
             # A file without rows keeps the columns of an empty table readable.
             partition = "/".join(["hour=1970010100", "minute=0"][: len(self.layout.levels)])

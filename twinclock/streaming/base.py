@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from twinclock.operators.joins import union_all
 from twinclock.plans.analysis import Analysis
 from twinclock.settings import MINUTE
-from twinclock.sources.feeds import INPUT_SCHEMAS, check_files
 from twinclock.sources.files import DataFile, Folder
+from twinclock.sources.footers import check_files
+from twinclock.sources.schemas import INPUT_SCHEMAS
 from twinclock.sources.scratch import staging_scope
 from twinclock.sources.tables import Layout, Table
 
