@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.feeds import awkward_tables, write_feeds
 from twinclock.operators.ordered import MAX_GROUP_ROWS
+from twinclock.plans.jobs import full_analysis_run
 from twinclock.session import build_session
 from twinclock.sources.files import Folder
 from twinclock.sources.scratch import MAX_BROADCAST_ROWS
@@ -61,6 +62,14 @@ def empty(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def built(spark, awkward, tmp_path_factory) -> str:
+    """The stored tables of the awkward feeds. A test that changes their rows takes a copy."""
+    out_dir = str(tmp_path_factory.mktemp("built"))
+    full_analysis_run(spark, awkward, out_dir=out_dir)
+    return out_dir
+
+
 @pytest.fixture(scope="module")
 def background() -> Iterator[tuple[ThreadPoolExecutor, dict[pytest.Item, Future]]]:
     pool = ThreadPoolExecutor(5)

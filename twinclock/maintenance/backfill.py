@@ -68,12 +68,13 @@ def fill_next_chunks(analysis: Analysis, count: int) -> bool:
     if start == matching.end:
         return False
     step = Period(start, min(start + count * settings.chunk, matching.end))
+    ticks = analysis.ticks(of=[ticks_needed(step, settings)])
 
     def fill(clock: str) -> DataFrame:
         matches = catalog.MATCHES[clock]
         table = analysis.open(matches.layout)
         marks = analysis.build_marks(matches, changed=None if step.end == matching.end else step)
-        table.replace_period(step, match_slice(analysis.ticks(), step, clock, settings), marks)
+        table.replace_period(step, match_slice(ticks, step, clock, settings), marks)
         return _chunk_counts(table.read(step), clock, step, settings)
 
     with staging_scope(analysis.spark):

@@ -1,28 +1,31 @@
 """One analysis: a folder of feeds, the settings, and a folder of derived tables."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, field
 from typing import TypedDict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinclock.columns import FEEDS
-from twinclock.counted import COPIES, first_copies
-from twinclock.functions.time import during
-from twinclock.operators.joins import union_all
+from twinclock.columns import CALM, FEEDS, HIGH
+from twinclock.counted import COPIES
+from twinclock.functions.time import during, during_any
+from twinclock.operators.joins import count_changes, union_all
 from twinclock.operators.ordered import NO_CROWD, Crowd, max_group_rows
 from twinclock.plans.given import read_given
 from twinclock.plans.matching import crowded_chunks
 from twinclock.plans.messages import with_deliveries
 from twinclock.plans.timing import crowded_minutes
-from twinclock.settings import DEFAULTS, Period, Settings, merged
+from twinclock.settings import ALL_TIME, DEFAULTS, Period, Settings, merged
+from twinclock.sources.buckets import read_counted
 from twinclock.sources.feeds import Feeds
+from twinclock.sources.files import DataFile
 from twinclock.sources.schemas import BIGINT, DELIVERY_COLUMNS, schema_of
 from twinclock.sources.scratch import scratch_folder, stage, staging_scope
 from twinclock.sources.tables import Layout, Table
+from twinclock.sources.zones import ZoneMap
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +37,12 @@ CORRECTIONS = Layout(
     time="delivered_at",
 )
 
+# The marks of a derived table.
 _BUILDS = "builds"
 _COVERED = "covered"
+_REGIMES = "regimes"
+_EDITION = "edition"
+_SUMMARIZED = "summarized"
 
 
 class Options(TypedDict, total=False):
@@ -48,26 +55,43 @@ class Options(TypedDict, total=False):
 
 @dataclass(frozen=True)
 class Scope:
-    """Which rows of a table belong to an analysis. Runs for other periods keep the rest.
+    """Which ticks decide a table, and which of its rows belong to an analysis.
 
     Attributes:
-        period: the setting that bounds the table's event times.
-        stamps: for rows that are stamped otherwise, the stamps that each regime owns.
+        period: the setting that bounds the event times of those ticks.
+        stamps: gives the times of the table's rows from that period, if they are not the same.
+        whole_messages: the ticks of a message are compared first, wherever the others lie.
     """
 
     period: str = "session"
-    stamps: Callable[[Settings], Mapping[str, Period]] | None = None
+    stamps: Callable[[Period], Period] | None = None
+    whole_messages: bool = False
 
     def span(self, settings: Settings) -> Period:
-        own = self.stamps(settings).values() if self.stamps else [getattr(settings, self.period)]
-        return Period(min(period.start for period in own), max(period.end for period in own))
+        period = getattr(settings, self.period)
+        return self.stamps(period) if self.stamps else period
 
-    def owns(self, settings: Settings, time: str) -> Column:
-        if not self.stamps:
-            return during(self.span(settings), time)
-        stamps = self.stamps(settings).items()
-        cases = [F.when(F.col("regime") == regime, during(own, time)) for regime, own in stamps]
-        return F.coalesce(*cases, F.lit(False))
+
+@dataclass(frozen=True)
+class Revision:
+    """The rows that a summary should have in some periods, and a memo for its next revision."""
+
+    rows: DataFrame
+    periods: Sequence[Period] = (ALL_TIME,)
+    memo: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Summary:
+    """How a table is kept true of all that its inputs store, whichever runs stored it.
+
+    Attributes:
+        groups: columns without nulls. Rows that agree in them are replaced together.
+        revise: gives a ``Revision`` from the settings, the last memo and the stored inputs.
+    """
+
+    groups: Sequence[str]
+    revise: Callable[..., Revision]
 
 
 @dataclass(frozen=True)
@@ -80,6 +104,8 @@ class DerivedTable:
         inputs: the derived tables that ``build`` reads.
         feeds: the input tables that ``build`` reads.
         internal: stored columns that serve later stages and are left out of the job's result.
+        zones: the keys by which repairs look its rows up.
+        bucket_by: the join key on which a copy of it may be bucketed.
     """
 
     layout: Layout
@@ -88,6 +114,9 @@ class DerivedTable:
     feeds: Sequence[str] = ()
     internal: Sequence[str] = ()
     scope: Scope = Scope()
+    summary: Summary | None = None
+    zones: ZoneMap | None = None
+    bucket_by: Sequence[str] = ()
 
     @property
     def name(self) -> str:
@@ -111,12 +140,19 @@ class DerivedTable:
         return stored.select(*self.columns)
 
 
+def regime_periods(table: Table) -> dict[str, list[Period]]:
+    """The periods of each regime, by the sessions and cuts of the runs that last wrote them."""
+    marked = table.mark(_REGIMES, {})
+    return {name: [Period(*bounds) for bounds in marked.get(name, [])] for name in (CALM, HIGH)}
+
+
 class Analysis:
     """Gives jobs the derived tables they need, from storage where possible.
 
-    Each period of a stored table remembers its *recipe*: the settings and the very input files
-    that it was built from. It stands in for a computation only while the recipe is the same and
-    it reflects all the corrections of its folder.
+    Each period of a stored table remembers its *recipe*: the settings, and those input files that
+    hold any of the period. It stands in for a computation only while the recipe is the same and it
+    reflects all the corrections of its folder. A summary covers all stored periods at once, and is
+    current while its inputs are and have not been written since.
 
     Args:
         data_dir: folder of the input tables.
@@ -134,11 +170,12 @@ class Analysis:
         given: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
-        self.feeds = Feeds(spark, data_dir)
+        self.feeds = Feeds(spark, data_dir, out_dir)
         self.settings = settings
         self.out_dir = out_dir or scratch_folder(spark)
         self.given = dict(given or {})
         self.batches = self.open(CORRECTIONS).version
+        self._is_lasting = bool(out_dir)
         self._metric: str | None = None
         self._staged: dict[str, DataFrame] = {}
         self._known: dict[tuple, DataFrame | Crowd] = {}
@@ -155,11 +192,27 @@ class Analysis:
     def corrections(self, after: int = 0) -> DataFrame:
         return self.open(CORRECTIONS).read().where(F.col("batch").between(after + 1, self.batches))
 
-    def ticks(self, *feeds: str) -> DataFrame:
-        """The ticks of these feeds, or of both, each with the corrections of its exchange."""
+    def feeds_for(self, scope: Scope) -> Feeds:
+        """The view of the feeds that holds all ticks of a scope."""
+        view = self.feeds.during([getattr(self.settings, scope.period)])
+        if not scope.whole_messages:
+            return view
+        # A correction can bring a message into the period from any file.
+        return self.feeds if self.batches else view.with_whole_messages()
+
+    def ticks(self, *feeds: str, of: Scope | Iterable[Period] | None = None) -> DataFrame:
+        """The ticks of these feeds, or of both, each with the corrections of its exchange.
+
+        Args:
+            of: read only the files that hold this scope or these event times. Other ticks may come
+                along, so the caller still filters.
+        """
+        view = self.feeds
+        if of is not None:
+            view = self.feeds_for(of) if isinstance(of, Scope) else view.during(of)
 
         def corrected(feed: str) -> DataFrame:
-            rows = self.feeds.table(feed)
+            rows = view.table(feed)
             if not self.batches:
                 return rows
             return with_deliveries(rows, self.corrections().where(F.col("exchange") == FEEDS[feed]))
@@ -167,21 +220,41 @@ class Analysis:
         rows = union_all(map(corrected, feeds or FEEDS))
         return rows.where(F.col("name") == self._metric) if self._metric else rows
 
+    def check_inputs(self, tables: Iterable[DerivedTable]) -> None:
+        """Check the files behind these tables now, so that a wrong schema stops a job early."""
+        for source in [source for table in tables for source in table.lineage]:
+            self.feeds_for(source.scope).check(*source.feeds)
+
     def crowded_minutes(self, timing: DerivedTable) -> Crowd | None:
         """The stream minutes of a timing table that overload a task; None if it is given."""
-        return None if timing.name in self.given else self._crowd(crowded_minutes, *timing.feeds)
+        if timing.name in self.given:
+            return None
+        return self._crowd(crowded_minutes, timing.scope, *timing.feeds)
 
     def crowded_chunks(self) -> Crowd:
-        return self._crowd(crowded_chunks, *FEEDS)
+        return self._crowd(crowded_chunks, Scope("matching"), *FEEDS)
 
     def recipe(self, table: DerivedTable) -> dict | None:
         """All that decides a table's rows, corrections apart. None if that includes a given one."""
-        if any(source.name in self.given for source in table.lineage):
+        if self._rests_on_given(table):
             return None
         unused = {"session", "matching"} - {source.scope.period for source in table.lineage}
         settings = {name: own for name, own in asdict(self.settings).items() if name not in unused}
-        feeds = {feed for source in table.lineage for feed in source.feeds}
-        return settings | {feed: self.feeds.fingerprint(feed) for feed in feeds}
+        files = {
+            (feed, self.feeds_for(source.scope).fingerprint(feed))
+            for source in table.lineage
+            for feed in source.feeds
+        }
+        return settings | {"files": sorted(map(list, files))}
+
+    def sources(self, table: DerivedTable) -> dict[Period, list[DataFile]]:
+        """Each finished period of a stored table, with the input files it was computed from."""
+        return {
+            Period(*build["span"]): sorted(
+                {file for own in build["recipe"]["files"] for file in self.feeds.recorded(*own)}
+            )
+            for build in self.open(table.layout).mark(_BUILDS, [])
+        }
 
     def covered(self, table: DerivedTable) -> list[Period]:
         """The periods for which any run has stored rows of the table, under whatever recipe."""
@@ -189,25 +262,42 @@ class Analysis:
 
     def build_marks(self, table: DerivedTable, changed: Period | None = None) -> dict:
         """Marks for a commit that completes the table, or that has only ``changed`` a period."""
-        span, builds = table.scope.span(self.settings), self.open(table.layout).mark(_BUILDS, [])
-        builds = [build for build in builds if not Period(*build["span"]).overlaps(span)]
+        span, stored = table.scope.span(self.settings), self.open(table.layout)
+        earlier = stored.mark(_BUILDS, [])
+        builds = [build for build in earlier if not Period(*build["span"]).overlaps(span)]
         if not changed and (recipe := self.recipe(table)):
             builds.append({"span": astuple(span), "recipe": recipe, "batches": self.batches})
-        covered = merged([changed or span, *self.covered(table)])
-        return {_BUILDS: builds, _COVERED: [astuple(period) for period in covered]}
+            for source in table.lineage:
+                for feed in source.feeds:
+                    self.feeds_for(source.scope).record(feed)
+        return {
+            _BUILDS: builds,
+            _COVERED: list(map(astuple, merged([changed or span, *self.covered(table)]))),
+            _REGIMES: self._regimes_with(span, stored),
+            _EDITION: stored.mark(_EDITION, 0) + 1,
+            _SUMMARIZED: {},
+        }
 
     def reflected(self, table: DerivedTable) -> int | None:
         """How many batches of corrections the stored table reflects; None if it is not stored."""
-        builds = self.open(table.layout).mark(_BUILDS, [])
-        return next((own["batches"] for own in builds if own["recipe"] == self.recipe(table)), None)
+        span = table.scope.span(self.settings)
+        for build in self.open(table.layout).mark(_BUILDS, []):
+            if Period(*build["span"]) == span and build["recipe"] == self.recipe(table):
+                return build["batches"]
+        return None
 
     def is_stored(self, table: DerivedTable) -> bool:
+        if table.summary:
+            return self.is_abreast(table) and all(map(self.is_stored, table.inputs))
         return self.reflected(table) == self.batches
 
+    def is_abreast(self, summary: DerivedTable) -> bool:
+        """Whether a summary agrees with its inputs as they are stored."""
+        return self.open(summary.layout).mark(_SUMMARIZED, {}).get("basis") == self._basis(summary)
+
     def stored(self, table: DerivedTable) -> DataFrame:
         """This analysis's part of the stored table, as it stands and with every copy."""
-        rows = self.open(table.layout).read_around([table.scope.span(self.settings)])
-        return rows.where(table.scope.owns(self.settings, table.layout.time))
+        return self.open(table.layout).read(table.scope.span(self.settings))
 
     def written(self, table: DerivedTable) -> DataFrame | None:
         """The table's rows, if they can be read without computing them."""
@@ -216,7 +306,10 @@ class Analysis:
             return read_given(self.spark, source, table.layout, table.columns, self.settings)
         if not self.is_stored(table):
             return self._staged.get(table.name)
-        return first_copies(self.stored(table)) if table.layout.counted else self.stored(table)
+        if not table.layout.counted:
+            return self.stored(table)
+        span = table.scope.span(self.settings)
+        return read_counted(self.open(table.layout), table.bucket_by, [span]).where(during(span))
 
     def rows(self, table: DerivedTable) -> DataFrame:
         """The table's rows, read or else computed, in counted form if its layout is counted."""
@@ -240,16 +333,17 @@ class Analysis:
         return self.written(table)
 
     def store(self, table: DerivedTable) -> DataFrame:
-        """Compute the table, put it in place of the stored rows of its period, and read it back."""
+        """Compute the table, put it in place of the stored rows of its period, and read it back.
+
+        Where later runs may add to a summary, the tables that it summarizes are stored with it.
+        """
         log.info("building %s", table.name)
-        span = table.scope.span(self.settings)
-        owned = table.scope.owns(self.settings, table.layout.time)
-        # What the build stages is freed after the commit, so only a copy may remember it.
-        builder = copy(self)
-        builder._staged, builder._known = dict(self._staged), dict(self._known)
-        with staging_scope(self.spark):
-            rows = builder._build(table)
-            self.open(table.layout).replace_where(owned, rows, [span], self.build_marks(table))
+        if self._summarizes_store(table):
+            for source in sorted(table.inputs, key=lambda source: source.depth):
+                self.ensure(source)
+            self.summarize(table)
+        else:
+            self._replace_period(table)
         return table.published(self.stored(table))
 
     def ensure(self, table: DerivedTable) -> DataFrame:
@@ -258,16 +352,66 @@ class Analysis:
             self.store(table)
         return self.stored(table)
 
+    def summarize(self, table: DerivedTable) -> None:
+        """Make a summary agree with its stored inputs. Groups that do so already are left alone."""
+        stored, groups = self.open(table.layout), list(table.summary.groups)
+        inputs = [self.open(source.layout) for source in table.inputs]
+        memo = stored.mark(_SUMMARIZED, {}).get("memo", {})
+        with staging_scope(self.spark):
+            revision = table.summary.revise(self.settings, memo, *inputs)
+            rows = revision.rows.select(*table.layout.schema.names)
+            marks = {_SUMMARIZED: {"basis": self._basis(table), "memo": revision.memo}}
+            if not stored.files(revision.periods):
+                return stored.append(rows, marks)
+            old = stored.read_around(revision.periods).where(during_any(revision.periods))
+            rows = stage(rows)
+            changed = stage(count_changes(old, rows).select(*groups))
+            revised = rows.join(changed, groups, "left_semi")
+            stored.replace_groups(changed, revised, revision.periods, marks)
+
+    def _replace_period(self, table: DerivedTable) -> None:
+        span = table.scope.span(self.settings)
+        # What the build stages is freed after the commit, so only a copy may remember it.
+        builder = copy(self)
+        builder._staged, builder._known = dict(self._staged), dict(self._known)
+        with staging_scope(self.spark):
+            rows, owned = builder._build(table), during(span, table.layout.time)
+            self.open(table.layout).replace_where(owned, rows, [span], self.build_marks(table))
+        if table.zones and self._is_lasting:
+            table.zones.update(self.open(table.layout), span)
+
+    def _rests_on_given(self, table: DerivedTable) -> bool:
+        return any(source.name in self.given for source in table.lineage)
+
+    def _summarizes_store(self, table: DerivedTable) -> bool:
+        if not table.summary or self._rests_on_given(table):
+            return False
+        return self._is_lasting or all(map(self.is_stored, table.inputs))
+
+    def _basis(self, summary: DerivedTable) -> list:
+        editions = [self.open(source.layout).mark(_EDITION) for source in summary.inputs]
+        return [*editions, self.settings.persistent_length]
+
+    def _regimes_with(self, span: Period, stored: Table) -> dict[str, list[tuple]]:
+        cut, regimes = self.settings.regime_cut, {}
+        sides = {CALM: Period(ALL_TIME.start, cut), HIGH: Period(cut, ALL_TIME.end)}
+        for name, earlier in regime_periods(stored).items():
+            kept = [part for period in earlier for part in period.without(span)]
+            periods = merged(filter(None, [*kept, span.within(sides[name])]))
+            regimes[name] = list(map(astuple, periods))
+        return regimes
+
     def _once(self, name, compute: Callable):
         if (name, self._metric) not in self._known:
             self._known[name, self._metric] = compute()
         return self._known[name, self._metric]
 
-    def _crowd(self, find: Callable[[DataFrame, Settings], Crowd], *feeds: str) -> Crowd:
+    def _crowd(self, find: Callable[..., Crowd], scope: Scope, *feeds: str) -> Crowd:
         """Count each kind of group once, unless all the ticks together would fit in one."""
-        if not self.batches and sum(map(self.feeds.row_count, feeds)) <= max_group_rows(self.spark):
+        ticks = sum(map(self.feeds_for(scope).row_count, feeds))
+        if not self.batches and ticks <= max_group_rows(self.spark):
             return NO_CROWD
-        return self._once((find, feeds), lambda: find(self.ticks(*feeds), self.settings))
+        return self._once((find, feeds), lambda: find(self.ticks(*feeds, of=scope), self.settings))
 
     def _build(self, table: DerivedTable) -> DataFrame:
         return table.build(self).select(*table.layout.schema.names)

@@ -1,24 +1,19 @@
 """The derived tables: their columns, their clustering and what each is computed from."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from twinclock.columns import (
-    CALM,
-    EXTRACTION,
-    FEEDS,
-    HIGH,
-    RECEPTION,
-    RESUMED,
-    STREAM,
-    TIME,
-    side_clock,
-)
+from twinclock.columns import EXTRACTION, FEEDS, RECEPTION, RESUMED, STREAM, TIME, side_clock
 from twinclock.counted import COPIES
-from twinclock.plans.analysis import Analysis, DerivedTable, Scope
+from twinclock.functions.shapes import each_of
+from twinclock.functions.ticks import without_hyphens
+from twinclock.operators.joins import union_all
+from twinclock.plans import rollups
+from twinclock.plans.analysis import Analysis, DerivedTable, Scope, Summary
 from twinclock.plans.episodes import episodes_of, find_episodes, tag_episodes
 from twinclock.plans.matching import (
     compare_clocks,
@@ -28,6 +23,7 @@ from twinclock.plans.matching import (
     stuck_counters,
 )
 from twinclock.plans.scoring import (
+    BINANCE_RECEPTION,
     RELATIVE_MEASURES,
     hourly_deciles,
     link_to_episodes,
@@ -37,7 +33,7 @@ from twinclock.plans.scoring import (
 from twinclock.plans.summaries import measure_cadence, spread_of_run_lengths, summarize_streams
 from twinclock.plans.timing import message_timing, timed_ticks
 from twinclock.session import side_by_side
-from twinclock.settings import ALL_TIME, HOUR, Period, Settings
+from twinclock.settings import ALL_TIME, HOUR
 from twinclock.sources.schemas import (
     BIGINT,
     CADENCE_COLUMNS,
@@ -50,15 +46,19 @@ from twinclock.sources.schemas import (
 )
 from twinclock.sources.scratch import pin, stage
 from twinclock.sources.tables import Layout
+from twinclock.sources.zones import CLOCK_BITS, COUNTER_BITS, ZoneMap
 
-_MATCHING = Scope("matching")
+SESSION = Scope("session")
+MATCHING = Scope("matching")
+MATCHED_MESSAGES = Scope("matching", whole_messages=True)
+_ALL_PERIODS = Scope(stamps=lambda _: ALL_TIME)
 
 
 def _pair_layout(name: str, columns: dict[str, DataType], cluster_by: Sequence[str]) -> Layout:
     return Layout(name, schema_of({**columns, COPIES: BIGINT}), cluster_by, counted=True)
 
 
-def _timing_table(feed: str) -> DerivedTable:
+def _timing_table(feed: str, instrument: Callable[[], Column]) -> DerivedTable:
     internal = {
         EXTRACTION: BIGINT,
         "sequence": BIGINT,
@@ -80,16 +80,19 @@ def _timing_table(feed: str) -> DerivedTable:
     table = DerivedTable(
         Layout(f"{feed}_timing", schema_of(columns | internal), cluster_by=(*STREAM, "regime")),
         lambda analysis: message_timing(
-            analysis.ticks(*table.feeds), analysis.settings, crowd=analysis.crowded_minutes(table)
+            analysis.ticks(*table.feeds, of=SESSION),
+            analysis.settings,
+            crowd=analysis.crowded_minutes(table),
         ),
         feeds=(f"{feed}_ticks",),
         internal=tuple(internal),
+        zones=ZoneMap(instrument, {RECEPTION: CLOCK_BITS}),
     )
     return table
 
 
-BINANCE_TIMING = _timing_table("binance")
-KUCOIN_TIMING = _timing_table("kucoin")
+BINANCE_TIMING = _timing_table("binance", lambda: F.col("symbol"))
+KUCOIN_TIMING = _timing_table("kucoin", without_hyphens)
 
 _RUN_COLUMNS = {
     TIME: TIMESTAMP,
@@ -157,6 +160,8 @@ PERSISTENT_RUN_QUANTILES = DerivedTable(
     ),
     lambda analysis: spread_of_run_lengths(analysis.rows(EPISODES), analysis.settings),
     inputs=(EPISODES,),
+    scope=_ALL_PERIODS,
+    summary=Summary(("regime",), rollups.revise_run_quantiles),
 )
 
 STREAM_METRICS = DerivedTable(
@@ -193,6 +198,8 @@ STREAM_METRICS = DerivedTable(
         analysis.rows(KUCOIN_TIMING), analysis.rows(EPISODES), analysis.settings
     ),
     inputs=(KUCOIN_TIMING, EPISODES),
+    scope=_ALL_PERIODS,
+    summary=Summary((*STREAM, "regime"), rollups.revise_stream_metrics),
 )
 
 STREAM_CADENCE = Layout(
@@ -203,7 +210,7 @@ STREAM_CADENCE = Layout(
 )
 
 
-def _match_table(clock: str) -> DerivedTable:
+def _match_table(clock: str, *looked_up_by: str) -> DerivedTable:
     columns = {
         TIME: TIMESTAMP,
         "normalizedSymbol": STRING,
@@ -221,15 +228,19 @@ def _match_table(clock: str) -> DerivedTable:
     return DerivedTable(
         _pair_layout(f"match_{clock}", columns, cluster_by=("normalizedSymbol", "regime", "name")),
         lambda analysis: match_ticks(
-            analysis.ticks(), clock, analysis.settings, crowd=analysis.crowded_chunks()
+            analysis.ticks(of=MATCHING), clock, analysis.settings, crowd=analysis.crowded_chunks()
         ),
         feeds=tuple(FEEDS),
         internal=("chunk",),
-        scope=_MATCHING,
+        scope=MATCHING,
+        zones=ZoneMap(
+            lambda: F.col("binanceSymbol"),
+            {"binanceSequence": COUNTER_BITS} | dict.fromkeys(looked_up_by, CLOCK_BITS),
+        ),
     )
 
 
-MATCH_RECEPTION = _match_table("reception")
+MATCH_RECEPTION = _match_table("reception", "binanceReceptionTimeMicro", "kucoinReceptionTimeMicro")
 MATCH_EXTRACTION = _match_table("extraction")
 MATCHES = {"reception": MATCH_RECEPTION, "extraction": MATCH_EXTRACTION}
 
@@ -256,10 +267,13 @@ _SIDE_TIMING = {
 def _clock_comparison(analysis: Analysis) -> DataFrame:
     numbered = analysis.written(MATCH_RECEPTION)
     if numbered is None:
-        numbered = sequence_numbers(analysis.ticks(), analysis.settings)
+        numbered = sequence_numbers(analysis.ticks(of=MATCHING), analysis.settings)
+        expected_rows = analysis.feeds_for(MATCHING).row_count("binance_ticks")
+    else:
+        expected_rows = numbered.count()
     same_ticks = not any(table.name in analysis.given for table in MATCHES.values())
     halves = map(analysis.rows, MATCHES.values())
-    return compare_clocks(*halves, stuck_counters(numbered), same_ticks)
+    return compare_clocks(*halves, stuck_counters(numbered, expected_rows), same_ticks)
 
 
 CLOCK_COMPARISON = DerivedTable(
@@ -277,7 +291,9 @@ CLOCK_COMPARISON = DerivedTable(
     ),
     _clock_comparison,
     inputs=(MATCH_RECEPTION, MATCH_EXTRACTION),
-    scope=_MATCHING,
+    scope=MATCHING,
+    zones=rollups.PAIR_ZONES,
+    bucket_by=BINANCE_RECEPTION,
 )
 
 RELATIVE_TIMING = DerivedTable(
@@ -301,7 +317,8 @@ RELATIVE_TIMING = DerivedTable(
         analysis.matched_rows(KUCOIN_TIMING),
     ),
     inputs=(CLOCK_COMPARISON, BINANCE_TIMING, KUCOIN_TIMING),
-    scope=_MATCHING,
+    scope=MATCHING,
+    bucket_by=BINANCE_RECEPTION,
 )
 
 
@@ -310,13 +327,6 @@ def _relative_deciles(analysis: Analysis) -> DataFrame:
     return hourly_deciles(analysis.rows(RELATIVE_TIMING), pairs)
 
 
-def _matched_hours(settings: Settings) -> dict[str, Period]:
-    cut = settings.regime_cut
-    regimes = {CALM: Period(ALL_TIME.start, cut), HIGH: Period(cut, ALL_TIME.end)}
-    matched = {name: settings.matching.within(period) for name, period in regimes.items()}
-    return {name: period.widened(HOUR) for name, period in matched.items() if period}
-
-
 RELATIVE_DECILES = DerivedTable(
     Layout(
         "relative_deciles",
@@ -328,7 +338,8 @@ RELATIVE_DECILES = DerivedTable(
     ),
     _relative_deciles,
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
-    scope=Scope("matching", _matched_hours),
+    scope=Scope("matching", lambda period: period.widened(HOUR)),
+    summary=Summary((TIME, "binanceSymbol", "name", "regime"), rollups.revise_deciles),
 )
 
 
@@ -366,7 +377,7 @@ DISLOCATION_MISMATCH = DerivedTable(
     lambda analysis: fresh_pairs(analysis, analysis.feeds.cadence),
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING),
     feeds=("kucoin_cadence",),
-    scope=_MATCHING,
+    scope=MATCHING,
 )
 
 DISLOCATION_MEASURED_CADENCE = DerivedTable(
@@ -375,7 +386,7 @@ DISLOCATION_MEASURED_CADENCE = DerivedTable(
         analysis, pin(measure_cadence(analysis.matched_rows(KUCOIN_TIMING)))
     ),
     inputs=(CLOCK_COMPARISON, RELATIVE_TIMING, KUCOIN_TIMING),
-    scope=_MATCHING,
+    scope=MATCHING,
 )
 
 
@@ -411,7 +422,7 @@ MISMATCH_EPISODES = DerivedTable(
     ),
     _mismatch_episodes,
     inputs=(CLOCK_COMPARISON, EPISODE_MESSAGES, EPISODES),
-    scope=_MATCHING,
+    scope=MATCHING,
 )
 
 UNIQUE_PAIRS = DerivedTable(
@@ -436,9 +447,9 @@ UNIQUE_PAIRS = DerivedTable(
         ),
         cluster_by=("binanceSymbol", "regime"),
     ),
-    lambda analysis: pair_messages(analysis.ticks(), analysis.settings),
+    lambda analysis: pair_messages(analysis.ticks(of=MATCHED_MESSAGES), analysis.settings),
     feeds=tuple(FEEDS),
-    scope=_MATCHING,
+    scope=MATCHED_MESSAGES,
 )
 
 FULL_ANALYSIS = (
@@ -456,11 +467,13 @@ FULL_ANALYSIS = (
     DISLOCATION_MISMATCH,
     MISMATCH_EPISODES,
 )
+SUMMARIES = tuple(table for table in FULL_ANALYSIS if table.summary)
+DETAILS = tuple(table for table in FULL_ANALYSIS if not table.summary)
 
 
 def store_all(analysis: Analysis, tables: Sequence[DerivedTable]) -> None:
     """Store tables of the analysis in order of dependence, the independent ones side by side."""
-    analysis.feeds.check(*{feed for table in tables for own in table.lineage for feed in own.feeds})
+    analysis.check_inputs(tables)
     # Counted here, a crowd serves all the tables that need it.
     if KUCOIN_TIMING in tables:
         analysis.crowded_minutes(KUCOIN_TIMING)
@@ -471,6 +484,36 @@ def store_all(analysis: Analysis, tables: Sequence[DerivedTable]) -> None:
         side_by_side(analysis.spark, analysis.store, due)
 
 
+def store_missing(analysis: Analysis, tables: Sequence[DerivedTable] = FULL_ANALYSIS) -> None:
+    """Store those of the tables that are missing or out of date."""
+    store_all(analysis, [table for table in tables if not analysis.is_stored(table)])
+
+
+def update_summaries(analysis: Analysis) -> None:
+    """Make the summaries agree with the tables under them, as those are stored."""
+    behind = [table for table in SUMMARIES if not analysis.is_abreast(table)]
+    side_by_side(analysis.spark, analysis.summarize, behind)
+
+
+def extents(analysis: Analysis) -> DataFrame:
+    """The number of rows and the first and last time of each of the thirteen tables, as stored."""
+    names = each_of([table.name for table in FULL_ANALYSIS], "string")
+    every_table = analysis.spark.range(1, numPartitions=1).select(names.alias("table_name"))
+    times = union_all(
+        analysis.stored(table).select(F.lit(table.name).alias("table_name"), TIME)
+        for table in FULL_ANALYSIS
+    )
+    return (
+        times.unionByName(every_table, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count(TIME).alias("row_count"),
+            F.min(TIME).alias("first_time"),
+            F.max(TIME).alias("last_time"),
+        )
+    )
+
+
 def both_timings(analysis: Analysis) -> DataFrame:
     """The timing of both feeds."""
     return analysis.rows(BINANCE_TIMING).unionByName(analysis.rows(KUCOIN_TIMING))
@@ -482,7 +525,7 @@ def both_lags(analysis: Analysis) -> DataFrame:
     def lags(timing: DerivedTable) -> DataFrame:
         rows = analysis.written(timing)
         if rows is None:
-            rows = timed_ticks(analysis.ticks(*timing.feeds), analysis.settings)
+            rows = timed_ticks(analysis.ticks(*timing.feeds, of=SESSION), analysis.settings)
         return rows.select(TIME, *STREAM, "regime", "minute_bucket", RECEPTION, "lag_micro")
 
     return lags(BINANCE_TIMING).unionByName(lags(KUCOIN_TIMING))

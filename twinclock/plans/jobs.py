@@ -2,17 +2,14 @@
 
 A table job computes its table, stores it by hour and returns it as read back. Tables that it
 depends on are taken from ``given``, or read from ``out_dir`` if they are stored there for the same
-settings and input files, or else computed on the way. Stored rows of other periods stay.
+settings and input files, or else computed on the way. Stored rows of other periods stay, and
+the three summary tables cover them too.
 """
 
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from twinclock.columns import TIME
-from twinclock.functions.shapes import each_of
-from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, Options
 from twinclock.plans.episodes import find_unbroken_episodes
@@ -148,21 +145,7 @@ def full_analysis_run(
     analysis = Analysis(spark, data_dir, **options)
     due = [table for table in catalog.FULL_ANALYSIS if rebuild or not analysis.is_stored(table)]
     catalog.store_all(analysis, due)
-    names = each_of([table.name for table in catalog.FULL_ANALYSIS], "string")
-    every_table = spark.range(1, numPartitions=1).select(names.alias("table_name"))
-    times = union_all(
-        analysis.stored(table).select(F.lit(table.name).alias("table_name"), TIME)
-        for table in catalog.FULL_ANALYSIS
-    )
-    return (
-        times.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            F.count(TIME).alias("row_count"),
-            F.min(TIME).alias("first_time"),
-            F.max(TIME).alias("last_time"),
-        )
-    )
+    return catalog.extents(analysis)
 
 
 def dislocation_measured_cadence(
@@ -175,7 +158,8 @@ def dislocation_measured_cadence(
 def unbroken_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find the KuCoin runs that appear when minute boundaries do not end them."""
     analysis = Analysis(spark, data_dir, **options)
-    return find_unbroken_episodes(analysis.feeds.kucoin, analysis.settings)
+    ticks = analysis.ticks("kucoin_ticks", of=catalog.SESSION)
+    return find_unbroken_episodes(ticks, analysis.settings)
 
 
 def dedupe_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -183,7 +167,7 @@ def dedupe_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Options])
 
     Redeliveries and repeated extractions would otherwise multiply through every join.
     """
-    return distinct_messages(Analysis(spark, data_dir, **options).feeds.ticks)
+    return distinct_messages(Analysis(spark, data_dir, **options).ticks())
 
 
 def unique_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -202,4 +186,4 @@ def reverse_pairs(spark: SparkSession, data_dir: str, **options: Unpack[Options]
     It shows whether the findings hold when seen from the other exchange.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return pair_messages_reversed(analysis.feeds.ticks, analysis.settings)
+    return pair_messages_reversed(analysis.ticks(of=catalog.MATCHED_MESSAGES), analysis.settings)

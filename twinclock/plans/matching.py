@@ -16,6 +16,7 @@ from twinclock.functions.prices import mismatch
 from twinclock.functions.ticks import clamped_lag, instrument, is_matchable
 from twinclock.functions.time import during, floor_to, regime
 from twinclock.operators.asof import asof_join, asof_join_ties, blocks_reached, carry_ties
+from twinclock.operators.heavy_hitters import frequent_numbers
 from twinclock.operators.ordered import NO_CROWD, Crowd, find_crowd, max_group_rows
 from twinclock.plans.messages import distinct_messages
 from twinclock.settings import DEFAULTS, Period, Settings
@@ -33,7 +34,8 @@ def chunk_start(settings: Settings) -> Column:
 def ticks_needed(period: Period, settings: Settings) -> Period:
     """The event times that decide the matches of a period: its chunks and the one before."""
     chunks = period.widened(settings.chunk, settings.matching.start)
-    return Period(chunks.start - settings.chunk, chunks.end)
+    warm_up = settings.chunk if chunks.start > settings.matching.start else 0
+    return Period(chunks.start - warm_up, chunks.end)
 
 
 def _side(ticks: DataFrame, exchange: str, settings: Settings) -> DataFrame:
@@ -156,9 +158,10 @@ def sequence_numbers(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return _side(ticks, BINANCE, settings).select("sequence", "symbol").toDF(*_SEQUENCE_NUMBER)
 
 
-def stuck_counters(rows: DataFrame) -> Crowd:
+def stuck_counters(rows: DataFrame, expected_rows: int) -> Crowd:
     """The sequence numbers that come so often that their combinations would overload a task."""
-    return find_crowd(rows, _SEQUENCE_NUMBER, limit=isqrt(max_group_rows(rows.sparkSession)))
+    (number, *keys), limit = _SEQUENCE_NUMBER, isqrt(max_group_rows(rows.sparkSession))
+    return frequent_numbers(rows, number, keys, limit, expected_rows)
 
 
 def compare_clocks(

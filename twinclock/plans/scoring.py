@@ -22,7 +22,7 @@ from twinclock.settings import DEFAULTS, HOUR, Settings
 
 INSTRUMENT_REGIME = ["binanceSymbol", "regime"]
 RELATIVE_MEASURES = ("d_lag_micro", "d_d_micro")
-_BINANCE_RECEPTION = ["binanceReceptionTimeMicro", "binanceSymbol", "name"]
+BINANCE_RECEPTION = ["binanceReceptionTimeMicro", "binanceSymbol", "name"]
 _REST_OF_TICK = ["binanceExtractionTimeMicro", "regime"]
 
 
@@ -127,7 +127,7 @@ def relate_timing(
     binance = as_factor(side(binance_timing, "binance", F.col("symbol")))
     kucoin = as_factor(side(kucoin_timing, "kucoin", without_hyphens()))
     with_partner = multiplied(left_join_sparse(pairs, kucoin, stream, "kucoinReceptionTimeMicro"))
-    with_both = multiplied(with_partner.join(binance, _BINANCE_RECEPTION, "left"))
+    with_both = multiplied(with_partner.join(binance, BINANCE_RECEPTION, "left"))
     return with_both.withColumns(
         {
             "d_lag_micro": F.col("binance_lag_micro") - F.col("kucoin_lag_micro"),
@@ -138,8 +138,8 @@ def relate_timing(
 
 def _join_on_binance_tick(relative: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
     """Combine counted rows of the same Binance tick, without moving ``relative`` again."""
-    theirs = {name: f"_{name}" for name in (*_BINANCE_RECEPTION, *_REST_OF_TICK)}
-    same = [F.col(name) == F.col(theirs[name]) for name in _BINANCE_RECEPTION]
+    theirs = {name: f"_{name}" for name in (*BINANCE_RECEPTION, *_REST_OF_TICK)}
+    same = [F.col(name) == F.col(theirs[name]) for name in BINANCE_RECEPTION]
     # As plain equalities these would become keys, and the rows would be shuffled by all five.
     same += [F.col(own).between(F.col(theirs[own]), F.col(theirs[own])) for own in _REST_OF_TICK]
     joined = relative.join(as_factor(pairs).withColumnsRenamed(theirs), same, how)
@@ -153,7 +153,7 @@ def hourly_deciles(relative: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     group = [*INSTRUMENT_REGIME, "name", TIME]
     # Weights need not be exact, and as doubles they cannot overflow.
-    pair_counts = pairs.groupBy(*_BINANCE_RECEPTION, *_REST_OF_TICK).agg(
+    pair_counts = pairs.groupBy(*BINANCE_RECEPTION, *_REST_OF_TICK).agg(
         count_of().cast("double").alias(COPIES)
     )
     weighted = _join_on_binance_tick(relative, pair_counts, "left")
@@ -187,7 +187,7 @@ def score_fresh_pairs(
         is_fresh(factor)
     )
     timing = relative.select(
-        *_BINANCE_RECEPTION, *_REST_OF_TICK, *RELATIVE_MEASURES, *sides, COPIES
+        *BINANCE_RECEPTION, *_REST_OF_TICK, *RELATIVE_MEASURES, *sides, COPIES
     )
     return _with_price_scores(_join_on_binance_tick(timing, fresh, "inner"))
 

@@ -17,16 +17,19 @@ def is_persistent(settings: Settings) -> Column:
     return F.col("run_length") >= settings.persistent_length
 
 
-def spread_of_run_lengths(episodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def spread_of_run_lengths(
+    episodes: DataFrame, settings: Settings = DEFAULTS, count: Column | None = None
+) -> DataFrame:
     """How the median and p95 length of persistent runs vary across streams, all exact.
 
     Every stream counts once, however many runs it has. The histograms need no slices, since
-    n messages can form no more than sqrt(2n) different lengths.
+    n messages can form no more than sqrt(2n) different lengths. ``count`` is the aggregate to
+    count runs by, should a row stand for several.
     """
     group = ["regime", "run_sign"]
     persistent = episodes.where(is_persistent(settings))
     streams = (
-        histogram(persistent, [*STREAM, *group], "run_length", bucket=None)
+        histogram(persistent, [*STREAM, *group], "run_length", count=count, bucket=None)
         .groupBy(*STREAM, *group)
         .agg(
             exact_quantile("run_length", 0.5).alias("p50"),
@@ -69,24 +72,32 @@ def _lag_figures(timing: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def run_totals(settings: Settings, runs: Column) -> list[Column]:
+    """Aggregates over the runs of one sign, from rows that each stand for this many of a length."""
+    messages, persistent = runs * F.col("run_length"), is_persistent(settings)
+    in_persistent_runs = F.sum(F.when(persistent, messages).otherwise(0))
+    return [
+        F.when(F.col("run_sign") < 0, "compression").otherwise("stretching").alias("run_type"),
+        F.sum(runs).alias("episode_count"),
+        (in_persistent_runs / F.sum(messages)).alias("persistent_run_share"),
+        F.sum(messages).alias("total_run_transitions"),
+        in_persistent_runs.alias("persistent_run_transitions"),
+        F.sum(F.when(persistent, runs).otherwise(0)).alias("persistent_episode_count"),
+    ]
+
+
 def _episode_figures(episodes: DataFrame, settings: Settings) -> DataFrame:
     persistent = is_persistent(settings)
     lengths = approximate_quantiles(F.col("run_length"), [0.5, 0.95])
-    in_persistent_runs = F.sum(F.when(persistent, F.col("run_length")).otherwise(0))
     sizes = []
     for kind, chosen in (("persistent", persistent), ("non_persistent", ~persistent)):
         size = F.when(chosen, F.col("run_median_size_micro"))
         sizes.append(approximate_quantiles(size, [0.5])[0].alias(f"median_{kind}_run_size_micro"))
         sizes.append(F.stddev_samp(size).alias(f"std_{kind}_run_size_micro"))
     return episodes.groupBy(*STREAM_REGIME, "run_sign").agg(
-        F.when(F.col("run_sign") < 0, "compression").otherwise("stretching").alias("run_type"),
-        F.count("*").alias("episode_count"),
         lengths[1].alias("p95_run_length"),
         lengths[0].alias("median_run_length"),
-        (in_persistent_runs / F.sum("run_length")).alias("persistent_run_share"),
-        F.sum("run_length").alias("total_run_transitions"),
-        in_persistent_runs.alias("persistent_run_transitions"),
-        F.count_if(persistent).alias("persistent_episode_count"),
+        *run_totals(settings, F.lit(1)),
         *sizes,
     )
 
