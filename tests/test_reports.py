@@ -1,10 +1,12 @@
 """Reports on a few made-up ticks, worked out by hand at the boundaries of their rules."""
 
 import math
+import random
+from collections import defaultdict
 
 from tests.compare import assert_same_records, records
 from tests.feeds import START, binance_tick, delivery, frame, tick, write_feeds
-from twinclock.columns import KUCOIN, RESUMED
+from twinclock.columns import KUCOIN, RECEPTION, RESUMED
 from twinclock.plans.jobs import reverse_pairs
 from twinclock.reports import jobs, mismatch
 from twinclock.settings import MINUTE, SECOND
@@ -187,3 +189,176 @@ def test_a_supplied_cadence_may_be_off_by_a_factor_of_exactly_two(spark, tmp_pat
         "symbol finding",
         [*zip("abcdefg", findings), ("z", "unmeasured")],
     )
+
+
+def test_a_price_held_back_long_enough_gets_its_reception_partner(spark, tmp_path):
+    data_dir = write_feeds(
+        tmp_path,
+        kucoin_ticks=[tick(1, 0, 1_100, value=10.0), tick(2, 50, 10_101)],
+        binance_ticks=[binance_tick(1, 50, 100), binance_tick(2, 60, None)],
+    )
+    assert_rows(
+        jobs.holdback_tradeoff(spark, data_dir),
+        "wait_micro pair_count recovered_count unmatched_count mismatch_count mean_abs_error_bps",
+        [
+            (0, 1, 0, 1, 0, None),
+            *[(wait, 1, 0, 0, 1, 10_000.0) for wait in (1_000, 10_000)],
+            *[(wait, 1, 1, 0, 0, 0.0) for wait in (100_000, 1_000_000)],
+        ],
+    )
+
+
+def test_returns_covary_only_if_their_half_open_intervals_meet(spark, tmp_path):
+    data_dir = write_feeds(
+        tmp_path,
+        binance_ticks=[binance_tick(1, 0, 0, value=1.0), binance_tick(2, 10, 11, value=10.0)],
+        kucoin_ticks=[tick(1, 10, 10, value=5.0), tick(2, 10, 10), tick(3, 20, 20, value=1.0)],
+    )
+    assert_rows(
+        jobs.realized_covariance(spark, data_dir),
+        "clock kucoin_return_count binance_variance kucoin_variance covariance correlation",
+        [("reception", 1, 1e8, 4e8, 0.0, 0.0), ("extraction", 1, 1e8, 4e8, -2e8, -1.0)],
+    )
+
+
+def test_a_spike_needs_ten_earlier_ticks_within_a_minute_and_over_tenfold_lag(spark, tmp_path):
+    ticks = [tick(n, 0, 10, symbol=symbol) for n in range(10) for symbol in "AB"]
+    ticks += [tick(10, MINUTE, MINUTE + lag, symbol="A") for lag in (100, 101)]
+    ticks.append(tick(10, MINUTE + 1, 2 * MINUTE, symbol="B"))
+    assert_rows(
+        jobs.lag_spikes(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "symbol lag_micro baseline_count baseline_mean_micro",
+        [("A", 101, 10, 10.0)],
+    )
+
+
+def test_stalls_that_share_an_instant_are_one_incident(spark, tmp_path):
+    ticks = [
+        tick(1, 0, 100_000),
+        tick(1, 100_000, 300_000, symbol="other"),
+        tick(2, 250_000, 349_999),
+        tick(3, 300_001, 400_001),
+    ]
+    assert_rows(
+        jobs.stall_incidents(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "start_micro end_micro message_count symbol_count max_lag_micro",
+        [
+            (START, START + 300_000, 2, 2, 200_000),
+            (START + 300_001, START + 400_001, 1, 1, 100_000),
+        ],
+    )
+
+
+def test_recovery_lasts_for_just_under_a_second_after_a_resume(spark, tmp_path):
+    ticks = [
+        tick(1, -2 * SECOND, None, **{RESUMED: 1}),
+        tick(2, 0, -5, **{RESUMED: 1}),
+        tick(3, SECOND - 1, SECOND + 9),
+        tick(4, SECOND, 2 * SECOND),
+    ]
+    assert_rows(
+        jobs.resume_recovery(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "resume_micro silence_micro message_count max_lag_micro mean_lag_micro",
+        [(START - 2 * SECOND, None, 1, None, None), (START, 2 * SECOND, 2, 10, 5.0)],
+    )
+
+
+def test_only_a_strictly_later_and_strictly_sooner_extracted_message_overtakes(spark, tmp_path):
+    ticks = [tick(1, 0, 3 * MINUTE), tick(2, 10, 50), tick(3, 10, 20), tick(4, 2 * MINUTE, 50)]
+    assert_rows(
+        jobs.extraction_overtakes(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "sequence overtaken_by_micro",
+        [(1, 3 * MINUTE - 20)],
+    )
+
+
+def test_persistent_runs_overlap_if_they_merely_touch(spark, tmp_path):
+    binance = [binance_tick(n, 10 * n, 11 * n) for n in range(4)]
+    kucoin = [tick(n, 20 + 10 * n, 99 + 9 * n) for n in range(4)]
+    kucoin += [tick(n, 21 + 10 * n, 99 + 11 * n, symbol="A-BCD") for n in range(4)]
+    kucoin += [tick(n, 10 * n, 11 * n, symbol="ABC-D") for n in range(3)]
+    data_dir = write_feeds(tmp_path, binance_ticks=binance, kucoin_ticks=kucoin)
+    assert_rows(
+        jobs.episode_overlaps(spark, data_dir),
+        "binanceSymbol kucoinSymbol overlap_micro same_sign",
+        [("ABCD", "AB-CD", 0, False)],
+    )
+
+
+def test_the_tape_puts_kucoin_first_on_ties_and_leaves_out_the_unextracted(spark, tmp_path):
+    data_dir = write_feeds(
+        tmp_path,
+        binance_ticks=[binance_tick(1, 0, 5), binance_tick(2, 1, None)],
+        kucoin_ticks=[tick(8, 0, 9), tick(8, 0, 9), tick(9, 2, 5)],
+    )
+    assert_rows(
+        jobs.merged_tape(spark, data_dir),
+        "sequence position_re position_ext displacement",
+        [(8, 1, 3, 2), (1, 2, 2, 0), (9, 3, 1, -2)],
+    )
+
+
+def test_a_snapshot_takes_the_latest_finite_value_up_to_its_own_reception(spark, tmp_path):
+    ticks = [tick(1, 0, 0), tick(5, 2 * MINUTE, None)]
+    ticks += [tick(n, 10, None, name="spread", value=float(n)) for n in (2, 3)]
+    ticks += [tick(4, 20, 20, name="spread", value=math.nan)]
+    ticks += [tick(5, 2 * MINUTE, None, name="book_imbalance", value=-1.0)]
+    assert_rows(
+        jobs.metric_snapshots(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "sequence spread spread_age_micro book_imbalance book_imbalance_age_micro",
+        [(1, None, None, None, None), (5, 3.0, 2 * MINUTE - 10, -1.0, 0)],
+    )
+
+
+def test_delay_reorders_a_bar_and_moves_a_price_into_the_next(spark, tmp_path):
+    prices = [(0, 9, 2.0), (1, 5, 3.0), (2, SECOND, 1.0), (3, None, 4.0), (4, 4, 0.0)]
+    ticks = [tick(n, *clocks, value=value) for n, (*clocks, value) in enumerate(prices)]
+    assert_rows(
+        jobs.price_bars(spark, write_feeds(tmp_path, kucoin_ticks=ticks)),
+        "clock bar_start open_price high_price low_price close_price message_count",
+        [
+            ("reception", START, 2.0, 4.0, 1.0, 4.0, 4),
+            ("extraction", START, 3.0, 3.0, 2.0, 2.0, 2),
+            ("extraction", START + SECOND, 1.0, 1.0, 1.0, 1.0, 1),
+        ],
+    )
+
+
+def test_a_spell_survives_a_second_and_a_bad_price_but_not_a_small_gap(spark, tmp_path):
+    times = [0, 5, SECOND, 2 * SECOND + 1, 2 * SECOND + 2, 2 * SECOND + 3]
+    prices = zip(times, [1e3, 0.0, 1e4, 1e3, 100.0, 10.0])
+    binance = [binance_tick(n, at, None, value=value) for n, (at, value) in enumerate(prices)]
+    data_dir = write_feeds(tmp_path, binance_ticks=binance, kucoin_ticks=[tick(1, 0, 0)])
+    assert_rows(
+        jobs.dislocation_spells(spark, data_dir),
+        "spell_id direction end_micro pair_count peak_bps",
+        [
+            (1, 1, START + times[2], 2, 20_000.0),
+            (2, 1, START + times[3], 1, 10_000.0),
+            (3, -1, START + times[5], 1, 10_000.0),
+        ],
+    )
+
+
+def test_capacity_equals_serving_the_updates_one_after_the_other(spark, tmp_path, either_scale):
+    chance = random.Random(1)
+    times = [MINUTE * chance.choice((1, 1, 3)) - chance.randrange(-3, 300) * 50 for _ in range(900)]
+    ticks = [
+        tick(n % 400, at, None, name=name, exchange=f"exchange {n % 2}")
+        for n, at in enumerate(times)
+        for name in ("spread", "mid_price")
+    ]
+    updates = {(own[RECEPTION], own["sequence"], own["exchange"]) for own in ticks}
+    waits = defaultdict(list)
+    for service in (10, 100, 1000):
+        free = defaultdict(int)
+        for at, _, exchange in sorted(updates):
+            waits[exchange, service, at // MINUTE * MINUTE].append(max(free[exchange] - at, 0))
+            free[exchange] = max(free[exchange], at) + service
+
+    def figures(own: list[int]) -> tuple:
+        p99 = sorted(own)[-(-99 * len(own) // 100) - 1]
+        return len(own), len(own) - own.count(0), sum(own) / len(own), p99, max(own)
+
+    found = jobs.extraction_capacity(spark, write_feeds(tmp_path, kucoin_ticks=ticks))
+    assert_rows(found, " ".join(found.columns), [key + figures(own) for key, own in waits.items()])

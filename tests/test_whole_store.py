@@ -7,8 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_same_records, assert_same_rows, records, run_sql
+from tests.compare import assert_same_rows, assert_same_stores, contents, records, run_sql
 from tests.feeds import START, read_rows, write_feeds
+from twinclock.cli import all_jobs
 from twinclock.columns import FEEDS, TIME
 from twinclock.definitions import definition
 from twinclock.maintenance import jobs
@@ -17,30 +18,11 @@ from twinclock.maintenance.publishing import register_tables
 from twinclock.plans import catalog
 from twinclock.plans import jobs as plans
 from twinclock.plans.analysis import Analysis
+from twinclock.session import side_by_side
 from twinclock.settings import HOUR, MINUTE, SECOND, Period
 from twinclock.sources.schemas import SchemaError
 
 
-def contents(out_dir) -> dict[str, list[dict]]:
-    """The rows of all tables, read without Spark or this library."""
-    return {
-        table.name: records(pq.read_table(f"{out_dir}/{table.name}", columns=table.columns))
-        for table in catalog.FULL_ANALYSIS
-    }
-
-
-def assert_same_stores(found, expected) -> None:
-    for own, wanted in zip(contents(found).values(), contents(expected).values(), strict=True):
-        assert_same_records(own, wanted)
-
-
-@pytest.fixture(scope="module")
-def built(spark, awkward, tmp_path_factory) -> str:
-    out_dir = str(tmp_path_factory.mktemp("built"))
-    plans.full_analysis_run(spark, awkward, out_dir=out_dir)
-    return out_dir
-
-
 def test_ranges_in_any_order_add_up_to_a_full_run(spark, awkward, built, tmp_path):
     cut = START + 30 * MINUTE + SECOND
     ranges = [Period(cut, START + HOUR), Period(START, cut), Period(cut - MINUTE, cut + MINUTE)]
@@ -87,6 +69,13 @@ def test_batches_of_late_ticks_leave_every_table_as_a_rebuild_would(
     assert again.inputFiles() == files
     assert_same_rows(again, run_sql(merged_dir, definition("dislocation_mismatch")))
 
+    def assert_as_on_the_merged_feeds(name: str) -> None:
+        found = all_jobs()[name](spark, awkward, out_dir=analysis.out_dir)
+        assert_same_rows(found, run_sql(merged_dir, definition(name)))
+
+    reports = ["signal_markouts", "row_count_audit", "price_bars", "reverse_pairs", "dedupe_ticks"]
+    side_by_side(spark, assert_as_on_the_merged_feeds, reports)
+
 
 def test_names_and_paths_show_only_the_current_rows_after_a_rewrite(spark, awkward, built):
     rows = contents(built).items()

@@ -1,16 +1,19 @@
-"""Report jobs. They read derived tables from ``out_dir`` where stored, and compute the others."""
+"""Report jobs. They read derived tables from ``out_dir`` where stored, and compute the others.
+
+Like those tables, the ticks that they read have the corrections that the folder has accepted.
+"""
 
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinclock.columns import CALM, HIGH
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable, Options, Scope
 from twinclock.plans.catalog import both_lags, both_timings
 from twinclock.plans.summaries import measure_cadence
 from twinclock.reports import (
+    capacity,
     continuity,
     covariance,
     coverage,
@@ -28,7 +31,7 @@ LAG_SKETCHES = DerivedTable(
     sketches.LAG_SKETCHES,
     lambda analysis: sketches.sketch_lags(both_lags(analysis)),
     inputs=(catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING),
-    scope=Scope(stamps=lambda own: dict.fromkeys((CALM, HIGH), own.session.widened(MINUTE))),
+    scope=Scope(stamps=lambda session: session.widened(MINUTE)),
 )
 
 
@@ -46,7 +49,7 @@ def arrival_lateness(spark: SparkSession, data_dir: str, **options: Unpack[Optio
     It tells how far back live jobs have to revise, and whether the chunks are long enough.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return lag.lateness(analysis.feeds.ticks, analysis.settings)
+    return lag.lateness(analysis.ticks(), analysis.settings)
 
 
 def lag_heatmap(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -66,13 +69,23 @@ def regime_lag_shift(spark: SparkSession, data_dir: str, **options: Unpack[Optio
 
 def extraction_backlog(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """The depth of each exchange's extraction queue, second by second."""
-    return lag.backlog(Analysis(spark, data_dir, **options).feeds.ticks)
+    return lag.backlog(Analysis(spark, data_dir, **options).ticks())
+
+
+def extraction_capacity(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """The waits that each feed's recorded arrivals would meet at several speeds of extraction.
+
+    It tells how fast a worker must be to absorb the bursts, before one is built.
+    """
+    return capacity.waits_by_minute(Analysis(spark, data_dir, **options).ticks())
 
 
 def stall_incidents(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Exchange-wide incidents of overlapping stalls, with their extent and worst lag."""
     analysis = Analysis(spark, data_dir, **options)
-    return lag.stall_incidents(analysis.feeds.ticks, analysis.settings)
+    return lag.stall_incidents(analysis.ticks(), analysis.settings)
 
 
 def lag_sketch_rollup(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -92,14 +105,17 @@ def continuity_summary(spark: SparkSession, data_dir: str, **options: Unpack[Opt
 def missing_sequence_ranges(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:
-    """The sequence numbers that each stream lacks, and how many of them came late."""
+    """The sequence numbers that each stream lacks, and how many of them came late.
+
+    It audits the raw feeds, so corrections that the output folder has accepted fill no gap.
+    """
     feeds = Analysis(spark, data_dir, **options).feeds
     return continuity.missing_ranges(feeds.ticks, feeds.deliveries)
 
 
 def resume_recovery(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """The silence before each reconnect and the lag in the second after it."""
-    return continuity.resume_recovery(Analysis(spark, data_dir, **options).feeds.ticks)
+    return continuity.resume_recovery(Analysis(spark, data_dir, **options).ticks())
 
 
 def extraction_overtakes(
@@ -109,7 +125,7 @@ def extraction_overtakes(
 
     Each of them put a stale value in place of a current one.
     """
-    return continuity.overtakes(Analysis(spark, data_dir, **options).feeds.ticks)
+    return continuity.overtakes(Analysis(spark, data_dir, **options).ticks())
 
 
 def run_length_distribution(
@@ -218,19 +234,19 @@ def asof_unbounded(spark: SparkSession, data_dir: str, **options: Unpack[Options
     Quiet instruments thereby get the partners that the chunked matches cannot reach.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return prices.last_known_prices(analysis.feeds.ticks, analysis.settings)
+    return prices.last_known_prices(analysis.ticks(), analysis.settings)
 
 
 def merged_tape(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """One tape of both exchanges per instrument, and how far extraction moves each message."""
     analysis = Analysis(spark, data_dir, **options)
-    return prices.merged_tape(analysis.feeds.ticks, analysis.settings)
+    return prices.merged_tape(analysis.ticks(), analysis.settings)
 
 
 def metric_snapshots(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Each mid price with the spread and book imbalance that were known on its reception."""
     analysis = Analysis(spark, data_dir, **options)
-    return prices.snapshots(analysis.feeds.ticks, analysis.settings)
+    return prices.snapshots(analysis.ticks(), analysis.settings)
 
 
 def price_bars(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -239,7 +255,7 @@ def price_bars(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -
     Comparing the two shows what delay does to the bars that downstream users get.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return prices.bars(analysis.feeds.ticks, analysis.settings)
+    return prices.bars(analysis.ticks(), analysis.settings)
 
 
 def dislocation_grid(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -248,7 +264,7 @@ def dislocation_grid(spark: SparkSession, data_dir: str, **options: Unpack[Optio
     It weighs the gap by time, where the pair tables weigh it by messages.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return prices.dislocation_grid(analysis.feeds.ticks, analysis.settings)
+    return prices.dislocation_grid(analysis.ticks(), analysis.settings)
 
 
 def signal_agreement(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -268,13 +284,13 @@ def signal_markouts(spark: SparkSession, data_dir: str, **options: Unpack[Option
     """
     analysis = Analysis(spark, data_dir, **options)
     pairs = analysis.rows(catalog.UNIQUE_PAIRS)
-    return signals.markouts(pairs, analysis.feeds.ticks, analysis.settings)
+    return signals.markouts(pairs, analysis.ticks(), analysis.settings)
 
 
 def lead_lag_profile(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Which exchange seems to lead under each clock, from the gap at several time shifts."""
     analysis = Analysis(spark, data_dir, **options)
-    return signals.lead_lag(analysis.feeds.ticks, analysis.settings)
+    return signals.lead_lag(analysis.ticks(), analysis.settings)
 
 
 def holdback_tradeoff(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -283,7 +299,7 @@ def holdback_tradeoff(spark: SparkSession, data_dir: str, **options: Unpack[Opti
     It shows how much added delay it takes until the right KuCoin partner has been extracted.
     """
     analysis = Analysis(spark, data_dir, **options)
-    return holdback.tradeoff(analysis.ticks(), analysis.settings)
+    return holdback.tradeoff(analysis.ticks(of=catalog.MATCHED_MESSAGES), analysis.settings)
 
 
 def realized_covariance(
@@ -302,7 +318,7 @@ def instrument_coverage(
 ) -> DataFrame:
     """Which instruments trade on both exchanges, collide in spelling or lack a cadence."""
     analysis = Analysis(spark, data_dir, **options)
-    return coverage.instruments(analysis.feeds.ticks, analysis.feeds.cadence, analysis.settings)
+    return coverage.instruments(analysis.ticks(), analysis.feeds.cadence, analysis.settings)
 
 
 def cadence_audit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -322,4 +338,4 @@ def row_count_audit(spark: SparkSession, data_dir: str, **options: Unpack[Option
     final = (catalog.DISLOCATION_MISMATCH, catalog.MISMATCH_EPISODES)
     tables = {table.name: analysis.shared(table) for table in reused}
     tables |= {table.name: analysis.rows(table) for table in final}
-    return coverage.row_counts(analysis.feeds.ticks, tables, analysis.settings)
+    return coverage.row_counts(analysis.ticks(of=catalog.MATCHING), tables, analysis.settings)
