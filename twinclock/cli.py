@@ -71,6 +71,8 @@ _FLAGS = {
     "batch_cuts": {**_INSTANT, "nargs": "*", "help": "times of delivery that start a new batch"},
     "rewrite": {"action": argparse.BooleanOptionalAction, "help": "write finished tables anew"},
     "chunks_per_step": {"type": int, "help": "chunks to match between records of progress"},
+    "file_rows": {"type": int, "help": "rows that a compacted file is to hold"},
+    "buckets": {"type": int, "help": "number of buckets, and so of tasks that join them"},
     "batches": {"type": int, "help": "number of batches to replay the tables in"},
 }
 

@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinclock.columns import BINANCE, FEEDS, KUCOIN
+from twinclock.counted import count_of
 from twinclock.functions.time import during, floor_time
 from twinclock.maintenance import (
     backfill,
+    compaction,
     deliveries,
     incremental,
     loading,
+    naming,
     propagation,
     publishing,
     validation,
 )
 from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
-from twinclock.plans.analysis import Analysis, Options
+from twinclock.plans.analysis import Analysis, DerivedTable, Options
+from twinclock.plans.matching import ticks_needed
+from twinclock.session import side_by_side
 from twinclock.settings import ALL_TIME, MINUTE, Period, instant
+from twinclock.sources.buckets import make_buckets
+from twinclock.sources.files import Folder
 from twinclock.sources.lines import decode_lines
 from twinclock.sources.schemas import TICKS
-from twinclock.sources.scratch import stage
+from twinclock.sources.scratch import scratch_folder, stage
 
 # How the recorded session is taken in by default: in two parts, and then its middle once more.
 RECORDED_RANGES = (
@@ -174,14 +181,110 @@ def publish_derived_tables(
     Tables that are missing or out of date are stored first. With ``rewrite``, all are then written
     anew behind their names and paths, which stay the same.
     """
-    analysis, tables = Analysis(spark, data_dir, **options), catalog.FULL_ANALYSIS
-    catalog.store_all(analysis, [table for table in tables if not analysis.is_stored(table)])
+    analysis = Analysis(spark, data_dir, **options)
+    catalog.store_missing(analysis)
     paths = publishing.register_tables(spark, analysis.out_dir)
     if rewrite:
-        catalog.store_all(analysis, tables)
+        catalog.store_all(analysis, catalog.FULL_ANALYSIS)
     return publishing.inventory(spark, paths)
 
 
+def analyse_archive_range(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Keep the thirteen tables of one session current from a long archive that keeps growing.
+
+    The job is not told what has arrived. It lists only the session's hours of each feed, compares
+    their files with those that the stored tables were computed from, and recomputes the tables
+    behind a feed that differs. It reports for each table whether it was ``refreshed``, and its
+    size.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    outdated = [table for table in catalog.FULL_ANALYSIS if not analysis.is_stored(table)]
+    grown = {feed for table in outdated if table.scope == catalog.SESSION for feed in table.feeds}
+    due = [
+        table
+        for table in catalog.FULL_ANALYSIS
+        if table in outdated or any(grown.intersection(source.feeds) for source in table.lineage)
+    ]
+    tables = [analysis.open(table.layout) for table in catalog.FULL_ANALYSIS]
+    before = [table.version for table in tables]
+    catalog.store_all(analysis, due)
+    written = [table.layout.name for table, old in zip(tables, before) if table.version != old]
+    refreshed = F.col("table_name").isin(written).alias("refreshed")
+    figures = ["row_count", "first_time", "last_time"]
+    return catalog.extents(analysis).select("table_name", refreshed, *figures)
+
+
+def catalog_stored_tables(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Store SQL that names the inputs and the thirteen tables, and give their data dictionary.
+
+    Tables that are current are not computed again. The figures are those that a new session reads
+    by name after running the stored statements, and nothing else.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    copies = [analysis.open(layout) for layout in (*loading.FEED_COPIES, loading.CADENCE_COPY)]
+    analysis.feeds.check(*[table.layout.name for table in copies])
+    side_by_side(spark, lambda table: loading.copy_input(table, analysis.feeds), copies)
+    catalog.store_missing(analysis)
+    tables = {table: table.layout.schema.names for table in copies}
+    tables |= {analysis.open(table.layout): table.columns for table in catalog.FULL_ANALYSIS}
+    naming.write_scripts(Folder(spark, analysis.out_dir), tables)
+    fresh, result = spark.newSession(), f"{scratch_folder(spark)}/dictionary"
+    naming.run_script(fresh, analysis.out_dir)
+    naming.data_dictionary(fresh, [table.layout.name for table in tables]).write.parquet(result)
+    return spark.read.parquet(result)
+
+
+def compact_derived_tables(
+    spark: SparkSession, data_dir: str, file_rows: int | None = None, **options: Unpack[Options]
+) -> DataFrame:
+    """Rewrite the stored tables into balanced files with ordered key ranges, and list the files.
+
+    A filter on a symbol then skips whole files. Only stored rows are read, and hours that are in
+    order stay as they are. By default a file is to hold a sixteenth of its table, or 500 rows.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+
+    def compacted(derived: DerivedTable) -> DataFrame:
+        table = analysis.open(derived.layout)
+        compaction.compact(table, file_rows or compaction.default_file_rows(table))
+        keys = [
+            F.array(*[F.col(end)[own].cast("string") for own in table.layout.cluster_by]).alias(end)
+            for end in ("first_key", "last_key")
+        ]
+        return compaction.file_ranges(table).select(
+            F.lit(derived.name).alias("table_name"), "hour_start", "file_number", "row_count", *keys
+        )
+
+    return union_all(side_by_side(spark, compacted, catalog.FULL_ANALYSIS))
+
+
+def bucket_pair_tables(
+    spark: SparkSession, data_dir: str, buckets: int = 16, **options: Unpack[Options]
+) -> DataFrame:
+    """Keep copies of the clock comparison and the relative timing bucketed on the Binance tick.
+
+    Deciles, fresh pairs and freshness sweeps then join the two without a shuffle, which pays when
+    they are run more than once. Only hours that have changed are copied again. The result gives
+    each bucket's stored and represented rows, to show whether the buckets are even.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    tables = [table for table in catalog.FULL_ANALYSIS if table.bucket_by]
+    catalog.store_missing(analysis, tables)
+
+    def bucketed(table: DerivedTable) -> DataFrame:
+        stored = analysis.open(table.layout)
+        make_buckets(stored, table.bucket_by, buckets, analysis.settings.matching)
+        bucket = F.pmod(F.hash(*table.bucket_by), F.lit(buckets)).alias("bucket")
+        groups = analysis.rows(table).groupBy(F.lit(table.name).alias("table_name"), bucket)
+        return groups.agg(F.count("*").alias("stored_count"), count_of().alias("row_count"))
+
+    return union_all(side_by_side(spark, bucketed, tables))
+
+
 def backfill_matches(
     spark: SparkSession,
     data_dir: str,
@@ -191,10 +294,11 @@ def backfill_matches(
 ) -> DataFrame:
     """Rebuild one period of a stored match table, keep all its other rows, return the period."""
     analysis = Analysis(spark, data_dir, **options)
-    rows = backfill.match_slice(analysis.ticks(), period, clock, analysis.settings)
     matches, own = catalog.MATCHES[clock], period.within(analysis.settings.matching)
     table = analysis.open(matches.layout)
     if own:
+        ticks = analysis.ticks(of=[ticks_needed(own, analysis.settings)])
+        rows = backfill.match_slice(ticks, own, clock, analysis.settings)
         marks = None if analysis.is_stored(matches) else analysis.build_marks(matches, changed=own)
         table.replace_period(own, rows, marks)
     return matches.published(table.read(period))

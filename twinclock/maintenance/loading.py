@@ -5,12 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinclock.columns import EXTRACTION, STREAM, TIME
+from twinclock.columns import EXTRACTION, FEEDS, STREAM, TIME
 from twinclock.functions.time import floor_time
 from twinclock.settings import HOUR
 from twinclock.sources.feeds import Feeds
 from twinclock.sources.lines import ACCEPTED
-from twinclock.sources.schemas import LINE_COLUMNS, STRING, TICKS, schema_of
+from twinclock.sources.schemas import CADENCE, LINE_COLUMNS, STRING, TICKS, schema_of
 from twinclock.sources.tables import Layout, Table
 
 TICK_STORE = Layout("ticks", TICKS, cluster_by=STREAM)
@@ -21,6 +21,9 @@ REJECTED_LINES = Layout(
     time="logged_at",
 )
 
+CADENCE_COPY = Layout("kucoin_cadence", CADENCE, cluster_by=("symbol", "name", "regime"), time=None)
+FEED_COPIES = tuple(Layout(feed, TICKS, cluster_by=STREAM) for feed in FEEDS)
+
 
 def load_new_files(
     table: Table, feeds: Feeds, name: str, prepare: Callable[[DataFrame], DataFrame] | None = None
@@ -31,6 +34,15 @@ def load_new_files(
         table.append(prepare(rows) if prepare else rows, sources=files)
 
 
+def copy_input(table: Table, feeds: Feeds) -> None:
+    """Bring the stored copy of an input up to date. A feed only grows; the cadence is replaced."""
+    name = table.layout.name
+    if name in FEEDS:
+        load_new_files(table, feeds, name)
+    elif table.mark("files") != feeds.fingerprint(name):
+        table.replace_all(feeds.table(name), {"files": feeds.fingerprint(name)})
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("outcome") == ACCEPTED)
 
