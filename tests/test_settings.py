@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from twinclock.settings import DEFAULTS, Period, instant, merged
+from twinclock.settings import DEFAULTS, Period, hull, instant, merged
 
 periods = st.builds(
     lambda start, length: Period(start, start + length), st.integers(-50, 50), st.integers(1, 20)
@@ -40,3 +40,10 @@ def test_merging_keeps_every_instant_and_leaves_gaps_between_periods(given_perio
     result = merged(given_periods)
     assert instants(*result) == instants(*given_periods)
     assert all(earlier.end < later.start for earlier, later in zip(result, result[1:]))
+
+
+def test_what_is_left_of_a_period_and_what_encloses_several():
+    assert Period(0, 9).without(Period(2, 4)) == [Period(0, 2), Period(4, 9)]
+    assert Period(0, 9).without(Period(9, 12)) == [Period(0, 9)]
+    assert Period(2, 4).without(Period(0, 4)) == []
+    assert hull([Period(5, 6), Period(0, 9), Period(12, 13)]) == Period(0, 13)

@@ -25,6 +25,7 @@ from twinclock.sources.scratch import (
     stage_outcome,
     staging_scope,
 )
+from twinclock.sources.sinks import append_hourly
 from twinclock.sources.tables import Layout, Table
 
 LAYOUT = Layout("ticks", TICKS, cluster_by=STREAM)
@@ -251,3 +252,22 @@ def test_a_lookup_table_that_is_small_only_when_packed_is_not_broadcast(spark, c
     assert Path(urlparse(pinned.inputFiles()[0]).path).stat().st_size < 1 << 20
     session.range(9).join(pinned, "id").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_an_hour_that_is_replaced_whole_moves_as_one_folder(spark, tmp_path, monkeypatch):
+    limited, moved, move = spark.newSession(), [], Folder.move
+    limited.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    table = LAYOUT.at(limited, str(tmp_path))
+    table.append(at_minutes(limited, 1, 2, 3))
+    monkeypatch.setattr(Folder, "move", lambda *given: moved.append(given[1]) or move(*given))
+    table.replace_all(at_minutes(limited, 4, 5, 61, 62))
+    assert minutes_of(table.read()) == [4, 5, 61, 62] and len(table.files()) == 4
+    assert not any(name.endswith(".parquet") for name in moved)
+
+
+def test_plain_hourly_appends_add_up_to_a_feed_that_is_pruned_by_its_folders(spark, tmp_path):
+    for minutes in ((1, 61), (2,)):
+        append_hourly(at_minutes(spark, *minutes), f"{tmp_path}/kucoin_ticks.parquet", STREAM)
+    feeds = Feeds(spark, str(tmp_path))
+    assert minutes_of(feeds.kucoin) == [1, 2, 61]
+    assert minutes_of(feeds.during([between(0, 60)]).kucoin) == [1, 2]

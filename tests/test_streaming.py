@@ -161,3 +161,24 @@ def test_lag_windows_keep_no_state_and_refuse_a_file_that_lacks_a_column(spark,
         deliver(job, tmp_path / "landing", kucoin_ticks=ticks.drop_columns("extractionTimeMicro"))
     assert not Path(job.folder, "checkpoint", "state").exists()
     assert [row["message_count"] for row in records(job.result())] == [1, 1]
+
+
+def test_a_running_job_checks_the_files_of_each_batch(spark, empty, tmp_path):
+    session, landing = spark.newSession(), tmp_path / "the landing"
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    job, ticks = LiveLagWindows(Analysis(session, empty)), as_arrow([tick(1, 0, 1)])
+    deliver(job, landing)
+    query = job.start(str(landing), processingTime="100 milliseconds")
+
+    def arrive(name: str, rows) -> None:
+        pq.write_table(rows, tmp_path / "draft")
+        (tmp_path / "draft").rename(landing / "kucoin_ticks" / name)
+        query.processAllAvailable()
+
+    try:
+        arrive("whole.parquet", ticks)
+        with pytest.raises(Exception, match="short.parquet: value is missing"):
+            arrive("short.parquet", ticks.drop_columns("value"))
+    finally:
+        query.stop()
+    assert [row["message_count"] for row in records(job.result())] == [1, 1]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twinclock.functions.time import floor_time, quotient
 from twinclock.operators.joins import union_all
 from twinclock.settings import ALL_TIME, HOUR, Period
-from twinclock.sources.clustering import in_key_ranges
+from twinclock.sources.sinks import in_key_ranges
 from twinclock.sources.tables import Table
 
 FILES_PER_TABLE = 16

@@ -268,10 +268,9 @@ def _clock_comparison(analysis: Analysis) -> DataFrame:
     numbered = analysis.written(MATCH_RECEPTION)
     if numbered is None:
         numbered = sequence_numbers(analysis.ticks(of=MATCHING), analysis.settings)
-        expected_rows = analysis.feeds_for(MATCHING).row_count("binance_ticks")
-    else:
-        expected_rows = numbered.count()
     same_ticks = not any(table.name in analysis.given for table in MATCHES.values())
+    feeds = analysis.feeds_for(MATCHING)
+    expected_rows = feeds.row_count("binance_ticks") if same_ticks else numbered.count()
     halves = map(analysis.rows, MATCHES.values())
     return compare_clocks(*halves, stuck_counters(numbered, expected_rows), same_ticks)
 

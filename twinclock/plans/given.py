@@ -32,7 +32,7 @@ def read_given(
     held = StructType([column for column in layout.schema if column.name in wanted])
     check_schema(rows.schema, held, source)
     if is_path:
-        check_files(spark, Folder(spark, source).files(""), held)
+        check_files(spark, [file.path for file in Folder(spark, source).files("")], held)
     restorable = {
         "minute_bucket": floor_time(MINUTE),
         "chunk": chunk_start(settings),

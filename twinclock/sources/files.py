@@ -1,11 +1,14 @@
 """The few file operations that tables need, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
+from itertools import groupby
+from posixpath import basename
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,11 @@ class DataFile(NamedTuple):
     modified: int
 
 
+def without_scheme(path: str) -> str:
+    """What is the same of a qualified path, however many slashes follow its scheme."""
+    return path.partition(":")[2].lstrip("/")
+
+
 def sql_text(path: str) -> str:
     """A path as a string literal of Spark SQL."""
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
@@ -104,6 +112,23 @@ class Folder:
         if self._fs.exists(to) or not self._fs.rename(self._at(source), to):
             raise FileExistsError(f"{self.path}/{target}")
 
+    def move_files(self, source: str, target: str, files: Sequence[str]) -> None:
+        """Move those of some files that are still there, given as "/a/b" within the ``source``.
+
+        A subfolder that goes whole to a free place is moved in one step.
+        """
+        for parent, grouped in groupby(files, lambda file: file.rpartition("/")[0]):
+            own = list(grouped)
+            is_free = parent and not self.exists(target + parent)
+            is_whole = is_free and list(map(basename, own)) == self.children(source + parent)
+            for part, witness in zip([parent] if is_whole else own, own):
+                try:
+                    self.move(source + part, target + part)
+                except (FileExistsError, Py4JJavaError):
+                    # An earlier attempt, or a reader that came by meanwhile, may have moved it.
+                    if self.exists(source + witness):
+                        raise
+
     def make_temporary(self, prefix: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"

@@ -1,6 +1,6 @@
 """What Parquet files hold, learnt from their footers by the executors."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from twinclock.columns import RECEPTION, TIME
 from twinclock.settings import Period
-from twinclock.sources.files import DataFile
+from twinclock.sources.files import DataFile, without_scheme
 from twinclock.sources.schemas import check_schema
 
 _FOOTER = "path string, schema string, rows long, events array<long>, receptions array<long>"
@@ -82,20 +82,15 @@ def _checked_footers(spark: SparkSession, paths: Sequence[str], schema: StructTy
     return footers
 
 
-def check_files(spark: SparkSession, files: Iterable[DataFile], schema: StructType) -> None:
+def check_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> None:
     """Raise ``SchemaError`` if any one of the files lacks a declared column or mistypes it.
 
     Spark alone would fill a missing column with nulls and fail on a mistyped one mid-job.
     """
-    match [file.path for file in files]:
-        case [path]:
-            check_schema(spark.read.parquet(path).schema, schema, path)
-        case paths:
-            _checked_footers(spark, paths, schema)
-
-
-def _without_scheme(path: str) -> str:
-    return path.partition(":")[2].lstrip("/")
+    if len(paths) == 1:
+        check_schema(spark.read.parquet(*paths).schema, schema, *paths)
+    else:
+        _checked_footers(spark, paths, schema)
 
 
 def _scanned(spark: SparkSession, paths: Sequence[str], schema: StructType) -> dict[str, Row]:
@@ -105,7 +100,7 @@ def _scanned(spark: SparkSession, paths: Sequence[str], schema: StructType) -> d
     extremes = [F.array(F.min(own), F.max(own)).alias(name) for name, own in times.items()]
     by_file = read_declared(spark, paths, schema).groupBy("_metadata.file_path")
     found = by_file.agg(F.count("*").alias("rows"), *extremes).collect()
-    return {_without_scheme(unquote(row[0])): row for row in found}
+    return {without_scheme(unquote(row[0])): row for row in found}
 
 
 def describe_files(
@@ -126,7 +121,7 @@ def describe_files(
         return FileFacts(found["rows"] or 0, *periods)
 
     footers = _checked_footers(spark, [file.path for file in files], schema)
-    figures = {_without_scheme(footer["path"]): footer for footer in footers}
+    figures = {without_scheme(footer["path"]): footer for footer in footers}
     if unknown := [footer["path"] for footer in footers if not is_known(footer)]:
         figures |= _scanned(spark, unknown, schema)
-    return {file: facts(figures[_without_scheme(file.path)].asDict()) for file in files}
+    return {file: facts(figures[without_scheme(file.path)].asDict()) for file in files}

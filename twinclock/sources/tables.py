@@ -23,7 +23,6 @@ from datetime import datetime
 from functools import partial
 from itertools import groupby
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,11 +30,11 @@ from pyspark.sql.types import StructType
 from twinclock.columns import TIME
 from twinclock.counted import first_pieces, further_pieces
 from twinclock.functions.time import during, floor_to, quotient
-from twinclock.settings import ALL_TIME, DAY, HOUR, MINUTE, Period, instant, merged
-from twinclock.sources.clustering import in_key_ranges
+from twinclock.settings import ALL_TIME, HOUR, MINUTE, Period, instant, merged
 from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.footers import read_declared
 from twinclock.sources.schemas import check_schema
+from twinclock.sources.sinks import hour_number, in_key_ranges
 
 
 @dataclass(frozen=True)
@@ -45,11 +44,12 @@ class Layout:
     Attributes:
         name: the table's folder within an output folder.
         schema: its columns.
-        cluster_by: rows are stored in the order of these columns, and then of time. The files that
-            one write adds to a partition hold consecutive ranges of that order.
+        cluster_by: rows are stored in the order of these columns, and then of time.
         time: the timestamp column whose hour partitions the table, or None for no partitions.
         slot: the length of a partition. Tables that change often divide their hours further.
         counted: rows are handed over in counted form, and stored with every copy spelled out.
+        ranged: the files of one write hold consecutive ranges of the order, whose bounds cost a pass
+            over the rows. Otherwise keys are dealt into files by their hash.
     """
 
     name: str
@@ -58,6 +58,7 @@ class Layout:
     time: str | None = TIME
     slot: int = HOUR
     counted: bool = False
+    ranged: bool = True
 
     def __post_init__(self) -> None:
         if self.slot % MINUTE or HOUR % self.slot:
@@ -79,11 +80,8 @@ class Layout:
     def partition_columns(self) -> dict[str, Column]:
         if self.time is None:
             return {}
-        start = floor_to(F.unix_micros(self.time), self.slot)
-        date = F.date_from_unix_date(quotient(floor_to(start, DAY), DAY).cast("int"))
-        day = F.year(date).cast("long") * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
-        hour = day * 100 + quotient(F.pmod(start, F.lit(DAY)), HOUR)
-        return dict(zip(self.levels, [hour, quotient(F.pmod(start, F.lit(HOUR)), MINUTE)]))
+        within_hour = F.pmod(floor_to(F.unix_micros(self.time), self.slot), F.lit(HOUR))
+        return dict(zip(self.levels, [hour_number(self.time), quotient(within_hour, MINUTE)]))
 
     def span(self, partition: str) -> Period:
         """The time that the folder of an hour or a slot stands for."""
@@ -302,7 +300,12 @@ class Table:
         def add_files(arranged: DataFrame) -> None:
             arranged.sortWithinPartitions(*order).write.parquet(folder, "append", list(partitions))
 
-        gathered = in_key_ranges(self._conform(rows).withColumns(partitions), order)
+        rows = self._conform(rows).withColumns(partitions)
+        if self.layout.ranged:
+            gathered = in_key_ranges(rows, order)
+        else:
+            # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
+            gathered = rows.hint("rebalance", *partitions, *self.layout.cluster_by)
         if not self.layout.counted:
             return add_files(gathered)
         add_files(first_pieces(gathered))
@@ -334,12 +337,6 @@ class Table:
         """Carry out a commit, or what is left of it. Its emptied folder goes last."""
         name = self.layout.name
         retired = f"_retired/{name}/{commit.version}"
-        moves = [(name + file, retired + file) for file in commit.retired]
-        moves += [(commit.pending + file, name + file) for file in self._files(commit.pending)]
-        for source, target in [*moves, (commit.pending, f"{retired}/_pending")]:
-            try:
-                self._store.move(source, target)
-            except (FileExistsError, Py4JJavaError):
-                # An earlier attempt, or a reader that came by meanwhile, may have made this move.
-                if self._store.exists(source):
-                    raise
+        self._store.move_files(name, retired, commit.retired)
+        self._store.move_files(commit.pending, name, self._files(commit.pending))
+        self._store.move_files(commit.pending, f"{retired}/_pending", [""])

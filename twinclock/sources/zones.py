@@ -49,8 +49,9 @@ class ZoneMap:
     def periods(self, table: Table, key: str, wanted: DataFrame, within: Period) -> list[Period]:
         """Parts of ``within`` outside which no row has any of the ``wanted`` keys.
 
-        ``wanted`` has two columns, the value and the instrument. It is reduced to short ranges before
-        it meets the zones, so that the lookup is a small equi-join however many keys there are.
+        ``wanted`` has two columns, the value and the instrument. It is reduced to short ranges
+        before it meets the zones, so that the lookup is a small equi-join however many keys there
+        are.
         """
         if len(hour_labels(table, [within])) <= 1:
             return [within]

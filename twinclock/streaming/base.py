@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from twinclock.operators.joins import union_all
 from twinclock.plans.analysis import Analysis
 from twinclock.settings import MINUTE
-from twinclock.sources.files import DataFile, Folder
+from twinclock.sources.files import Folder, without_scheme
 from twinclock.sources.footers import check_files
 from twinclock.sources.schemas import INPUT_SCHEMAS
 from twinclock.sources.scratch import staging_scope
 from twinclock.sources.tables import Layout, Table
+from twinclock.streaming.checkpoint import batch_files
 
 # A batch mostly touches the last few minutes, so it should not have to rewrite a whole hour.
 LIVE_SLOT = MINUTE
@@ -64,10 +65,10 @@ class LiveJob(ABC):
         self.spark = analysis.spark
         self.settings = analysis.settings
         self.folder = f"{analysis.out_dir}/{self.name}"
-        self._checked: set[DataFile] = set()
+        self._checkpoint = f"{self.folder}/checkpoint"
 
     def open(self, layout: Layout) -> Table:
-        return replace(layout, slot=self.slot).at(self.spark, self.folder)
+        return replace(layout, slot=self.slot, ranged=False).at(self.spark, self.folder)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """The streaming part of the job. By default it just merges the inputs."""
@@ -87,7 +88,7 @@ class LiveJob(ABC):
         ``trigger`` goes to ``DataStreamWriter.trigger``. Without it, the query handles the files
         that are there and then ends. A file with a wrong schema stops it before any write.
         """
-        self._check_arrivals(landing_dir)
+        checked = self._check_present(landing_dir)
         streams = {
             name: self.spark.readStream.schema(INPUT_SCHEMAS[name])
             .option("recursiveFileLookup", True)
@@ -97,19 +98,26 @@ class LiveJob(ABC):
         return (
             self.transform(streams)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self._handle(Batch(rows, number), landing_dir))
+            .foreachBatch(lambda rows, number: self._handle(Batch(rows, number), checked))
             .start()
         )
 
-    def _check_arrivals(self, landing_dir: str) -> None:
+    def _check_present(self, landing_dir: str) -> set[str]:
+        """Check the files that are there at the start, and name them."""
+        checked = set()
         for name in self.inputs:
-            arrived = set(Folder(self.spark, landing_dir).files(name)) - self._checked
-            check_files(self.spark, arrived, INPUT_SCHEMAS[name])
-            self._checked |= arrived
-
-    def _handle(self, batch: Batch, landing_dir: str) -> None:
-        self._check_arrivals(landing_dir)
+            paths = [file.path for file in Folder(self.spark, landing_dir).files(name)]
+            check_files(self.spark, paths, INPUT_SCHEMAS[name])
+            checked.update(map(without_scheme, paths))
+        return checked
+
+    def _handle(self, batch: Batch, checked: set[str]) -> None:
+        """Check the batch's own files, so that no folder is listed again, and apply it."""
+        paths = batch_files(Folder(self.spark, self._checkpoint), batch.number)
+        new = [path for path in paths if without_scheme(path) not in checked]
+        for name in self.inputs:
+            check_files(self.spark, [own for own in new if f"/{name}/" in own], INPUT_SCHEMAS[name])
         with staging_scope(self.spark):
             self.apply(batch)
