@@ -91,6 +91,36 @@ def test_a_labeller_fitted_on_one_layout_finds_the_articles_of_the_others(spark)
         assert exact >= (100 if layout in ("semantic", "named") else 95), layout
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=sidebar-right><article><h2>{title}</h2>{body}</article><aside>{other}</div>",
+        "<form><div class=menu>{links}</div><div id=main><h2>{title}</h2>{body}</div></form>",
+        "<div>Site</div>{links}<div id=content><h2>{title}</h2>{body}</div><div>{comments}</div>",
+        "<main><h1>{title}</h1>{body}<section><h2>Comments (6)</h2>{comments}</section></main>",
+        "<div>{links}</div><div>Get our app today.</div><h1>{title}</h1>{body}<div>&copy; Us</div>",
+        "<div>{links}</div><div><h1>{title}</h1>{brief}</div><div>{other}</div>",
+        "<div>{other}</div><div class=post-content><h2>{title}</h2>{brief}</div>",
+        "<div role=main><h2>{title}</h2>{brief}</div><div>{other}</div>",
+        "<main><article><h1>{title}</h1>{brief}</article><article>{other}</article></main>",
+        "<title>{title} | Site</title><div class=page-header><h1>{title}</h1></div><div>{body}",
+        "<div><h1>{title}</h1><div>{brief}</div><div>{body}</div></div><div>{comments}</div>",
+    ],
+    ids=range(11),
+)
+def test_misleading_names_and_longer_texts_do_not_hide_the_article(layout):
+    html = layout.format(
+        title="Kept words of a title",
+        body=f"<p>Kept: {LONG}<p>Kept too.<p>Kept: {LONG} {LONG}</p>",
+        brief="<p>Kept, though it is a short one.</p>",
+        other=f"<p>{LONG * 5}</p>",
+        links="<a href=/>Some link</a>" * 5,
+        comments=f"<div><span>A reader</span><p>{LONG}</p></div>" * 6,
+    )
+    labelled = Labeller().label(html)
+    assert labelled == [(text, text.startswith("Kept")) for text, _ in labelled]
+
+
 def test_neighbours_keep_a_lone_link_and_not_a_list_of_links():
     link = "<a href=/x>the full report</a>"
     html = f"<article><p>{LONG}<p>{link}<p>{LONG}<ul>{f'<li>{link}' * 3}</ul></article>"

@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that hold running text, and those that only arrange it within the text around them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -66,6 +68,14 @@ class Block:
     distance: int
 
 
+class Page(NamedTuple):
+    """The visible blocks in page order, and the elements, each before those that it holds."""
+
+    title: str
+    blocks: list[Block]
+    elements: list[Element]
+
+
 def _names(attributes: dict[str, str | None]) -> frozenset[str]:
     given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
     return frozenset(part.lower() for part in _NAME_PART.findall(_ASIDE_REMARK.sub("", given)))
@@ -80,6 +90,7 @@ class _Reader(HTMLParser):
 
     def __init__(self, telling: frozenset[str]) -> None:
         super().__init__()
+        self.title = ""
         self.blocks: list[Block] = []
         self.elements = [Element("body", "", frozenset(), None, 0, 0)]
         self._telling, self._current, self._open = telling, self.elements[0], Counter()
@@ -122,6 +133,8 @@ class _Reader(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
+        if self._current.tag == "title" and not self._current.parent.hidden:
+            self.title += data
         if self._current.hidden or (not self._pieces and data.isspace()):
             return
         self._pieces.append(data)
@@ -167,8 +180,8 @@ class _Reader(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def read_page(html: str, telling: frozenset[str]) -> tuple[list[Block], list[Element]]:
-    """The visible blocks in page order, and the elements, each before those that it holds.
+def read_page(html: str, telling: frozenset[str]) -> Page:
+    """Cut a page into blocks.
 
     Character references are decoded, and white space of any kind becomes one space. A line break
     is white space, and two in a row end a block. Broken markup is read as far as it goes. An inline
@@ -183,4 +196,4 @@ def read_page(html: str, telling: frozenset[str]) -> tuple[list[Block], list[Ele
     # The empty comment ends any that is still open.
     reader.feed(f"{html}<!---->")
     reader.close()
-    return reader.blocks, reader.elements
+    return Page(" ".join(unescape(reader.title).split()), reader.blocks, reader.elements)

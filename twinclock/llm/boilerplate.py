@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
-from twinclock.llm.blocks import ARRANGEMENTS, HEADINGS, PARAGRAPHS, Block, Element, read_page
+from twinclock.llm.blocks import ARRANGEMENTS, HEADINGS, PARAGRAPHS, Block, Element, Page, read_page
 
 # What the markup says of a block: that it is no part of any article, that it lies outside or inside
 # the element that is declared as the article, or nothing.
@@ -22,34 +23,54 @@ FURNITURE_NAMES = frozenset(
     ad ads advert adverts advertisement advertising adsbygoogle adslot banner sponsor sponsored
     promo cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay paywall
     newsletter subscribe subscription signup login search share sharing social
-    comment comments commentlist reply replies respond responses discussion disqus
     """.split()
 )
+COMMENT_NAMES = frozenset(
+    "comment comments commentlist reply replies respond responses discussion disqus".split()
+)
+# The words by which they name the article itself, or the part of the page that holds it.
+ARTICLE_NAMES = frozenset("article post entry story".split())
+CONTENT_NAMES = ARTICLE_NAMES | {"content", "main"}
 
 # The traits of a block, each with the log-odds of being content that it adds before any training.
 PRIOR = {
-    "any": -2.0,
-    "in_core": 3.5,
+    "any": -2.5,
+    "in_core": 4.0,
+    "before_headline": -2.0,
+    "unlike_core": -2.0,
     "some_links": -1.5,
     "mostly_links": -5.5,
     "few_words": -0.7,
     "many_words": 0.8,
     "sentence": 0.5,
-    "headline": 4.0,
+    "headline": 5.0,
     "heading": 0.5,
     "paragraph": 0.5,
     "notice_wording": -1.5,
 }
 
+_TELLING_NAMES = FURNITURE_NAMES | COMMENT_NAMES
 _NOTICE = re.compile(
     r"©|\b(?:all rights reserved|cookies?|advertisement|sponsored|subscribe|sign (?:in|up))\b",
     re.IGNORECASE,
 )
 _NOTICE_CHARACTERS = 200
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-# How much more a container's text counts if it is declared as content, or follows the headline.
-_DECLARED_FACTOR = 4
+# A heading that opens a section of comments or teasers.
+_AFTERWORD = re.compile(
+    r"(?:(?:\d+ |reader |user )?(?:comments?|kommentare|commentaires|comentarios)"
+    r"|\d+ (?:responses|replies)|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories| links)?)[\W\d]*",
+    re.IGNORECASE,
+)
+# Titles get cut short, so a heading is the title if this much of its start is in it.
+_TITLE_CHARACTERS = 40
+# How many times its text counts for a container that is an article, that is named as content, that
+# follows a headline, and that holds the headline as well.
+_ARTICLE_FACTOR = 16
+_NAMED_FACTOR = 4
 _OPENING_FACTOR = 4
+_HEADED_FACTOR = 8
 
 
 class Evidence(NamedTuple):
@@ -64,91 +85,119 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _within(page: Page, is_top: Callable[[Element], object]) -> set[Element]:
+    """The elements that meet a condition, and all inside them."""
+    found = set()
+    for own in page.elements:
+        if own.parent in found or is_top(own):
+            found.add(own)
+    return found
+
+
 def _is_article(element: Element) -> bool:
     return element.tag == "article" or {"article", "body"} <= element.names
 
 
 def _is_declared(element: Element) -> bool:
-    return element.tag == "main" or _is_article(element)
+    return element.tag == "main" or element.names == {"main"} or _is_article(element)
 
 
-def _furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
-    """The elements that are named as furniture, and all within them.
+def _furniture(page: Page) -> set[Element]:
+    """The elements that are named or headed as furniture, and all within them.
 
-    Names mislead on a wrapper, such as a form around the whole page, so they do not count on an
-    element with the main part in it, or with a headline and most of the text. A header is furniture
-    unless it is that of an article.
+    Names mislead on a wrapper, such as a form around the whole page. So they do not count on an
+    element with the main part in it, or with most of the text and a headline or the first article.
+    A header is furniture unless it is that of an article.
     """
+    blocks, filled = page.blocks, [own for own in page.elements if own.end > own.start]
     prose = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
     headlines = [0, *accumulate(block.owner.tag == "h1" for block in blocks)]
-    main = next((own for own in elements if own.tag == "main" and own.end > own.start), None)
-    around_main, declared, found = set(_ancestry(main)), set(), set()
-    for own in elements:
-        if own.parent in declared or _is_declared(own) or own.names & {"article", "post", "entry"}:
-            declared.add(own)
-        is_header = own not in declared and "header" in (own.tag, *own.names)
-        if own.parent in found or own.tag in FURNITURE_TAGS:
-            is_wrapper = own in around_main
-        elif is_header or own.tag == "form" or own.names & FURNITURE_NAMES:
-            has_most = 2 * (prose[own.end] - prose[own.start]) > prose[-1]
-            is_whole = own.end - own.start > 1 and headlines[own.end] > headlines[own.start]
-            is_wrapper = own in around_main or (has_most and is_whole and not is_header)
-        else:
-            continue
-        if not is_wrapper:
-            found.add(own)
-    return found
+    around_main = set(_ancestry(next((own for own in filled if own.tag == "main"), None)))
+    around_first = set(_ancestry(next(filter(_is_declared, filled), None)))
+    in_article = _within(page, lambda own: _is_declared(own) or own.names & ARTICLE_NAMES)
+
+    def is_furniture(own: Element) -> bool:
+        if own in around_main or own.end == own.start or not own.parent:
+            return False
+        is_header = own.tag == "header" or "header" in own.names
+        if own.tag in FURNITURE_TAGS or (is_header and own not in in_article):
+            return True
+        first, is_group = blocks[own.start], own.end - own.start > 1
+        if own.tag != "form" and not own.names & _TELLING_NAMES:
+            is_headed = is_group and own.start and first.owner.tag in HEADINGS - {"h1"}
+            return bool(is_headed and _AFTERWORD.fullmatch(first.text))
+        has_most = 2 * (prose[own.end] - prose[own.start]) > prose[-1]
+        has_article = own in around_first and not own.names & COMMENT_NAMES
+        has_headline = is_group and headlines[own.end] > headlines[own.start]
+        return not (has_most and (has_article or has_headline))
+
+    return _within(page, is_furniture)
+
+
+def _headlines(page: Page, furniture: set[Element]) -> list[Block]:
+    """The longest heading that the page's title repeats, or else all those of the first rank."""
+    headings = [block for block in page.blocks if block.owner.tag in HEADINGS]
+    titled = [
+        own
+        for own in headings
+        if own.text[:_TITLE_CHARACTERS] in page.title and 3 * len(own.text) > len(page.title)
+        # The name of a site is in its titles too, but is short and stands in the furniture.
+        if own.owner not in furniture or (own.owner.tag == "h1" and own.text.count(" ") > 2)
+    ]
+    if titled:
+        return [max(titled, key=lambda own: (len(own.text), own.owner not in furniture))]
+    return [own for own in headings if own.owner.tag == "h1" and own.owner not in furniture]
 
 
-def _core(candidates: Sequence[Block], elements: Sequence[Element]) -> Element:
+def _core(page: Page, candidates: Sequence[Block], headlines: Sequence[Block]) -> Element:
     """The container with the most running text of its own, which is where the article is."""
-    container, declared = {}, set()
-    for own in elements:
+    container = {}
+    for own in page.elements:
         is_data_cell = own.tag == "td" and own.end - own.start < 2
         in_flow = own.tag in PARAGRAPHS or own.tag in ARRANGEMENTS or is_data_cell
         container[own] = container[own.parent] if in_flow else own
-        if own.parent in declared or _is_declared(own):
-            declared.add(own)
-    credit, opening, after_headline = Counter(), set(), False
+    credit, bonus, heading, openers = Counter(), {}, None, {own.owner for own in headlines}
     for block in candidates:
         own, prose = container[block.owner], len(block.text) - block.linked
+        outer, is_lone = container.get(own.parent, own), own.end - own.start == 1
         credit[own] += 2 * prose
-        credit[container.get(own.parent, own)] += prose
-        if after_headline and block.text.endswith(_SENTENCE_ENDS):
-            opening |= {own, container.get(own.parent)} if own.end - own.start == 1 else {own}
-            after_headline = False
-        after_headline = after_headline or block.owner.tag == "h1"
+        # Comments and teasers are small containers of their own, which must not add up.
+        credit[outer] += prose if is_lone or own.tag == "section" else 0
+        if block.owner in openers:
+            heading = own
+        elif heading and prose and (block.owner.tag == "p" or block.text.endswith(_SENTENCE_ENDS)):
+            for opening in (own, outer) if is_lone else (own,):
+                bonus[opening] = _OPENING_FACTOR * _HEADED_FACTOR ** (opening is heading)
+            heading = None
+    in_article = _within(page, _is_article)
+    named = _within(page, lambda own: _is_declared(own) or own.names & CONTENT_NAMES)
 
     def weight(own: Element) -> int:
-        factor = _DECLARED_FACTOR ** (own in declared) * _OPENING_FACTOR ** (own in opening)
-        return credit[own] * factor
+        is_named = (own in named) + bool(own.names & CONTENT_NAMES)
+        factor = _ARTICLE_FACTOR ** (own in in_article) * _NAMED_FACTOR**is_named
+        return credit[own] * bonus.get(own, 1) * factor
 
-    return max(credit, key=weight, default=elements[0])
+    return max(credit, key=weight, default=page.elements[0])
 
 
-def _with_twins(core: Element, elements: Sequence[Element]) -> set[Element]:
+def _with_twins(page: Page, core: Element) -> set[Element]:
     """The core, the siblings that are marked up just like it, and all within them."""
-    found = {core}
-    may_have_twins = core.tag != "article" and (core.classes or core.tag == "section")
-    for own in elements:
-        is_twin = (own.parent, own.tag, own.classes) == (core.parent, core.tag, core.classes)
-        if own.parent in found or (may_have_twins and is_twin):
-            found.add(own)
-    return found
+    if core.tag == "article" or not (core.classes or core.tag == "section"):
+        return _within(page, lambda own: own is core)
+    looks = attrgetter("parent", "tag", "classes")
+    return _within(page, lambda own: looks(own) == looks(core))
 
 
-def _traits(block: Block, in_core: bool, is_headline: bool) -> list[str]:
+def _traits(block: Block, **placed: bool) -> list[str]:
     text, tag = block.text, block.owner.tag
     link_share, words = block.linked / len(text), max(text.count(" ") + 1, len(text) // 12)
-    held = {
+    held = placed | {
         "any": True,
-        "in_core": in_core,
         "some_links": 0.3 < link_share <= 0.6,
         "mostly_links": link_share > 0.6,
         "few_words": words < 5,
         "many_words": words >= 15,
         "sentence": text.endswith(_SENTENCE_ENDS),
-        "headline": is_headline,
         "heading": tag in HEADINGS,
         "paragraph": tag == "p",
         "notice_wording": len(text) < _NOTICE_CHARACTERS and _NOTICE.search(text),
@@ -158,24 +207,35 @@ def _traits(block: Block, in_core: bool, is_headline: bool) -> list[str]:
 
 def weigh_up(html: str) -> list[Evidence]:
     """The blocks of a page, each with what the markup says of it and with its traits."""
-    blocks, elements = read_page(html, FURNITURE_NAMES)
-    furniture = _furniture(blocks, elements)
-    candidates = [block for block in blocks if block.owner not in furniture]
-    core = _core(candidates, elements)
-    around, in_core = list(_ancestry(core)), _with_twins(core, elements)
+    page = read_page(html, _TELLING_NAMES)
+    furniture = _furniture(page)
+    headlines = _headlines(page, furniture)
+    furniture -= {own.owner for own in headlines}
+    candidates = [block for block in page.blocks if block.owner not in furniture]
+    core = _core(page, candidates, headlines)
+    around, in_core = list(_ancestry(core)), _with_twins(page, core)
     articles = [own for own in around if _is_article(own)]
     declared = articles[-1] if articles else next(filter(_is_declared, around), None)
-    titles = [own for own in candidates if own.owner.tag == "h1" and own.owner.start < core.end]
+    tops = [own.owner for own in headlines if own.owner.start < core.end]
+    headline = next((own for own in tops if own in in_core), tops[-1] if tops else None)
+    text_in = Counter()
+    for block in candidates:
+        text_in[block.owner.tag] += len(block.text) * (block.owner in in_core)
 
-    def markup(owner: Element) -> str:
+    def evidence(block: Block) -> Evidence:
+        owner, markup = block.owner, INSIDE if articles else UNMARKED
         if owner in furniture:
-            return FURNITURE
-        if declared and not declared.holds(owner):
-            return OUTSIDE
-        return INSIDE if articles else UNMARKED
-
-    headline = titles[-1] if titles else None
-    return [
-        Evidence(own, markup(own.owner), _traits(own, own.owner in in_core, own is headline))
-        for own in blocks
-    ]
+            markup = FURNITURE
+        elif declared and not declared.holds(owner):
+            is_its_headline = owner is headline and owner.end == declared.start
+            markup = UNMARKED if is_its_headline else OUTSIDE
+        traits = _traits(
+            block,
+            in_core=owner in in_core,
+            headline=owner is headline,
+            before_headline=bool(headline) and owner.end <= headline.start,
+            unlike_core=text_in["p"] > text_in["div"] and owner.tag == "div" and owner is not core,
+        )
+        return Evidence(block, markup, traits)
+
+    return list(map(evidence, page.blocks))
