@@ -3,13 +3,24 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, contents, records, run_sql
-from tests.feeds import START, frame, hour_folder, read_rows, tick, unreadable
+from tests.feeds import (
+    START,
+    add_hourly,
+    as_arrow,
+    frame,
+    hour_folder,
+    read_rows,
+    tick,
+    unreadable,
+    write_archive,
+)
 from twinclock.definitions import definition
 from twinclock.maintenance.jobs import catalog_stored_tables
-from twinclock.maintenance.loading import FEED_COPIES
+from twinclock.maintenance.loading import FEED_COPIES, copy_input
 from twinclock.maintenance.naming import write_scripts
 from twinclock.settings import HOUR
 from twinclock.sources.files import Folder
@@ -73,3 +84,19 @@ def test_the_same_statements_show_a_table_as_it_changes(spark, tmp_path, script,
     finally:
         fresh.sql(f"DROP {kind} kucoin_ticks")
     assert table.read().count() == 1
+
+
+def test_the_copy_of_a_feed_follows_added_and_rewritten_files(spark, tmp_path):
+    archive, out_dir = write_archive(tmp_path, kucoin_ticks=[tick(1, 0, 0)]), f"{tmp_path}/out"
+    table = FEED_COPIES[1].at(spark, out_dir)
+
+    def copied() -> list[int]:
+        copy_input(table, Feeds(spark, archive, out_dir))
+        return sorted(row["sequence"] for row in records(table.read()))
+
+    assert copied() == copied() == [1] and table.version == 1
+    first = table.files()
+    add_hourly(tmp_path, "kucoin_ticks", [tick(2, 0, 0)])
+    assert copied() == [1, 2] and set(first) < set(table.files())
+    pq.write_table(as_arrow([tick(3, 0, 0)] * 2), next(tmp_path.glob("kucoin*/*/0.parquet")))
+    assert copied() == [2, 3, 3]

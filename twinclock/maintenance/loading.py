@@ -35,12 +35,17 @@ def load_new_files(
 
 
 def copy_input(table: Table, feeds: Feeds) -> None:
-    """Bring the stored copy of an input up to date. A feed only grows; the cadence is replaced."""
+    """Make the stored copy of an input equal to it. If it has only gained files, they are added."""
     name = table.layout.name
-    if name in FEEDS:
-        load_new_files(table, feeds, name)
-    elif table.mark("files") != feeds.fingerprint(name):
-        table.replace_all(feeds.table(name), {"files": feeds.fingerprint(name)})
+    copied, marks = table.mark("files"), {"files": feeds.fingerprint(name)}
+    if copied == marks["files"]:
+        return
+    feeds.record(name)
+    before, files = set(feeds.recorded(name, copied) if copied else ()), set(feeds.files(name))
+    if before <= files:
+        table.append(feeds.part(name, sorted(files - before)), marks)
+    else:
+        table.replace_all(feeds.part(name, sorted(files)), marks)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ CORRECTIONS = Layout(
 )
 
 # The marks of a derived table.
+RANGES = "ranges"
 _BUILDS = "builds"
 _COVERED = "covered"
 _REGIMES = "regimes"
@@ -146,6 +147,10 @@ def regime_periods(table: Table) -> dict[str, list[Period]]:
     return {name: [Period(*bounds) for bounds in marked.get(name, [])] for name in (CALM, HIGH)}
 
 
+def _apart_from(period: Period, builds: Sequence[dict]) -> list[dict]:
+    return [build for build in builds if not Period(*build["span"]).overlaps(period)]
+
+
 class Analysis:
     """Gives jobs the derived tables they need, from storage where possible.
 
@@ -248,12 +253,16 @@ class Analysis:
         return settings | {"files": sorted(map(list, files))}
 
     def sources(self, table: DerivedTable) -> dict[Period, list[DataFile]]:
-        """Each finished period of a stored table, with the input files it was computed from."""
+        """Each finished period and added range of a table, with the input files that it came from.
+
+        A summary has none of its own, as it comes from the stored tables under it.
+        """
+        stored = self.open(table.layout)
         return {
             Period(*build["span"]): sorted(
                 {file for own in build["recipe"]["files"] for file in self.feeds.recorded(*own)}
             )
-            for build in self.open(table.layout).mark(_BUILDS, [])
+            for build in stored.mark(RANGES, []) + stored.mark(_BUILDS, [])
         }
 
     def covered(self, table: DerivedTable) -> list[Period]:
@@ -263,8 +272,7 @@ class Analysis:
     def build_marks(self, table: DerivedTable, changed: Period | None = None) -> dict:
         """Marks for a commit that completes the table, or that has only ``changed`` a period."""
         span, stored = table.scope.span(self.settings), self.open(table.layout)
-        earlier = stored.mark(_BUILDS, [])
-        builds = [build for build in earlier if not Period(*build["span"]).overlaps(span)]
+        builds = _apart_from(span, stored.mark(_BUILDS, []))
         if not changed and (recipe := self.recipe(table)):
             builds.append({"span": astuple(span), "recipe": recipe, "batches": self.batches})
             for source in table.lineage:
@@ -272,6 +280,7 @@ class Analysis:
                     self.feeds_for(source.scope).record(feed)
         return {
             _BUILDS: builds,
+            RANGES: _apart_from(changed or span, stored.mark(RANGES, [])),
             _COVERED: list(map(astuple, merged([changed or span, *self.covered(table)]))),
             _REGIMES: self._regimes_with(span, stored),
             _EDITION: stored.mark(_EDITION, 0) + 1,

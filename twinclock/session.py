@@ -25,6 +25,8 @@ RECOMMENDED = {
     # a class loader per session it is also shared between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Most tests for emptiness find nothing, and would otherwise take a job for every few files.
+    "spark.sql.limit.initialNumPartitions": "64",
     # Adaptive execution renders the plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
 }

@@ -14,7 +14,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from twinclock.columns import FEEDS
-from twinclock.settings import Period, merged
+from twinclock.settings import ALL_TIME, Period, merged
 from twinclock.sources.files import DataFile, Folder, Snapshot
 from twinclock.sources.footers import FileFacts, read_declared
 from twinclock.sources.manifest import Manifest
@@ -160,7 +160,8 @@ class Feeds:
         listed = self._folder.files(top, lambda path: _meets(span_of(path), named))
         known = self._manifests[name].facts(list(listed))
         for file, facts in known.items() if named else ():
-            if facts.events and not span_of(file.path.partition(top)[2]).covers(facts.events):
+            span = span_of(file.path.partition(top)[2])
+            if span != ALL_TIME and facts.events and not span.covers(facts.events):
                 raise ValueError(
                     f"{file.path} has event times outside its folder's; see {TRUST_FOLDER_NAMES}"
                 )

@@ -48,8 +48,8 @@ class Layout:
         time: the timestamp column whose hour partitions the table, or None for no partitions.
         slot: the length of a partition. Tables that change often divide their hours further.
         counted: rows are handed over in counted form, and stored with every copy spelled out.
-        ranged: the files of one write hold consecutive ranges of the order, whose bounds cost a pass
-            over the rows. Otherwise keys are dealt into files by their hash.
+        ranged: the files of one write hold consecutive ranges of the order, whose bounds cost a
+            pass over the rows. Otherwise keys are dealt into files by their hash.
     """
 
     name: str
