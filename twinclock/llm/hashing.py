@@ -1,8 +1,12 @@
-"""64-bit hashes of runs of words, for code that runs inside tasks."""
+"""Hashes of the words of texts, computed inside tasks."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # The odd number nearest to 2^64 divided by the golden ratio.
@@ -19,3 +23,15 @@ def gram_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
         hashes = (first ^ (first >> 29)) + hashes[step:]
         covered += step
     return hashes.view(np.int64)
+
+
+def digest_of_words(text: Column) -> Column:
+    """The ``count`` of the words in some bytes, and the ``sha256`` of them joined by one space."""
+
+    @F.arrow_udf("count long, sha256 string")
+    def digest(texts: pa.Array) -> pa.Array:
+        split = (own.as_py().split() for own in texts)
+        found = [(len(words), sha256(b" ".join(words)).hexdigest()) for words in split]
+        return pa.array(found, pa.struct({"count": pa.int64(), "sha256": pa.string()}))
+
+    return digest(text)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinclock.llm.decontamination import find_contamination
-from twinclock.llm.expressions import WORD, or_empty, words
+from twinclock.llm.expressions import WORD, or_empty
 from twinclock.llm.extraction import extract_main_text, fit_labeller
 from twinclock.llm.frames import pin, utf8
+from twinclock.llm.hashing import digest_of_words
 from twinclock.llm.lines import MIN_LENGTH, remove_repeated_lines
 from twinclock.llm.manifest import build_manifest, prove, write_manifest
 from twinclock.llm.minhash import group_near_duplicates
@@ -185,11 +186,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier document, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     removed = F.aggregate(_lengths("removed_spans"), F.lit(0).cast("long"), lambda a, b: a + b)
-    return cleaned.select("doc_id", words("text").alias("kept"), removed.alias("n_removed")).select(
+    return cleaned.withColumns({"kept": digest_of_words(utf8()), "n_removed": removed}).select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (F.col("kept.count") + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.col("kept.sha256").alias("kept_sha256"),
     )
 
 

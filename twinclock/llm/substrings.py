@@ -22,12 +22,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from twinclock.llm.automaton import Automaton, build_automaton, matching_statistics
-from twinclock.llm.expressions import SPACE, WORD, indices, let, matches
+from twinclock.llm.expressions import indices
 from twinclock.llm.frames import (
     DOCUMENT,
     annotate,
@@ -108,9 +109,11 @@ def _routes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     route = 2 * F.pmod(F.xxhash64("owner", "home"), shards) + reads
     return stage(
         held.join(shared, "anchor")
+        .select("doc_id", "anchor", route.alias("route"))
+        # The join scatters a document's anchors, so there is nothing to merge before the shuffle.
+        .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("anchor", route.alias("route"))).alias("found"))
-        .select("doc_id", "found.anchor", "found.route")
+        .agg(F.collect_list("anchor"), F.collect_list("route"))
     )
 
 
@@ -257,15 +260,20 @@ def _removals(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    def rest(tokens: Column) -> Column:
-        kept = F.zip_with(
-            F.array_prepend(spans["end"], 0),
-            F.array_append(spans["start"], F.size(tokens)),
-            lambda start, end: F.slice(tokens, start + 1, end - start),
-        )
-        return F.array_join(F.flatten(kept), "")
+    """The bytes of a text without some spans of its words. A null stays null."""
+    is_space = np.array([bytes([byte]).isspace() for byte in range(256)])
+
+    def rest(raw: bytes, bounds: list[int]) -> bytes:
+        spaces = is_space[np.frombuffer(b" " + raw + b" .", np.uint8)]
+        cuts = np.flatnonzero(spaces[:-1] > spaces[1:])[[0, *bounds, -1]].tolist()
+        return b"".join(raw[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+    @F.arrow_udf("binary")
+    def shorten(texts: pa.Array, bounds: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), bounds.to_pylist())
+        return pa.array([raw and rest(raw, own) for raw, own in rows], pa.binary())
 
-    return let(matches(text, f"{WORD}{SPACE}*"), rest)
+    return shorten(text, F.sort_array(F.concat(spans["start"], spans["end"])))
 
 
 def remove_repeated_passages(
@@ -287,9 +295,9 @@ def remove_repeated_passages(
     removals = stage_outcome(_removals, texts, window, sharding)
 
     def columns(found: Column) -> dict[str, Column]:
-        text = F.col("text")
+        shortened = _without(F.when(found.isNotNull(), utf8()), found["spans"])
         return {
-            "text": F.when(found.isNull(), text).otherwise(_without(text, found["spans"])),
+            "text": F.coalesce(shortened.cast("string"), "text"),
             "removed_spans": F.coalesce(found["spans"], F.array()),
         }
 
