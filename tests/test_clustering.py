@@ -70,6 +70,21 @@ def test_one_write_gives_ordered_ranges_and_splits_a_hot_symbol(spark, tmp_path)
     assert len(files) == 8 and max(map(len, files)) < 120
 
 
+@pytest.mark.parametrize("table", [catalog.KUCOIN_TIMING, catalog.MATCH_EXTRACTION])
+def test_the_one_shuffle_of_a_table_also_gives_its_ordered_files(
+    spark, recorded, tmp_path, capsys, table
+):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    analysis = Analysis(uncoalesced, recorded, str(tmp_path))
+    table.build_in_ranges(analysis).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(analysis.store(table), run_sql(recorded, definition(table.name)))
+    (files,) = keys_by_hour(f"{tmp_path}/{table.name}", table.layout.cluster_by).values()
+    assert_in_order(files)
+    assert len(files) == 8
+
+
 def test_compaction_orders_scattered_hours_once_and_resumes_after_a_stop(
     spark, tmp_path, monkeypatch, crash_before_commit
 ):

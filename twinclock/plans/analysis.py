@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
-from dataclasses import asdict, astuple, dataclass, field
+from dataclasses import asdict, astuple, dataclass, field, replace
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from twinclock.sources.feeds import Feeds
 from twinclock.sources.files import DataFile
 from twinclock.sources.schemas import BIGINT, DELIVERY_COLUMNS, schema_of
 from twinclock.sources.scratch import scratch_folder, stage, staging_scope
+from twinclock.sources.sinks import Dealing
 from twinclock.sources.tables import Layout, Table
 from twinclock.sources.zones import ZoneMap
 
@@ -106,6 +107,8 @@ class DerivedTable:
         feeds: the input tables that ``build`` reads.
         internal: stored columns that serve later stages and are left out of the job's result.
         zones: the keys by which repairs look its rows up.
+        build_in_ranges: computes its rows in the key ranges of its files, so that storing them
+            takes no further shuffle. It gives None where that cannot be done.
         bucket_by: the join key on which a copy of it may be bucketed.
     """
 
@@ -117,6 +120,7 @@ class DerivedTable:
     scope: Scope = Scope()
     summary: Summary | None = None
     zones: ZoneMap | None = None
+    build_in_ranges: Callable[["Analysis"], DataFrame | None] = lambda _: None
     bucket_by: Sequence[str] = ()
 
     @property
@@ -384,8 +388,11 @@ class Analysis:
         builder = copy(self)
         builder._staged, builder._known = dict(self._staged), dict(self._known)
         with staging_scope(self.spark):
-            rows, owned = builder._build(table), during(span, table.layout.time)
-            self.open(table.layout).replace_where(owned, rows, [span], self.build_marks(table))
+            layout = replace(table.layout, dealing=Dealing.IN_PLACE)
+            if (rows := table.build_in_ranges(builder)) is None:
+                layout, rows = table.layout, builder._build(table)
+            owned = during(span, layout.time)
+            self.open(layout).replace_where(owned, rows, [span], self.build_marks(table))
         if table.zones and self._is_lasting:
             table.zones.update(self.open(table.layout), span)
 

@@ -12,12 +12,14 @@ from twinclock.counted import COPIES
 from twinclock.functions.shapes import each_of
 from twinclock.functions.ticks import without_hyphens
 from twinclock.operators.joins import union_all
+from twinclock.operators.ordered import NO_CROWD
 from twinclock.plans import rollups
 from twinclock.plans.analysis import Analysis, DerivedTable, Scope, Summary
 from twinclock.plans.episodes import episodes_of, find_episodes, tag_episodes
 from twinclock.plans.matching import (
     compare_clocks,
     match_ticks,
+    matches_in_key_ranges,
     pair_messages,
     sequence_numbers,
     stuck_counters,
@@ -31,7 +33,7 @@ from twinclock.plans.scoring import (
     score_fresh_pairs,
 )
 from twinclock.plans.summaries import measure_cadence, spread_of_run_lengths, summarize_streams
-from twinclock.plans.timing import message_timing, timed_ticks
+from twinclock.plans.timing import message_timing, timed_ticks, timing_in_key_ranges
 from twinclock.session import side_by_side
 from twinclock.settings import ALL_TIME, HOUR
 from twinclock.sources.schemas import (
@@ -77,6 +79,12 @@ def _timing_table(feed: str, instrument: Callable[[], Column]) -> DerivedTable:
         "d_status": STRING,
         "d_micro": BIGINT,
     }
+
+    def in_ranges(analysis: Analysis) -> DataFrame | None:
+        if analysis.crowded_minutes(table) is not NO_CROWD:
+            return None
+        return timing_in_key_ranges(analysis.ticks(*table.feeds, of=SESSION), analysis.settings)
+
     table = DerivedTable(
         Layout(f"{feed}_timing", schema_of(columns | internal), cluster_by=(*STREAM, "regime")),
         lambda analysis: message_timing(
@@ -87,6 +95,7 @@ def _timing_table(feed: str, instrument: Callable[[], Column]) -> DerivedTable:
         feeds=(f"{feed}_ticks",),
         internal=tuple(internal),
         zones=ZoneMap(instrument, {RECEPTION: CLOCK_BITS}),
+        build_in_ranges=in_ranges,
     )
     return table
 
@@ -225,6 +234,14 @@ def _match_table(clock: str, *looked_up_by: str) -> DerivedTable:
         "kucoin_value": DOUBLE,
         "chunk": BIGINT,
     }
+
+    def in_ranges(analysis: Analysis) -> DataFrame | None:
+        settings = analysis.settings
+        crosses_hours = HOUR % settings.chunk or settings.matching.start % settings.chunk
+        if crosses_hours or analysis.crowded_chunks():
+            return None
+        return matches_in_key_ranges(analysis.ticks(of=MATCHING), clock, settings)
+
     return DerivedTable(
         _pair_layout(f"match_{clock}", columns, cluster_by=("normalizedSymbol", "regime", "name")),
         lambda analysis: match_ticks(
@@ -237,6 +254,7 @@ def _match_table(clock: str, *looked_up_by: str) -> DerivedTable:
             lambda: F.col("binanceSymbol"),
             {"binanceSequence": COUNTER_BITS} | dict.fromkeys(looked_up_by, CLOCK_BITS),
         ),
+        build_in_ranges=in_ranges,
     )
 
 

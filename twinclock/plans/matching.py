@@ -19,7 +19,7 @@ from twinclock.operators.asof import asof_join, asof_join_ties, blocks_reached,
 from twinclock.operators.heavy_hitters import frequent_numbers
 from twinclock.operators.ordered import NO_CROWD, Crowd, find_crowd, max_group_rows
 from twinclock.plans.messages import distinct_messages
-from twinclock.settings import DEFAULTS, Period, Settings
+from twinclock.settings import DEFAULTS, HOUR, Period, Settings
 
 INSTRUMENT_CHUNK = ["chunk", "normalizedSymbol"]
 
@@ -89,13 +89,16 @@ def _half(side: str, clock: str, prefix: str = "") -> list[Column]:
     ]
 
 
-def _match_in_place(members: DataFrame, clock: str) -> DataFrame:
+def _match_in_place(members: DataFrame, clock: str, in_ranges: bool = False) -> DataFrame:
     # Both clocks go through the shuffle, so that Spark can use one shuffle for both matches.
     seeks = (F.col("exchange") == BINANCE).alias("seeks")
     narrow = members.select(*INSTRUMENT_CHUNK, TIME, "sequence", *CLOCKS.values(), "value", seeks)
-    counted = collapse(narrow.repartition(*INSTRUMENT_CHUNK))
+    keys, gathered = INSTRUMENT_CHUNK, narrow.repartition(*INSTRUMENT_CHUNK)
+    if in_ranges:
+        keys, hourly = [*keys, "hour"], narrow.withColumn("hour", floor_to(F.col("chunk"), HOUR))
+        gathered = hourly.repartitionByRange("hour", "normalizedSymbol", "chunk")
     fields = ["sequence", CLOCKS[clock], "value"]
-    return carry_ties(counted, INSTRUMENT_CHUNK, CLOCKS[clock], "seeks", fields).select(
+    return carry_ties(collapse(gathered), keys, CLOCKS[clock], "seeks", fields).select(
         *INSTRUMENT_CHUNK,
         TIME,
         *_half("binance", clock),
@@ -118,6 +121,16 @@ def _match_crowded(ticks: DataFrame, clock: str, settings: Settings, crowd: Crow
     )
 
 
+def _labelled(matches: DataFrame, settings: Settings) -> DataFrame:
+    return matches.withColumns(
+        {
+            "binanceSymbol": F.col("normalizedSymbol"),
+            "regime": regime(settings.regime_cut),
+            "name": F.lit(settings.metric),
+        }
+    )
+
+
 def match_ticks(
     ticks: DataFrame,
     clock: str,
@@ -144,13 +157,16 @@ def match_ticks(
     matches = _match_in_place(crowd.others(members), clock)
     if crowd:
         matches = matches.unionByName(_match_crowded(ticks, clock, settings, crowd))
-    return matches.withColumns(
-        {
-            "binanceSymbol": F.col("normalizedSymbol"),
-            "regime": regime(settings.regime_cut),
-            "name": F.lit(settings.metric),
-        }
-    )
+    return _labelled(matches, settings)
+
+
+def matches_in_key_ranges(ticks: DataFrame, clock: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The matches of ticks without a crowded chunk, with each task holding a range of instruments.
+
+    Where no chunk crosses an hour, the one shuffle of the match thus also serves its stored table.
+    """
+    matches = _match_in_place(group_members(ticks, settings), clock, in_ranges=True)
+    return _labelled(matches, settings)
 
 
 def sequence_numbers(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

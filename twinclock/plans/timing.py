@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from twinclock.columns import EXTRACTION, RECEPTION, RESUMED, STREAM, TIME
 from twinclock.functions.ticks import clamped_lag, is_resume
 from twinclock.functions.time import during, floor_time, regime
-from twinclock.operators.ordered import Crowd, OrderedGroups, find_crowd, ordered_groups, previous
+from twinclock.operators.ordered import (
+    NO_CROWD,
+    Crowd,
+    OrderedGroups,
+    find_crowd,
+    ordered_groups,
+    previous,
+)
 from twinclock.settings import DEFAULTS, MINUTE, Settings
+from twinclock.sources.sinks import hour_number
 
 STREAM_MINUTE = ("minute_bucket", *STREAM)
 # Ticks that tie in all of these have the same timing, so stored row order never shows.
@@ -83,3 +91,15 @@ def message_timing(
     return compare_with_predecessor(
         ordered_groups(timed_ticks(ticks, settings), keys, ARRIVAL_ORDER, crowd=crowd)
     ).rows
+
+
+def timing_in_key_ranges(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The timing of ticks without a crowded minute, with each task holding a range of the streams.
+
+    Ranges of whole minutes serve the window as well as a hash would, and they are the order in
+    which the table is stored. So one shuffle does for both.
+    """
+    hourly = timed_ticks(ticks, settings).withColumn("hour", hour_number())
+    ranged = hourly.repartitionByRange("hour", *STREAM, "minute_bucket")
+    groups = ordered_groups(ranged, [*STREAM_MINUTE, "hour"], ARRIVAL_ORDER, crowd=NO_CROWD)
+    return compare_with_predecessor(groups).rows

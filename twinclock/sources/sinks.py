@@ -4,6 +4,7 @@ A filter on the time thus skips whole folders, and one on a leading key skips wh
 """
 
 from collections.abc import Sequence
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,23 @@ def in_key_ranges(
     return tied.repartitionByRange(*filter(None, [ranges]), *order, _TIE).drop(_TIE)
 
 
+class Dealing(Enum):
+    """How rows get to the tasks that write their files."""
+
+    # Consecutive ranges of the keys. Their bounds cost a pass over the rows.
+    RANGES = auto()
+    # By the hash of the keys, which takes no such pass but gives files whose ranges overlap.
+    HASH = auto()
+    # Not at all, because the rows were computed in such ranges.
+    IN_PLACE = auto()
+
+    def deal(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        if self is Dealing.RANGES:
+            return in_key_ranges(rows, order)
+        # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
+        return rows.hint("rebalance", *keys) if self is Dealing.HASH else rows
+
+
 def append_hourly(rows: DataFrame, path: str, cluster_by: Sequence[str], time: str = TIME) -> None:
     """Add rows to any Parquet folder as new, clustered files in the folders of their hours.
 

@@ -34,7 +34,7 @@ from twinclock.settings import ALL_TIME, HOUR, MINUTE, Period, instant, merged
 from twinclock.sources.files import DataFile, Folder
 from twinclock.sources.footers import read_declared
 from twinclock.sources.schemas import check_schema
-from twinclock.sources.sinks import hour_number, in_key_ranges
+from twinclock.sources.sinks import Dealing, hour_number
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,7 @@ class Layout:
         time: the timestamp column whose hour partitions the table, or None for no partitions.
         slot: the length of a partition. Tables that change often divide their hours further.
         counted: rows are handed over in counted form, and stored with every copy spelled out.
-        ranged: the files of one write hold consecutive ranges of the order, whose bounds cost a
-            pass over the rows. Otherwise keys are dealt into files by their hash.
+        dealing: how the rows of a write are dealt into files.
     """
 
     name: str
@@ -58,7 +57,7 @@ class Layout:
     time: str | None = TIME
     slot: int = HOUR
     counted: bool = False
-    ranged: bool = True
+    dealing: Dealing = Dealing.RANGES
 
     def __post_init__(self) -> None:
         if self.slot % MINUTE or HOUR % self.slot:
@@ -301,11 +300,7 @@ class Table:
             arranged.sortWithinPartitions(*order).write.parquet(folder, "append", list(partitions))
 
         rows = self._conform(rows).withColumns(partitions)
-        if self.layout.ranged:
-            gathered = in_key_ranges(rows, order)
-        else:
-            # Unlike repartition, rebalance lets Spark spread an outsized key over many tasks.
-            gathered = rows.hint("rebalance", *partitions, *self.layout.cluster_by)
+        gathered = self.layout.dealing.deal(rows, [*partitions, *self.layout.cluster_by], order)
         if not self.layout.counted:
             return add_files(gathered)
         add_files(first_pieces(gathered))

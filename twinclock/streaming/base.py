@@ -14,6 +14,7 @@ from twinclock.sources.files import Folder, without_scheme
 from twinclock.sources.footers import check_files
 from twinclock.sources.schemas import INPUT_SCHEMAS
 from twinclock.sources.scratch import staging_scope
+from twinclock.sources.sinks import Dealing
 from twinclock.sources.tables import Layout, Table
 from twinclock.streaming.checkpoint import batch_files
 
@@ -68,7 +69,7 @@ class LiveJob(ABC):
         self._checkpoint = f"{self.folder}/checkpoint"
 
     def open(self, layout: Layout) -> Table:
-        return replace(layout, slot=self.slot, ranged=False).at(self.spark, self.folder)
+        return replace(layout, slot=self.slot, dealing=Dealing.HASH).at(self.spark, self.folder)
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         """The streaming part of the job. By default it just merges the inputs."""
