@@ -2,13 +2,14 @@
 
 import pickle
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import collected, documents, edited, odd_texts, prose, words_of
+from twinclock.llm import holders
 from twinclock.llm.automaton import build_automaton, matching_statistics
 from twinclock.llm.substrings import Sharding, remove_repeated_passages
 
@@ -99,6 +100,20 @@ def test_every_shard_is_broadcast_in_waves_of_bounded_size(spark, monkeypatch):
     assert sorted(n for own in owners for n in own) == list(range(60))
 
 
+def test_shared_hashes_are_those_of_a_plain_grouping(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_ROWS_AT_ONCE", 7)
+    monkeypatch.setattr(holders, "_HASHES_PER_RANGE", 5)
+    chance, places = random.Random(1), defaultdict(list)
+    pool = [-(2**63), 2**63 - 1, *[chance.getrandbits(64) - 2**63 for _ in range(300)]]
+    rows = [(n % 70 - 9, 200 - n, [0, *chance.choices(pool, k=3)]) for n in range(200)]
+    for *place, hashes in rows:
+        for own in hashes:
+            places[own].append(place)
+    expected = [(own, *min(at)) for own, at in places.items() if min(at)[0] < max(at)[0]]
+    found = holders.shared_hashes(spark.createDataFrame(rows)).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert collected(remove_repeated_passages(documents(spark, []))) == []
 

@@ -25,6 +25,11 @@ def gram_hashes(words: Sequence[bytes], size: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
 def digest_of_words(text: Column) -> Column:
     """The ``count`` of the words in some bytes, and the ``sha256`` of them joined by one space."""
 

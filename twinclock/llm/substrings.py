@@ -41,7 +41,8 @@ from twinclock.llm.frames import (
     stage_outcome,
     utf8,
 )
-from twinclock.llm.hashing import gram_hashes
+from twinclock.llm.hashing import gram_hashes, run_starts
+from twinclock.llm.holders import shared_hashes
 from twinclock.llm.ranks import with_running_sum
 from twinclock.sources.scratch import stage_in_turn
 
@@ -76,10 +77,6 @@ def _window_anchors(words: Sequence[bytes], window: int) -> np.ndarray:
     return reduce(np.minimum, [hashes[at : at + count] for at in range(window - gram + 1)])
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
-
-
 def _routes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     """Arrays of each document's shared anchors and routes: twice the shard, plus 1 for readers."""
 
@@ -88,27 +85,18 @@ def _routes(texts: DataFrame, window: int, sharding: Sharding) -> DataFrame:
             anchors = _window_anchors(text.split(), window)
             for start in range(0, len(anchors), _BLOCK_WINDOWS):
                 block = anchors[start : start + _BLOCK_WINDOWS]
-                yield doc_id, start, block[_run_starts(block)]
+                yield doc_id, start, block[run_starts(block)]
 
     schema = "doc_id long, block int, anchors array<long>"
     held = stage(map_rows(texts.select("doc_id", "text"), anchors_of, schema))
-    held = held.select("doc_id", "block", F.explode("anchors").alias("anchor"))
-    shared = stage(
-        held.groupBy("anchor")
-        .agg(
-            F.min("doc_id").alias("owner"),
-            F.min_by("block", "doc_id").alias("home"),
-            F.max("doc_id").alias("last"),
-        )
-        .where("last > owner")
-        .drop("last")
-    )
+    shared = stage(shared_hashes(held)).withColumnRenamed("hash", "anchor")
     words_per_anchor = 1 + max(window - _ANCHOR_WORDS, 0) / 2
     shards = max(math.ceil(shared.count() * words_per_anchor / sharding.shard_words), 1)
     reads = (F.col("doc_id") > F.col("owner")).cast("int")
     route = 2 * F.pmod(F.xxhash64("owner", "home"), shards) + reads
     return stage(
-        held.join(shared, "anchor")
+        held.select("doc_id", F.explode("anchors").alias("anchor"))
+        .join(shared, "anchor")
         .select("doc_id", "anchor", route.alias("route"))
         # The join scatters a document's anchors, so there is nothing to merge before the shuffle.
         .repartition("doc_id")
@@ -126,9 +114,9 @@ def _pieces(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
             if len(words) < window:
                 continue
             anchors, route_of = _window_anchors(words, window), dict(zip(shared, shared_routes))
-            starts = _run_starts(anchors)
+            starts = run_starts(anchors)
             own = np.array([route_of.get(anchor, -1) for anchor in anchors[starts].tolist()])
-            turns = _run_starts(own)
+            turns = run_starts(own)
             bounds = [*starts[turns].tolist(), len(anchors)]
             for route, start, end in zip(own[turns].tolist(), bounds, bounds[1:]):
                 if route >= 0:
@@ -152,7 +140,7 @@ def _findings(automaton: Automaton, piece: Sequence, window: int) -> Iterator[tu
     *_, doc_id, text_hash, start, text = piece
     words = text.split()
     matched = np.array(matching_statistics(automaton, words, doc_id)[window - 1 :]) >= window
-    bounds = [*_run_starts(matched).tolist(), len(matched)]
+    bounds = [*run_starts(matched).tolist(), len(matched)]
     for first, after in zip(bounds, bounds[1:]):
         if matched[first]:
             yield doc_id, text_hash, start + first, start + after + window - 1, None
