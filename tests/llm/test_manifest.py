@@ -1,6 +1,7 @@
 """Logs, roots and proofs equal those of trees that are built level by level in one place."""
 
 from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 
@@ -8,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_texts
+from twinclock.llm import append_log
 from twinclock.llm.append_log import completed
 from twinclock.llm.manifest import (
     COLUMNS,
     build_manifest,
+    compare_manifests,
+    extend_manifest,
     prove,
     read_manifest,
     verify_rows,
@@ -113,12 +117,16 @@ def test_proofs_equal_those_of_whole_trees(spark, huge_spark, overlapped, block_
     overlapped(check)
 
 
-def test_the_builders_together_write_the_log_of_a_single_one(manifest):
+def assert_log_in_postorder(manifest) -> None:
     leaves, log = sorted(manifest.leaves.select("tree", "index", "leaf").collect()), []
     for tree, own in groupby(leaves, lambda row: row["tree"]):
         nodes = postorder(levels_over([row["leaf"] for row in own]))
         log += [(tree, position, digest) for position, digest in enumerate(nodes)]
     assert sorted(manifest.lower.log().collect()) == log
+
+
+def test_the_builders_together_write_the_log_of_a_single_one(manifest):
+    assert_log_in_postorder(manifest)
     assert max(tier.agg(F.max("inputs")).first()[0] for tier in manifest.lower.tiers) == 8
 
 
@@ -146,3 +154,57 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark):
     nothing = build_manifest(documents(spark, []))
     assert nothing.root is None and prove(nothing.leaves, nothing).isEmpty()
     assert [row["verified"] for row in verify_rows(lone, nothing).collect()] == [False]
+
+
+GAINS = {
+    "at the end": [(20_000 + n, f"new {n}", ("en", "z", "é")[n % 3], "s") for n in range(200)],
+    "anywhere": [(500, "amid", "en", "s"), (-9, "first", "z", "s"), (1, "x", "de"), *odd_texts()],
+    "nothing": [],
+}
+
+
+@pytest.mark.parametrize("gain", GAINS)
+def test_an_extended_manifest_equals_that_of_all_rows(spark, docs, manifest, overlapped, gain):
+    def check(gain: str) -> None:
+        added = documents(spark, GAINS[gain])
+        extended = extend_manifest(manifest, added)
+        found = prove(extended.leaves, extended).toArrow().to_pylist()
+        assert tallied(found) == tallied(proofs_of(docs.union(added).toArrow().to_pylist()))
+        assert_log_in_postorder(extended)
+
+    overlapped(check)
+
+
+def test_an_append_runs_only_the_builders_at_the_right_edge(spark, monkeypatch):
+    rows = [(n, f"text {n}", "en", "s") for n in range(140)]
+    built, taken, runs = build_manifest(documents(spark, []), block_bits=3), [], append_log._runs
+
+    def counting(nodes, *tier):
+        taken.append(nodes.count())
+        return runs(nodes, *tier)
+
+    built = extend_manifest(built, documents(spark, rows[:139]))
+    monkeypatch.setattr(append_log, "_runs", counting)
+    extended = extend_manifest(built, documents(spark, rows[139:]))
+    assert extended.root == proofs_of(documents(spark, rows).toArrow().to_pylist())[0]["root"]
+    assert taken == [4, 2, 3, 1]
+
+
+def test_two_versions_differ_in_exactly_the_rows_that_changed(spark, docs, manifest):
+    rows = mixed_rows()
+    rows[3], rows[140] = (rows[3][0], "edited", "en", "s"), (*rows[140][:2], "moved", "s")
+    rows += [rows[100], (None, "one more without an id"), (30_000, "new", "z", "s")]
+    del rows[120]
+    later = documents(spark, rows)
+    old, new = (
+        Counter((row["doc_id"], leaf_of(row)) for row in own.toArrow().to_pylist())
+        for own in (docs, later)
+    )
+    added, removed = (Counter(key for key, _ in own.elements()) for own in (new - old, old - new))
+    found = compare_manifests(manifest, build_manifest(later, block_bits=3)).collect()
+    expected = {key: (added[key], removed[key]) for key in added | removed}
+    assert {row["doc_id"]: row[2:] for row in found} == expected
+    assert Counter(row["change"] for row in found) == {"added": 3, "altered": 2, "removed": 1}
+    assert compare_manifests(manifest, manifest).isEmpty()
+    with pytest.raises(ValueError, match="groups or columns"):
+        compare_manifests(manifest, replace(manifest, columns=["text"]))

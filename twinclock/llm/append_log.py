@@ -120,6 +120,16 @@ class Forest:
         return joined.select(*leaves.columns, F.concat(own, above).alias("path"))
 
 
+def _bases(largest: int, block_bits: int) -> range:
+    """The level of the nodes that each tier of builders takes."""
+    return range(0, max((largest - 1).bit_length(), 1), block_bits)
+
+
+def _handed_up(runs: DataFrame) -> DataFrame:
+    root = F.element_at("digests", -1).alias("digest")
+    return runs.where("NOT is_top").select("*", F.col("block").alias("index"), root)
+
+
 def build_forest(leaves: DataFrame, largest: int, block_bits: int) -> Forest:
     """The logs over rows of a ``tree``, its ``size``, a gapless ``index`` and a ``digest``.
 
@@ -130,13 +140,37 @@ def build_forest(leaves: DataFrame, largest: int, block_bits: int) -> Forest:
     if block_bits < 1:
         raise ValueError("a builder must take at least two nodes")
     tiers, nodes = [], leaves
-    for base in range(0, max((largest - 1).bit_length(), 1), block_bits):
+    for base in _bases(largest, block_bits):
         tiers.append(stage(_runs(nodes, base, block_bits)))
-        root = F.element_at("digests", -1).alias("digest")
-        nodes = tiers[-1].where("NOT is_top").select("*", F.col("block").alias("index"), root)
+        nodes = _handed_up(tiers[-1])
     return Forest(tiers, block_bits)
 
 
+def extend_forest(forest: Forest, trees: DataFrame, leaves: DataFrame, largest: int) -> Forest:
+    """The logs of trees that have grown from those of a forest, as ``build_forest`` gives them.
+
+    The place of a full subtree in the log does not depend on what follows it. So the runs over
+    leaves that stay are taken over, and only the builders from there on work again.
+
+    Args:
+        trees: each ``tree`` with its ``size``, the tree that it was ``before``, and how many of
+            that one's first leaves it has ``kept``.
+    """
+    bits, tiers, nodes = forest.block_bits, [], leaves
+    for tier, base in enumerate(_bases(largest, bits)):
+        settled = F.shiftright("kept", min(base + bits, 63))
+        nodes = nodes.join(trees.select("tree", "kept"), "tree")
+        runs = _runs(nodes.where(F.shiftright("index", bits) >= settled), base, bits)
+        if tier < len(forest.tiers):
+            earlier = forest.tiers[tier].drop("size").withColumnRenamed("tree", "before")
+            taken = earlier.join(trees, "before").where(F.col("block") < settled)
+            is_top = F.shiftright(F.col("size") - 1, base + bits) == 0
+            runs = runs.union(taken.withColumn("is_top", is_top).select(runs.columns))
+        tiers.append(stage(runs))
+        nodes = _handed_up(tiers[-1])
+    return Forest(tiers, bits)
+
+
 def fold(leaf: Column, path: Column) -> Column:
     """The root that a leaf's digest gives with the siblings of a path; null without a path."""
     return F.aggregate(

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinclock.llm.append_log import Forest, build_forest, fold
+from twinclock.llm.append_log import Forest, build_forest, extend_forest, fold
 from twinclock.llm.frames import annotate, pin, stage
-from twinclock.llm.ranks import with_rank
+from twinclock.llm.ranks import with_rank, with_running_sum
+from twinclock.operators.joins import count_changes
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -23,6 +24,7 @@ class Manifest:
     """All that proofs are drawn from. It holds none of the rows' values but ids and groups.
 
     Attributes:
+        group_by: the column whose values have a tree each.
         columns: the columns that a leaf vouches for.
         leaves: each row's ``doc_id``, its ``leaf`` digest, its ``tree`` and its ``index`` there.
         trees: each ``tree`` with its ``group``, ``size``, ``subroot`` and ``place`` among the
@@ -32,6 +34,7 @@ class Manifest:
         root: None for a dataset without rows.
     """
 
+    group_by: str
     columns: Sequence[str]
     leaves: DataFrame
     trees: DataFrame
@@ -47,6 +50,28 @@ def leaf_digest(columns: Sequence[str] = COLUMNS) -> Column:
     return F.sha2(F.concat(*[F.coalesce(value, F.lit("-")) for value in framed]), 256)
 
 
+def _hashed(docs: DataFrame, group_by: str, columns: Sequence[str]) -> DataFrame:
+    """The ``group``, ``doc_id`` and ``digest`` of each row, which is also the order of leaves."""
+    own = [F.col(group_by).alias("group"), F.col("doc_id").cast("long")]
+    return stage(docs.select(*own, leaf_digest(columns).alias("digest")))
+
+
+def _largest(trees: DataFrame) -> int:
+    return trees.agg(F.max("size")).first()[0] or 0
+
+
+def _under_one_root(
+    group_by: str, columns: Sequence[str], leaves: DataFrame, trees: DataFrame, lower: Forest
+) -> Manifest:
+    subroots = stage(trees.join(lower.roots().toDF("tree", "subroot"), "tree"))
+    trees, count = with_rank(subroots, ["tree"], "place")
+    top = trees.select(F.lit(0), F.lit(count), "place", "subroot")
+    upper = build_forest(top.toDF("tree", "size", "index", "digest"), count, lower.block_bits)
+    root = upper.roots().first()
+    leaves = leaves.select("doc_id", F.col("digest").alias("leaf"), "tree", "index")
+    return Manifest(group_by, tuple(columns), leaves, trees, lower, upper, root and root["digest"])
+
+
 def build_manifest(
     docs: DataFrame, group_by: str = "lang", columns: Sequence[str] = COLUMNS, block_bits: int = 7
 ) -> Manifest:
@@ -57,8 +82,7 @@ def build_manifest(
     digests. Other columns are ignored. An empty table has no root and verifies nothing. A group of
     any size is spread over builders of 2 ** ``block_bits`` leaves.
     """
-    own = [F.col(group_by).alias("group"), F.col("doc_id").cast("long")]
-    hashed = stage(docs.select(*own, leaf_digest(columns).alias("digest")))
+    hashed = _hashed(docs, group_by, columns)
     ranked, _ = with_rank(hashed, hashed.columns, "rank")
     extent = F.min("rank").alias("tree"), F.count("*").alias("size")
     trees = pin(ranked.groupBy("group").agg(*extent))
@@ -67,14 +91,76 @@ def build_manifest(
         return {"tree": tree["tree"], "size": tree["size"], "index": F.col("rank") - tree["tree"]}
 
     leaves = annotate(ranked, trees, {"group": F.col("group")}, placed)
-    lower = build_forest(leaves, trees.agg(F.max("size")).first()[0] or 0, block_bits)
-    subroots = stage(trees.join(lower.roots().toDF("tree", "subroot"), "tree"))
-    trees, count = with_rank(subroots, ["tree"], "place")
-    top = trees.select(F.lit(0), F.lit(count), "place", "subroot")
-    upper = build_forest(top.toDF("tree", "size", "index", "digest"), count, block_bits)
-    root = upper.roots().first()
-    leaves = leaves.select("doc_id", F.col("digest").alias("leaf"), "tree", "index")
-    return Manifest(tuple(columns), leaves, trees, lower, upper, root and root["digest"])
+    lower = build_forest(leaves, _largest(trees), block_bits)
+    return _under_one_root(group_by, columns, leaves, trees, lower)
+
+
+def extend_manifest(manifest: Manifest, docs: DataFrame) -> Manifest:
+    """The manifest of a dataset after it has gained these rows, without reading its earlier ones.
+
+    It equals the one that ``build_manifest`` gives for all rows, so nulls, ties and repeats fare
+    as they do there, and no rows leave the root as it is. Rows may have any ids. A tree is sorted
+    and hashed only from its first new leaf on, so appending greater ids costs least.
+    """
+    added, by_group = _hashed(docs, manifest.group_by, manifest.columns), {"group": F.col("group")}
+    order = F.struct("doc_id", "digest")
+    firsts = pin(added.groupBy("group").agg(F.min(order).alias("first")))
+    known = annotate(manifest.trees, firsts, by_group, lambda own: {"first": own["first"]})
+    earlier = manifest.leaves.withColumnRenamed("leaf", "digest").join(pin(known), "tree")
+    stays = F.col("first").isNull() | (order <= F.col("first"))
+    displaced = earlier.where(~stays).select(added.columns)
+    moved, _ = with_rank(added.union(displaced), added.columns, "rank")
+    staying = earlier.where(stays).select(*added.columns, "tree", "index")
+    rows = staying.unionByName(moved, allowMissingColumns=True)
+    extents = rows.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.count("index").alias("kept"),
+        F.max("tree").alias("before"),
+        F.min("rank").alias("rank"),
+    )
+    trees, _ = with_running_sum(stage(extents), ["group"], F.col("size"), "tree")
+    trees = pin(trees.withColumn("tree", F.col("tree") - F.col("size")))
+
+    def placed(tree: Column) -> dict[str, Column]:
+        index = F.coalesce("index", tree["kept"] + F.col("rank") - tree["rank"])
+        return {"tree": tree["tree"], "size": tree["size"], "index": index}
+
+    leaves = annotate(rows, trees, by_group, placed)
+    lower = extend_forest(manifest.lower, trees, leaves, _largest(trees))
+    trees = trees.select("group", "tree", "size")
+    return _under_one_root(manifest.group_by, manifest.columns, leaves, trees, lower)
+
+
+def _blocks(manifest: Manifest) -> DataFrame:
+    """Each lowest builder's ``tree`` and ``block``, and a ``mark`` that tells all of its leaves."""
+    runs = manifest.lower.tiers[0].join(pin(manifest.trees.select("tree", "group")), "tree")
+    mark = F.struct("group", "block", "inputs", "height", F.element_at("digests", -1))
+    return runs.select("tree", "block", mark.alias("mark"))
+
+
+def compare_manifests(before: Manifest, after: Manifest) -> DataFrame:
+    """Each ``doc_id`` that two versions of a dataset differ in, found without their rows.
+
+    Its ``change`` is ``added``, ``removed`` or ``altered``, by the ``n_added`` and ``n_removed``
+    rows that have this id, which may be null. A further copy of a row counts as added. Subtrees
+    with equal digests are passed over, so that only the leaves of the others are shuffled.
+    """
+    if (before.group_by, *before.columns) != (after.group_by, *after.columns):
+        raise ValueError("the manifests differ in their groups or columns")
+
+    def unshared(manifest: Manifest, own: DataFrame, other: DataFrame) -> DataFrame:
+        differing = pin(own.join(other.select("mark"), "mark", "left_anti").drop("mark"))
+        block = F.shiftright("index", manifest.lower.block_bits)
+        leaves = manifest.leaves.withColumn("block", block)
+        return leaves.join(differing, differing.columns, "left_semi").select("doc_id", "leaf")
+
+    old, new, gain = _blocks(before), _blocks(after), F.col("count_change")
+    changes = count_changes(unshared(before, old, new), unshared(after, new, old))
+    added, removed = (F.sum(F.greatest(own, F.lit(0))) for own in (gain, -gain))
+    change = F.when(removed == 0, "added").when(added == 0, "removed").otherwise("altered")
+    return changes.groupBy("doc_id").agg(
+        change.alias("change"), added.alias("n_added"), removed.alias("n_removed")
+    )
 
 
 def prove(leaves: DataFrame, manifest: Manifest) -> DataFrame:
@@ -135,6 +221,7 @@ def write_manifest(manifest: Manifest, folder: str) -> None:
         tables |= {f"{name}/{tier}": runs for tier, runs in enumerate(forest.tiers)}
     tables["header"] = manifest.trees.sparkSession.range(1, numPartitions=1).select(
         F.lit(manifest.root).cast("string").alias("root"),
+        F.lit(manifest.group_by).alias("group_by"),
         F.lit(list(manifest.columns)).alias("columns"),
         F.lit(manifest.lower.block_bits).alias("block_bits"),
         *[F.lit(len(forest.tiers)).alias(name) for name, forest in forests.items()],
@@ -152,4 +239,5 @@ def read_manifest(spark: SparkSession, folder: str) -> Manifest:
         Forest([read(f"{name}/{tier}") for tier in range(header[name])], header["block_bits"])
         for name in ("lower", "upper")
     )
-    return Manifest(header["columns"], read("leaves"), read("trees"), lower, upper, header["root"])
+    tables = read("leaves"), read("trees")
+    return Manifest(header["group_by"], header["columns"], *tables, lower, upper, header["root"])
