@@ -112,6 +112,19 @@ def revise_stream_metrics(settings: Settings, _: dict, timing: Table, episodes:
     return Revision(lags.join(runs, list(STREAM_REGIME), "left"))
 
 
+def stream_metrics_within(
+    settings: Settings, window: Period, timing: Table, episodes: Table
+) -> DataFrame:
+    """The figures of each stream in one window. Rates are per second that is stored of it."""
+    regimes = {
+        regime: [own for period in periods if (own := period.within(window))]
+        for regime, periods in regime_periods(timing).items()
+    }
+    lags = _merged_lags(LAG_PARTIALS.within(timing, window), regimes)
+    runs = _merged_runs(RUN_PARTIALS.within(episodes, window), settings)
+    return lags.join(runs, list(STREAM_REGIME), "left")
+
+
 def revise_run_quantiles(settings: Settings, _: dict, episodes: Table) -> Revision:
     """The exact spread of run lengths over all stored periods, stamped with the first's start."""
     stored = hull(own for periods in regime_periods(episodes).values() for own in periods)

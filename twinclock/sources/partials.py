@@ -18,8 +18,10 @@ from hashlib import sha256
 from itertools import groupby
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from twinclock.functions.time import during
 from twinclock.settings import ALL_TIME, Period
 from twinclock.sources.files import Folder
 from twinclock.sources.footers import read_declared
@@ -80,9 +82,16 @@ class Partials:
         schema = self._derived(table, []).drop("hour").schema
         return read_declared(table.spark, list(self.update(table, periods).values()), schema)
 
-    def _derived(self, table: Table, hours: list[Period]) -> DataFrame:
+    def within(self, table: Table, period: Period) -> DataFrame:
+        """Partial results of exactly a period. Rows are read only of the hours that it cuts."""
+        hours = list(hour_labels(table, [period]))
+        cut = [hour for hour in hours if not period.covers(hour)]
+        edges = self._derived(table, cut, during(period, table.layout.time)).drop("hour")
+        return self.read(table, list(filter(period.covers, hours))).unionByName(edges)
+
+    def _derived(self, table: Table, hours: list[Period], kept: Column | bool = True) -> DataFrame:
         hour = table.layout.partition_columns()["hour"]
-        return self.derive(table.read_around(hours).withColumn("hour", hour))
+        return self.derive(table.read_around(hours).where(F.lit(kept)).withColumn("hour", hour))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.hint("rebalance", "hour").write.parquet(path, partitionBy="hour")
