@@ -105,8 +105,25 @@ def test_a_labeller_fitted_on_one_layout_finds_the_articles_of_the_others(spark)
         "<main><article><h1>{title}</h1>{brief}</article><article>{other}</article></main>",
         "<title>{title} | Site</title><div class=page-header><h1>{title}</h1></div><div>{body}",
         "<div><h1>{title}</h1><div>{brief}</div><div>{body}</div></div><div>{comments}</div>",
+        "<div><h1>{title}</h1><div id=toc>Contents</div>{body}<h2 id=Legal_history>Kept</h2>{body}",
+        "<article>{body}<section id=search-engines><h2>Kept: search engines</h2>{brief}</section>",
+        "<article>{body}<section id=cookie-notice><h2>Cookie notice</h2><p>We use them.</section>",
+        "<div class=sidebar-left><div>{links}</div><div class=col-main><h2>{title}</h2>{body}",
+        "<article class='story comments-open'><h2>{title}</h2>{body}</article><aside>{other}",
+        "<article class=sponsored><h1>{title}</h1>{brief}</article><div class=sidebar>{other}",
+        "<main><h1>{title}</h1>{body}<h2>Comments</h2>{comments}</main>",
+        "<article>{body}<h3>Related articles</h3><ul><li>{links}</ul>{brief}</article>",
+        "<article>{body}<section><h2>6 thoughts on “A title”</h2>{comments}</section></article>",
+        "<article>{brief}<div data-ad-slot=1>{other}</div>{body}</article>",
+        "<article>{brief}<div aria-label=Advertisement>{other}</div><div>Anzeige</div>{body}",
+        "<article>{body}<div itemtype='https://schema.org/Comment'>{other}</div></article>",
+        "<article>{body}<div class=cookiebanner>{other}</div><div id=usercomments>{other}</div>",
+        "<site-header>{other}</site-header><div><h1>{title}</h1>{body}<x-comments>{other}",
+        "<article>{body}<blockquote>{brief}<footer>Kept author</footer></blockquote></article>",
+        "<div>{body}<table><tr class=header><th>Kept</table><h2 class=header>Kept</h2>{body}</div>",
+        "<div class=sidebar><div class=content>{other}{other}</div></div><h1>{title}</h1>{brief}",
     ],
-    ids=range(11),
+    ids=range(28),
 )
 def test_misleading_names_and_longer_texts_do_not_hide_the_article(layout):
     html = layout.format(
@@ -121,6 +138,11 @@ def test_misleading_names_and_longer_texts_do_not_hide_the_article(layout):
     assert labelled == [(text, text.startswith("Kept")) for text, _ in labelled]
 
 
+def test_a_chapter_that_is_called_comments_stays():
+    html = f"<article><p>{LONG}<h2>Comments</h2><p>{LONG}<ul><li>One kind</ul></article>"
+    assert content(html) == [LONG, "Comments", LONG, "One kind"]
+
+
 def test_neighbours_keep_a_lone_link_and_not_a_list_of_links():
     link = "<a href=/x>the full report</a>"
     html = f"<article><p>{LONG}<p>{link}<p>{LONG}<ul>{f'<li>{link}' * 3}</ul></article>"

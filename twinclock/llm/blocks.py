@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -38,12 +39,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as "has-sidebar" or "tag-cookies" does not say what its element is.
 _ASIDE_REMARK = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
+# Names such as "usercomments" and "adbox" glue a place or a shape to what the element is.
+_GLUED = re.compile(
+    r"^(?:top|main|site|page|left|right|user|reader)(?!side$)"
+    r"|(?:box|bar|area|wrap|wrapper|list|block|section|container|banner|notice)$"
+)
 _LONG_REFERENCE = re.compile(r"&#(\d{9,})")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with its range of blocks and the ``names`` in its class, id and role."""
+    """An element, with its range of blocks and the ``names`` that its attributes give it."""
 
     tag: str
     classes: str
@@ -76,9 +82,23 @@ class Page(NamedTuple):
     elements: list[Element]
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return frozenset(part.lower() for part in _NAME_PART.findall(_ASIDE_REMARK.sub("", given)))
+@lru_cache(maxsize=4096)
+def _unglued(part: str) -> tuple[str, str]:
+    return part, _GLUED.sub("", part) or part
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words of the class, id, role, item type, one-word label and custom tag of an element."""
+    given = [attributes.get(name) for name in ("class", "role", "itemprop")]
+    # The id of a heading is an anchor that repeats its words.
+    given += [tag not in HEADINGS and attributes.get("id"), "-" in tag and tag]
+    for name, value in attributes.items():
+        if name == "data-ad" or name.startswith("data-ad-"):
+            given.append("ad")
+        elif name in ("itemtype", "aria-label") and value and " " not in value:
+            given.append(value.rpartition("/")[2])
+    parts = _NAME_PART.findall(_ASIDE_REMARK.sub("", " ".join(filter(None, given))))
+    return frozenset(name for part in parts for name in _unglued(part.lower()))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -103,15 +123,17 @@ class _Reader(HTMLParser):
                 self._break_line(whole_block=tag == "hr" or self._after_break)
             return
         classes, names, hidden = "", frozenset(), tag in _UNSHOWN or tag in _RAW_TEXT
-        if attrs and tag not in ("html", "body"):
+        is_custom = "-" in tag
+        if is_custom or (attrs and tag not in ("html", "body")):
             attributes = dict(attrs)
             if tag == "a":
                 self._in_link = "href" in attributes
             if attributes.keys() != {"href"}:
-                classes, names = attributes.get("class") or "", _names(attributes)
+                classes, names = attributes.get("class") or "", _names(tag, attributes)
                 hidden = hidden or _is_hidden(attributes)
         between_blocks = not self._pieces and self._current.tag not in PARAGRAPHS
-        if tag in _BLOCK_LEVEL or (between_blocks and not hidden and names & self._telling):
+        is_telling = names & self._telling or (is_custom and "header" in names)
+        if tag in _BLOCK_LEVEL or (between_blocks and not hidden and is_telling):
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()

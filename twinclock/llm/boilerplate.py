@@ -22,7 +22,7 @@ FURNITURE_NAMES = frozenset(
     sidebar side aside rail complementary widget widgets related recommended popular trending tags
     ad ads advert adverts advertisement advertising adsbygoogle adslot banner sponsor sponsored
     promo cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay paywall
-    newsletter subscribe subscription signup login search share sharing social
+    newsletter subscribe subscription signup login search share sharing social toc
     """.split()
 )
 COMMENT_NAMES = frozenset(
@@ -59,10 +59,16 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 # A heading that opens a section of comments or teasers.
 _AFTERWORD = re.compile(
     r"(?:(?:\d+ |reader |user )?(?:comments?|kommentare|commentaires|comentarios)"
-    r"|\d+ (?:responses|replies)|leave a (?:comment|reply)"
+    r"|\d+ (?:responses|replies)|(?:\d+|one) (?:thoughts? on|responses? to) [\"“].*"
+    r"|leave a (?:comment|reply)"
     r"|related(?: articles| posts| stories| links)?)[\W\d]*",
     re.IGNORECASE,
 )
+# The label above an advert, in English, German, French and Spanish.
+_ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+_SUBHEADINGS = HEADINGS - {"h1"}
+# Elements that are called a header for what they head within a text.
+_INNER_HEADERS = _SUBHEADINGS | {"thead", "th"}
 # Titles get cut short, so a heading is the title if this much of its start is in it.
 _TITLE_CHARACTERS = 40
 # How many times its text counts for a container that is an article, that is named as content, that
@@ -102,12 +108,40 @@ def _is_declared(element: Element) -> bool:
     return element.tag == "main" or element.names == {"main"} or _is_article(element)
 
 
+def _is_anchored_section(element: Element, first: Block) -> bool:
+    """Whether a section is named after its heading, as "search-engines" is, and not for a role."""
+    if element.tag != "section" or element.classes or first.owner.tag not in HEADINGS:
+        return False
+    words = set(re.findall(r"[a-z]+", first.text.lower()))
+    return element.names <= words and not element.names <= _TELLING_NAMES
+
+
+def _afterwords(page: Page) -> set[Element]:
+    """Comments and teasers without an element of their own: a heading, and the boxes after it.
+
+    Running text ends them, so a chapter that is merely called "Comments" is none.
+    """
+    found, heading_in = set(), {}
+    for own in page.elements:
+        if own.end == own.start:
+            continue
+        if own.tag in _SUBHEADINGS and _AFTERWORD.fullmatch(page.blocks[own.start].text):
+            heading_in[own.parent] = own
+        elif own.tag in PARAGRAPHS:
+            heading_in.pop(own.parent, None)
+        elif own.parent in heading_in and not _is_declared(own):
+            found |= {heading_in[own.parent], own}
+    return found
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are named or headed as furniture, and all within them.
 
     Names mislead on a wrapper, such as a form around the whole page. So they do not count on an
     element with the main part in it, or with most of the text and a headline or the first article.
-    A header is furniture unless it is that of an article.
+    Nor do they count on an article that has the page's headline or is its only story, or where
+    nothing else would be left. A header is furniture unless it is that of an article, and a footer
+    unless it signs a quotation.
     """
     blocks, filled = page.blocks, [own for own in page.elements if own.end > own.start]
     prose = [0, *accumulate(len(block.text) - block.linked for block in blocks)]
@@ -115,21 +149,38 @@ def _furniture(page: Page) -> set[Element]:
     around_main = set(_ancestry(next((own for own in filled if own.tag == "main"), None)))
     around_first = set(_ancestry(next(filter(_is_declared, filled), None)))
     in_article = _within(page, lambda own: _is_declared(own) or own.names & ARTICLE_NAMES)
+    contents = (own for own in filled if own.names & CONTENT_NAMES)
+    content = next((own for own in contents if not own.names & _TELLING_NAMES), None)
+    articles = sum(map(_is_article, filled))
+    around_content, afterwords = set(_ancestry(content)), _afterwords(page)
+
+    def is_wrapper(own: Element) -> bool:
+        text, is_group = prose[own.end] - prose[own.start], own.end - own.start > 1
+        held = headlines[own.end] - headlines[own.start]
+        has_headline = is_group and held > 0
+        is_story = own.tag == "article" and not ARTICLE_NAMES.isdisjoint(own.classes.split())
+        has_article = own in around_first and (is_story or not own.names & COMMENT_NAMES)
+        if has_article and held == headlines[-1] and (has_headline or (is_story and articles == 1)):
+            return True
+        is_all = not around_first and not headlines[-1] and prose[-1] - text < _NOTICE_CHARACTERS
+        has_content = is_all and is_group and own in around_content
+        return 2 * text > prose[-1] and (has_article or has_headline or has_content)
 
     def is_furniture(own: Element) -> bool:
         if own in around_main or own.end == own.start or not own.parent:
             return False
-        is_header = own.tag == "header" or "header" in own.names
-        if own.tag in FURNITURE_TAGS or (is_header and own not in in_article):
-            return True
         first, is_group = blocks[own.start], own.end - own.start > 1
-        if own.tag != "form" and not own.names & _TELLING_NAMES:
-            is_headed = is_group and own.start and first.owner.tag in HEADINGS - {"h1"}
-            return bool(is_headed and _AFTERWORD.fullmatch(first.text))
-        has_most = 2 * (prose[own.end] - prose[own.start]) > prose[-1]
-        has_article = own in around_first and not own.names & COMMENT_NAMES
-        has_headline = is_group and headlines[own.end] > headlines[own.start]
-        return not (has_most and (has_article or has_headline))
+        is_inner = (first.owner.tag if own.tag == "tr" else own.tag) in _INNER_HEADERS
+        is_header = own.tag == "header" or ("header" in own.names and not is_inner)
+        if own.tag in FURNITURE_TAGS or (is_header and own not in in_article):
+            return (own.tag, own.parent.tag) != ("footer", "blockquote")
+        is_named = own.names & _TELLING_NAMES and not _is_anchored_section(own, first)
+        if own.tag == "form" or is_named or own in afterwords:
+            return not is_wrapper(own)
+        if not is_group:
+            return own.tag == "div" and first.text.lower() in _ADVERT_LABELS
+        is_headed = own.start and first.owner.tag in _SUBHEADINGS
+        return bool(is_headed and _AFTERWORD.fullmatch(first.text))
 
     return _within(page, is_furniture)
 
