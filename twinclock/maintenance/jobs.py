@@ -19,6 +19,7 @@ from twinclock.maintenance import (
     naming,
     propagation,
     publishing,
+    reconciliation,
     validation,
 )
 from twinclock.operators.joins import union_all
@@ -216,6 +217,36 @@ def analyse_archive_range(
     return catalog.extents(analysis).select("table_name", refreshed, *figures)
 
 
+def absorb_new_files(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Take feed files that arrived late into all thirteen tables, at the cost of what they touch.
+
+    The job finds the files by itself, from the record of those that each table was computed from.
+    Stored hours that their ticks cannot reach are neither read nor rewritten. It reports the size
+    of each table, and the run's ``outcome``: the store was ``kept`` as it was, ``mended``, or
+    ``built`` because it was missing or more had changed than that files arrived.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    outcome = propagation.absorb_arrivals(analysis)
+    return catalog.extents(analysis).withColumn("outcome", F.lit(outcome))
+
+
+def reconcile_stored_tables(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """Check, group by group, that the stored tables agree with the feeds and with each other.
+
+    It finds what no fingerprint shows, such as a lost or doubled file or a summary that is behind.
+    Tables are checked as they stand; only those that were never stored are built first. The groups
+    that break a law are kept in the table ``store_breaches``, and the result counts them per law.
+    """
+    analysis = Analysis(spark, data_dir, **options)
+    absent = [table for table in catalog.FULL_ANALYSIS if not analysis.open(table.layout).version]
+    catalog.store_all(analysis, absent)
+    balances = stage(reconciliation.balances(reconciliation.laws_of(analysis)))
+    analysis.open(reconciliation.BREACHES).replace_all(balances.where("group IS NOT NULL"))
+    return reconciliation.totals(balances)
+
+
 def catalog_stored_tables(
     spark: SparkSession, data_dir: str, **options: Unpack[Options]
 ) -> DataFrame:

@@ -53,6 +53,7 @@ class Options(TypedDict, total=False):
     out_dir: str | None
     settings: Settings
     given: Mapping[str, str] | None
+    window: Period | None
 
 
 @dataclass(frozen=True)
@@ -168,6 +169,8 @@ class Analysis:
         out_dir: folder of the stored tables. Without one, whatever a job stores goes to scratch
             space and lasts until the application ends.
         given: derived tables to take as they are, each from a Parquet path or a table name.
+        window: the event times that stand for all ticks in the jobs that no setting bounds. Only
+            their folders are listed. The derived tables keep to the periods of the settings.
     """
 
     def __init__(
@@ -177,12 +180,14 @@ class Analysis:
         out_dir: str | None = None,
         settings: Settings = DEFAULTS,
         given: Mapping[str, str] | None = None,
+        window: Period | None = None,
     ) -> None:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir, out_dir)
         self.settings = settings
         self.out_dir = out_dir or scratch_folder(spark)
         self.given = dict(given or {})
+        self.window = window
         self.batches = self.open(CORRECTIONS).version
         self._is_lasting = bool(out_dir)
         self._metric: str | None = None
@@ -214,8 +219,10 @@ class Analysis:
 
         Args:
             of: read only the files that hold this scope or these event times. Other ticks may come
-                along, so the caller still filters.
+                along, so the caller still filters. Without it, the window decides.
         """
+        if of is None and self.window:
+            return self.in_window(self.ticks(*feeds, of=[self.window]))
         view = self.feeds
         if of is not None:
             view = self.feeds_for(of) if isinstance(of, Scope) else view.during(of)
@@ -229,6 +236,14 @@ class Analysis:
         rows = union_all(map(corrected, feeds or FEEDS))
         return rows.where(F.col("name") == self._metric) if self._metric else rows
 
+    def raw_ticks(self) -> DataFrame:
+        """The window's ticks of both feeds, without corrections."""
+        view = self.feeds.during([self.window]) if self.window else self.feeds
+        return self.in_window(view.ticks)
+
+    def in_window(self, rows: DataFrame) -> DataFrame:
+        return rows.where(during(self.window)) if self.window else rows
+
     def check_inputs(self, tables: Iterable[DerivedTable]) -> None:
         """Check the files behind these tables now, so that a wrong schema stops a job early."""
         for source in [source for table in tables for source in table.lineage]:
@@ -293,11 +308,33 @@ class Analysis:
 
     def reflected(self, table: DerivedTable) -> int | None:
         """How many batches of corrections the stored table reflects; None if it is not stored."""
-        span = table.scope.span(self.settings)
-        for build in self.open(table.layout).mark(_BUILDS, []):
-            if Period(*build["span"]) == span and build["recipe"] == self.recipe(table):
-                return build["batches"]
-        return None
+        build = self._finished(table)
+        return build["batches"] if build and build["recipe"] == self.recipe(table) else None
+
+    def arrivals(self, table: DerivedTable) -> set[tuple[str, DataFile]] | None:
+        """The tick files, each with its feed, that the stored table has yet to take in.
+
+        None if it is not stored, or if anything else has changed: a setting, the corrections, the
+        cadence, or a file that it was computed from.
+        """
+        build, recipe = self._finished(table), self.recipe(table)
+        if not build or not recipe or build["batches"] != self.batches:
+            return None
+        if build["recipe"] | {"files": recipe["files"]} != recipe:
+            return None
+        before = {
+            (feed, file)
+            for feed, fingerprint in build["recipe"]["files"]
+            for file in self.feeds.recorded(feed, fingerprint)
+        }
+        now = {
+            (feed, file)
+            for source in table.lineage
+            for feed in source.feeds
+            for file in self.feeds_for(source.scope).files(feed)
+        }
+        has_only_grown = before <= now and all(feed in FEEDS for feed, _ in now - before)
+        return now - before if has_only_grown else None
 
     def is_stored(self, table: DerivedTable) -> bool:
         if table.summary:
@@ -396,6 +433,11 @@ class Analysis:
         if table.zones and self._is_lasting:
             table.zones.update(self.open(table.layout), span)
 
+    def _finished(self, table: DerivedTable) -> dict | None:
+        """The record of the run that last completed this analysis's period of the table."""
+        span, builds = table.scope.span(self.settings), self.open(table.layout).mark(_BUILDS, [])
+        return next((build for build in builds if Period(*build["span"]) == span), None)
+
     def _rests_on_given(self, table: DerivedTable) -> bool:
         return any(source.name in self.given for source in table.lineage)
 
