@@ -95,6 +95,9 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("TABLE", "SOURCE"),
             help="take a derived table from a Parquet path or a table name; may be repeated",
         )
+        command.add_argument(
+            "--window", **_PERIOD, help="event times to read where a job is defined over all ticks"
+        )
         own = [flag for flag in inspect.signature(job).parameters if flag in _FLAGS]
         for flag in [*own, *[field.name for field in fields(Settings)]]:
             option = f"--{flag.replace('_', '-')}"

@@ -10,7 +10,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinclock.plans import catalog
+from twinclock.plans import catalog, rollups
 from twinclock.plans.analysis import Analysis, Options
 from twinclock.plans.episodes import find_unbroken_episodes
 from twinclock.plans.matching import pair_messages_reversed
@@ -70,6 +70,22 @@ def stream_metrics(spark: SparkSession, data_dir: str, **options: Unpack[Options
     return Analysis(spark, data_dir, **options).store(catalog.STREAM_METRICS)
 
 
+def window_stream_metrics(
+    spark: SparkSession, data_dir: str, **options: Unpack[Options]
+) -> DataFrame:
+    """The figures of ``stream_metrics`` for one window of a store, such as a day or an incident.
+
+    The window is the session unless another is given, and may span what any runs have stored.
+    Its whole hours are merged from their partial results, so rows are read only at its two ends.
+    An episode counts, whole, for the window that it begins in.
+    """
+    analysis, summary = Analysis(spark, data_dir, **options), catalog.STREAM_METRICS
+    catalog.store_missing(analysis, summary.inputs)
+    window = analysis.window or analysis.settings.session
+    inputs = [analysis.open(table.layout) for table in summary.inputs]
+    return summary.published(rollups.stream_metrics_within(analysis.settings, window, *inputs))
+
+
 def stream_cadence(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Store each KuCoin stream's median gaps, in the shape of the supplied cadence table."""
     analysis = Analysis(spark, data_dir, **options)

@@ -109,8 +109,8 @@ def missing_sequence_ranges(
 
     It audits the raw feeds, so corrections that the output folder has accepted fill no gap.
     """
-    feeds = Analysis(spark, data_dir, **options).feeds
-    return continuity.missing_ranges(feeds.ticks, feeds.deliveries)
+    analysis = Analysis(spark, data_dir, **options)
+    return continuity.missing_ranges(analysis.raw_ticks(), analysis.feeds.deliveries)
 
 
 def resume_recovery(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
@@ -283,7 +283,7 @@ def signal_markouts(spark: SparkSession, data_dir: str, **options: Unpack[Option
     A signal that exists only because of delay is not followed by a move.
     """
     analysis = Analysis(spark, data_dir, **options)
-    pairs = analysis.rows(catalog.UNIQUE_PAIRS)
+    pairs = analysis.in_window(analysis.rows(catalog.UNIQUE_PAIRS))
     return signals.markouts(pairs, analysis.ticks(), analysis.settings)
 
 
