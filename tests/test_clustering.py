@@ -70,7 +70,10 @@ def test_one_write_gives_ordered_ranges_and_splits_a_hot_symbol(spark, tmp_path)
     assert len(files) == 8 and max(map(len, files)) < 120
 
 
-@pytest.mark.parametrize("table", [catalog.KUCOIN_TIMING, catalog.MATCH_EXTRACTION])
+@pytest.mark.parametrize(
+    "table",
+    [catalog.KUCOIN_TIMING, catalog.MATCH_EXTRACTION, catalog.EPISODE_MESSAGES, catalog.EPISODES],
+)
 def test_the_one_shuffle_of_a_table_also_gives_its_ordered_files(
     spark, recorded, tmp_path, capsys, table
 ):

@@ -17,7 +17,7 @@ from twinclock.operators.ordered import NO_CROWD, Crowd, max_group_rows
 from twinclock.plans.given import read_given
 from twinclock.plans.matching import crowded_chunks
 from twinclock.plans.messages import with_deliveries
-from twinclock.plans.timing import crowded_minutes
+from twinclock.plans.timing import crowded_hours, crowded_minutes
 from twinclock.settings import ALL_TIME, DEFAULTS, Period, Settings, merged
 from twinclock.sources.buckets import read_counted
 from twinclock.sources.feeds import Feeds
@@ -255,6 +255,12 @@ class Analysis:
             return None
         return self._crowd(crowded_minutes, timing.scope, *timing.feeds)
 
+    def crowded_hours(self, timing: DerivedTable) -> Crowd | None:
+        """Like ``crowded_minutes``, for the hours of its streams."""
+        if timing.name in self.given:
+            return None
+        return self._crowd(crowded_hours, timing.scope, *timing.feeds)
+
     def crowded_chunks(self) -> Crowd:
         return self._crowd(crowded_chunks, Scope("matching"), *FEEDS)
 

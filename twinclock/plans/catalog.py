@@ -12,7 +12,7 @@ from twinclock.counted import COPIES
 from twinclock.functions.shapes import each_of
 from twinclock.functions.ticks import without_hyphens
 from twinclock.operators.joins import union_all
-from twinclock.operators.ordered import NO_CROWD
+from twinclock.operators.ordered import NO_CROWD, OrderedGroups
 from twinclock.plans import rollups
 from twinclock.plans.analysis import Analysis, DerivedTable, Scope, Summary
 from twinclock.plans.episodes import episodes_of, find_episodes, tag_episodes
@@ -33,7 +33,14 @@ from twinclock.plans.scoring import (
     score_fresh_pairs,
 )
 from twinclock.plans.summaries import measure_cadence, spread_of_run_lengths, summarize_streams
-from twinclock.plans.timing import message_timing, timed_ticks, timing_in_key_ranges
+from twinclock.plans.timing import (
+    STREAM_HOUR,
+    compare_with_predecessor,
+    message_timing,
+    minutes_in_ranges,
+    timed_ticks,
+    timing_in_key_ranges,
+)
 from twinclock.session import side_by_side
 from twinclock.settings import ALL_TIME, HOUR
 from twinclock.sources.schemas import (
@@ -112,6 +119,25 @@ _RUN_COLUMNS = {
     "run_id": BIGINT,
 }
 
+
+def _streams_in_ranges(analysis: Analysis, timing: DerivedTable) -> OrderedGroups | None:
+    """Timing with a range of the streams in each task, or None if one has too busy an hour.
+
+    Runs are stored by sign before time, so only whole hours of a stream give ordered files.
+    """
+    if analysis.crowded_hours(timing) is not NO_CROWD:
+        return None
+    if (rows := analysis.written(timing)) is not None:
+        return minutes_in_ranges(rows, *STREAM_HOUR)
+    ticks = timed_ticks(analysis.ticks(*timing.feeds, of=SESSION), analysis.settings)
+    return compare_with_predecessor(minutes_in_ranges(ticks, *STREAM_HOUR))
+
+
+def _messages_in_ranges(analysis: Analysis) -> DataFrame | None:
+    streams = _streams_in_ranges(analysis, KUCOIN_TIMING)
+    return None if streams is None else tag_episodes(streams)
+
+
 EPISODE_MESSAGES = DerivedTable(
     Layout(
         "episode_messages",
@@ -124,6 +150,7 @@ EPISODE_MESSAGES = DerivedTable(
         analysis.rows(KUCOIN_TIMING), analysis.crowded_minutes(KUCOIN_TIMING)
     ),
     inputs=(KUCOIN_TIMING,),
+    build_in_ranges=_messages_in_ranges,
 )
 
 
@@ -136,6 +163,11 @@ def _episode_table(name: str, timing: DerivedTable) -> DerivedTable:
         "run_end_time": BIGINT,
         "total_distortion_micro": BIGINT,
     }
+
+    def in_ranges(analysis: Analysis) -> DataFrame | None:
+        streams = _streams_in_ranges(analysis, timing)
+        return None if streams is None else find_episodes(streams, analysis.settings)
+
     return DerivedTable(
         Layout(name, schema_of(columns), cluster_by=(*STREAM, "regime", "run_sign")),
         lambda analysis: find_episodes(
@@ -143,6 +175,7 @@ def _episode_table(name: str, timing: DerivedTable) -> DerivedTable:
         ),
         inputs=(timing,),
         internal=("total_distortion_micro",),
+        build_in_ranges=in_ranges,
     )
 
 
@@ -494,6 +527,8 @@ def store_all(analysis: Analysis, tables: Sequence[DerivedTable]) -> None:
     # Counted here, a crowd serves all the tables that need it.
     if KUCOIN_TIMING in tables:
         analysis.crowded_minutes(KUCOIN_TIMING)
+    if EPISODES in tables:
+        analysis.crowded_hours(KUCOIN_TIMING)
     if MATCH_RECEPTION in tables:
         analysis.crowded_chunks()
     for depth in sorted({table.depth for table in tables}):

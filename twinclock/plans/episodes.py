@@ -38,7 +38,10 @@ def _collapse_runs(messages: OrderedGroups, *aggregates: Column) -> DataFrame:
     )
 
 
-def _runs_by_minute(timing: DataFrame, crowd: Crowd | None) -> OrderedGroups:
+def _runs_by_minute(timing: DataFrame | OrderedGroups, crowd: Crowd | None) -> OrderedGroups:
+    """The runs of timing rows, which may be arranged in their stream minutes already."""
+    if isinstance(timing, OrderedGroups):
+        return _tag_runs(timing)
     return _tag_runs(ordered_groups(timing, STREAM_MINUTE, ARRIVAL_ORDER, crowd=crowd))
 
 
@@ -48,13 +51,13 @@ def _episodes(messages: OrderedGroups, settings: Settings) -> DataFrame:
     ).withColumn("regime", regime(settings.regime_cut))
 
 
-def tag_episodes(timing: DataFrame, crowd: Crowd | None = None) -> DataFrame:
+def tag_episodes(timing: DataFrame | OrderedGroups, crowd: Crowd | None = None) -> DataFrame:
     """The distorted messages, each with its run's sign and number within the stream's minute."""
     return _runs_by_minute(timing, crowd).rows
 
 
 def find_episodes(
-    timing: DataFrame, settings: Settings = DEFAULTS, crowd: Crowd | None = None
+    timing: DataFrame | OrderedGroups, settings: Settings = DEFAULTS, crowd: Crowd | None = None
 ) -> DataFrame:
     """One row per run, with its length, exact median size, bounds and summed distortion.
 

@@ -20,6 +20,7 @@ from twinclock.settings import DEFAULTS, MINUTE, Settings
 from twinclock.sources.sinks import hour_number
 
 STREAM_MINUTE = ("minute_bucket", *STREAM)
+STREAM_HOUR = ("hour", *STREAM)
 # Ticks that tie in all of these have the same timing, so stored row order never shows.
 ARRIVAL_ORDER = (RECEPTION, EXTRACTION, "sequence", TIME, RESUMED)
 
@@ -50,6 +51,17 @@ def crowded_minutes(ticks: DataFrame, settings: Settings = DEFAULTS) -> Crowd:
     return find_crowd(timed_ticks(ticks, settings), STREAM_MINUTE)
 
 
+def crowded_hours(ticks: DataFrame, settings: Settings = DEFAULTS) -> Crowd:
+    """The hours of a stream that are too much for one task."""
+    return find_crowd(timed_ticks(ticks, settings).withColumn("hour", hour_number()), STREAM_HOUR)
+
+
+def minutes_in_ranges(rows: DataFrame, *keys: str) -> OrderedGroups:
+    """Stream minutes that are not crowded, with each task holding a range of some of their keys."""
+    ranged = rows.withColumn("hour", hour_number()).repartitionByRange(*keys)
+    return ordered_groups(ranged, [*STREAM_MINUTE, "hour"], ARRIVAL_ORDER, crowd=NO_CROWD)
+
+
 def compare_with_predecessor(groups: OrderedGroups) -> OrderedGroups:
     """Add ``d_status`` and, on valid rows, ``reception_gap`` and its distortion ``d_micro``.
 
@@ -99,7 +111,5 @@ def timing_in_key_ranges(ticks: DataFrame, settings: Settings = DEFAULTS) -> Dat
     Ranges of whole minutes serve the window as well as a hash would, and they are the order in
     which the table is stored. So one shuffle does for both.
     """
-    hourly = timed_ticks(ticks, settings).withColumn("hour", hour_number())
-    ranged = hourly.repartitionByRange("hour", *STREAM, "minute_bucket")
-    groups = ordered_groups(ranged, [*STREAM_MINUTE, "hour"], ARRIVAL_ORDER, crowd=NO_CROWD)
+    groups = minutes_in_ranges(timed_ticks(ticks, settings), *STREAM_HOUR, "minute_bucket")
     return compare_with_predecessor(groups).rows
