@@ -1,11 +1,13 @@
 """Jobs over a whole store leave out the work that would not change their rows."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_same_stores, records
-from tests.feeds import delivery, frame, read_rows
+from tests.feeds import delivery, frame, read_rows, tick
+from twinclock.maintenance.loading import TICK_STORE
 from twinclock.maintenance.propagation import Change, refresh_analysis
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
@@ -27,3 +29,18 @@ def test_late_ticks_all_over_the_session_need_no_pair_lookups(
     rebuilt = str(shutil.copytree(refreshed, tmp_path / "rebuilt"))
     catalog.store_all(Analysis(spark, awkward, rebuilt), catalog.FULL_ANALYSIS)
     assert_same_stores(refreshed, rebuilt)
+
+
+def steady_ticks() -> list[dict]:
+    return [tick(n, n * 1000 + n % 7, n * 1000 + 500 + n % 13) for n in range(20_000)]
+
+
+def stored_bytes(path: Path | str) -> int:
+    return sum(file.stat().st_size for file in Path(path).glob("*/*.parquet"))
+
+
+def test_a_table_stores_rising_clocks_in_a_few_bytes(spark, tmp_path):
+    table, ticks = TICK_STORE.at(spark, str(tmp_path)), steady_ticks()
+    table.append(frame(spark, ticks))
+    assert sorted(records(table.read()), key=lambda row: row["sequence"]) == ticks
+    assert stored_bytes(table.path) < 4 * len(ticks)

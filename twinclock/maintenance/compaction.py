@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from twinclock.functions.time import floor_time, quotient
 from twinclock.operators.joins import union_all
 from twinclock.settings import ALL_TIME, HOUR, Period
-from twinclock.sources.sinks import in_key_ranges
+from twinclock.sources.sinks import PACKED, in_key_ranges
 from twinclock.sources.tables import Table
 
 FILES_PER_TABLE = 16
@@ -79,7 +79,7 @@ def _rewrite(table: Table, order: Sequence[str], hours: Mapping[Period, int], li
         for hour, count in hours.items()
     )
     # Range bounds come from a sample. Cutting at the limit keeps the bounds however that falls.
-    writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", limit)
+    writer = ranges.sortWithinPartitions(*order).write.options(**PACKED, maxRecordsPerFile=limit)
     table.replace_files(table.files(hours), writer.partitionBy(*partitions).parquet)
 
 
