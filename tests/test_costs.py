@@ -7,11 +7,13 @@ import pytest
 
 from tests.compare import assert_same_stores, records
 from tests.feeds import delivery, frame, read_rows, tick
+from twinclock.columns import STREAM
 from twinclock.maintenance.loading import TICK_STORE
 from twinclock.maintenance.propagation import Change, refresh_analysis
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
 from twinclock.sources.schemas import DELIVERIES
+from twinclock.sources.sinks import append_hourly
 
 
 @pytest.fixture
@@ -44,3 +46,10 @@ def test_a_table_stores_rising_clocks_in_a_few_bytes(spark, tmp_path):
     table.append(frame(spark, ticks))
     assert sorted(records(table.read()), key=lambda row: row["sequence"]) == ticks
     assert stored_bytes(table.path) < 4 * len(ticks)
+
+
+def test_an_archive_stores_rising_clocks_in_a_few_bytes(spark, tmp_path):
+    ticks = steady_ticks()
+    append_hourly(frame(spark, ticks), str(tmp_path), STREAM)
+    assert spark.read.parquet(str(tmp_path)).count() == len(ticks)
+    assert stored_bytes(tmp_path) < 4 * len(ticks)
