@@ -9,9 +9,10 @@ from tests.compare import assert_same_stores, records
 from tests.feeds import delivery, frame, read_rows, tick
 from twinclock.columns import STREAM
 from twinclock.maintenance.loading import TICK_STORE
-from twinclock.maintenance.propagation import Change, refresh_analysis
+from twinclock.maintenance.propagation import Change, add_range, refresh_analysis
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis
+from twinclock.settings import DEFAULTS
 from twinclock.sources.schemas import DELIVERIES
 from twinclock.sources.sinks import append_hourly
 
@@ -53,3 +54,8 @@ def test_an_archive_stores_rising_clocks_in_a_few_bytes(spark, tmp_path):
     append_hourly(frame(spark, ticks), str(tmp_path), STREAM)
     assert spark.read.parquet(str(tmp_path)).count() == len(ticks)
     assert stored_bytes(tmp_path) < 4 * len(ticks)
+
+
+def test_the_first_range_needs_no_pair_lookups(spark, awkward, built, tmp_path, no_pair_lookups):
+    add_range(Analysis(spark, awkward, str(tmp_path)), DEFAULTS.session)
+    assert_same_stores(tmp_path, built)
