@@ -17,6 +17,7 @@ TASK_BYTES = 4 << 10
 
 JOBS = [
     "binance_episodes",
+    "merge_late_ticks",
 ]
 
 

@@ -26,7 +26,7 @@ from twinclock.operators.joins import union_all
 from twinclock.plans import catalog
 from twinclock.plans.analysis import Analysis, DerivedTable, Options
 from twinclock.plans.matching import ticks_needed
-from twinclock.session import side_by_side
+from twinclock.session import bounded_tasks, side_by_side
 from twinclock.settings import ALL_TIME, MINUTE, Period, instant
 from twinclock.sources.buckets import make_buckets
 from twinclock.sources.files import Folder
@@ -105,11 +105,12 @@ def merge_late_ticks(spark: SparkSession, data_dir: str, **options: Unpack[Optio
     analysis = Analysis(spark, data_dir, **options)
     analysis.feeds.check(*FEEDS, "late_ticks")
     table = analysis.open(deliveries.MERGED_TICKS)
-    for feed in FEEDS:
-        loading.load_new_files(
-            table, analysis.feeds, feed, lambda ticks: deliveries.not_superseded(ticks, table)
-        )
-    deliveries.merge_deliveries(table, analysis.feeds.deliveries)
+    with bounded_tasks(spark, analysis.feeds.size(*FEEDS, "late_ticks")):
+        for feed in FEEDS:
+            loading.load_new_files(
+                table, analysis.feeds, feed, lambda ticks: deliveries.not_superseded(ticks, table)
+            )
+        deliveries.merge_deliveries(table, analysis.feeds.deliveries)
     return table.read().drop("delivered_at")
 
 
