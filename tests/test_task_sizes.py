@@ -18,6 +18,7 @@ TASK_BYTES = 4 << 10
 JOBS = [
     "binance_episodes",
     "merge_late_ticks",
+    "reconcile_stored_tables",
 ]
 
 

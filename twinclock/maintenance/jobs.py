@@ -242,9 +242,10 @@ def reconcile_stored_tables(
     """
     analysis = Analysis(spark, data_dir, **options)
     absent = [table for table in catalog.FULL_ANALYSIS if not analysis.open(table.layout).version]
-    catalog.store_all(analysis, absent)
-    balances = stage(reconciliation.balances(reconciliation.laws_of(analysis)))
-    analysis.open(reconciliation.BREACHES).replace_all(balances.where("group IS NOT NULL"))
+    with analysis.tasks_for(catalog.BINANCE_TIMING, catalog.KUCOIN_TIMING):
+        catalog.store_all(analysis, absent)
+        balances = stage(reconciliation.balances(reconciliation.laws_of(analysis)))
+        analysis.open(reconciliation.BREACHES).replace_all(balances.where("group IS NOT NULL"))
     return reconciliation.totals(balances)
 
 
