@@ -20,6 +20,7 @@ JOBS = [
     "merge_late_ticks",
     "reconcile_stored_tables",
     "full_analysis_run",
+    "window_stream_metrics",
 ]
 
 

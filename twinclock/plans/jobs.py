@@ -83,7 +83,8 @@ def window_stream_metrics(
     catalog.store_missing(analysis, summary.inputs)
     window = analysis.window or analysis.settings.session
     inputs = [analysis.open(table.layout) for table in summary.inputs]
-    return summary.published(rollups.stream_metrics_within(analysis.settings, window, *inputs))
+    with analysis.tasks_for(summary):
+        return summary.published(rollups.stream_metrics_within(analysis.settings, window, *inputs))
 
 
 def stream_cadence(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
