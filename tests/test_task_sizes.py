@@ -21,6 +21,7 @@ JOBS = [
     "reconcile_stored_tables",
     "full_analysis_run",
     "window_stream_metrics",
+    "match_extraction",
 ]
 
 
