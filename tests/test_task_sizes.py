@@ -22,6 +22,7 @@ JOBS = [
     "full_analysis_run",
     "window_stream_metrics",
     "match_extraction",
+    "refresh_matches_late",
 ]
 
 

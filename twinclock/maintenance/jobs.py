@@ -128,7 +128,8 @@ def refresh_matches_late(
 ) -> DataFrame:
     """Rematch the chunks that late ticks touch, and return the withdrawn and added matches."""
     analysis = Analysis(spark, data_dir, **options)
-    return incremental.refresh_matches(analysis, analysis.feeds.deliveries, clock)
+    with analysis.tasks_for(catalog.MATCHES[clock]):
+        return incremental.refresh_matches(analysis, analysis.feeds.deliveries, clock)
 
 
 def refresh_analysis_late(
