@@ -75,3 +75,8 @@ def test_a_busy_hour_is_not_kept_in_one_task_though_it_would_fit_one_sort(narrow
     narrow.conf.set(MAX_GROUP_ROWS, 40)
     ticks = [tick(n, n, n) for n in range(11)]
     assert crowded_hours(frame(narrow, ticks)) and not crowded_hours(frame(narrow, ticks[:10]))
+
+
+def test_the_named_copy_of_a_feed_is_divided_among_tasks(narrow, awkward, tmp_path):
+    all_jobs()["catalog_stored_tables"](narrow, awkward, out_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("binance_ticks/hour=2026030314/*.parquet"))) > 1

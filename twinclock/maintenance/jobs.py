@@ -260,8 +260,10 @@ def catalog_stored_tables(
     """
     analysis = Analysis(spark, data_dir, **options)
     copies = [analysis.open(layout) for layout in (*loading.FEED_COPIES, loading.CADENCE_COPY)]
-    analysis.feeds.check(*[table.layout.name for table in copies])
-    side_by_side(spark, lambda table: loading.copy_input(table, analysis.feeds), copies)
+    names = [table.layout.name for table in copies]
+    analysis.feeds.check(*names)
+    with bounded_tasks(spark, analysis.feeds.size(*names)):
+        side_by_side(spark, lambda table: loading.copy_input(table, analysis.feeds), copies)
     catalog.store_missing(analysis)
     tables = {table: table.layout.schema.names for table in copies}
     tables |= {analysis.open(table.layout): table.columns for table in catalog.FULL_ANALYSIS}
