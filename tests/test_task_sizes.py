@@ -23,6 +23,7 @@ JOBS = [
     "window_stream_metrics",
     "match_extraction",
     "refresh_matches_late",
+    "refresh_episodes_late",
 ]
 
 

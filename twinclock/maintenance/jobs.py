@@ -119,7 +119,8 @@ def refresh_episodes_late(
 ) -> DataFrame:
     """Recompute the KuCoin stream minutes that late ticks touch, and return all episodes."""
     analysis = Analysis(spark, data_dir, **options)
-    incremental.refresh_episodes(analysis, analysis.feeds.deliveries)
+    with analysis.tasks_for(catalog.EPISODES):
+        incremental.refresh_episodes(analysis, analysis.feeds.deliveries)
     return catalog.EPISODES.published(analysis.stored(catalog.EPISODES))
 
 
