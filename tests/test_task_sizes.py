@@ -24,6 +24,7 @@ JOBS = [
     "match_extraction",
     "refresh_matches_late",
     "refresh_episodes_late",
+    "episodes",
 ]
 
 
