@@ -25,6 +25,7 @@ JOBS = [
     "refresh_matches_late",
     "refresh_episodes_late",
     "episodes",
+    "match_reception",
 ]
 
 
