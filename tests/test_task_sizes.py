@@ -10,6 +10,7 @@ from twinclock.definitions import definition
 from twinclock.operators.ordered import MAX_GROUP_ROWS
 from twinclock.plans.timing import crowded_hours
 from twinclock.session import MAX_TASK_BYTES, bounded_tasks
+from twinclock.settings import DEFAULTS
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SCANNED_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -83,3 +84,9 @@ def test_a_busy_hour_is_not_kept_in_one_task_though_it_would_fit_one_sort(narrow
 def test_the_named_copy_of_a_feed_is_divided_among_tasks(narrow, awkward, tmp_path):
     all_jobs()["catalog_stored_tables"](narrow, awkward, out_dir=str(tmp_path))
     assert len(list(tmp_path.glob("binance_ticks/hour=2026030314/*.parquet"))) > 1
+
+
+def test_a_backfill_is_divided_among_tasks(narrow, awkward):
+    matches = all_jobs()["backfill_matches"](narrow, awkward, DEFAULTS.matching)
+    assert len(matches.inputFiles()) > 1
+    assert_same_rows(matches, run_sql(awkward, definition("match_extraction")))

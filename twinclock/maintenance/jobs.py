@@ -334,10 +334,12 @@ def backfill_matches(
     matches, own = catalog.MATCHES[clock], period.within(analysis.settings.matching)
     table = analysis.open(matches.layout)
     if own:
-        ticks = analysis.ticks(of=[ticks_needed(own, analysis.settings)])
+        needed = [ticks_needed(own, analysis.settings)]
+        ticks = analysis.ticks(of=needed)
         rows = backfill.match_slice(ticks, own, clock, analysis.settings)
         marks = None if analysis.is_stored(matches) else analysis.build_marks(matches, changed=own)
-        table.replace_period(own, rows, marks)
+        with bounded_tasks(spark, analysis.feeds.during(needed).size(*FEEDS)):
+            table.replace_period(own, rows, marks)
     return matches.published(table.read(period))
 
 
