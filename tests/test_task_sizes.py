@@ -27,6 +27,7 @@ JOBS = [
     "refresh_episodes_late",
     "episodes",
     "match_reception",
+    "bucket_pair_tables",
 ]
 
 
