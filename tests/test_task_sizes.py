@@ -28,6 +28,7 @@ JOBS = [
     "episodes",
     "match_reception",
     "bucket_pair_tables",
+    "clock_comparison",
 ]
 
 
