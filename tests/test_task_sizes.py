@@ -1,5 +1,7 @@
 """More input gives more tasks and not larger ones, and the session is left as it was."""
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -8,6 +10,8 @@ from tests.feeds import frame, tick
 from twinclock.cli import all_jobs
 from twinclock.definitions import definition
 from twinclock.operators.ordered import MAX_GROUP_ROWS
+from twinclock.plans import catalog
+from twinclock.plans.analysis import Analysis
 from twinclock.plans.timing import crowded_hours
 from twinclock.session import MAX_TASK_BYTES, bounded_tasks
 from twinclock.settings import DEFAULTS
@@ -92,3 +96,13 @@ def test_a_backfill_is_divided_among_tasks(narrow, awkward):
     matches = all_jobs()["backfill_matches"](narrow, awkward, DEFAULTS.matching)
     assert len(matches.inputFiles()) > 1
     assert_same_rows(matches, run_sql(awkward, definition("match_extraction")))
+
+
+def test_the_summaries_after_a_repair_size_their_shuffles_by_the_input(
+    narrow, awkward, built, tmp_path, partitions_per_write
+):
+    out_dir = str(shutil.copytree(built, tmp_path / "out"))
+    Analysis(narrow, awkward, out_dir).store(catalog.RELATIVE_TIMING)
+    partitions_per_write.clear()
+    all_jobs()["absorb_new_files"](narrow, awkward, out_dir=out_dir)
+    assert min(partitions_per_write) > 1
