@@ -144,3 +144,11 @@ def test_a_pair_across_the_regime_cut_keeps_its_timing_and_loses_its_episode(spa
     assert {row["regime"]: row["d_lag_micro"] for row in related} == {"calm": -399, "high": -350}
     linked = records(link_to_episodes(pairs, tag_episodes(timing), find_episodes(timing)))
     assert [(row["regime"], row["run_median_size_micro"]) for row in linked] == [("calm", 300)]
+
+
+def test_copies_on_both_sides_of_a_tie_are_counted_and_not_listed(spark):
+    offers = [tick(1, 5, 6)] * 3 + [tick(2, 5, 6, value=zero) for zero in (-0.0, 0.0)]
+    seekers = [binance_tick(7, 8, 9, value=math.nan)] * 5 + [binance_tick(8, 8, None)] * 2
+    matches = match_ticks(frame(spark, [*offers, tick(3, 7, None), *seekers]), "extraction")
+    found = matches.select("binanceSequence", "kucoinSequence", COPIES).collect()
+    assert sorted(map(tuple, found)) == [(7, 1, 15), (7, 2, 10), (8, None, 2)]
