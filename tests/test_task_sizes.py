@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows, run_sql
-from tests.feeds import frame, tick
+from tests.feeds import binance_tick, frame, tick, write_feeds
 from twinclock.cli import all_jobs
 from twinclock.definitions import definition
 from twinclock.operators.ordered import MAX_GROUP_ROWS
@@ -106,3 +106,12 @@ def test_the_summaries_after_a_repair_size_their_shuffles_by_the_input(
     partitions_per_write.clear()
     all_jobs()["absorb_new_files"](narrow, awkward, out_dir=out_dir)
     assert min(partitions_per_write) > 1
+
+
+def test_tightly_packed_feeds_get_tasks_for_their_rows(narrow, tmp_path, partitions_per_write):
+    narrow.conf.set(MAX_TASK_BYTES, 64 << 10)
+    ticks = [binance_tick(n // 100, n % 100, n % 100) for n in range(20_000)]
+    feeds = write_feeds(tmp_path, binance_ticks=ticks, kucoin_ticks=[tick(1, 0, 0)])
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 64 << 10
+    assert all_jobs()["match_reception"](narrow, feeds).count() == len(ticks)
+    assert min(partitions_per_write) >= 9
