@@ -115,3 +115,13 @@ def test_tightly_packed_feeds_get_tasks_for_their_rows(narrow, tmp_path, partiti
     assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 64 << 10
     assert all_jobs()["match_reception"](narrow, feeds).count() == len(ticks)
     assert min(partitions_per_write) >= 9
+
+
+def test_a_large_bucket_is_written_by_several_tasks(narrow, awkward, built, tmp_path):
+    out_dir = shutil.copytree(built, tmp_path / "out")
+    narrow.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    all_jobs()["bucket_pair_tables"](narrow, awkward, buckets=2, out_dir=str(out_dir))
+    files = list(out_dir.glob("_partials/clock_comparison/buckets-2/*/*/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) == len(files) > 2
+    joined = Analysis(narrow, awkward, str(out_dir)).store(catalog.DISLOCATION_MISMATCH)
+    assert_same_rows(joined, run_sql(awkward, definition("dislocation_mismatch")))
