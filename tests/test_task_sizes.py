@@ -125,3 +125,13 @@ def test_a_large_bucket_is_written_by_several_tasks(narrow, awkward, built, tmp_
     assert len({file.name.split("-")[1] for file in files}) == len(files) > 2
     joined = Analysis(narrow, awkward, str(out_dir)).store(catalog.DISLOCATION_MISMATCH)
     assert_same_rows(joined, run_sql(awkward, definition("dislocation_mismatch")))
+
+
+@pytest.mark.parametrize("table", [catalog.CLOCK_COMPARISON, catalog.EPISODES])
+def test_given_tables_size_the_shuffles_as_feeds_do(
+    narrow, awkward, empty, built, partitions_per_write, table
+):
+    given = {source.name: f"{built}/{source.name}" for source in table.inputs}
+    rows = all_jobs()[table.name](narrow, empty, given=given)
+    assert min(partitions_per_write) > 1
+    assert_same_rows(rows, run_sql(awkward, definition(table.name)))
