@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import (
     assert_same_records,
@@ -26,6 +27,7 @@ from twinclock.maintenance.loading import TICK_STORE
 from twinclock.plans import catalog, rollups
 from twinclock.plans.analysis import Analysis
 from twinclock.settings import DEFAULTS, HOUR, Period
+from twinclock.sources.sinks import in_key_ranges
 
 
 def keys_by_hour(path: str, columns=STREAM) -> dict[str, list[list[tuple]]]:
@@ -126,6 +128,34 @@ def test_ordered_files_are_compacted_if_too_large_or_too_many(
     assert_tidy(table.path, target, ["sequence"])
 
 
+def test_an_hour_of_too_many_files_is_compacted_without_comparing_their_keys(
+    spark, tmp_path, monkeypatch
+):
+    table, appends = TICK_STORE.at(spark, str(tmp_path)), [lopsided_ticks(n) for n in range(3)]
+    for rows in appends:
+        table.append(frame(spark, rows))
+    monkeypatch.setattr(compaction, "untidy_hours", lambda *_: pytest.fail("keys were compared"))
+    assert compaction.compact(table, 1800) == [DEFAULTS.session]
+    assert_tidy(table.path, 1800)
+    assert [file.suffix for file in Path(table.path).glob("*/[!.]*")] == [".parquet"]
+    assert_same_records(records(table.read()), sum(appends, []))
+
+
+@pytest.mark.parametrize("ranges", [2, 7, 16])
+def test_key_ranges_are_even_and_ordered_after_one_pass_over_the_other_columns(spark, ranges):
+    count, computed = 20_000, spark.sparkContext.accumulator(0)
+    payload = F.udf(lambda number: computed.add(1) or number, "long")
+    # A third of the keys are null, and half of the others are the same.
+    key = F.when(F.col("id") % 3 > 0, F.greatest(F.col("id") % 100, F.lit(50)))
+    rows = spark.range(count, numPartitions=2).withColumns({"key": key, "payload": payload("id")})
+    dealt = in_key_ranges(rows, ["key"], ranges, F.xxhash64("id"), count)
+    found = dealt.withColumn("task", F.spark_partition_id()).collect()
+    assert computed.value == count and sorted(row.payload for row in found) == list(range(count))
+    tasks = [sorted(row.key or 0 for row in found if row.task == own) for own in range(ranges)]
+    assert_in_order(tasks)
+    assert all(0.7 < len(keys) * ranges / count < 1.3 for keys in tasks)
+
+
 def test_a_compacted_store_lists_its_real_files_and_stays_current(spark, awkward, built, tmp_path):
     out_dir = str(shutil.copytree(built, tmp_path / "out"))
     listed = records(jobs.compact_derived_tables(spark, awkward, file_rows=100, out_dir=out_dir))

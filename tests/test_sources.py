@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_records, records
 from tests.feeds import START, as_arrow, awkward_tables, frame, tick
@@ -130,6 +131,32 @@ def test_replacing_groups_rewrites_only_their_slots_and_can_empty_them(spark, tm
     assert table.read(between(20, 30)).inputFiles() == untouched
 
 
+def test_each_lot_is_an_append_of_its_own_and_the_last_sets_the_marks(
+    spark, table, crash_before_commit
+):
+    with crash_before_commit(3):
+        table.append_lots(at_minutes(spark, 0, 1, 2, 60, 61), F.col("sequence") % 3, {"done": 1})
+    assert minutes_of(table.read()) == [0, 1, 60, 61] and table.mark("done") is None
+    table.append_lots(at_minutes(spark, 2, 3), F.col("sequence") % 3, {"done": 2})
+    assert minutes_of(table.read()) == [0, 1, 2, 3, 60, 61]
+    assert table.version == 4 and table.mark("done") == 2
+    table.compact()
+    assert len(table.files()) == 2
+
+
+def test_lots_without_rows_leave_a_readable_table(spark, table):
+    table.append_lots(at_minutes(spark), F.col("sequence") % 3, {"done": 1})
+    assert spark.read.parquet(table.path).count() == 0 and table.mark("done") == 1
+
+
+def test_lots_of_counted_rows_spell_out_every_copy(spark, tmp_path):
+    rows = at_minutes(spark, 1, 2).withColumn("copies", F.col("sequence") * 20_000)
+    table = replace(LAYOUT, schema=rows.schema, counted=True).at(spark, str(tmp_path))
+    table.append_lots(rows, F.col("copies"))
+    assert dict(table.read().groupBy("sequence").count().collect()) == {1: 20_000, 2: 40_000}
+    assert table.version == 2
+
+
 def test_compaction_merges_only_scattered_slots_and_keeps_rows_and_marks(spark, table):
     for minutes in [(1, 61), (2, 62), (3,)]:
         table.append(at_minutes(spark, *minutes), {"last": minutes[0]})

@@ -6,14 +6,15 @@ follow each other, no file holds over 2T rows, and there are at most twice as ma
 for.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinclock.functions.time import floor_time, quotient
-from twinclock.operators.joins import union_all
+from twinclock.session import side_by_side
 from twinclock.settings import ALL_TIME, HOUR, Period
 from twinclock.sources.sinks import PACKED, in_key_ranges
 from twinclock.sources.tables import Table
@@ -23,6 +24,9 @@ MIN_FILE_ROWS = 500
 # This many hours are rewritten side by side and swapped in together, so a stop loses no more.
 HOURS_PER_STEP = 24
 
+# An hour's folder is swapped in whole, and is to hold nothing but rows.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def default_file_rows(table: Table) -> int:
     """A target that gives a table about sixteen files. Large stores should name their own."""
@@ -37,12 +41,16 @@ def file_ranges(
     ``first_key`` and ``last_key`` are structs of the clustering columns, compared with nulls first.
     Only those columns and the time are read.
     """
-    key = F.struct(*cluster_by or table.layout.cluster_by)
+    return _key_ranges(table, cluster_by or table.layout.cluster_by, [period])
+
+
+def _key_ranges(table: Table, cluster_by: Sequence[str], periods: Iterable[Period]) -> DataFrame:
+    key = F.struct(*cluster_by)
     hour = floor_time(HOUR, table.layout.time).alias("hour_start")
     by_key = "first_key", "last_key"
     in_order = Window.partitionBy("hour_start").orderBy(*by_key, "row_count", "file")
     return (
-        table.read_around([period])
+        table.read_around(periods)
         # Keys repeat within a file, and grouping by them is much cheaper than comparing structs.
         .groupBy(F.col("_metadata.file_path").alias("file"), hour, key.alias("key"))
         .count()
@@ -70,17 +78,44 @@ def untidy_hours(files: DataFrame, file_rows: int) -> dict[Period, int]:
     return {Period(start, start + HOUR): count for start, count, _ in found}
 
 
-def _rewrite(table: Table, order: Sequence[str], hours: Mapping[Period, int], limit: int) -> None:
+def _due_hours(
+    table: Table, file_rows: int, cluster_by: Sequence[str], period: Period
+) -> dict[Period, int]:
+    """Like ``untidy_hours``. No key is read in an hour that has too many files anyway."""
+    hourly = table.read_around([period]).groupBy(F.unix_micros(floor_time(HOUR, table.layout.time)))
+    sizes = hourly.agg(F.count("*"), F.count_if(F.col("_metadata.row_index") == 0))
+    due, others = {}, []
+    for start, rows, files in sizes.collect():
+        hour, called_for = Period(start, start + HOUR), -(-rows // file_rows)
+        if files > 2 * called_for:
+            due[hour] = called_for
+        else:
+            others.append(hour)
+    if others:
+        due |= untidy_hours(_key_ranges(table, cluster_by, others), file_rows)
+    return due
+
+
+def _rewrite(
+    table: Table, order: Sequence[str], hours: Mapping[Period, int], file_rows: int
+) -> None:
     # A row's place in the old files divides even a key whose rows are all the same.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    partitions = table.layout.partition_columns()
-    ranges = union_all(
-        in_key_ranges(table.read_around([hour]).withColumns(partitions), order, count, place)
-        for hour, count in hours.items()
-    )
-    # Range bounds come from a sample. Cutting at the limit keeps the bounds however that falls.
-    writer = ranges.sortWithinPartitions(*order).write.options(**PACKED, maxRecordsPerFile=limit)
-    table.replace_files(table.files(hours), writer.partitionBy(*partitions).parquet)
+    files = table.files(hours)
+    partitions = {table.layout.span(own): own for own in set(map(posixpath.dirname, files))}
+
+    def write_hour(folder: str, hour: Period) -> None:
+        count = hours[hour]
+        ranges = in_key_ranges(table.read_around([hour]), order, count, place, count * file_rows)
+        # Range bounds come from a sample. Cutting at the limit keeps the bounds however that falls.
+        options = {**PACKED, **_UNMARKED, "maxRecordsPerFile": 2 * file_rows}
+        writer = ranges.sortWithinPartitions(*order).write.options(**options)
+        writer.parquet(folder + partitions[hour])
+
+    def write(folder: str) -> None:
+        side_by_side(table.spark, partial(write_hour, folder), hours)
+
+    table.replace_files(files, write)
 
 
 def compact(
@@ -100,8 +135,9 @@ def compact(
     """
     if file_rows < 1 or table.layout.levels != ["hour"]:
         raise ValueError("compaction needs an hourly table and a positive target")
-    layout = replace(table.layout, cluster_by=cluster_by or table.layout.cluster_by)
-    due = list(untidy_hours(file_ranges(table, cluster_by, period), file_rows).items())
+    cluster_by = cluster_by or table.layout.cluster_by
+    order = list(dict.fromkeys([*cluster_by, table.layout.time]))
+    due = sorted(_due_hours(table, file_rows, cluster_by, period).items())
     for start in range(0, len(due), HOURS_PER_STEP):
-        _rewrite(table, layout.order, dict(due[start : start + HOURS_PER_STEP]), 2 * file_rows)
+        _rewrite(table, order, dict(due[start : start + HOURS_PER_STEP]), file_rows)
     return [hour for hour, _ in due]
